@@ -15,9 +15,30 @@ from newsloom.sources.store import Store
 SYNC_LOOKBACK = timedelta(minutes=10)
 
 
+def _postings(documents: DataFrame) -> DataFrame:
+    return build_postings(documents, term_fields() | gram_fields())
+
+
+def rebuild_postings(store: Store) -> DataFrame:
+    """Analyse every document and replace the stored postings. Later writes to the index keep them current."""
+    return store.postings.replace(_postings(store.documents.read()))
+
+
+def put_documents(store: Store, documents: DataFrame, label: str | None = None) -> DataFrame:
+    """Write whole documents under their keys, and return them as stored.
+
+    If the store keeps postings, just these documents are analysed again. Their old postings go, also where a
+    document is left without any.
+    """
+    written = store.documents.upsert(documents, label)
+    if not store.postings.is_new():
+        store.postings.upsert(_postings(written), label, clear=written)
+    return written
+
+
 def _upsert_documents(store: Store, articles: DataFrame, clock: datetime) -> DataFrame:
     updates = to_documents(articles).withColumn("synced_at", clock_literal(clock))
-    return store.documents.upsert(merge_fields(store.documents.read(), updates, on_insert_only=["url"]))
+    return put_documents(store, merge_fields(store.documents.read(), updates, on_insert_only=["url"]))
 
 
 def sync(store: Store, clock: datetime, lookback: timedelta = SYNC_LOOKBACK) -> DataFrame:
@@ -52,19 +73,12 @@ class ResumableSync:
 def backfill(store: Store, articles: DataFrame | None = None) -> DataFrame:
     """Write every article as a whole document, from the store's table or another scan such as a database's."""
     articles = store.articles.read() if articles is None else articles
-    return store.documents.upsert(to_documents(articles).withColumn("keywords", or_empty("keywords")))
+    return put_documents(store, to_documents(articles).withColumn("keywords", or_empty("keywords")))
 
 
 def rekey(store: Store) -> DataFrame:
-    """Replace the index by one with a single document per URL. Its postings then need ``rebuild_postings``."""
-    return store.documents.replace(keyed_by_address(store.documents.read()))
-
-
-def rebuild_postings(store: Store) -> DataFrame:
-    """Analyse every document and replace the stored postings."""
-    return store.postings.replace(build_postings(store.documents.read(), term_fields() | gram_fields()))
-
-
-def reindex(store: Store, documents: DataFrame, label: str | None = None) -> None:
-    """Replace the postings of just these documents, also where a document is left without any."""
-    store.postings.upsert(build_postings(documents, term_fields() | gram_fields()), label, clear=documents)
+    """Replace the index by one with a single document per URL, and return it."""
+    written = store.documents.replace(keyed_by_address(store.documents.read()))
+    if not store.postings.is_new():
+        rebuild_postings(store)
+    return written

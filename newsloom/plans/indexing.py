@@ -76,5 +76,5 @@ def refresh_postings(spark: SparkSession, data_dir: str, clock: datetime = SYNC_
     """Build the postings, sync the index, re-analyse only the synced documents, and return all postings."""
     store = scratch_store(spark, data_dir, "articles", "search_docs")
     indexing.rebuild_postings(store)
-    indexing.reindex(store, indexing.sync(store, clock))
+    indexing.sync(store, clock)
     return store.postings.read()

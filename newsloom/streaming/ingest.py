@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.dates import utc_now
-from newsloom.jobs.indexing import reindex
+from newsloom.jobs.indexing import put_documents
 from newsloom.operators.articles import to_table_rows, with_new_ids
 from newsloom.operators.documents import to_documents
 from newsloom.operators.enrichment import Enricher
@@ -53,9 +53,7 @@ class Ingestion:
         return self.store.articles.append(to_table_rows(self.enrich(fresh, "id"), self.clock()), label)
 
     def write_index(self, added: DataFrame, label: str) -> None:
-        documents = self.store.documents.upsert(to_documents(added), label)
-        if not self.store.postings.is_new():
-            reindex(self.store, documents, label)
+        put_documents(self.store, to_documents(added), label)
 
     def write_landing(self, added: DataFrame, label: str) -> None:
         self.store.landing.append(to_landing_records(added, as_written=True), label)

@@ -51,7 +51,7 @@ def arrow_table(rows: Iterable[dict], schema: str) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), INPUT_TABLES.get(schema, schema))
 
 
 def write_dataset(folder, **tables: Iterable[dict]) -> str:
