@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import ColumnOrName, let
 from newsloom.schemas import RECORD_FIELDS
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "broken",
+}
 
 # Field names that no input can guess, so that no input can close the envelope early.
 _VALUES, _END = f"v{uuid4().hex[:12]}", f"e{uuid4().hex[:12]}"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import ColumnOrName
+from newsloom.functions.columns import ColumnOrName, let
 
 #: The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -45,6 +45,22 @@ def grams(text: ColumnOrName, sizes: tuple[int, ...] = (2, 3)) -> Column:
     return F.concat(*(F.regexp_extract_all(lowered, F.lit(f"(?=({WORD_CHARACTER}{{{n}}}))"), 1) for n in sizes))
 
 
+def term_counts(terms: ColumnOrName) -> Column:
+    """``(term, tf)`` for each distinct non-null item of a list. Counting inside the row spares an aggregation."""
+
+    def runs(ordered: Column) -> Column:
+        def run_lengths(edges: Column) -> Column:
+            def run(end: Column, number: Column) -> Column:
+                return F.struct(ordered[end - 1].alias("term"), (end - edges[number]).cast("bigint").alias("tf"))
+
+            return F.transform(F.slice(edges, 2, F.array_size(edges)), run)
+
+        places = F.sequence(F.lit(0), F.array_size(ordered))
+        return let(F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1))), run_lengths)
+
+    return let(F.sort_array(terms), runs)
+
+
 def or_empty(items: ColumnOrName) -> Column:
     """The list itself, or an empty list in place of null."""
     return F.coalesce(items, F.array())

@@ -12,6 +12,9 @@ from newsloom.functions.columns import ColumnOrName
 from newsloom.functions.text import words
 from newsloom.schemas import EMBEDDING_WIDTH, SEARCH_WIDTH
 
+#: A vector as a map from each non-zero position to its value.
+SPARSE_VECTOR = "map<int, float>"
+
 
 def is_usable(vector: ColumnOrName, width: int = SEARCH_WIDTH) -> Column:
     """True for a vector of exactly ``width`` finite values that are not all zero."""
@@ -59,42 +62,58 @@ def hashed_embedding(text: ColumnOrName, width: int = EMBEDDING_WIDTH) -> Column
     """
 
     def embed(word_lists: pa.Array) -> pa.Array:
-        return from_matrix(_scaled(_hashed_counts(word_lists, width)))
+        return _dense(*_unit_entries(width, word_lists), len(word_lists), width)
 
     return F.arrow_udf(embed, "array<float>")(words(text))
 
 
+def sparse_embedding(text: ColumnOrName, width: int = EMBEDDING_WIDTH) -> Column:
+    """The same vector as a ``SPARSE_VECTOR``. A news article fills few positions, so this is far less to store."""
+
+    def embed(word_lists: pa.Array) -> pa.Array:
+        cells, values = _unit_entries(width, word_lists)
+        offsets = np.searchsorted(cells, np.arange(len(word_lists) + 1) * width).astype(np.int32)
+        return pa.MapArray.from_arrays(offsets, (cells % width).astype(np.int32), values.astype(np.float32))
+
+    return F.arrow_udf(embed, SPARSE_VECTOR)(words(text))
+
+
 def extended_embedding(text: ColumnOrName, extra: ColumnOrName, width: int = EMBEDDING_WIDTH) -> Column:
     """``(embedding, similarity)``: the hashed vector of both texts, and its cosine with that of ``text`` alone."""
 
     def embed(text_words: pa.Array, extra_words: pa.Array) -> pa.Array:
-        alone = _hashed_counts(text_words, width)
-        both = _hashed_counts(extra_words, width)
-        both += alone
-        scale = np.sqrt(_row_dots(alone, alone) * _row_dots(both, both))
-        similarity = pa.array(_row_dots(alone, both) / np.where(scale > 0, scale, 1), mask=scale == 0)
-        return pa.StructArray.from_arrays([from_matrix(_scaled(both)), similarity], ["embedding", "similarity"])
+        rows = len(text_words)
+        own_cells, own_values = _unit_entries(width, text_words)
+        cells, values = _unit_entries(width, text_words, extra_words)
+        shared, in_own, in_both = np.intersect1d(own_cells, cells, assume_unique=True, return_indices=True)
+        cosines = np.bincount(shared // width, own_values[in_own] * values[in_both], rows)
+        has_both = np.isin(np.arange(rows), own_cells // width) & np.isin(np.arange(rows), cells // width)
+        fields = [_dense(cells, values, rows, width), pa.array(cosines, pa.float64(), mask=~has_both)]
+        return pa.StructArray.from_arrays(fields, ["embedding", "similarity"])
 
     return F.arrow_udf(embed, "struct<embedding: array<float>, similarity: double>")(words(text), words(extra))
 
 
-def _hashed_counts(word_lists: pa.Array, width: int) -> np.ndarray:
+def _signed_cells(word_lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word occurrence's cell, ``row * width + position``, and its sign. A batch hashes each word once."""
     occurrences = pc.list_flatten(word_lists).dictionary_encode()
     distinct = occurrences.dictionary.cast(pa.binary()).to_pylist()
     digests = np.frombuffer(b"".join(md5(word, usedforsecurity=False).digest() for word in distinct), ">u4")
-    positions = digests[0::4].astype(np.int64) % width
-    signs = np.where(digests[1::4] >> 28 & 1, -1, 1).astype(np.float32)
-    rows, word_numbers = pc.list_parent_indices(word_lists).to_numpy(), occurrences.indices.to_numpy()
-    counts = np.zeros(len(word_lists) * width, np.float32)
-    np.add.at(counts, rows * width + positions[word_numbers], signs[word_numbers])
-    return counts.reshape(-1, width)
+    positions, signs = digests[0::4].astype(np.int64) % width, np.where(digests[1::4] >> 28 & 1, -1.0, 1.0)
+    rows, numbers = pc.list_parent_indices(word_lists).to_numpy(), occurrences.indices.to_numpy()
+    return rows * width + positions[numbers], signs[numbers]
 
 
-def _row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", left, right, dtype=np.float64)
+def _unit_entries(width: int, *word_columns: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted non-zero cells of the rows' unit vectors, and their values."""
+    touched, signs = map(np.concatenate, zip(*(_signed_cells(column, width) for column in word_columns)))
+    cells, places = np.unique(touched, return_inverse=True)
+    counts = np.bincount(places, signs)
+    cells, counts = cells[counts != 0], counts[counts != 0]
+    return cells, counts / np.sqrt(np.bincount(cells // width, counts**2))[cells // width]
 
 
-def _scaled(counts: np.ndarray) -> np.ndarray:
-    """``unit_rows`` in place, which spares a copy of a wide batch."""
-    counts /= np.maximum(np.sqrt(_row_dots(counts, counts)), 1)[:, None]
-    return counts
+def _dense(cells: np.ndarray, values: np.ndarray, rows: int, width: int) -> pa.Array:
+    matrix = np.zeros((rows, width), np.float32)
+    matrix.flat[cells] = values
+    return from_matrix(matrix)

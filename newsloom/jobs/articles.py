@@ -13,8 +13,8 @@ from newsloom.operators.articles import (
     with_default_labels,
     with_new_ids,
 )
-from newsloom.operators.joins import first_unseen
 from newsloom.operators.messages import check_messages
+from newsloom.operators.ranking import first_per_key
 from newsloom.session import materialize
 from newsloom.sources.store import Store
 from newsloom.sources.topics import Topic
@@ -33,7 +33,7 @@ def insert(store: Store, messages: DataFrame, clock: datetime) -> DataFrame:
     records = materialize(judged.selectExpr("message_id", *_RECORD, "reason", "if(reason IS NULL, NULL, payload) AS payload"))
     table = store.articles.read()
     acceptable = records.where(F.isnull("reason")).select("message_id", *_RECORD)
-    fresh = with_new_ids(first_unseen(acceptable, table, ["url"], ["message_id"]), table)
+    fresh = with_new_ids(first_per_key(acceptable, ["url"], ["message_id"]).join(table, "url", "left_anti"), table)
     attempts = records.selectExpr("message_id", "coalesce(reason, 'duplicate_url') AS reason", "url", "payload")
     store.refused_inserts.upsert(attempts.distinct().join(fresh, "message_id", "left_anti"))
     return store.articles.append(to_table_rows(fresh, clock))

@@ -9,14 +9,14 @@ from newsloom.functions.text import or_empty
 from newsloom.operators.articles import changed_between, changed_since
 from newsloom.operators.documents import keyed_by_address, merge_fields, to_documents
 from newsloom.operators.postings import build_postings, gram_fields, term_fields
-from newsloom.sources.files import Folder, unique_name
+from newsloom.sources.files import Folder, spread_small_scan, unique_name
 from newsloom.sources.store import Store
 
 SYNC_LOOKBACK = timedelta(minutes=10)
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    return build_postings(documents, term_fields() | gram_fields())
+    return build_postings(spread_small_scan(documents), term_fields() | gram_fields())
 
 
 def rebuild_postings(store: Store) -> DataFrame:

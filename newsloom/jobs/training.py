@@ -1,5 +1,6 @@
 """Jobs that learn from the article table. Each stores its model and returns it as loaded from the store."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,10 +8,12 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import clock_literal
 from newsloom.functions.labels import clamp_category
+from newsloom.functions.vectors import hashed_embedding
 from newsloom.operators import classifier, clustering, enrichment, latent
 from newsloom.operators.neighbours import usable_vectors
 from newsloom.operators.vector_index import VectorIndex, neighbours_of_all
 from newsloom.session import materialize
+from newsloom.sources.files import spread_small_scan
 from newsloom.sources.store import Store
 
 
@@ -19,12 +22,14 @@ def article_text() -> Column:
     return F.concat_ws("\n", "title", "content")
 
 
-def local_model(store: Store, lexicon: DataFrame, refit: bool = False) -> enrichment.LocalModel:
+def local_model(
+    store: Store, lexicon: DataFrame, embed: Callable[[str], Column] = hashed_embedding, refit: bool = False
+) -> enrichment.LocalModel:
     """The enrichment model. Word statistics are counted from the table once, and again only on ``refit``."""
     statistics = store.table("models/word-statistics", enrichment.WORD_STATISTICS)
     if refit or statistics.is_new():
-        statistics.replace(enrichment.word_statistics(store.articles.read()))
-    return enrichment.LocalModel(lexicon, statistics.read())
+        statistics.replace(enrichment.word_statistics(spread_small_scan(store.articles.read())))
+    return enrichment.LocalModel(lexicon, statistics.read(), embed)
 
 
 def fit_category_terms(store: Store, articles: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import let, once
 from newsloom.functions.markup import container_text, selector_rules
 from newsloom.functions.text import distinct_items, normalize_whitespace, strip
-from newsloom.operators.joins import broadcast_if_small
+from newsloom.operators.joins import Lookup
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def find_containers(responses: DataFrame, publishers: DataFrame) -> DataFrame:
     """Locate the article in each page of a known source and strip what its ``remove_selectors`` name.
 
     Replaces ``html`` by the winning ``selector``, the remaining text ``pieces`` and the ``blocks`` they form, all
-    null without a container, and adds the source's ``profile`` and ``skip_phrases``. Pages are never shuffled.
+    null without a container, and adds the source's ``profile`` and ``skip_phrases``.
     """
     block_selectors = F.expr(
         "CASE profile WHEN 'element' THEN array('p', 'div') WHEN 'fallback' THEN paragraph_selectors ELSE array() END"
@@ -52,7 +52,7 @@ def find_containers(responses: DataFrame, publishers: DataFrame) -> DataFrame:
         distinct_items("skip_phrases").alias("skip_phrases"),
         selector_rules("body_selectors", "remove_selectors", block_selectors).alias("_rules"),
     )
-    pages = responses.where(is_page()).join(broadcast_if_small(settings), "source_name")
+    pages = Lookup(settings, "source_name").attach(responses.where(is_page()), "inner", spread_by="url")
     located = pages.withColumn("_container", once(container_text("html", "_rules")))
     return located.select("*", "_container.*").drop("html", "_rules", "_container")
 

@@ -1,7 +1,7 @@
 """A category, keywords and an embedding for each article, from its content alone and with no outside model.
 
-The functions take a table with ``content`` and a unique ``key`` column. They shuffle the texts once by that key;
-all work on single words then happens inside the partitions.
+The functions take a table with ``content`` and a unique ``key`` column. While the word tables can be broadcast, all
+work on single words happens inside the partitions and only whole texts or their results are shuffled.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import once
 from newsloom.functions.labels import FALLBACK_CATEGORY, clamp_category
-from newsloom.functions.text import words
+from newsloom.functions.text import term_counts, words
 from newsloom.functions.tokens import TOKEN_LIMIT, count_and_cut
 from newsloom.functions.vectors import hashed_embedding
 from newsloom.operators.joins import Lookup
@@ -114,8 +114,14 @@ class LocalModel:
     Nothing is learned from the texts being enriched, so equal texts get equal values in any batch.
     """
 
-    def __init__(self, lexicon: DataFrame, statistics: DataFrame, keywords: int = KEYWORDS_PER_ARTICLE):
-        self.keywords = keywords
+    def __init__(
+        self,
+        lexicon: DataFrame,
+        statistics: DataFrame,
+        embed: Callable[[str], Column] = hashed_embedding,
+        keywords: int = KEYWORDS_PER_ARTICLE,
+    ):
+        self.embed, self.keywords = embed, keywords
         self.articles = (statistics.select("articles").first() or [0])[0]
         facts = (
             statistics.select("term", "df")
@@ -126,16 +132,11 @@ class LocalModel:
         self.terms = Lookup(materialize(facts.join(cue_terms(lexicon), "term", "full")), "term")
 
     def __call__(self, texts: DataFrame, key: str) -> DataFrame:
-        return texts.join(self.labels(texts, key), key).withColumn("embedding", hashed_embedding("content"))
+        return texts.join(self.labels(texts, key), key).withColumn("embedding", self.embed("content"))
 
     def labels(self, texts: DataFrame, key: str) -> DataFrame:
         """The ``category`` as ``classify`` gives it, and the ``keywords`` with the highest TF-IDF, in one pass."""
-        counts = (
-            texts.repartition(key)
-            .select(key, F.explode_outer(words("content")).alias("term"))
-            .groupBy(key, "term")
-            .agg(F.count("*").alias("tf"))
-        )
+        counts = texts.repartition(key).select(key, F.inline_outer(term_counts(words("content"))))
         points = F.expr("transform(cues, cue -> named_struct('category', cue.category, 'points', cue.points * tf))")
         per_text = (
             self.terms.attach(counts, "left", spread_by=key)

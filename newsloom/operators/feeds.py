@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import once
 from newsloom.functions.dates import format_seconds, parse_date_lenient, parse_date_strict
 from newsloom.functions.rss import feed_items
-from newsloom.operators.joins import broadcast_if_small
+from newsloom.operators.joins import Lookup
 from newsloom.operators.ordering import with_previous
 from newsloom.session import materialize
 
@@ -36,7 +36,7 @@ def distinct_links(entries: DataFrame) -> DataFrame:
 def with_publisher(entries: DataFrame, publishers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``profile`` and ``publisher_name`` of each entry's source."""
     settings = publishers.select("source_name", "profile", "publisher_name")
-    return entries.join(broadcast_if_small(settings), "source_name", how)
+    return Lookup(settings, "source_name").attach(entries, how, spread_by="poll_id")
 
 
 def with_write_date(entries: DataFrame) -> DataFrame:

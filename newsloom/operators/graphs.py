@@ -9,16 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import HOT_KEY_ROWS, Lookup, setting
+from newsloom.operators.joins import Lookup, setting
 from newsloom.session import materialize, shuffle_width
 
 #: A node, and the node that names a connected group which some task found it in.
 MEMBERSHIP = "node bigint, root bigint"
 
-#: The session setting for the edges that one task contracts, with its default.
+#: The session setting for the edges that one task contracts, or that one shard of a hub holds, with its default.
 EDGES_PER_TASK = ("spark.newsloom.edgesPerTask", 100_000)
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 5
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,11 +63,30 @@ def merge_groups(members: DataFrame) -> DataFrame:
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
+    """The weight of each step. At three decimals it soon stays the same, and steps share their compiled code."""
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        yield ceil(weight * 1000) / 1000
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of each edge between numbered nodes, with the ``share`` of its source's score that it takes.
+
+    Each node also gets a link to itself, without a share, that carries its own scores through a step.
+    """
+    facts = Lookup(nodes.selectExpr("node", "struct(number, strength, shards) AS facts"), "node")
+    for end, other in (("a", "b"), ("b", "a")):
+        keyed = edges.withColumnRenamed(end, "node")
+        edges = facts.attach(keyed, "inner", spread_by=other).drop("node").withColumnRenamed("facts", end)
+    outward = edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight").selectExpr(
+        "source.number",
+        "pmod(xxhash64(target.number), source.shards) AS shard",
+        "target.number AS target",
+        "weight / source.strength AS share",
+    )
+    return outward.unionByName(nodes.selectExpr("number", "0L AS shard", "number AS target", "shards"), True)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -77,47 +96,42 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     Varga, 1961) and needs about a quarter of the steps of plain iteration. Steps go on until no score changes by
     more than ``tolerance`` of itself. The edges are shuffled once; a hub's edges are spread over several shards.
     """
-    directed = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
+    edges = materialize(edges)
     nodes = materialize(
-        directed.groupBy("node")
+        edges.selectExpr("explode(array(a, b)) AS node", "weight")
+        .groupBy("node")
         .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        .withColumn("shards", F.ceil(F.col("neighbours") / setting(edges, HOT_KEY_ROWS)))
+        .withColumn("shards", F.ceil(F.col("neighbours") / setting(edges, EDGES_PER_TASK)))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     count, total_strength, most_shards = nodes.agg(F.count("*"), F.sum("strength"), F.max("shards")).first()
     if count == 0:
         return nodes.selectExpr("node", "neighbours", "0D AS score")
 
-    # Besides its edges each node has one link to itself, without a share, that carries its own scores through a step.
-    outward = (
-        Lookup(nodes, "node")
-        .attach(directed, "inner", spread_by="target")
-        .selectExpr("node", "pmod(xxhash64(target), shards) AS shard", "target", "weight / strength AS share")
-    )
-    inward = nodes.selectExpr("node", "0L AS shard", "node AS target", "neighbours", "shards")
-    keys = ["node", "shard"] if most_shards > 1 else ["node"]
-    links = outward.unionByName(inward, allowMissingColumns=True).repartition(shuffle_width(edges.sparkSession), *keys)
-
+    # Without a hub, scores arrive where their links already are, and a step takes one shuffle instead of two.
+    keys = ["number", "shard"] if most_shards > 1 else ["number"]
+    to_shards = ["explode(sequence(0, shards - 1)) AS shard"] if most_shards > 1 else []
+    links = _links(edges, nodes).repartition(shuffle_width(edges.sparkSession), *keys)
     base = (1 - damping) / count
     gathered = [
         F.expr("sum(share * score) AS inflow"),
-        F.expr("max(if(share IS NULL, score, NULL)) AS score"),
+        F.expr("max(if(share IS NULL, score, NULL)) AS current"),
         F.expr("max(if(share IS NULL, earlier, NULL)) AS earlier"),
-        F.expr("max(neighbours) AS neighbours"),
         F.expr("max(shards) AS shards"),
     ]
-    to_shards = ["explode(sequence(0, shards - 1)) AS shard"] if most_shards > 1 else []
 
     def step(state: DataFrame, weight: float) -> DataFrame:
-        sent = state.selectExpr("node", "score", "earlier", *to_shards).hint("shuffle_hash")
-        score = f"earlier + {weight}D * ({base}D + {damping}D * inflow - earlier)"
+        sent = state.selectExpr("number", "score", "earlier", *to_shards).hint("shuffle_hash")
         received = links.join(sent, keys).groupBy("target").agg(*gathered)
-        return received.selectExpr("target AS node", "neighbours", "shards", f"{score} AS score", "score AS earlier")
+        score = f"earlier + {weight}D * ({base}D + {damping}D * inflow - earlier)"
+        return received.selectExpr("target AS number", "shards", f"{score} AS score", "current AS earlier")
 
     start = f"{base}D + {damping}D * strength / {total_strength}"
-    state = nodes.selectExpr("node", "neighbours", "shards", f"{start} AS score", f"{start} AS earlier")
+    state = nodes.selectExpr("number", "shards", f"{start} AS score", f"{start} AS earlier")
     weights, change = _chebyshev_weights(damping), float("inf")
     links.persist()
     try:
+        links.count()
         while change > tolerance:
             for weight in islice(weights, _STEPS_PER_CHECKPOINT):
                 state = step(state, weight)
@@ -125,4 +139,4 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             change = state.selectExpr("max(abs(1 - earlier / score))").first()[0]
     finally:
         links.unpersist()
-    return state.select("node", "neighbours", "score")
+    return nodes.join(state, "number").select("node", "neighbours", "score")

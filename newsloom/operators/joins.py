@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import ColumnOrName
-from newsloom.operators.ranking import first_per_key
-
 #: Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.newsloom.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = ("spark.newsloom.hotKeyRows", 20_000)
@@ -16,6 +13,8 @@ HOT_KEY_ROWS = ("spark.newsloom.hotKeyRows", 20_000)
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 
+_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+
 
 def setting(rows: DataFrame, name_and_default: tuple[str, int]) -> int:
     """A numeric setting of the session that ``rows`` belongs to."""
@@ -25,17 +24,11 @@ def setting(rows: DataFrame, name_and_default: tuple[str, int]) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether every executor can hold a copy."""
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()[0][0]
-    return size <= setting(rows, BROADCAST_BYTES)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they measure small; otherwise a join with them shuffles as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    return rows.selectExpr(_BYTES).collect()[0][0] <= setting(rows, BROADCAST_BYTES)
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """An inner or left join of ``rows``, in which any key may be hot, with a table that has few rows per key.
+    """An inner, left or semi join of ``rows``, in which any key may be hot, with a table of few rows per key.
 
     The busiest keys are counted first, so ``rows`` is read twice. Their rows are salted by the column ``spread_by``
     and their partners are copied to every salt; all other keys join as usual.
@@ -65,13 +58,25 @@ class Lookup:
         return skew_join(rows, self.table, [self.key], how, spread_by)
 
 
+def _rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    wanted = batch.select(*keys)
+    size, low, high = wanted.selectExpr(_BYTES, f"min({keys[0]})", f"max({keys[0]})").collect()[0]
+    small = size <= setting(batch, BROADCAST_BYTES)
+    # Where keys rise over time, as ids do, the range lets the scan skip the table's older files.
+    in_range = table.where(F.col(keys[0]).between(low, high))
+    return in_range.join(F.broadcast(wanted) if small else wanted.distinct(), list(keys), "left_semi"), small
+
+
 def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in ``batch``. A small batch costs a scan and no shuffle."""
-    wanted = batch.select(*keys)
-    return table.join(F.broadcast(wanted) if is_small(wanted) else wanted.distinct(), list(keys), "left_semi")
+    return _rows_with_keys(table, batch, keys)[0]
 
 
-def first_unseen(batch: DataFrame, seen: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key of ``batch`` that ``seen`` does not hold. ``batch`` is read more than once."""
-    known = with_keys_of(seen.select(*keys), batch, keys)
-    return first_per_key(batch, keys, order).join(known, list(keys), "left_anti")
+def unseen(batch: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key ``seen`` lacks. Both are unique by key, and ``batch`` is read three times.
+
+    A plain anti join would shuffle the whole history for every batch. Here the history is narrowed to the batch's
+    keys first, which leaves no more rows than the batch has.
+    """
+    known, small = _rows_with_keys(seen.select(*keys), batch, keys)
+    return batch.join(F.broadcast(known) if small else known, list(keys), "left_anti")

@@ -88,7 +88,7 @@ def _gram_times_basis(word_lists: DataFrame, model: LatentModel) -> np.ndarray:
 
 
 def fit_latent_model(
-    texts: DataFrame, text: ColumnOrName, width: int = SEARCH_WIDTH, max_terms: int = 65_536, passes: int = 2
+    texts: DataFrame, text: ColumnOrName, width: int = SEARCH_WIDTH, max_terms: int = 32_768, passes: int = 2
 ) -> LatentModel:
     """Learn ``width`` directions from every text in ``passes`` passes."""
     word_lists = materialize(texts.select(words(text).alias("words")))

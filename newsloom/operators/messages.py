@@ -1,5 +1,7 @@
 """Checking article messages, and what a backlog of them says about the topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from newsloom.functions.json_text import allow_repeated_names, parse_exactly_one
 from newsloom.functions.text import fingerprint
 from newsloom.operators.joins import skew_join
 from newsloom.operators.ordering import with_previous
+from newsloom.operators.ranking import first_per_key
 from newsloom.schemas import LENGTH_LIMITS
 from newsloom.session import materialize
 
@@ -20,41 +23,34 @@ OPTIONAL_FIELDS = ("category", "keywords", "embedding")
 _FIELD_TYPES = "struct<" + ", ".join(f"{name}: variant" for name in REQUIRED_FIELDS + OPTIONAL_FIELDS) + ">"
 _REQUIRED_TYPES = ", ".join(f"coalesce(schema_of_variant(_fields.{name}), 'VOID')" for name in REQUIRED_FIELDS)
 
+# Each field as the type that it should have. The verdict tells whether it really has that type.
+_DECODED = {
+    **{name: f"string(_fields.{name})" for name in ("title", "writer", "content", "url", "category")},
+    "null_category": "is_variant_null(_fields.category)",
+    "keywords": "try_cast(_fields.keywords AS array<string>)",
+    "embedding": "try_cast(_fields.embedding AS array<float>)",
+}
+
 
-def _is_no_list_of(name: str, item_types: str, item: str) -> str:
-    has_type = f"schema_of_variant(_fields.{name}) RLIKE '^ARRAY<(VOID|{item_types})'"
-    return f"NOT {has_type} OR exists(try_cast(_fields.{name} AS array<{item}>), item -> item IS NULL)"
+def _is_no_list_of(name: str, item_types: str) -> str:
+    has_null_item = f"size({name}) > 0 AND sort_array({name})[0] IS NULL"
+    return f"schema_of_variant(_fields.{name}) NOT RLIKE '^ARRAY<(VOID|{item_types})' OR {has_null_item}"
 
 
-_TOO_LONG = " OR ".join(
-    f"length(string(_fields.{name})) > {LENGTH_LIMITS[name]}" for name in REQUIRED_FIELDS if name in LENGTH_LIMITS
-)
+_TOO_LONG = " OR ".join(f"length({name}) > {LENGTH_LIMITS[name]}" for name in ("title", "writer", "url"))
 
 _VERDICT = f"""
     CASE WHEN _fields IS NULL THEN 'not_json'
          WHEN array_contains(_types, 'VOID') THEN 'missing_field'
          WHEN size(array_remove(_types, 'STRING')) > 0
            OR schema_of_variant(_fields.category) NOT IN ('STRING', 'VOID')
-           OR {_is_no_list_of("keywords", "STRING", "string")}
-           OR {_is_no_list_of("embedding", "BIGINT|DECIMAL|DOUBLE", "double")} THEN 'wrong_type'
-         WHEN _moment IS NULL THEN 'bad_date'
+           OR {_is_no_list_of("keywords", "STRING")}
+           OR {_is_no_list_of("embedding", "BIGINT|DECIMAL|DOUBLE")} THEN 'wrong_type'
+         WHEN write_date IS NULL THEN 'bad_date'
          WHEN {_TOO_LONG} THEN 'too_long'
          ELSE 'valid'
     END"""
 
-_DECODED = {
-    "title": "string(_fields.title)",
-    "writer": "string(_fields.writer)",
-    "write_date": "_moment",
-    "utc_offset": "_offset",
-    "content": "string(_fields.content)",
-    "url": "string(_fields.url)",
-    "category": "string(_fields.category)",
-    "null_category": "is_variant_null(_fields.category)",
-    "keywords": "try_cast(_fields.keywords AS array<string>)",
-    "embedding": "try_cast(_fields.embedding AS array<float>)",
-}
-
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add a ``verdict`` on each ``payload`` and, if that is valid, its decoded fields. Works on streams too.
@@ -65,15 +61,12 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """
     allow_repeated_names(messages.sparkSession)
     date_text = F.expr("string(_fields.write_date)")
-    facts = {
-        "_types": F.expr(f"array({_REQUIRED_TYPES})"),
-        "_moment": wall_clock(date_text),
-        "_offset": written_offset(date_text),
-    }
-    decoded = (f"if(verdict = 'valid', {value}, NULL) AS {name}" for name, value in _DECODED.items())
+    fields = {name: F.expr(value) for name, value in _DECODED.items()}
+    fields |= {"write_date": wall_clock(date_text), "utc_offset": written_offset(date_text)}
+    decoded = (f"if(verdict = 'valid', {name}, NULL) AS {name}" for name in fields)
     return (
         messages.withColumn("_fields", once(parse_exactly_one("payload", _FIELD_TYPES)))
-        .withColumns(facts)
+        .withColumns(fields | {"_types": F.expr(f"array({_REQUIRED_TYPES})")})
         .withColumn("verdict", once(F.expr(_VERDICT)))
         .selectExpr(*messages.columns, "verdict", *decoded)
     )
@@ -91,19 +84,23 @@ def rejects(checked: DataFrame) -> DataFrame:
     )
 
 
-def check_once(messages: DataFrame, *columns: str) -> DataFrame:
-    """Check messages and store the result for several uses: what ``rejects`` needs, and the given columns."""
-    return materialize(
-        check_messages(messages).selectExpr(
-            "message_id",
-            "source_name",
-            "topic_partition",
-            "topic_offset",
-            "verdict",
-            "if(verdict = 'valid', NULL, payload) AS payload",
-            *columns,
-        )
+def without_repeats(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Check messages, and in the same pass keep each reject once and the first valid message of each URL.
+
+    The rows hold what ``rejects`` needs, ``url`` and the given decoded fields.
+    """
+    checked = check_messages(messages).selectExpr(
+        "message_id",
+        "source_name",
+        "topic_partition",
+        "topic_offset",
+        "verdict",
+        "if(verdict = 'valid', NULL, payload) AS payload",
+        "if(verdict = 'valid', NULL, message_id) AS _rejected_id",
+        "url",
+        *fields,
     )
+    return first_per_key(checked, ["url", "_rejected_id"], ["message_id"]).drop("_rejected_id")
 
 
 def backlog_outcomes(messages: DataFrame, articles: DataFrame) -> DataFrame:

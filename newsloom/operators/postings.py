@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import grams, or_empty, words
+from newsloom.functions.text import grams, term_counts, words
 
 #: Turns a text column into a column of term lists.
 Analyser = Callable[[Column], Column]
@@ -66,16 +66,12 @@ def python_analyser(load: Callable[[], Callable[[str], Iterable[str]]]) -> Analy
 def build_postings(documents: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
     """``(doc_key, field_name, term, tf)`` for the given fields, ready to be written.
 
-    The documents are shuffled, never their far more numerous postings, and no term can make a partition hot. Each
-    partition is sorted by field and term, so a search skips most of every file on its Parquet statistics.
+    Terms are counted inside each document, so nothing is shuffled and no term can make a partition hot. Each
+    partition is sorted by term and field, so a search skips most of every file on its Parquet statistics.
     """
-    term_lists = [F.struct(F.lit(name).alias("field_name"), or_empty(terms).alias("terms")) for name, terms in fields.items()]
+    lists = (F.struct(F.lit(name).alias("field_name"), terms.alias("terms")) for name, terms in fields.items())
     return (
-        documents.repartition("doc_key")
-        .select("doc_key", F.inline(F.array(*term_lists)))
-        .select("doc_key", "field_name", F.explode("terms").alias("term"))
-        .where(F.isnotnull("term"))
-        .groupBy("doc_key", "field_name", "term")
-        .agg(F.count("*").alias("tf"))
-        .sortWithinPartitions("field_name", "term")
+        documents.select("doc_key", F.inline(F.array(*lists)))
+        .select("doc_key", "field_name", F.inline(term_counts("terms")))
+        .sortWithinPartitions("term", "field_name")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import once
 from newsloom.functions.text import distinct_items, grams, or_empty, words
-from newsloom.operators.joins import broadcast_if_small
+from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import best_first, top_k
 from newsloom.operators.trends import news_day
 from newsloom.session import materialize
@@ -59,20 +59,19 @@ def rank_by_text(requests: DataFrame, articles: DataFrame, k: int = 10) -> DataF
     terms = query_terms(requests)
     asked_for = terms.select("term").union(articles.sparkSession.range(1).select(F.lit(_EVERY_ARTICLE)))
     article = ["id", "url", "category", "news_day", "length"]
-    postings = materialize(
+    occurrences = (
         articles.select("id", "url", "category", news_day(), once(_article_words()).alias("words"))
         .withColumn("length", F.size("words"))
         .select(*article, F.explode(F.array_append("words", _EVERY_ARTICLE)).alias("term"))
-        .join(broadcast_if_small(asked_for), "term", "left_semi")
-        .groupBy(*article, "term")
-        .agg(F.count("*").alias("tf"))
     )
+    relevant = Lookup(asked_for, "term").attach(occurrences, "left_semi", spread_by="id")
+    postings = materialize(relevant.groupBy(*article, "term").agg(F.count("*").alias("tf")))
     count, mean_length = postings.where(F.col("term") == _EVERY_ARTICLE).agg(F.count("*"), F.avg("length")).first()
     weighted_terms = materialize(terms.join(postings.groupBy("term").agg(F.count("*").alias("df")), "term"))
     # With an article's postings in one partition, scores are summed and cut to k before anything is shuffled again.
     scores = (
-        postings.repartition("id")
-        .join(broadcast_if_small(weighted_terms), "term")
+        Lookup(weighted_terms, "term")
+        .attach(postings.repartition("id"), "inner", spread_by="id")
         .where(passes_filters())
         .groupBy("request_id", "id", "url")
         .agg(F.sum(bm25(count, mean_length)).alias("score"))
@@ -83,15 +82,11 @@ def rank_by_text(requests: DataFrame, articles: DataFrame, k: int = 10) -> DataF
 
 def count_facets(requests: DataFrame, articles: DataFrame, keywords: int = 10) -> DataFrame:
     """Count all hits of each request by category, by day and by its leading keywords."""
-    article = ["id", "category", "news_day", "keywords"]
-    hits = (
-        articles.repartition("id")
-        .select("id", "category", news_day(), "keywords", F.explode(_article_words()).alias("term"))
-        .join(broadcast_if_small(query_terms(requests)), "term")
-        .where(passes_filters())
-        .select("request_id", *article)
-        .distinct()
+    occurrences = articles.repartition("id").select(
+        "id", "category", news_day(), "keywords", F.explode(F.array_distinct(_article_words())).alias("term")
     )
+    matched = Lookup(query_terms(requests), "term").attach(occurrences, "inner", spread_by="id")
+    hits = matched.where(passes_filters()).select("request_id", "id", "category", "news_day", "keywords").distinct()
     labels = F.concat(F.array("category", F.col("news_day").cast("string")), distinct_items("keywords"))
     counts = materialize(
         hits.select("request_id", F.posexplode(labels).alias("position", "label"))
@@ -113,10 +108,13 @@ def match_fragments(requests: DataFrame, articles: DataFrame, k: int = 10) -> Da
         .where("size(grams) > 0")
         .selectExpr("request_id", "grams", "grams[0] AS gram", *REQUEST_FILTERS)
     )
+    listed = F.posexplode("keywords").alias("position", "keyword")
+    pieces = articles.select("id", "category", "write_date", news_day(), listed).withColumn(
+        "gram", F.explode(grams("keyword", sizes=(2,)))
+    )
     matches = materialize(
-        articles.select("id", "category", "write_date", news_day(), F.posexplode("keywords").alias("position", "keyword"))
-        .withColumn("gram", F.explode(grams("keyword", sizes=(2,))))
-        .join(broadcast_if_small(fragments), "gram")
+        Lookup(fragments, "gram")
+        .attach(pieces, "inner", spread_by="id")
         .where(passes_filters() & F.expr("forall(grams, piece -> contains(lower(keyword), piece))"))
         .groupBy("request_id", "id", "write_date")
         .agg(F.min_by("keyword", "position").alias("keyword"))
@@ -154,19 +152,17 @@ def related_by_shared_keywords(viewed: DataFrame, articles: DataFrame, k: int =
         sets = rows.select("id", "write_date", once(keyword_set).alias("keyword_set"))
         return sets.selectExpr("id", "write_date", "size(keyword_set) AS size", "explode(keyword_set) AS keyword")
 
-    wanted = mentions(viewed).selectExpr("id AS viewed_id", "size AS viewed_size", "keyword")
-    wanted = broadcast_if_small(materialize(wanted))
+    in_view = mentions(viewed).selectExpr("id AS viewed_id", "size AS viewed_size", "keyword")
+    wanted = Lookup(materialize(in_view), "keyword")
     classed = (
-        mentions(articles)
-        .join(wanted, "keyword", "left_semi")
+        wanted.attach(mentions(articles), "left_semi", spread_by="id")
         .groupBy("id", "write_date", "size")
         .agg(F.sort_array(F.collect_list("keyword")).alias("relevant"))
     )
     newest = [F.desc("write_date"), "id"]
+    contenders = top_k(classed, ["relevant", "size"], newest, k + 1).withColumn("keyword", F.explode("relevant"))
     scored = (
-        top_k(classed, ["relevant", "size"], newest, k + 1)
-        .selectExpr("id", "write_date", "size", "explode(relevant) AS keyword")
-        .join(wanted, "keyword")
+        wanted.attach(contenders, "inner", spread_by="id")
         .where("id != viewed_id")
         .groupBy("viewed_id", "viewed_size", "id", "write_date", "size")
         .agg(F.count("*").cast("int").alias("shared"))

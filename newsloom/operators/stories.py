@@ -28,19 +28,23 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
     moment, first, last = articles["moment"].to_numpy(), earlier["first"].to_numpy(), earlier["last"].to_numpy()
     first_from_here = np.minimum.accumulate(first[::-1])[::-1]
     nodes, numbers = np.unique(np.concatenate([articles["query_id"], earlier["id"]]), return_inverse=True)
-    roots = np.arange(len(nodes))
+    left_nodes, right_nodes, roots = numbers[: len(left)], numbers[len(left) :], np.arange(len(nodes))
     for part in row_ranges(len(left), len(right)):
         start = np.searchsorted(last, moment[part][0] - max_micros)
         stop = np.searchsorted(first_from_here, moment[part][-1], side="right")
         if start >= stop:
             continue
-        rough = (rough_left[part] @ rough_right[start:stop].T).ravel()
-        near = np.flatnonzero(rough >= min_cosine - _SINGLE_PRECISION_MARGIN)
+        rough = rough_left[part] @ rough_right[start:stop].T
+        is_near = rough >= min_cosine - _SINGLE_PRECISION_MARGIN
+        if np.count_nonzero(is_near) > len(right):
+            # Within a large story nearly all pairs are near, and nearly all of them are connected already.
+            is_near &= roots[left_nodes[part], None] != roots[right_nodes[start:stop]]
+        near = np.flatnonzero(is_near)
         rows, columns = near // (stop - start) + part.start, near % (stop - start) + start
         linked = (first[columns] <= moment[rows]) & (last[columns] >= moment[rows] - max_micros)
-        unsure = rough[near] < min_cosine + _SINGLE_PRECISION_MARGIN
+        unsure = rough.flat[near] < min_cosine + _SINGLE_PRECISION_MARGIN
         linked[unsure] &= (left[rows[unsure]] * right[columns[unsure]]).sum(axis=1) >= min_cosine
-        roots = unite(roots, numbers[rows[linked]], numbers[len(left) + columns[linked]])
+        roots = unite(roots, left_nodes[rows[linked]], right_nodes[columns[linked]])
     return memberships(nodes, roots)
 
 

@@ -14,7 +14,7 @@ from newsloom.sources.store import Store
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_polls")
+    return read_table(spark, data_dir, "feed_polls", spread=True)
 
 
 def _publishers(spark: SparkSession, data_dir: str) -> DataFrame:

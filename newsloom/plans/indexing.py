@@ -15,7 +15,7 @@ SYNC_CLOCK = datetime(2025, 5, 28)
 
 
 def _stored_postings(spark: SparkSession, data_dir: str, fields: dict[str, Column]) -> DataFrame:
-    documents = read_table(spark, data_dir, "search_docs")
+    documents = read_table(spark, data_dir, "search_docs", spread=True)
     return Store.scratch(spark).postings.replace(postings.build_postings(documents, fields))
 
 

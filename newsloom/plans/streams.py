@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.vectors import SPARSE_VECTOR, sparse_embedding
 from newsloom.jobs.training import local_model
 from newsloom.plans.scratch import scratch_store
 from newsloom.sources.dataset import read_table
@@ -36,9 +37,10 @@ def ingest_restart(spark: SparkSession, data_dir: str, parts: int = 3, stop_at:
 def stream_enrich(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Enrich every valid message, and return its category, keywords and number of non-zero vector positions."""
     store = scratch_store(spark, data_dir, "articles")
-    job = stages.Enrichment(store, local_model(store, read_table(spark, data_dir, "lexicon")))
+    model = local_model(store, read_table(spark, data_dir, "lexicon"), embed=sparse_embedding)
+    job = stages.Enrichment(store, model, embedding_type=SPARSE_VECTOR)
     replay(_messages(spark, data_dir).select("message_id", "payload"), "message_id", store, job.start, parts)
-    nonzero_values = "size(array_remove(embedding, 0F)) AS nonzero_values"
+    nonzero_values = "size(map_keys(embedding)) AS nonzero_values"
     return job.output.read().selectExpr("message_id", "url", "category", "keywords", nonzero_values)
 
 
@@ -66,7 +68,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, parts: int = 2) -> Data
 def stream_new_links(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """The fetch queue: each source's links, as first seen in its polls."""
     job = stages.NewLinks(Store.scratch(spark))
-    replay(read_table(spark, data_dir, "feed_polls"), "poll_id", job.store, job.start, parts)
+    replay(read_table(spark, data_dir, "feed_polls", spread=True), "poll_id", job.store, job.start, parts)
     return job.output.read()
 
 

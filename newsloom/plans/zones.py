@@ -50,7 +50,7 @@ def read_landing(spark: SparkSession, data_dir: str, day: date | None = None) ->
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each older file read as one whole JSON document, with nulls for those that are none."""
-    return parse_documents(read_table(spark, data_dir, "legacy_files"))
+    return parse_documents(read_table(spark, data_dir, "legacy_files", spread=True))
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def reland_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the older store's files into landing and the archive, and return the records as written."""
-    written = imports.migrate(Store.scratch(spark), read_table(spark, data_dir, "legacy_files"))
+    written = imports.migrate(Store.scratch(spark), read_table(spark, data_dir, "legacy_files", spread=True))
     return written.select("file_path", "line_no", "zone", "file_day", *RECORD_FIELDS)
 
 

@@ -15,6 +15,8 @@ def build_session(app_name: str = "newsloom") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+        # A stream materializes something in every batch; Spark clears each result once it is out of use.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

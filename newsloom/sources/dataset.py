@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.schemas import INPUT_TABLES
-from newsloom.sources.files import Folder
-
-# Spark does not cut a file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from newsloom.sources.files import spread_small_scan
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,14 +11,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Scan an input table with its declared schema.
-
-    Ask for ``spread`` ahead of costly per-row work: a table too small to give every core a split is then
-    repartitioned. A large table never is.
-    """
+    """Scan an input table with its declared schema. ``spread`` shares a small table out over the cores."""
     table = spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, data_dir).size(f"{name}.parquet") < cores * _SMALLEST_SPLIT_BYTES:
-            return table.repartition(cores, table.columns[0])
-    return table
+    return spread_small_scan(table) if spread else table

@@ -2,16 +2,39 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.functions.dates import utc_now
 
+#: Parquet options under which a file can be split between tasks, and mostly skipped by a selective filter.
+SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 1024 * 1024}
+
+# Spark does not cut a file into smaller pieces than this, though far less is already worth a task of its own.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_A_TASK_BYTES = 256 * 1024
+
 
 def unique_name() -> str:
     """A new name for a folder or file. Later names sort after earlier ones."""
     return f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
 
+def spread_small_scan(rows: DataFrame) -> DataFrame:
+    """Repartition a scan by its first column if its files are too small to give every core a split.
+
+    This is for use ahead of costly per-row work. A large scan is returned as it is.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    hadoop_path, uri = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), getattr(spark._jvm, "java.net.URI")
+    paths = (hadoop_path(uri(file)) for file in files)
+    size = sum(path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen() for path in paths)
+    parts = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(parts, rows.columns[0]) if size < cores * _SMALLEST_SPLIT_BYTES and parts > 1 else rows
+
+
 class Folder:
     """A folder, addressed by names relative to it. Data is read and written by Spark, never through this class."""
 
@@ -26,15 +49,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._hadoop_path(self / name))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of all files under a folder."""
-        return self._system.getContentSummary(self._hadoop_path(self / name)).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match a pattern."""
         found = self._system.globStatus(self._hadoop_path(self / pattern)) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        paths = (found[place].getPath().toString() for place in range(len(found)))
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
     def uri_path(self) -> str:
         """The folder's absolute path, without scheme or host."""

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.sources.files import Folder
+from newsloom.sources.files import SMALL_ROW_GROUPS, Folder
 
 
 class _Commit(NamedTuple):
@@ -117,7 +117,8 @@ class Table:
 
     def _write(self, commit: _Commit, rows: DataFrame) -> DataFrame:
         path = self.folder / commit.name
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path, self.file_format)
+        writer = rows.write.options(**SMALL_ROW_GROUPS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(path, self.file_format)
         return self.spark.read.load(path, self.file_format, rows.schema)
 
     def _scan(self, paths: list[str], schema: str) -> DataFrame:
@@ -130,4 +131,4 @@ def _last_snapshot(commits: list[_Commit]) -> int:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+    return spark.sql(f"SELECT nothing.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS nothing) LIMIT 0")

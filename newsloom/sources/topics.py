@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import clock_literal, utc_now
 from newsloom.schemas import MESSAGE
-from newsloom.sources.files import Folder
+from newsloom.sources.files import SMALL_ROW_GROUPS, Folder
 from newsloom.sources.tables import empty_frame
 
 _MAX_KAFKA_PARTITIONS = 65_536
@@ -46,7 +46,7 @@ class MessageFolder:
             F.col("message_id").alias("topic_offset"),
             clock_literal(utc_now()).alias("sent_at"),
             "payload",
-        ).write.mode("append").parquet(self.folder.path)
+        ).write.mode("append").options(**SMALL_ROW_GROUPS).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
         if not self._is_started():

@@ -15,6 +15,7 @@ from newsloom.functions.text import is_blank
 from newsloom.operators.ordering import POSITION_BITS
 from newsloom.operators.records import parse_lines
 from newsloom.schemas import RECORD, RECORD_FIELDS
+from newsloom.session import shuffle_width
 from newsloom.sources.files import Folder, unique_name
 from newsloom.sources.tables import empty_frame
 
@@ -121,8 +122,11 @@ class Zone:
         """Fill the zone from a table of ``(line_id, file_day, line_text)``, keeping the lines' order."""
         # A line feed would split the line. JSON treats a carriage return alike, and the reader does not split there.
         value = F.replace("line_text", F.lit("\n"), F.lit("\r")).alias("value")
-        ranged = lines.withColumn("delivery", F.lit(unique_name())).repartitionByRange("file_day", "line_id")
-        ordered = ranged.sortWithinPartitions("file_day", "delivery", "line_id")
+        ordered = (
+            lines.withColumn("delivery", F.lit(unique_name()))
+            .repartitionByRange(shuffle_width(self.spark), "file_day", "line_id")
+            .sortWithinPartitions("file_day", "delivery", "line_id")
+        )
         self._deliver(ordered.select("file_day", "delivery", value), "text")
         return self
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.sources.files import Folder, unique_name
+from newsloom.sources.files import SMALL_ROW_GROUPS, Folder, unique_name
 from newsloom.sources.store import Store
 
 
@@ -50,5 +50,5 @@ def replay(table: DataFrame, order: str, store: Store, start: Callable[[DataFram
     for low, high in pairwise([None, *(cuts or []), None]):
         part = table if low is None else table.where(position > low)
         part = part if high is None else part.where(position <= high)
-        part.write.mode("append").parquet(inbox)
+        part.write.mode("append").options(**SMALL_ROW_GROUPS).parquet(inbox)
         start(store.spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()

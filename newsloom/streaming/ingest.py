@@ -12,13 +12,14 @@ from newsloom.jobs.indexing import put_documents
 from newsloom.operators.articles import to_table_rows, with_new_ids
 from newsloom.operators.documents import to_documents
 from newsloom.operators.enrichment import Enricher
-from newsloom.operators.joins import first_unseen
-from newsloom.operators.messages import check_once, rejects
+from newsloom.operators.joins import unseen
+from newsloom.operators.messages import rejects, without_repeats
 from newsloom.operators.records import to_landing_records
+from newsloom.session import materialize
 from newsloom.sources.store import Store
 from newsloom.streaming.batches import start_batches
 
-_ARTICLE = ("url", "title", "writer", "write_date", "utc_offset", "content")
+_FIELDS = ("title", "writer", "write_date", "utc_offset", "content")
 
 
 @dataclass
@@ -45,11 +46,11 @@ class Ingestion:
         self.write_landing(added, label)
 
     def write_table(self, batch: DataFrame, label: str) -> DataFrame:
-        checked = check_once(batch, *_ARTICLE)
-        self.store.rejected_messages.upsert(rejects(checked).distinct(), label)
+        checked = materialize(without_repeats(batch, _FIELDS))
+        self.store.rejected_messages.upsert(rejects(checked), label)
         table = self.store.articles.read()
-        valid = checked.where("verdict = 'valid'").select("message_id", *_ARTICLE)
-        fresh = with_new_ids(first_unseen(valid, table, ["url"], ["message_id"]), table)
+        valid = checked.where("verdict = 'valid'").select("message_id", "url", *_FIELDS)
+        fresh = with_new_ids(unseen(valid, table, ["url"]), table)
         return self.store.articles.append(to_table_rows(self.enrich(fresh, "id"), self.clock()), label)
 
     def write_index(self, added: DataFrame, label: str) -> None:

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from newsloom.functions.dates import offset_seconds
 from newsloom.operators.enrichment import Enricher
 from newsloom.operators.feeds import has_link, parse_entries
-from newsloom.operators.joins import first_unseen
+from newsloom.operators.joins import unseen
 from newsloom.operators.messages import check_messages, rejects, valid_messages
+from newsloom.operators.ranking import first_per_key
 from newsloom.operators.records import to_landing_records
 from newsloom.operators.sketches import PUBLISHER_OFFSET
 from newsloom.schemas import MESSAGE
@@ -32,7 +33,8 @@ def append_first_seen(table: Table, rows: DataFrame, order: list[str], label: st
     if added is not None:
         return added
     seen = table.read()
-    return table.append(first_unseen(materialize(rows.select(*seen.columns)), seen, table.key, order), label)
+    firsts = materialize(first_per_key(rows.select(*seen.columns), table.key, order))
+    return table.append(unseen(firsts, seen, table.key), label)
 
 
 @dataclass
@@ -95,20 +97,22 @@ class Screening(Stage):
 
 @dataclass
 class Enrichment(Stage):
-    """Give every valid message a category, keywords and an embedding. Values sent with it are ignored."""
+    """Give every valid message a category, keywords and an embedding, once. Values sent with it are ignored."""
 
     enrich: Enricher
+    embedding_type: str = "array<float>"
     name = "enrichment"
 
     @cached_property
     def output(self) -> Table:
-        schema = "message_id bigint, url string, category string, keywords array<string>, embedding array<float>"
-        return self.store.table("streams/enriched-messages", schema, ["message_id"])
+        schema = "message_id bigint, url string, category string, keywords array<string>"
+        return self.store.table("streams/enriched", f"{schema}, embedding {self.embedding_type}", ["message_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
         if self.output.committed(label) is None:
             texts = materialize(valid_messages(batch).select("message_id", "url", "content").distinct())
-            self.output.upsert(self.enrich(texts, "message_id").drop("content"), label)
+            fresh = unseen(texts, self.output.read(), ["message_id"])
+            self.output.append(self.enrich(fresh, "message_id").drop("content"), label)
 
 
 class DayFiling(Stage):

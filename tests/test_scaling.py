@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import broadcast_if_small, skew_join
+from newsloom.operators.joins import Lookup, skew_join
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.operators.ranking import top_k
 from newsloom.plans import collection, enrichment, indexing, messages, reports, search, sql, streams
@@ -56,7 +56,8 @@ def test_top_k_cuts_each_group_before_the_shuffle(skewed):
 def test_only_a_table_that_measures_small_is_broadcast(spark, skewed):
     for limit, expected in ((10**6, True), (10**3, False)):
         with session_settings(spark, {"spark.newsloom.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
-            assert ("Broadcast" in physical_plan(spark.range(9).join(broadcast_if_small(skewed), "id"))) == expected
+            joined = Lookup(skewed, "id").attach(spark.range(9), "inner", spread_by="id")
+            assert ("Broadcast" in physical_plan(joined)) == expected
 
 
 def test_the_day_reaches_the_scan(spark, small_data):
