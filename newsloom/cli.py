@@ -12,6 +12,7 @@ from newsloom.jobs import archive, articles, imports, indexing, reports, trainin
 from newsloom.jobs.chain import run_chain
 from newsloom.jobs.collect import collect
 from newsloom.operators.articles import PAGE_SIZE, find_by_url, page
+from newsloom.operators.search import rank_from_postings
 from newsloom.plans.scratch import STATE_TABLES, load_store
 from newsloom.session import build_session
 from newsloom.sources import web
@@ -40,6 +41,8 @@ _OPTIONS = {
     "--input": {"required": True, "help": "the folder or file pattern to read"},
     "--name": {"help": "name the run, so that running it again only completes it"},
     "--url": {"help": "the exact URL of one article"},
+    "--text": {"required": True, "help": "the words to look for"},
+    "--category": {"help": "only this category (default: all)"},
     "--skip": {"type": int, "default": 0},
     "--limit": {"type": int, "default": PAGE_SIZE},
     "--tables": {"nargs": "+", "choices": STATE_TABLES, "default": STATE_TABLES},
@@ -194,6 +197,17 @@ def _build_postings(store: Store, args: Arguments) -> DataFrame:
     return indexing.rebuild_postings(store)
 
 
+@_command("search", "--text", "--category", "--day")
+def _search(store: Store, args: Arguments) -> DataFrame:
+    """Find the ten best documents for some words in the stored postings."""
+    request = store.spark.sql(
+        "SELECT 1L AS request_id, :text AS query_text, string(:category) AS category, "
+        "date(:day) AS date_from, date(:day) AS date_to",
+        {"text": args.text, "category": args.category, "day": args.day},
+    )
+    return rank_from_postings(request, store.postings.read(), store.documents.read()).orderBy("place")
+
+
 @_command("compact")
 def _compact(store: Store, args: Arguments) -> None:
     """Fold the main tables' commits into snapshots, and print the folders that are no longer needed."""
@@ -231,4 +245,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(truncate=40)
+        result.show(truncate=60)

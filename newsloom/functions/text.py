@@ -34,6 +34,11 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.split(text, r"\r\n|[\r\n]")
 
 
+def keep_byte_order_mark(text: Column) -> Column:
+    """The text with a space before a leading byte order mark, which a reader would drop at the start of a file."""
+    return F.when(text.startswith("\ufeff"), F.concat(F.lit(" "), text)).otherwise(text)
+
+
 def words(text: ColumnOrName) -> Column:
     """The maximal runs of letters and decimal digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(f"{WORD_CHARACTER}+"), 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from newsloom.functions.dates import clock_literal
 from newsloom.functions.text import or_empty
-from newsloom.operators.articles import changed_between, changed_since
+from newsloom.operators.articles import changed_between, recently_changed
 from newsloom.operators.documents import keyed_by_address, merge_fields, to_documents
 from newsloom.operators.postings import build_postings, gram_fields, term_fields
 from newsloom.sources.files import Folder, spread_small_scan, unique_name
@@ -43,11 +43,14 @@ def _upsert_documents(store: Store, articles: DataFrame, clock: datetime) -> Dat
 
 def sync(store: Store, clock: datetime, lookback: timedelta = SYNC_LOOKBACK) -> DataFrame:
     """Upsert the articles changed within ``lookback`` of the clock under their URL. Returns the written documents."""
-    return _upsert_documents(store, changed_since(store.articles.read(), clock, lookback), clock)
+    return _upsert_documents(store, recently_changed(store.articles.read(), clock, lookback), clock)
 
 
 class ResumableSync:
-    """A sync that goes on from a stored high-water mark, so that a late, skipped or stopped run misses nothing."""
+    """A sync that goes on from a stored high-water mark, so that a late, skipped or stopped run misses nothing.
+
+    A run's clock should be no later than the stamp of any table write that is still under way.
+    """
 
     def __init__(self, store: Store, first_mark: datetime = datetime.min):
         self.store, self.first_mark = store, first_mark

@@ -48,7 +48,7 @@ def with_pages(articles: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     return numbered.selectExpr("*", f"_row div {size} + 1 AS page_no", f"int(_row % {size} + 1) AS place").drop("_row")
 
 
-def changed_since(articles: DataFrame, clock: datetime, lookback: timedelta) -> DataFrame:
+def recently_changed(articles: DataFrame, clock: datetime, lookback: timedelta) -> DataFrame:
     """The articles updated strictly after ``lookback`` before the clock, with no upper bound."""
     return articles.where(F.col("updated_at") > clock_literal(clock - lookback))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import once
+from newsloom.functions.dates import leading_day
 from newsloom.functions.text import distinct_items, grams, or_empty, words
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import best_first, top_k
@@ -17,6 +18,9 @@ from newsloom.session import materialize
 #: BM25's term-frequency saturation and length normalisation (Robertson and Zaragoza, 2009).
 K1, B = 1.2, 0.75
 
+#: What an occurrence of a word counts for in each field of the stored postings.
+FIELD_WEIGHTS = {"title": 2, "keywords": 2, "content": 1, "writer": 1}
+
 #: The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 FUSION_OFFSET = 60
 
@@ -28,6 +32,9 @@ _PASSES_FILTERS = """
     AND (date_from IS NULL OR news_day >= date_from)
     AND (date_to IS NULL OR news_day <= date_to)"""
 
+# Up to this many words go into the scan as a filter, which then skips most of the postings unread.
+_TERMS_IN_A_FILTER = 1000
+
 # No word is empty, so the empty term can stand for the article itself.
 _EVERY_ARTICLE = ""
 
@@ -67,17 +74,40 @@ def rank_by_text(requests: DataFrame, articles: DataFrame, k: int = 10) -> DataF
     relevant = Lookup(asked_for, "term").attach(occurrences, "left_semi", spread_by="id")
     postings = materialize(relevant.groupBy(*article, "term").agg(F.count("*").alias("tf")))
     count, mean_length = postings.where(F.col("term") == _EVERY_ARTICLE).agg(F.count("*"), F.avg("length")).first()
+    return _best_by_bm25(terms, postings, ["id", "url"], bm25(count, mean_length), k)
+
+
+def rank_from_postings(requests: DataFrame, postings: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best documents per request from stored postings, without reading any text.
+
+    A word's occurrences are weighted by ``FIELD_WEIGHTS``. The postings hold no lengths, so BM25 treats all
+    documents as equally long.
+    """
+    terms = query_terms(requests)
+    listed = [row.term for row in terms.select("term").distinct().limit(_TERMS_IN_A_FILTER + 1).collect()]
+    if len(listed) <= _TERMS_IN_A_FILTER:
+        relevant = postings.where(F.col("term").isin(listed))
+    else:
+        relevant = Lookup(terms.select("term"), "term").attach(postings, "left_semi", spread_by="doc_key")
+    weight = F.coalesce(*(F.when(F.col("field_name") == name, value) for name, value in FIELD_WEIGHTS.items()))
+    weighted = relevant.where(weight.isNotNull()).groupBy("doc_key", "term").agg(F.sum(F.col("tf") * weight).alias("tf"))
+    facts = documents.select("doc_key", "category", leading_day("write_date").alias("news_day"), F.lit(1).alias("length"))
+    return _best_by_bm25(terms, materialize(weighted.join(facts, "doc_key")), ["doc_key"], bm25(documents.count(), 1), k)
+
+
+def _best_by_bm25(terms: DataFrame, postings: DataFrame, names: list[str], share: Column, k: int) -> DataFrame:
+    """Add up each term's ``share`` per request and document. The first of ``names`` is the documents' key."""
     weighted_terms = materialize(terms.join(postings.groupBy("term").agg(F.count("*").alias("df")), "term"))
-    # With an article's postings in one partition, scores are summed and cut to k before anything is shuffled again.
+    # With a document's postings in one partition, scores are summed and cut to k before anything is shuffled again.
     scores = (
         Lookup(weighted_terms, "term")
-        .attach(postings.repartition("id"), "inner", spread_by="id")
+        .attach(postings.repartition(names[0]), "inner", spread_by=names[0])
         .where(passes_filters())
-        .groupBy("request_id", "id", "url")
-        .agg(F.sum(bm25(count, mean_length)).alias("score"))
+        .groupBy("request_id", *names)
+        .agg(F.sum(share).alias("score"))
     )
-    best = top_k(scores, ["request_id"], [best_first("score"), "id"], k)
-    return best.select("request_id", "place", "id", "url", "score")
+    best = top_k(scores, ["request_id"], [best_first("score"), names[0]], k)
+    return best.select("request_id", "place", *names, "score")
 
 
 def count_facets(requests: DataFrame, articles: DataFrame, keywords: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from newsloom.operators.joins import skew_join
 from newsloom.operators.neighbours import usable_vectors
 from newsloom.session import materialize
 
-# Far more than single precision can be off by in a cosine. Closer calls are made again in double precision.
+# Far more than single precision can be off by in a cosine. What passes with it is decided in double precision.
 _SINGLE_PRECISION_MARGIN = 1e-4
 
 
@@ -29,22 +29,28 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
     first_from_here = np.minimum.accumulate(first[::-1])[::-1]
     nodes, numbers = np.unique(np.concatenate([articles["query_id"], earlier["id"]]), return_inverse=True)
     left_nodes, right_nodes, roots = numbers[: len(left)], numbers[len(left) :], np.arange(len(nodes))
+
+    def in_time(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return (first[columns] <= moment[rows]) & (last[columns] >= moment[rows] - max_micros)
+
+    def link(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        linked = in_time(rows, columns)
+        for some in row_ranges(len(rows), left.shape[1]):
+            linked[some] &= (left[rows[some]] * right[columns[some]]).sum(axis=1) >= min_cosine
+        return unite(roots, left_nodes[rows[linked]], right_nodes[columns[linked]])
+
     for part in row_ranges(len(left), len(right)):
         start = np.searchsorted(last, moment[part][0] - max_micros)
         stop = np.searchsorted(first_from_here, moment[part][-1], side="right")
-        if start >= stop:
-            continue
-        rough = rough_left[part] @ rough_right[start:stop].T
-        is_near = rough >= min_cosine - _SINGLE_PRECISION_MARGIN
-        if np.count_nonzero(is_near) > len(right):
-            # Within a large story nearly all pairs are near, and nearly all of them are connected already.
-            is_near &= roots[left_nodes[part], None] != roots[right_nodes[start:stop]]
-        near = np.flatnonzero(is_near)
-        rows, columns = near // (stop - start) + part.start, near % (stop - start) + start
-        linked = (first[columns] <= moment[rows]) & (last[columns] >= moment[rows] - max_micros)
-        unsure = rough.flat[near] < min_cosine + _SINGLE_PRECISION_MARGIN
-        linked[unsure] &= (left[rows[unsure]] * right[columns[unsure]]).sum(axis=1) >= min_cosine
-        roots = unite(roots, left_nodes[rows[linked]], right_nodes[columns[linked]])
+        rows, columns = np.arange(len(left))[part], np.arange(start, stop)
+        near = rough_left[part] @ rough_right[start:stop].T >= min_cosine - _SINGLE_PRECISION_MARGIN
+        if np.count_nonzero(near) > len(right):
+            # In a large story nearly all pairs are near. One link per article makes nearly all the others needless.
+            near &= in_time(rows[:, None], columns)
+            roots = link(rows, columns[near.argmax(axis=1)])
+            near &= roots[left_nodes[rows], None] != roots[right_nodes[columns]]
+        down, across = np.divmod(np.flatnonzero(near), max(len(columns), 1))
+        roots = link(rows[down], columns[across])
     return memberships(nodes, roots)
 
 

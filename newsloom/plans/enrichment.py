@@ -91,6 +91,13 @@ def train_text_classifier(spark: SparkSession, data_dir: str, held_out_from: dat
     return training.fit_classifier(Store.scratch(spark), _articles(spark, data_dir), held_out_from)
 
 
+def classifier_accuracy(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
+    """Train the category classifier, and return how often it is right about the newest articles of each category."""
+    store = Store.scratch(spark)
+    training.fit_classifier(store, _articles(spark, data_dir), held_out_from)
+    return store.classifier_accuracy.read()
+
+
 def learn_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn 64-wide vectors from the articles' own text, and return each article's."""
     articles = _articles(spark, data_dir)

@@ -21,6 +21,11 @@ def top_keywords(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) ->
     return reports.leading_keywords(landing_records(spark, data_dir, day))
 
 
+def keyword_counts(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """How often each keyword occurs in the landing zone or in one day of it: the whole list, as for a word cloud."""
+    return reports.keyword_counts(landing_records(spark, data_dir, day))
+
+
 def daily_report(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Publish and return each landing day's total, top ten keywords, and articles per category and hour."""
     return publish_daily_report(scratch_store(spark, data_dir, "landing_lines"), day)

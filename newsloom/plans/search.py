@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import training
+from newsloom.jobs import indexing, training
 from newsloom.operators import neighbours, search
 from newsloom.operators.joins import with_keys_of
 from newsloom.operators.stories import group_stories
+from newsloom.plans.scratch import scratch_store
 from newsloom.sources.dataset import read_table
 from newsloom.sources.store import Store
 
@@ -31,6 +32,13 @@ def search_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return search.rank_by_text(_requests(spark, data_dir), _articles(spark, data_dir, spread=True), k)
 
 
+def search_index(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Build the index's postings, then answer each request from them, over title, keywords, content and writer."""
+    store = scratch_store(spark, data_dir, "search_docs")
+    postings = indexing.rebuild_postings(store)
+    return search.rank_from_postings(_requests(spark, data_dir), postings, store.documents.read(), k)
+
+
 def keyword_partial_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten newest articles with a keyword that matches each request's typed fragment."""
     return search.match_fragments(_requests(spark, data_dir), _articles(spark, data_dir))

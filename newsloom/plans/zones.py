@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.text import keep_byte_order_mark
 from newsloom.jobs import archive, imports
 from newsloom.operators.consistency import both_zones, reconcile
 from newsloom.operators.records import field_census, is_misfiled, parse_documents, parse_lines
@@ -104,9 +105,16 @@ def migrate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("file_path", "line_no", "zone", "file_day", *RECORD_FIELDS)
 
 
+def migration_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the older store's files, and return the files and lines that were left out, with the reason."""
+    store = Store.scratch(spark)
+    imports.migrate(store, read_table(spark, data_dir, "legacy_files", spread=True))
+    return store.migration_skips.read()
+
+
 def process_raw_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the older store's ``*.json`` files to the six article columns, and return the processed table."""
     store = Store.scratch(spark)
     files = read_table(spark, data_dir, "legacy_files").where("endswith(file_path, '.json') AND file_text IS NOT NULL")
-    files.select("file_text").write.text(store.path("raw"))
+    files.select(keep_byte_order_mark(F.col("file_text"))).write.text(store.path("raw"))
     return imports.process_raw(spark, store.path("raw"), store.path("processed"))

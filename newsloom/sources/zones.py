@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.json_text import json_line
-from newsloom.functions.text import is_blank
+from newsloom.functions.text import is_blank, keep_byte_order_mark
 from newsloom.operators.ordering import POSITION_BITS
 from newsloom.operators.records import parse_lines
 from newsloom.schemas import RECORD, RECORD_FIELDS
@@ -121,7 +121,7 @@ class Zone:
     def load_lines(self, lines: DataFrame) -> "Zone":
         """Fill the zone from a table of ``(line_id, file_day, line_text)``, keeping the lines' order."""
         # A line feed would split the line. JSON treats a carriage return alike, and the reader does not split there.
-        value = F.replace("line_text", F.lit("\n"), F.lit("\r")).alias("value")
+        value = keep_byte_order_mark(F.replace("line_text", F.lit("\n"), F.lit("\r"))).alias("value")
         ordered = (
             lines.withColumn("delivery", F.lit(unique_name()))
             .repartitionByRange(shuffle_width(self.spark), "file_day", "line_id")

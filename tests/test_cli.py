@@ -31,6 +31,8 @@ def test_jobs_bring_a_store_into_a_consistent_state(spark, store, small_data, ca
     assert state.where("consistent").count() == state.count() > len(load(small_data, "articles"))
     first = load(small_data, "articles")[0]
     assert first["writer"] in run("articles", "--url", first["url"])
+    run("build-postings")
+    assert first["url"] in run("search", "--text", first["title"], "--day", str(first["write_date"].date()))
 
 
 def test_older_files_are_migrated_and_processed(spark, store, tmp_path):

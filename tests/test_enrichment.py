@@ -10,6 +10,7 @@ import regex
 
 from newsloom.functions.labels import CATEGORIES
 from newsloom.functions.tokens import default_vocabulary
+from newsloom.functions.vectors import sparse_embedding
 from newsloom.jobs import training
 from newsloom.operators.latent import latent_embedding
 from newsloom.operators.postings import python_analyser
@@ -74,6 +75,11 @@ def test_hashed_embeddings(spark, data):
         assert together[row["id"]][1] == (pytest.approx(content @ both, abs=1e-12) if content.any() and both.any() else None)
 
 
+def test_sparse_embeddings_hold_the_non_zero_values(spark, data):
+    for content, entries in tuples(read_table(spark, data, "articles").select("content", sparse_embedding("content"))):
+        assert dict(entries) == pytest.approx({place: value for place, value in enumerate(hashed(content)) if value})
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 @pytest.mark.parametrize(
     "plan", [enrichment.extract_keywords, enrichment.classify_category, enrichment.category_confidence], ids=lambda p: p.__name__
@@ -120,15 +126,16 @@ def test_inflected_words_share_a_term(spark, tmp_path):
     assert_same_rows(indexing.index_morphemes(spark, data, initials), expected)
 
 
-def test_classifier_is_accurate_on_held_out_articles(spark, large_data, store):
-    rows = records(training.fit_classifier(store, read_table(spark, large_data, "articles"), enrichment.HELD_OUT_FROM))
+def test_classifier_is_accurate_on_held_out_articles(spark, large_data):
+    rows = records(enrichment.train_text_classifier(spark, large_data))
     held_out = [row for row in rows if row["held_out"]]
     correct = Counter(row["label"] for row in held_out if row["predicted"] == row["label"])
     assert len(rows) == len(load(large_data, "articles"))
     assert all(row["predicted"] in CATEGORIES and 0 <= row["confidence"] <= 1 for row in rows)
     assert correct.total() >= 0.7 * len(held_out)
     sizes = Counter(row["label"] for row in held_out)
-    assert_same_rows(store.classifier_accuracy.read(), [(name, n, correct[name], correct[name] / n) for name, n in sizes.items()])
+    expected = [(name, n, correct[name], correct[name] / n) for name, n in sizes.items()]
+    assert_same_rows(enrichment.classifier_accuracy(spark, large_data), expected)
 
 
 def test_held_out_articles_do_not_shape_the_classifier(spark, small_data, tmp_path):

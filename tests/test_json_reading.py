@@ -3,7 +3,7 @@
 import json
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from newsloom.plans import messages, zones
 from newsloom.schemas import RECORD_FIELDS
-from tests.support import assert_same_rows, message, payload, write_dataset
+from tests.support import assert_same_rows, frame, message, payload, write_dataset
 
 DAY = date(2025, 5, 26)
 INVALID = object()
@@ -129,6 +129,13 @@ def test_landing_lines(spark, odd_data):
     assert_same_rows(zones.read_landing(spark, odd_data), expected_landing(TEXTS))
 
 
+def test_lines_mean_the_same_after_loading_into_files(spark, store):
+    own_days = [line | {"file_day": DAY - timedelta(days=line["line_id"])} for line in lines(TEXTS)]
+    store.landing.load_lines(frame(spark, "landing_lines", own_days))
+    expected = [row[2:-1] for row in expected_landing(TEXTS)]
+    assert_same_rows(store.landing.read().select(*RECORD_FIELDS, "malformed"), expected)
+
+
 def test_archive_lines(spark, odd_data):
     expected = []
     for number, line in enumerate(TEXTS + WRAPPED):
