@@ -59,21 +59,22 @@ def json_type(value: Column) -> Column:
 def parse_record(text: Column) -> Column:
     """The six record fields of a JSON object as a struct; null unless the text is exactly one object.
 
-    A value that is no string becomes its compact JSON text. ``keywords`` is null unless it is a list.
+    A value that is no string becomes its compact JSON text. ``keywords`` is null unless it is a list. The session
+    must ``allow_repeated_names``.
     """
-    as_text = "struct<" + ", ".join(f"{field}: string" for field in RECORD_FIELDS) + ">"
+    fields = ", ".join(f"{name}: {'variant' if name == 'keywords' else 'string'}" for name in RECORD_FIELDS)
 
-    # Read as text, a list and a string that spells a list look alike. Few lines hold a string that could start
-    # with a bracket, plain or escaped, and only those are parsed again to tell the two apart.
-    keywords_type = F.schema_of_variant(F.from_json(text, "keywords variant")["keywords"])
-    spelled_out = (text.contains('"[') | text.contains('"\\u005')) & keywords_type.eqNullSafe("STRING")
+    # A variant does not keep the spelling of numbers and objects, so the rare list that holds any is read again.
+    as_written = F.from_json(text, "keywords string")["keywords"]
 
     def with_keyword_list(record: Column) -> Column:
-        keywords = record["keywords"]
-        is_list = keywords.startswith("[") & ~spelled_out
-        return record.withField("keywords", F.when(is_list, F.from_json(keywords, "array<string>")))
+        def items(kind: Column) -> Column:
+            plain = F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), record["keywords"].cast("array<string>"))
+            return plain.when(kind.startswith("ARRAY"), F.from_json(as_written, "array<string>"))
 
-    return let(parse_exactly_one(text, as_text), with_keyword_list)
+        return record.withField("keywords", let(F.schema_of_variant(record["keywords"]), items))
+
+    return let(parse_exactly_one(text, f"struct<{fields}>"), with_keyword_list)
 
 
 def wrapped_text(line: Column) -> Column:

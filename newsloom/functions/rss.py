@@ -24,14 +24,22 @@ _FIELD_ELEMENTS = {
 
 
 def feed_items(feed_xml: ColumnOrName) -> Column:
-    """``(link, title, author, published)`` per item in document order; empty for anything but well-formed RSS."""
+    """``(link, title, author, published, repeated)`` per item in document order; empty unless it is well-formed RSS.
+
+    ``repeated`` tells that an earlier item of the same document has the same link.
+    """
     fields = ", ".join(f"{field}: string" for field in _FIELD_ELEMENTS)
-    return F.arrow_udf(_parse_feeds, f"array<struct<{fields}>>")(feed_xml)
+    return F.arrow_udf(_parse_feeds, f"array<struct<{fields}, repeated: boolean>>")(feed_xml)
 
 
 def _parse_feeds(documents: pa.Array) -> pa.Array:
-    item_type = pa.struct([(field, pa.string()) for field in _FIELD_ELEMENTS])
-    return pa.array([_items(document) for document in documents.to_pylist()], pa.list_(item_type))
+    item_type = pa.struct([*((field, pa.string()) for field in _FIELD_ELEMENTS), ("repeated", pa.bool_())])
+    return pa.array([_mark_repeats(_items(document)) for document in documents.to_pylist()], pa.list_(item_type))
+
+
+def _mark_repeats(items: list[tuple]) -> list[tuple]:
+    first_place: dict[str | None, int] = {}
+    return [(link, *rest, first_place.setdefault(link, place) < place) for place, (link, *rest) in enumerate(items)]
 
 
 def _items(document: str | None) -> list[tuple]:

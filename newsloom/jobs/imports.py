@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import leading_day
 from newsloom.functions.text import strip
 from newsloom.operators.consistency import both_zones
-from newsloom.operators.records import field_census, file_lines, parse_lines
+from newsloom.operators.records import field_census, file_lines, object_shapes, parse_lines
 from newsloom.session import materialize
 from newsloom.sources.files import unique_name
 from newsloom.sources.raw_files import read_lines
@@ -55,6 +55,7 @@ def process_raw(spark: SparkSession, pattern: str, output: str) -> DataFrame:
     lines = read_lines(spark, pattern)
     processed = Table(spark, output, PROCESSED, file_format="json")
     columns = processed.read().columns
-    found = field_census({"raw": lines}).drop("origin").withColumn("kept", F.col("field_name").isin(columns))
+    census = field_census(object_shapes(lines, "line_text").withColumn("origin", F.lit(pattern)))
+    found = census.drop("origin").withColumn("kept", F.col("field_name").isin(columns))
     Table(spark, f"{output}/fields", FOUND_FIELD, file_format="json").replace(found)
     return processed.replace(parse_lines(lines).select(*columns))

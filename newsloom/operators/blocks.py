@@ -7,10 +7,11 @@ kernel returns only what it needs to keep, such as each query's best matches, so
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import setting
+from newsloom.operators.joins import Lookup, setting
+from newsloom.session import materialize
 from newsloom.sources.tables import empty_frame
 
 #: Takes a block of queries, identified by ``query_id``, and a block of candidates, identified by ``id``.
@@ -32,21 +33,19 @@ def compare_within_cells(queries: DataFrame, candidates: DataFrame, kernel: Kern
     """Let each query meet each candidate with the same ``cell`` exactly once. Both tables are read twice.
 
     A cell with more rows than a block is cut into tiles, one per pair of query block and candidate block, and the
-    tiles spread over the cluster. Cells must be few by construction, like an index's centres or calendar periods.
+    tiles spread over the cluster.
     """
     block_rows = setting(queries, BLOCK_ROWS)
     sides = queries.selectExpr("cell", "true AS is_query").union(candidates.selectExpr("cell", "false"))
-    grid = F.broadcast(
-        sides.groupBy("cell")
-        .agg(
-            F.expr(f"ceil(count_if(is_query) / {block_rows}) AS _query_blocks"),
-            F.expr(f"ceil(count_if(NOT is_query) / {block_rows}) AS _candidate_blocks"),
-        )
-        .where("_query_blocks > 0 AND _candidate_blocks > 0")
+    blocks = sides.groupBy("cell").agg(
+        F.expr(f"ceil(count_if(is_query) / {block_rows}) AS _query_blocks"),
+        F.expr(f"ceil(count_if(NOT is_query) / {block_rows}) AS _candidate_blocks"),
     )
+    grid = Lookup(materialize(blocks.where("_query_blocks > 0 AND _candidate_blocks > 0")), "cell")
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
-        copies = rows.join(grid, "cell").selectExpr(
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        # The aliases make new columns, which keeps the two sides apart when both come from one table.
+        copies = grid.attach(rows, "inner", spread_by=key).selectExpr(
             *(f"{name} AS {name}" for name in rows.columns),
             f"pmod(xxhash64({key}), _{own}_blocks) AS _{own}_block",
             f"explode(sequence(0, _{other}_blocks - 1)) AS _{other}_block",

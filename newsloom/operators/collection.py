@@ -15,7 +15,7 @@ MESSAGE_FIELDS = ("title", "writer", "write_date", "content", "url", "keywords")
 _LOST_BEFORE_FETCHING = """
     CASE WHEN profile IS NULL THEN 'unknown_source'
          WHEN url IS NULL THEN 'no_link'
-         WHEN profile = 'element' AND entry_no > min(entry_no) OVER (PARTITION BY poll_id, url) THEN 'repeat'
+         WHEN profile = 'element' AND repeated THEN 'repeat'
          WHEN title IS NULL THEN 'no_title'
          WHEN write_date IS NULL THEN 'bad_date'
     END"""

@@ -10,13 +10,14 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import once
+from newsloom.functions.columns import let, once
 from newsloom.functions.labels import FALLBACK_CATEGORY, clamp_category
-from newsloom.functions.text import term_counts, words
+from newsloom.functions.text import words
 from newsloom.functions.tokens import TOKEN_LIMIT, count_and_cut
 from newsloom.functions.vectors import hashed_embedding
 from newsloom.operators.joins import Lookup
-from newsloom.session import materialize
+from newsloom.operators.terms import count_terms
+from newsloom.session import materialize, shuffle_width
 
 if TYPE_CHECKING:
     from tiktoken import Encoding
@@ -29,6 +30,8 @@ KEYWORDS_PER_ARTICLE = 5
 #: For each word, the articles that hold it (``df``) and all articles that were counted.
 WORD_STATISTICS = "term string, df bigint, articles bigint"
 
+_CUES_TIMES_TF = "transform(cues, cue -> named_struct('category', cue.category, 'points', cue.points * tf))"
+
 # From `cues`, a list of (category, points) in which categories repeat, to the categories from best to worst.
 _RANKED_CATEGORIES = f"""
     if(size(cues) = 0,
@@ -127,29 +130,41 @@ class LocalModel:
             statistics.select("term", "df")
             .unionByName(stop_terms(lexicon).withColumn("is_stop", F.lit(True)), allowMissingColumns=True)
             .groupBy("term")
-            .agg(F.max("df").alias("df"), F.max("is_stop").alias("is_stop"))
+            .agg(F.expr(f"if(any(is_stop), 0, {self._rarity('max(df)')}) AS rarity"))
         )
         self.terms = Lookup(materialize(facts.join(cue_terms(lexicon), "term", "full")), "term")
 
     def __call__(self, texts: DataFrame, key: str) -> DataFrame:
-        return texts.join(self.labels(texts, key), key).withColumn("embedding", self.embed("content"))
-
-    def labels(self, texts: DataFrame, key: str) -> DataFrame:
-        """The ``category`` as ``classify`` gives it, and the ``keywords`` with the highest TF-IDF, in one pass."""
-        counts = texts.repartition(key).select(key, F.inline_outer(term_counts(words("content"))))
-        points = F.expr("transform(cues, cue -> named_struct('category', cue.category, 'points', cue.points * tf))")
+        return self.with_labels(texts, key).withColumn("embedding", self.embed("content"))
+
+    def with_labels(self, texts: DataFrame, key: str) -> DataFrame:
+        """Set the ``category`` as ``classify`` gives it, and the ``keywords`` with the highest TF-IDF, in one pass."""
+        if self.terms.small:
+            # Partitioned by text from the start, the far more numerous term rows need no shuffle to be grouped.
+            texts = texts.repartition(shuffle_width(texts.sparkSession), key)
+        # A text's own columns ride on its one row without a term, which saves joining them back afterwards.
+        carried = ", ".join(f"`{name}`" for name in texts.columns if name not in ("category", "keywords"))
+        counts = count_terms(texts, words("content")).selectExpr(
+            key, "term", "tf", f"if(term IS NULL, struct({carried}), NULL) AS text"
+        )
         per_text = (
             self.terms.attach(counts, "left", spread_by=key)
+            .withColumn("score", F.expr(f"tf * coalesce(rarity, {self._rarity('0')})"))
+            .withColumn("candidate", F.expr("if(score > 0, struct(rint(score * -1e9) AS minus_score, term), NULL)"))
             .groupBy(key)
-            .agg(F.collect_list(self._candidate()).alias("candidates"), F.flatten(F.collect_list(points)).alias("cues"))
+            .agg(
+                # Unlike first(), this copies the text once and not once per term.
+                F.expr("collect_list(text)[0] AS text"),
+                F.expr("collect_list(candidate) AS candidates"),
+                F.expr(f"flatten(collect_list({_CUES_TIMES_TF})) AS cues"),
+            )
         )
-        best = F.slice(F.sort_array("candidates"), 1, self.keywords)["term"]
-        ranked = per_text.select(key, F.expr(_RANKED_CATEGORIES)[0]["category"].alias("winner"), best.alias("keywords"))
-        return ranked.select(key, clamp_category(F.col("winner")).alias("category"), "keywords")
-
-    def _candidate(self) -> Column:
-        """A term that may be a keyword, in a struct that sorts the best first; null for any other term."""
-        term = F.col("term")
-        score = F.col("tf") * (1 + F.log((self.articles + 1) / (F.coalesce("df", F.lit(0)) + 1)))
-        is_candidate = F.isnull("is_stop") & (F.length(term) >= 2) & term.rlike(r"\p{L}")
-        return F.when(is_candidate, F.struct(F.rint(score * -1e9).alias("order"), term))
+        return per_text.select(
+            "text.*",
+            let(F.expr(f"({_RANKED_CATEGORIES})[0].category"), clamp_category).alias("category"),
+            F.expr(f"slice(sort_array(candidates), 1, {self.keywords}).term AS keywords"),
+        )
+
+    def _rarity(self, df: str) -> str:
+        """SQL for the weight of a ``term`` that ``df`` articles hold; 0 if it is too short or has no letter."""
+        return rf"if(length(term) > 1 AND term RLIKE r'\p{{L}}', 1 + ln({self.articles + 1} / ({df} + 1)), 0)"

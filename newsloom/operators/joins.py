@@ -35,14 +35,17 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str,
     """
     salts = F.least(F.ceil(F.count("*") / setting(rows, HOT_KEY_ROWS)), F.lit(_MAX_SALTS)).alias("_salts")
     busiest = rows.groupBy(*keys).agg(salts).where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-    hot_keys = busiest.collect()
-    if not hot_keys:
+    hot_keys = busiest.toArrow()
+    if hot_keys.num_rows == 0:
         return rows.join(table, list(keys), how)
     hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, busiest.schema))
-    count = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), count))
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    # A null key has no partner to be copied, so its rows can take any salt.
+    has_no_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    own_salt = F.expr(f"pmod(xxhash64({spread_by}), if({has_no_key}, {_MAX_SALTS}, coalesce(_salts, 1)))")
+    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:

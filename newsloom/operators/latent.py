@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import ColumnOrName
 from newsloom.functions.text import words
 from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows, vector_sum
+from newsloom.operators.blocks import row_ranges
 from newsloom.schemas import SEARCH_WIDTH
 from newsloom.session import materialize
 
@@ -46,15 +47,26 @@ def _tf_idf(word_lists: pa.Array, model: LatentModel) -> tuple[np.ndarray, np.nd
     """The rows, columns and values of a batch's sparse matrix, with each row scaled to unit length."""
     numbers = pc.index_in(pc.list_flatten(word_lists), model.terms).fill_null(-1).to_numpy()
     stride = max(len(model.terms), 1)
-    cells, counts = np.unique((pc.list_parent_indices(word_lists).to_numpy() * stride + numbers)[numbers >= 0], return_counts=True)
+    occurrences = pc.list_parent_indices(word_lists).to_numpy() * stride + numbers
+    cells, counts = np.unique(occurrences[numbers >= 0], return_counts=True)
     rows, columns = np.divmod(cells, stride)
     values = (1 + np.log(counts)) * model.idf[columns]
-    return rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows]
-
-
-def _sparse_times(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
-    by_column = np.ascontiguousarray(dense.T)
-    return np.array([np.bincount(rows, values * column.take(columns), height) for column in by_column], np.float64).T
+    return rows, columns, (values / np.sqrt(np.bincount(rows, values**2))[rows]).astype(np.float32)
+
+
+def _sparse_times(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
+    """A sparse matrix of ``height`` rows times a dense one. Rows with equally many entries are done together."""
+    by_row, lengths = np.argsort(rows, kind="stable"), np.bincount(rows, minlength=height)
+    starts = np.cumsum(lengths) - lengths
+    product = np.zeros((height, dense.shape[1]), np.float32)
+    for length in np.unique(lengths[lengths > 0]):
+        alike = np.flatnonzero(lengths == length)
+        for part in row_ranges(len(alike), length * dense.shape[1]):
+            entries = by_row[starts[alike[part], None] + np.arange(length)]
+            product[alike[part]] = np.einsum("ij,ijk->ik", values[entries], dense.take(columns[entries], axis=0))
+    return product
 
 
 def _vocabulary(word_lists: DataFrame, max_terms: int) -> pa.Table:

@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import grams, term_counts, words
+from newsloom.functions.text import grams, words
+from newsloom.operators.terms import count_terms
 
 #: Turns a text column into a column of term lists.
 Analyser = Callable[[Column], Column]
@@ -71,7 +72,8 @@ def build_postings(documents: DataFrame, fields: Mapping[str, Column]) -> DataFr
     """
     lists = (F.struct(F.lit(name).alias("field_name"), terms.alias("terms")) for name, terms in fields.items())
     return (
-        documents.select("doc_key", F.inline(F.array(*lists)))
-        .select("doc_key", "field_name", F.inline(term_counts("terms")))
+        count_terms(documents.select("doc_key", F.inline(F.array(*lists))), "terms")
+        .where("term IS NOT NULL")
+        .drop("terms")
         .sortWithinPartitions("term", "field_name")
     )

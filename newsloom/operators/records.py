@@ -1,8 +1,5 @@
 """Reading article records out of JSON lines and JSON files, however damaged they are."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +7,7 @@ from newsloom.functions.columns import once
 from newsloom.functions.dates import format_as_written, format_seconds
 from newsloom.functions.json_text import allow_repeated_names, json_type, parse_exactly_one, parse_record, wrapped_text
 from newsloom.functions.text import is_blank, or_empty, split_lines
+from newsloom.operators.joins import Lookup
 from newsloom.session import materialize
 
 
@@ -19,11 +17,11 @@ def parse_lines(lines: DataFrame, unwrap: bool = False) -> DataFrame:
     A line that is not exactly one JSON object gives a record of nulls, and keeps its text in ``damaged_text``. With
     ``unwrap``, a line encoded twice as ``{"value": "<record>"}`` is decoded once more, as older archives need.
     """
+    allow_repeated_names(lines.sparkSession)
     carried = [name for name in lines.columns if name != "line_text"]
     lines = lines.where(~is_blank("line_text"))
     text, wrapped = F.col("line_text"), F.lit(False)
     if unwrap:
-        allow_repeated_names(lines.sparkSession)
         lines = lines.withColumn("_inner", once(wrapped_text(text)))
         text, wrapped = F.coalesce("_inner", text), F.isnotnull("_inner")
     return lines.withColumn("_record", once(parse_record(text))).select(
@@ -84,33 +82,28 @@ def parse_documents(files: DataFrame) -> DataFrame:
     )
 
 
-def field_census(texts: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the top-level fields and JSON types found in each named origin, a one-column table of JSON texts.
-
-    Unlike schema inference, this shows conflicting types side by side instead of widening them to strings.
-    """
-    tagged = reduce(
-        DataFrame.union, (rows.toDF("text").withColumn("origin", F.lit(origin)) for origin, rows in texts.items())
-    )
-    allow_repeated_names(tagged.sparkSession)
-    objects = tagged.select("origin", once(parse_exactly_one("text", "map<string, variant>")).alias("fields"))
-    names, entries = F.map_keys("fields"), F.map_entries("fields")
+def object_shapes(rows: DataFrame, text: str) -> DataFrame:
+    """Keep the rows whose column ``text`` is one JSON object, and replace it by its ``shape``: its fields and types."""
+    allow_repeated_names(rows.sparkSession)
+    names, entries = F.map_keys("_fields"), F.map_entries("_fields")
     last_of_name = F.filter(
         entries, lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
     )
     counted = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_name)
-
-    # Each object also gives one nameless entry, so that the same pass counts the objects.
-    counts = materialize(
-        objects.where(F.isnotnull("fields"))
-        .select("origin", F.inline(F.array_append(counted, F.lit(None))))
-        .select("origin", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
-        .groupBy("origin", "field_name", "json_type")
-        .agg(F.count("*").alias("n"))
-    )
-    per_origin = counts.where(F.isnull("field_name")).select("origin", F.col("n").alias("objects"))
-    return (
-        counts.where(F.isnotnull("field_name"))
-        .join(F.broadcast(per_origin), "origin")
-        .selectExpr("origin", "field_name", "json_type", "n", "n / objects AS share")
+    shape = F.transform(
+        counted, lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type"))
     )
+    objects = rows.withColumn("_fields", once(parse_exactly_one(text, "map<string, variant>")))
+    return objects.where("_fields IS NOT NULL").withColumn("shape", shape).drop(text, "_fields")
+
+
+def field_census(objects: DataFrame) -> DataFrame:
+    """Count the top-level fields and JSON types in each ``origin`` of some ``object_shapes``.
+
+    Unlike schema inference, this shows conflicting types side by side instead of widening them to strings.
+    """
+    shapes = materialize(objects.groupBy("origin", "shape").agg(F.count("*").alias("n")))
+    fields = shapes.selectExpr("origin", "n", "inline(shape)").groupBy("origin", "field_name", "json_type")
+    totals = Lookup(shapes.groupBy("origin").agg(F.sum("n").alias("objects")), "origin")
+    counts = totals.attach(fields.agg(F.sum("n").alias("n")), "inner", spread_by="field_name")
+    return counts.selectExpr("origin", "field_name", "json_type", "n", "n / objects AS share")

@@ -10,14 +10,23 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import epoch_micros
 from newsloom.functions.vectors import to_matrix, unit_rows
-from newsloom.operators.blocks import compare_within_cells, row_ranges
+from newsloom.operators.blocks import BLOCK_ROWS, compare_within_cells, row_ranges
+from newsloom.operators.clustering import sample_matrix
 from newsloom.operators.graphs import MEMBERSHIP, memberships, merge_groups, unite
-from newsloom.operators.joins import skew_join
+from newsloom.operators.joins import setting, skew_join
 from newsloom.operators.neighbours import usable_vectors
+from newsloom.operators.regions import (
+    MAX_REGIONS,
+    SINGLE_PRECISION_MARGIN,
+    fit_regions,
+    nearest_regions,
+    regions_in_reach,
+)
 from newsloom.session import materialize
 
-# Far more than single precision can be off by in a cosine. What passes with it is decided in double precision.
-_SINGLE_PRECISION_MARGIN = 1e-4
+# Up to this many blocks in a period, comparing everything is cheaper than sending articles to several regions.
+_BLOCKS_WITHOUT_REGIONS = 2
+_REGIONS_PER_BLOCK = 8
 
 
 def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_micros: int) -> pa.Table:
@@ -43,7 +52,8 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
         start = np.searchsorted(last, moment[part][0] - max_micros)
         stop = np.searchsorted(first_from_here, moment[part][-1], side="right")
         rows, columns = np.arange(len(left))[part], np.arange(start, stop)
-        near = rough_left[part] @ rough_right[start:stop].T >= min_cosine - _SINGLE_PRECISION_MARGIN
+        # Single precision finds the pairs that may be linked, and double precision decides.
+        near = rough_left[part] @ rough_right[start:stop].T >= min_cosine - SINGLE_PRECISION_MARGIN
         if np.count_nonzero(near) > len(right):
             # In a large story nearly all pairs are near. One link per article makes nearly all the others needless.
             near &= in_time(rows[:, None], columns)
@@ -54,24 +64,49 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
     return memberships(nodes, roots)
 
 
-def group_stories(articles: DataFrame, min_cosine: float = 0.95, max_apart: timedelta = timedelta(hours=48)) -> DataFrame:
+def _in_cells(articles: DataFrame, partners: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame]:
+    """File each partner under one ``cell``, and each article under every cell in which it can have a link.
+
+    A cell is a period and a region of the vector space. The number of regions grows with the busiest period, so
+    cells keep their size, and an article has to visit only the few regions around its own.
+    """
+    busiest, total = partners.groupBy("period").count().agg(F.max("count"), F.sum("count")).first()
+    blocks = (busiest or 0) / setting(partners, BLOCK_ROWS)
+    if blocks <= _BLOCKS_WITHOUT_REGIONS:
+        articles, partners = articles.withColumn("regions", F.lit([0])), partners.withColumn("region", F.lit(0))
+    else:
+        seeds = sample_matrix(partners, min(int(blocks * _REGIONS_PER_BLOCK), MAX_REGIONS), total)
+        centres = fit_regions(partners, seeds, total)
+        articles = materialize(articles.withColumn("regions", regions_in_reach(centres, min_cosine)))
+        partners = materialize(partners.withColumn("region", nearest_regions(centres, 1)[0]))
+    cell = f"period * {MAX_REGIONS} + region AS cell"
+    visits = (
+        articles.withColumn("region", F.explode("regions"))
+        .withColumn("period", F.expr("explode(array(period - 1, period))"))
+        .selectExpr(cell, "id AS query_id", "vector", "moment")
+    )
+    return visits, partners.selectExpr(cell, "id", "vector", "first", "last")
+
+
+def group_stories(
+    articles: DataFrame, min_cosine: float = 0.95, max_apart: timedelta = timedelta(hours=48)
+) -> DataFrame:
     """Each article's story: its earliest article as ``story_id``, its size, and its first and last date.
 
-    The result is exact. Time is cut into periods of ``max_apart``, and an article is compared with the distinct
+    The result is exact. Time is cut into periods of ``max_apart``, and an article is compared with nearby distinct
     vectors of its own period and the one before, so copies of one vector count as a single partner. Each tile
     reports only the groups that it found, never the links.
     """
     max_micros = max_apart // timedelta(microseconds=1)
     dated = usable_vectors(articles, "write_date").withColumn("moment", epoch_micros(F.col("write_date")))
-    timed = dated.withColumn("cell", F.expr(f"(moment - pmod(moment, {max_micros})) div {max_micros}"))
+    timed = dated.withColumn("period", F.expr(f"(moment - pmod(moment, {max_micros})) div {max_micros}"))
     distinct = materialize(
-        timed.groupBy("cell", "vector").agg(
+        timed.groupBy("period", "vector").agg(
             F.min("id").alias("id"), F.min("moment").alias("first"), F.max("moment").alias("last")
         )
     )
-    looking_back = timed.selectExpr("id AS query_id", "vector", "moment", "explode(array(cell - 1, cell)) AS cell")
     kernel = partial(_link_tile, min_cosine=min_cosine, max_micros=max_micros)
-    components = merge_groups(compare_within_cells(looking_back, distinct, kernel, MEMBERSHIP))
+    components = merge_groups(compare_within_cells(*_in_cells(timed, distinct, min_cosine), kernel, MEMBERSHIP))
     members = materialize(
         articles.select("id", "write_date")
         .join(components.withColumnRenamed("node", "id"), "id", "left")

@@ -11,26 +11,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows
 from newsloom.operators.blocks import compare_within_cells
-from newsloom.operators.clustering import move_centres, nearest_centres, sample_matrix, sample_of
+from newsloom.operators.clustering import nearest_centres, sample_matrix
 from newsloom.operators.neighbours import MATCH, closest, nearest
 from newsloom.operators.ranking import top_k
+from newsloom.operators.regions import MAX_REGIONS, fit_regions, nearest_regions
 from newsloom.schemas import SEARCH_WIDTH
 from newsloom.session import materialize
 from newsloom.sources.files import unique_name
 from newsloom.sources.tables import Table, empty_frame
 
-#: Bounds the centres, which every task receives, at 32 MB.
-MAX_CELLS = 65_536
-
 _ENTRY = "cell int, id bigint, vector array<float>"
 _CENTRE = "cell int, centre array<double>, probes int, build string"
-_TRAINING_ROWS_PER_CELL = 100
-_TRAINING_PASSES = 2
 _TRIAL_QUERIES = 512
 
 
@@ -50,13 +46,10 @@ class VectorIndex(NamedTuple):
         total = vectors.count()
         if total == 0:
             return cls(np.empty((0, SEARCH_WIDTH)), empty_frame(vectors.sparkSession, _ENTRY), 0)
-        cells = min(isqrt(total), MAX_CELLS)
+        cells = min(isqrt(total), MAX_REGIONS)
         drawn = sample_matrix(vectors, cells + _TRIAL_QUERIES, total)
-        centres = np.unique(drawn[:cells], axis=0)
-        training = sample_of(vectors, cells * _TRAINING_ROWS_PER_CELL, total)
-        for _ in range(_TRAINING_PASSES):
-            centres = unit_rows(move_centres(training, centres)[0])
-        entries = materialize(vectors.select(_nearest_cells(centres, 1)[0].alias("cell"), "id", "vector"))
+        centres = fit_regions(vectors, drawn[:cells], total)
+        entries = materialize(vectors.select(nearest_regions(centres, 1)[0].alias("cell"), "id", "vector"))
         trials = drawn[-_TRIAL_QUERIES:]
         trials = trials + query_noise * unit_rows(np.random.default_rng(0).standard_normal(trials.shape))
         return cls(centres, entries, _probes_needed(centres, entries, trials, k, recall))
@@ -82,7 +75,7 @@ class VectorIndex(NamedTuple):
         """Up to ``k`` entries for each ``(query_id, vector)``, with their ``place`` and ``score``."""
         if not self.probes:
             return empty_frame(queries.sparkSession, f"{MATCH}, place int")
-        routed = materialize(queries.withColumn("cells", _nearest_cells(self.centres, self.probes)))
+        routed = materialize(queries.withColumn("cells", nearest_regions(self.centres, self.probes)))
         probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
         visited = [row.cell for row in probing.select("cell").distinct().collect()]
         entries = self.entries
@@ -93,15 +86,6 @@ class VectorIndex(NamedTuple):
         return top_k(settled, ["query_id"], [F.desc("score"), "id"], k)
 
 
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    compact = centres.astype(np.float32)
-
-    def route(vectors: pa.Array) -> pa.Array:
-        return from_matrix(nearest_centres(unit_rows(to_matrix(vectors)).astype(np.float32), compact, count))
-
-    return F.arrow_udf(route, "array<int>")("vector")
-
-
 def _probes_needed(centres: np.ndarray, entries: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
     queries = pa.table({"query_id": np.arange(len(trials)), "vector": from_matrix(trials)})
     candidates = entries.withColumnRenamed("cell", "home")

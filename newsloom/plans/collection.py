@@ -37,7 +37,7 @@ def _bodies(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
 
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of each RSS poll, in feed order."""
-    return feeds.parse_entries(_polls(spark, data_dir)).drop("polled_at")
+    return feeds.parse_entries(_polls(spark, data_dir)).drop("polled_at", "repeated")
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, fetcher: web.Fetcher | None = None) -> DataFrame:

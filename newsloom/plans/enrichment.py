@@ -46,7 +46,7 @@ def truncate_tokens(
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's five most telling words, scored against stored word statistics."""
     model = training.local_model(scratch_store(spark, data_dir, "articles"), _lexicon(spark, data_dir))
-    return model.labels(_articles(spark, data_dir), "id").select("id", "keywords")
+    return model.with_labels(_articles(spark, data_dir), "id").select("id", "keywords")
 
 
 def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import keep_byte_order_mark
 from newsloom.jobs import archive, imports
 from newsloom.operators.consistency import both_zones, reconcile
-from newsloom.operators.records import field_census, is_misfiled, parse_documents, parse_lines
+from newsloom.operators.records import field_census, is_misfiled, object_shapes, parse_documents, parse_lines
 from newsloom.plans.scratch import scratch_store
 from newsloom.schemas import RECORD_FIELDS
 from newsloom.session import materialize
@@ -56,14 +56,13 @@ def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields, of which types, really occur in the topic and in both zones."""
-    messages = read_table(spark, data_dir, "topic_messages", spread=True).select("message_id", "payload").distinct()
-    return field_census(
-        {
-            "topic": messages.select("payload"),
-            "landing": read_table(spark, data_dir, "landing_lines").select("line_text"),
-            "archive": read_table(spark, data_dir, "archive_lines").select("line_text"),
-        }
-    )
+
+    def lines(origin: str) -> DataFrame:
+        return read_table(spark, data_dir, f"{origin}_lines").select(F.lit(origin).alias("origin"), "line_text")
+
+    messages = read_table(spark, data_dir, "topic_messages", spread=True).select("message_id", "payload")
+    sent = object_shapes(messages, "payload").distinct().selectExpr("'topic' AS origin", "shape")
+    return field_census(sent.union(object_shapes(lines("landing").union(lines("archive")), "line_text")))
 
 
 def archive_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

@@ -12,6 +12,8 @@ def build_session(app_name: str = "newsloom") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column expression costs more than building it.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from newsloom.sources.files import SMALL_ROW_GROUPS, Folder, unique_name
+from newsloom.sources.files import SMALL_ROW_GROUPS, Folder, ScratchFolder, unique_name
 from newsloom.sources.store import Store
 
 
@@ -38,17 +38,20 @@ def start_batches(
     )
 
 
-def replay(table: DataFrame, order: str, store: Store, start: Callable[[DataFrame], StreamingQuery], parts: int = 2) -> None:
+def replay(
+    table: DataFrame, order: str, store: Store, start: Callable[[DataFrame], StreamingQuery], parts: int = 2
+) -> None:
     """Feed a whole table to a streaming job, in ``parts`` consecutive ranges of the numeric column ``order``.
 
     Each range is delivered to an inbox folder. The job is then started on that folder, catches up and stops, so
-    every range after the first is taken by a restart from saved progress.
+    every range after the first is taken by a restart from saved progress. The inbox is removed at the end.
     """
-    inbox, position = store.path(f"inbox/{unique_name()}"), F.col(order)
-    shares = [number / parts for number in range(1, parts)]
+    scratch, position = ScratchFolder(store.spark, store.path("replays")), F.col(order)
+    inbox, shares = scratch / "inbox", [number / parts for number in range(1, parts)]
     cuts = table.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
     for low, high in pairwise([None, *(cuts or []), None]):
         part = table if low is None else table.where(position > low)
         part = part if high is None else part.where(position <= high)
         part.write.mode("append").options(**SMALL_ROW_GROUPS).parquet(inbox)
         start(store.spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+    scratch.remove(inbox)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.functions.dates import offset_seconds
+from newsloom.functions.text import fingerprint
 from newsloom.operators.enrichment import Enricher
 from newsloom.operators.feeds import has_link, parse_entries
-from newsloom.operators.joins import unseen
+from newsloom.operators.joins import skew_join, unseen
 from newsloom.operators.messages import check_messages, rejects, valid_messages
 from newsloom.operators.ranking import first_per_key
 from newsloom.operators.records import to_landing_records
@@ -97,7 +98,10 @@ class Screening(Stage):
 
 @dataclass
 class Enrichment(Stage):
-    """Give every valid message a category, keywords and an embedding, once. Values sent with it are ignored."""
+    """Give every valid message a category, keywords and an embedding, once. Values sent with it are ignored.
+
+    Producers send an article again every hour, so the model is asked only once about each text of a batch.
+    """
 
     enrich: Enricher
     embedding_type: str = "array<float>"
@@ -109,10 +113,13 @@ class Enrichment(Stage):
         return self.store.table("streams/enriched", f"{schema}, embedding {self.embedding_type}", ["message_id"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        if self.output.committed(label) is None:
-            texts = materialize(valid_messages(batch).select("message_id", "url", "content").distinct())
-            fresh = unseen(texts, self.output.read(), ["message_id"])
-            self.output.append(self.enrich(fresh, "message_id").drop("content"), label)
+        if self.output.committed(label) is not None:
+            return
+        digest = fingerprint("content").alias("digest")
+        valid = materialize(valid_messages(batch).select("message_id", "url", "content", digest))
+        fresh = materialize(unseen(valid.drop("content").distinct(), self.output.read(), ["message_id"]))
+        enriched = self.enrich(valid.select("digest", "content").distinct(), "digest").drop("content")
+        self.output.append(skew_join(fresh, enriched, ["digest"], "inner", "message_id").drop("digest"), label)
 
 
 class DayFiling(Stage):
