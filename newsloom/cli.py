@@ -1,30 +1,45 @@
 """The command line: one command per job, for a scheduler or a person to call."""
 
 import argparse
+import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from newsloom.functions.dates import utc_now
+from newsloom.functions.dates import utc_now, wall_clock
+from newsloom.functions.tokens import named_vocabulary
 from newsloom.jobs import archive, articles, imports, indexing, reports, training
 from newsloom.jobs.chain import run_chain
 from newsloom.jobs.collect import collect
 from newsloom.operators.articles import PAGE_SIZE, find_by_url, page
+from newsloom.operators.consistency import both_zones, reconcile
+from newsloom.operators.enrichment import Enricher
+from newsloom.operators.hosted_model import HostedModel
+from newsloom.operators.records import parse_lines
 from newsloom.operators.search import rank_from_postings
 from newsloom.plans.scratch import STATE_TABLES, load_store
 from newsloom.session import build_session
 from newsloom.sources import web
+from newsloom.sources.database import ArticleDatabase
 from newsloom.sources.dataset import read_table
+from newsloom.sources.model_service import KEY_VARIABLE, ModelService
 from newsloom.sources.raw_files import read_whole_files
+from newsloom.sources.search_server import SearchServer
 from newsloom.sources.store import Store
 from newsloom.sources.topics import KafkaTopic, Topic
+from newsloom.streaming import monitors
 from newsloom.streaming.ingest import Ingestion
 
 Arguments = argparse.Namespace
 Command = Callable[[Store, Arguments], DataFrame | None]
 
+#: The environment variables that hold the database login.
+_LOGIN_VARIABLES = {"user": "NEWSLOOM_DB_USER", "password": "NEWSLOOM_DB_PASSWORD"}
+
 _OPTIONS = {
     "--data": {"required": True, "help": "dataset folder with one <table>.parquet per input table"},
     "--date": {"type": date.fromisoformat, "required": True, "help": "YYYY-MM-DD"},
@@ -35,6 +50,17 @@ _OPTIONS = {
     "--pause": {"type": float, "default": 0.0, "help": "seconds between requests to one host"},
     "--kafka": {"metavar": "SERVERS", "help": "use this Kafka cluster instead of the store's message folder"},
     "--topic": {"default": "news", "help": "the Kafka topic"},
+    "--jdbc": {"metavar": "URL", "help": f"a database of articles; login in {', '.join(_LOGIN_VARIABLES.values())}"},
+    "--db-table": {"default": "articles", "help": "the table in that database"},
+    "--create": {"action": "store_true", "help": "create the table first"},
+    "--model-service": {
+        "nargs": 3,
+        "metavar": ("URL", "CHAT_MODEL", "EMBEDDING_MODEL"),
+        "help": f"enrich with hosted models instead of the local one; executors read the key from {KEY_VARIABLE}",
+    },
+    "--vocabulary": {"help": "the hosted models' tiktoken encoding (default: a local 50,000-token one)"},
+    "--held-out-from": {"type": datetime.fromisoformat, "required": True, "help": "test on articles from this time"},
+    "--id": {"type": int, "required": True, "help": "the id of an article"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute' (default: catch up and end)"},
     "--lookback": {"type": float, "metavar": "MINUTES", "help": "look back this far instead of resuming from the mark"},
     "--files-per-day": {"type": int, "help": "default: one, or more for a large day"},
@@ -49,6 +75,8 @@ _OPTIONS = {
     "--plan": {"required": True, "help": "a function of newsloom.plans, such as reports.top_keywords"},
 }
 
+_TOPIC, _DATABASE, _MODEL = ("--kafka", "--topic"), ("--jdbc", "--db-table"), ("--model-service", "--vocabulary")
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -64,6 +92,22 @@ def _topic(store: Store, args: Arguments) -> Topic:
     return KafkaTopic(store.spark, args.kafka, args.topic) if args.kafka else store.topic
 
 
+def _database(store: Store, args: Arguments) -> ArticleDatabase | None:
+    login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+    return ArticleDatabase(store.spark, args.jdbc, args.db_table, login) if args.jdbc else None
+
+
+def _article_scan(store: Store, args: Arguments) -> DataFrame:
+    database = _database(store, args)
+    return database.scan() if database else store.articles.read()
+
+
+def _model(store: Store, args: Arguments) -> Enricher:
+    if args.model_service:
+        return HostedModel(partial(ModelService, *args.model_service), named_vocabulary(args.vocabulary))
+    return training.local_model(store, read_table(store.spark, args.data, "lexicon"))
+
+
 def _collection_inputs(store: Store, args: Arguments) -> tuple[DataFrame, DataFrame, web.Fetcher]:
     polls, publishers = (read_table(store.spark, args.data, name) for name in ("feed_polls", "publishers"))
     if not args.live:
@@ -78,17 +122,17 @@ def _load(store: Store, args: Arguments) -> None:
     load_store(store, args.data, *args.tables)
 
 
-@_command("collect", "--data", "--source", "--live", "--pause", "--kafka", "--topic")
+@_command("collect", "--data", "--source", "--live", "--pause", *_TOPIC)
 def _collect(store: Store, args: Arguments) -> DataFrame:
     """Turn feeds and pages into messages on the topic."""
     return collect(*_collection_inputs(store, args), _topic(store, args), args.source)
 
 
-@_command("ingest", "--data", "--interval", "--kafka", "--topic")
+@_command("ingest", "--data", "--interval", *_TOPIC, *_DATABASE, *_MODEL)
 def _ingest(store: Store, args: Arguments) -> None:
     """Stream the topic into the article table, the search index and the landing zone."""
-    model = training.local_model(store, read_table(store.spark, args.data, "lexicon"))
-    Ingestion(store, model).start(_topic(store, args).read_stream(), args.interval).awaitTermination()
+    job = Ingestion(store, _model(store, args), database=_database(store, args))
+    job.start(_topic(store, args).read_stream(), args.interval).awaitTermination()
 
 
 @_command("chain", "--data", "--live", "--pause")
@@ -109,6 +153,31 @@ def _category_report(store: Store, args: Arguments) -> DataFrame:
     return reports.publish_category_report(store, args.date, args.day)
 
 
+@_command("live-report", "--interval")
+def _live_report(store: Store, args: Arguments) -> DataFrame:
+    """Keep every day's report current as lines land."""
+    job = monitors.LiveDailyReport(store)
+    job.start(store.landing.stream_lines(), args.interval).awaitTermination()
+    return job.output.read()
+
+
+@_command("live-keywords", "--interval")
+def _live_keywords(store: Store, args: Arguments) -> DataFrame:
+    """Keep the leading keywords of sliding 24-hour windows current as lines land."""
+    job = monitors.KeywordWindows(store)
+    landed = parse_lines(store.landing.stream_lines()).withColumn("write_date", wall_clock("write_date"))
+    job.start(landed, args.interval).awaitTermination()
+    return job.output.read()
+
+
+@_command("live-producers", "--interval", *_TOPIC)
+def _live_producers(store: Store, args: Arguments) -> DataFrame:
+    """Follow the topic, and list each producer's runs and silences."""
+    job = monitors.ProducerRuns(store)
+    job.start(_topic(store, args).read_stream(), args.interval).awaitTermination()
+    return job.runs()
+
+
 @_command("archive", "--date", "--files-per-day")
 def _archive(store: Store, args: Arguments) -> None:
     """Move one landing day into the archive."""
@@ -127,6 +196,13 @@ def _repair_archive(store: Store, args: Arguments) -> None:
     archive.repair(store, args.day, args.files_per_day)
 
 
+@_command("reconcile")
+def _reconcile(store: Store, args: Arguments) -> DataFrame:
+    """List the URLs on which table, index and zones disagree."""
+    records = both_zones(store.archive.read(), store.landing.read())
+    return reconcile(store.articles.read(), store.documents.read(), records).where("NOT consistent")
+
+
 @_command("reland")
 def _reland(store: Store, args: Arguments) -> DataFrame:
     """Land the stored articles that are in neither zone."""
@@ -157,12 +233,29 @@ def _relabel(store: Store, args: Arguments) -> DataFrame:
     return articles.apply_replies(store, read_table(store.spark, args.data, "model_replies"), args.clock or utc_now())
 
 
-@_command("republish", "--kafka", "--topic")
+@_command("republish", *_TOPIC)
 def _republish(store: Store, args: Arguments) -> None:
     """Send the stored articles to the topic again."""
     articles.republish(store.articles.read(), _topic(store, args))
 
 
+@_command("fill-in", "--data", "--clock", *_MODEL)
+def _fill_in(store: Store, args: Arguments) -> DataFrame:
+    """Enrich the stored articles that lack keywords or an embedding."""
+    return articles.fill_in(store, _model(store, args), args.clock or utc_now())
+
+
+@_command("export", "--create", *_DATABASE)
+def _export(store: Store, args: Arguments) -> None:
+    """Copy the articles that a database lacks into it."""
+    database = _database(store, args)
+    if database is None:
+        raise SystemExit("export needs --jdbc")
+    if args.create:
+        database.create_table()
+    database.write(store.articles.read())
+
+
 @_command("articles", "--url", "--skip", "--limit")
 def _articles(store: Store, args: Arguments) -> DataFrame:
     """Look up one article, or list a page of them."""
@@ -170,19 +263,19 @@ def _articles(store: Store, args: Arguments) -> DataFrame:
     return page(table, args.skip, args.limit) if args.url is None else find_by_url(table, args.url)
 
 
-@_command("sync", "--clock", "--lookback")
+@_command("sync", "--clock", "--lookback", *_DATABASE)
 def _sync(store: Store, args: Arguments) -> DataFrame:
     """Upsert changed articles into the search index."""
-    clock = args.clock or utc_now()
+    clock, scan = args.clock or utc_now(), _article_scan(store, args)
     if args.lookback is None:
-        return indexing.ResumableSync(store).run(clock)
-    return indexing.sync(store, clock, timedelta(minutes=args.lookback))
+        return indexing.ResumableSync(store, articles=scan).run(clock)
+    return indexing.sync(store, clock, timedelta(minutes=args.lookback), scan)
 
 
-@_command("backfill")
+@_command("backfill", *_DATABASE)
 def _backfill(store: Store, args: Arguments) -> DataFrame:
     """Write every article to the search index."""
-    return indexing.backfill(store)
+    return indexing.backfill(store, _article_scan(store, args))
 
 
 @_command("rekey")
@@ -208,6 +301,31 @@ def _search(store: Store, args: Arguments) -> DataFrame:
     return rank_from_postings(request, store.postings.read(), store.documents.read()).orderBy("place")
 
 
+@_command("refit-keywords", "--data")
+def _refit_keywords(store: Store, args: Arguments) -> None:
+    """Count the word statistics that the local model picks keywords by again, from the table as it is now."""
+    training.local_model(store, read_table(store.spark, args.data, "lexicon"), refit=True)
+
+
+@_command("train-classifier", "--held-out-from")
+def _train_classifier(store: Store, args: Arguments) -> DataFrame:
+    """Train and store the category classifier, and show its accuracy on the newest articles."""
+    training.fit_classifier(store, store.articles.read(), args.held_out_from)
+    return store.classifier_accuracy.read()
+
+
+@_command("build-recommendations")
+def _build_recommendations(store: Store, args: Arguments) -> DataFrame:
+    """Store five related articles for every article."""
+    return training.build_recommendations(store, store.articles.read())
+
+
+@_command("related", "--id")
+def _related(store: Store, args: Arguments) -> DataFrame:
+    """Look up the stored recommendations of one article."""
+    return store.recommendations.read().where(F.col("id") == args.id).orderBy("place")
+
+
 @_command("compact")
 def _compact(store: Store, args: Arguments) -> None:
     """Fold the main tables' commits into snapshots, and print the folders that are no longer needed."""
@@ -229,6 +347,7 @@ def _run(store: Store, args: Arguments) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="newsloom", description=__doc__)
     parser.add_argument("--store", default="store", help="root folder of the tables and zones (default: store)")
+    parser.add_argument("--search-server", type=SearchServer, metavar="URL", help="also write documents to this index")
     parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its head")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
@@ -241,7 +360,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.run(Store(build_session(), args.store), args)
+    result = args.run(Store(build_session(), args.store, args.search_server), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

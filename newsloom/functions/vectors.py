@@ -18,11 +18,8 @@ SPARSE_VECTOR = "map<int, float>"
 
 def is_usable(vector: ColumnOrName, width: int = SEARCH_WIDTH) -> Column:
     """True for a vector of exactly ``width`` finite values that are not all zero."""
-    infinity = F.lit(float("inf")).cast("float")
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    # NaN sorts above infinity, and a fruitless array_contains is null exactly when the array holds a null.
-    is_complete = F.array_contains(vector, infinity).isNotNull()
-    return (F.size(vector) == width) & (largest > 0) & (largest < infinity) & is_complete
+    is_finite = F.forall(vector, lambda value: F.abs(value) < F.lit(float("inf")).cast("float"))
+    return (F.size(vector) == width) & F.exists(vector, lambda value: value != 0) & is_finite
 
 
 def zero_vector(width: int = EMBEDDING_WIDTH) -> Column:

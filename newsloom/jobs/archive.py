@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,7 @@ def _merge(store: Store, archived: Sequence[Delivery], landed: Sequence[Delivery
 def _count_by_day(**zones: DataFrame) -> DataFrame:
     """One row per day, with a column for each named table that counts its records."""
     tagged = [records.select("file_day", F.lit(name).alias("counted")) for name, records in zones.items()]
-    stacked = tagged[0]
-    for part in tagged[1:]:
-        stacked = stacked.union(part)
+    stacked = reduce(DataFrame.union, tagged)
     return stacked.groupBy("file_day").agg(*(F.count_if(F.col("counted") == name).alias(name) for name in zones))
 
 
@@ -53,7 +52,8 @@ def merge_overdue(store: Store, before: date, files_per_day: int | None = None)
             quarantine_before=store.quarantine.record_days(),
         )
     )
-    overdue = {row.file_day for row in start.where((F.col("file_day") < before) & (F.col("landing_before") > 0)).collect()}
+    overdue_days = start.where((F.col("file_day") < before) & (F.col("landing_before") > 0))
+    overdue = {row.file_day for row in overdue_days.collect()}
     _merge(
         store,
         [delivery for delivery in archived if delivery.day in overdue],

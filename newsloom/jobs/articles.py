@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.articles import (
+    completed,
     constraint_violation,
     relabelled,
     replay_payload,
@@ -13,6 +14,7 @@ from newsloom.operators.articles import (
     with_default_labels,
     with_new_ids,
 )
+from newsloom.operators.enrichment import Enricher
 from newsloom.operators.messages import check_messages
 from newsloom.operators.ranking import first_per_key
 from newsloom.session import materialize
@@ -30,7 +32,8 @@ def insert(store: Store, messages: DataFrame, clock: datetime) -> DataFrame:
     """
     reason = F.coalesce(F.nullif(F.col("verdict"), F.lit("valid")), constraint_violation())
     judged = with_default_labels(check_messages(messages)).withColumn("reason", reason)
-    records = materialize(judged.selectExpr("message_id", *_RECORD, "reason", "if(reason IS NULL, NULL, payload) AS payload"))
+    faulty_payload = "if(reason IS NULL, NULL, payload) AS payload"
+    records = materialize(judged.selectExpr("message_id", *_RECORD, "reason", faulty_payload))
     table = store.articles.read()
     acceptable = records.where(F.isnull("reason")).select("message_id", *_RECORD)
     fresh = with_new_ids(first_per_key(acceptable, ["url"], ["message_id"]).join(table, "url", "left_anti"), table)
@@ -44,6 +47,11 @@ def apply_replies(store: Store, replies: DataFrame, clock: datetime) -> DataFram
     return store.articles.upsert(relabelled(store.articles.read(), replies, clock))
 
 
+def fill_in(store: Store, enrich: Enricher, clock: datetime) -> DataFrame:
+    """Enrich the articles that a direct load or a failed model call left with defaults. Returns the changed rows."""
+    return store.articles.upsert(completed(store.articles.read(), enrich, clock))
+
+
 def republish(articles: DataFrame, topic: Topic) -> None:
     """Send stored articles to a topic again, for reprocessing."""
     topic.publish(articles.select(F.lit("replay").alias("source_name"), replay_payload().alias("payload")))

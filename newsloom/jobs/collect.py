@@ -10,7 +10,9 @@ from newsloom.sources.topics import Topic
 from newsloom.sources.web import Fetcher
 
 
-def collect(polls: DataFrame, publishers: DataFrame, fetcher: Fetcher, topic: Topic, source: str | None = None) -> DataFrame:
+def collect(
+    polls: DataFrame, publishers: DataFrame, fetcher: Fetcher, topic: Topic, source: str | None = None
+) -> DataFrame:
     """Publish one JSON message per usable feed entry of one source or of all, in feed order, and return them.
 
     Nothing is deduplicated across polls; ingestion does that.

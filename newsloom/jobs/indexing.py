@@ -1,4 +1,7 @@
-"""Jobs that keep the search index in step with the article table."""
+"""Jobs that keep the search index in step with the article table.
+
+They read the store's own table unless they are given other ``articles``, such as the scan of a database.
+"""
 
 from datetime import datetime, timedelta
 
@@ -28,22 +31,30 @@ def put_documents(store: Store, documents: DataFrame, label: str | None = None)
     """Write whole documents under their keys, and return them as stored.
 
     If the store keeps postings, just these documents are analysed again. Their old postings go, also where a
-    document is left without any.
+    document is left without any. If it has a search server, that gets the documents too.
     """
     written = store.documents.upsert(documents, label)
     if not store.postings.is_new():
         store.postings.upsert(_postings(written), label, clear=written)
+    if store.search_server:
+        store.search_server.put(written)
     return written
 
 
+def _source(store: Store, articles: DataFrame | None) -> DataFrame:
+    return store.articles.read() if articles is None else articles
+
+
 def _upsert_documents(store: Store, articles: DataFrame, clock: datetime) -> DataFrame:
     updates = to_documents(articles).withColumn("synced_at", clock_literal(clock))
     return put_documents(store, merge_fields(store.documents.read(), updates, on_insert_only=["url"]))
 
 
-def sync(store: Store, clock: datetime, lookback: timedelta = SYNC_LOOKBACK) -> DataFrame:
+def sync(
+    store: Store, clock: datetime, lookback: timedelta = SYNC_LOOKBACK, articles: DataFrame | None = None
+) -> DataFrame:
     """Upsert the articles changed within ``lookback`` of the clock under their URL. Returns the written documents."""
-    return _upsert_documents(store, recently_changed(store.articles.read(), clock, lookback), clock)
+    return _upsert_documents(store, recently_changed(_source(store, articles), clock, lookback), clock)
 
 
 class ResumableSync:
@@ -52,8 +63,8 @@ class ResumableSync:
     A run's clock should be no later than the stamp of any table write that is still under way.
     """
 
-    def __init__(self, store: Store, first_mark: datetime = datetime.min):
-        self.store, self.first_mark = store, first_mark
+    def __init__(self, store: Store, first_mark: datetime = datetime.min, articles: DataFrame | None = None):
+        self.store, self.first_mark, self.articles = store, first_mark, articles
         self.marks = Folder(store.spark, store.path("index/sync-marks"))
 
     def mark(self) -> datetime:
@@ -63,7 +74,8 @@ class ResumableSync:
 
     def write_changes(self, clock: datetime) -> DataFrame:
         """The first half of a run: upsert what changed between the mark and the clock. It can be repeated."""
-        return _upsert_documents(self.store, changed_between(self.store.articles.read(), self.mark(), clock), clock)
+        changed = changed_between(_source(self.store, self.articles), self.mark(), clock)
+        return _upsert_documents(self.store, changed, clock)
 
     def run(self, clock: datetime) -> DataFrame:
         """Write the changes and only then move the mark. Returns the written documents."""
@@ -74,14 +86,19 @@ class ResumableSync:
 
 
 def backfill(store: Store, articles: DataFrame | None = None) -> DataFrame:
-    """Write every article as a whole document, from the store's table or another scan such as a database's."""
-    articles = store.articles.read() if articles is None else articles
-    return put_documents(store, to_documents(articles).withColumn("keywords", or_empty("keywords")))
+    """Write every article as a whole document. Returns the written documents."""
+    return put_documents(store, to_documents(_source(store, articles)).withColumn("keywords", or_empty("keywords")))
 
 
 def rekey(store: Store) -> DataFrame:
     """Replace the index by one with a single document per URL, and return it."""
-    written = store.documents.replace(keyed_by_address(store.documents.read()))
+    old = store.documents.read()
+    new = keyed_by_address(old)
+    if store.search_server:
+        # The server comes first: once the stored index is replaced, a rerun no longer knows the superseded keys.
+        store.search_server.put(new)
+        store.search_server.withdraw(old.join(new, "doc_key", "left_anti"))
+    written = store.documents.replace(new)
     if not store.postings.is_new():
         rebuild_postings(store)
     return written

@@ -8,14 +8,17 @@ from newsloom.operators.reports import rank_report, ranked_categories, report_co
 from newsloom.session import materialize
 from newsloom.sources.store import Store
 
+CATEGORY_REPORT = "category string, n bigint, place int"
+
 
 def publish_daily_report(store: Store, day: date | None = None) -> DataFrame:
     """Report on one landing day or on all, replacing those days' earlier reports and no others."""
     report = rank_report(materialize(report_counts(store.landing.read(day))))
-    return store.daily_reports.upsert(report.repartition("file_day").sortWithinPartitions("file_day", "section", "place"))
+    in_order = report.repartition("file_day").sortWithinPartitions("file_day", "section", "place")
+    return store.daily_reports.upsert(in_order)
 
 
 def publish_category_report(store: Store, report_date: date, day: date | None = None) -> DataFrame:
     """Count the categories of all landing days, or of ``day``, into a JSON report named after ``report_date``."""
-    report = store.table(f"reports/categories/{report_date}", "category string, n bigint, place int", file_format="json")
+    report = store.table(f"reports/categories/{report_date}", CATEGORY_REPORT, file_format="json")
     return report.replace(ranked_categories(store.landing.read(day)))

@@ -66,18 +66,18 @@ def fit_text_vectors(store: Store, articles: DataFrame) -> latent.LatentModel:
 def fit_topic_centres(store: Store, articles: DataFrame, k: int = 15) -> clustering.Topics:
     """Cluster the stored embeddings into ``k`` topics."""
     table = store.table("models/topics", clustering.TOPIC_CENTRE)
-    table.replace(clustering.fit_topics(usable_vectors(articles), k).to_frame(store.spark))
+    table.replace(clustering.fit_topics(materialize(usable_vectors(articles)), k).to_frame(store.spark))
     return clustering.Topics.from_frame(table.read())
 
 
 def build_vector_index(store: Store, articles: DataFrame, k: int = 10, recall: float = 0.97) -> VectorIndex:
     """Index the stored embeddings for queries that may lie as far as 45 degrees from any article."""
     path = store.path("index/vectors")
-    VectorIndex.build(usable_vectors(articles), k, recall, query_noise=1).save(path)
+    VectorIndex.build(materialize(usable_vectors(articles)), k, recall, query_noise=1).save(path)
     return VectorIndex.load(store.spark, path)
 
 
 def build_recommendations(store: Store, articles: DataFrame, k: int = 5) -> DataFrame:
     """Store ``k`` related articles for every article, sorted for lookup by ``id``."""
-    table = store.table("recommendations", "id bigint, place int, neighbour_id bigint, score double")
-    return table.replace(neighbours_of_all(usable_vectors(articles), k).sortWithinPartitions("id", "place"))
+    neighbours = neighbours_of_all(usable_vectors(articles), k)
+    return store.recommendations.replace(neighbours.sortWithinPartitions("id", "place"))

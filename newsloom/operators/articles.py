@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.columns import once
 from newsloom.functions.dates import clock_literal, format_seconds
 from newsloom.functions.json_text import json_line
 from newsloom.functions.labels import FALLBACK_CATEGORY, parse_category_reply, parse_keyword_list
 from newsloom.functions.text import or_empty
 from newsloom.functions.vectors import zero_vector
+from newsloom.operators.enrichment import Enricher
 from newsloom.operators.ordering import number_rows
 from newsloom.schemas import LENGTH_LIMITS
 
@@ -120,7 +122,8 @@ def relabelled(articles: DataFrame, replies: DataFrame, clock: datetime) -> Data
     def latest(name: str) -> Column:
         return F.max_by(name, F.when(F.isnotnull(name), F.struct("replied_at", "reply_id"))).alias(f"new_{name}")
 
-    winners = parse_replies(replies).groupBy(F.col("article_id").alias("id")).agg(latest("category"), latest("keywords"))
+    per_article = parse_replies(replies).groupBy(F.col("article_id").alias("id"))
+    winners = per_article.agg(latest("category"), latest("keywords"))
     category, keywords = F.coalesce("new_category", "category"), F.coalesce("new_keywords", "keywords")
     return (
         articles.join(winners, "id")
@@ -128,3 +131,35 @@ def relabelled(articles: DataFrame, replies: DataFrame, clock: datetime) -> Data
         .withColumns({"category": category, "keywords": keywords, "updated_at": clock_literal(clock)})
         .select(*articles.columns)
     )
+
+
+def completed(articles: DataFrame, enrich: Enricher, clock: datetime) -> DataFrame:
+    """The articles that lack keywords or an embedding, with what a model makes of their content in that place.
+
+    Values that an article already has are kept. One that the model cannot add anything to is left out.
+    """
+    has_keywords = F.coalesce(F.size("keywords") > 0, F.lit(False))
+    has_embedding = F.coalesce(F.exists("embedding", lambda value: value != 0), F.lit(False))
+    own = F.struct(
+        "category",
+        "keywords",
+        F.when(has_embedding, F.col("embedding")).alias("embedding"),
+        has_keywords.alias("has_keywords"),
+    )
+    incomplete = articles.where(~has_keywords | ~has_embedding).withColumn("_own", own)
+    gains_keywords = ~F.col("_own.has_keywords") & has_keywords
+    gains_embedding = F.isnull("_own.embedding") & has_embedding
+    return (
+        enrich(incomplete.drop("category", "keywords", "embedding"), "id")
+        .withColumn("embedding", once(F.col("embedding")))
+        .where(gains_keywords | gains_embedding)
+        .withColumns(
+            {
+                "category": F.col("_own.category"),
+                "keywords": F.when(gains_keywords, F.col("keywords")).otherwise(F.col("_own.keywords")),
+                "embedding": F.coalesce("_own.embedding", "embedding"),
+                "updated_at": clock_literal(clock),
+            }
+        )
+        .select(*articles.columns)
+    )

@@ -62,7 +62,8 @@ def train_classifier(examples: DataFrame, smoothing: float = 10, min_evidence: f
     evidence = f"zip_with(counts, {shares}, (n, share) -> ln((n / share + {smoothing}) / (df + {smoothing})))"
     prior = "transform(counts, n -> ln(greatest(n, 1e-9) / df))"
     weights = f"transform(if(term = '{_PRIOR_TERM}', {prior}, {evidence}), weight -> bigint(weight * {_MICROS}))"
-    is_telling = f"term = '{_PRIOR_TERM}' OR aggregate({surprises}, 0D, (total, part) -> total + part) >= {min_evidence}"
+    g_statistic = f"aggregate({surprises}, 0D, (total, part) -> total + part)"
+    is_telling = f"term = '{_PRIOR_TERM}' OR {g_statistic} >= {min_evidence}"
     return counts.where(is_telling).selectExpr("term", f"{weights} AS weights")
 
 
@@ -84,5 +85,7 @@ def predict(texts: DataFrame, model: DataFrame, key: str = "id") -> DataFrame:
 
 def accuracy_by_label(predictions: DataFrame) -> DataFrame:
     """Per true ``label``: the articles, how many were predicted correctly, and their share."""
-    counted = predictions.groupBy("label").agg(F.count("*").alias("articles"), F.expr("count_if(predicted = label) AS correct"))
+    counted = predictions.groupBy("label").agg(
+        F.count("*").alias("articles"), F.expr("count_if(predicted = label) AS correct")
+    )
     return counted.withColumn("accuracy", F.col("correct") / F.col("articles"))

@@ -56,7 +56,9 @@ def _group_sums(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
     return present, np.column_stack([np.bincount(places, column) for column in values.T])
 
 
-def move_centres(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None) -> tuple[np.ndarray, float]:
+def move_centres(
+    vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
+) -> tuple[np.ndarray, float]:
     """One pass of Lloyd's algorithm, in which a task sends on only its sums per centre.
 
     Returns the mean of each centre's rows, and the share of rows that had another centre among the ``earlier`` ones.

@@ -51,5 +51,5 @@ def reconcile(articles: DataFrame, documents: DataFrame, records: DataFrame) ->
         F.sum("in_landing").alias("landing_records"),
         F.sum("in_archive").alias("archive_records"),
     )
-    consistent = "article_id IS NOT NULL AND index_docs = 1 AND stale_docs = 0 AND landing_records + archive_records = 1"
-    return per_url.withColumn("consistent", F.expr(consistent))
+    once_in_each = "article_id IS NOT NULL AND index_docs = 1 AND landing_records + archive_records = 1"
+    return per_url.withColumn("consistent", F.expr(f"{once_in_each} AND stale_docs = 0"))

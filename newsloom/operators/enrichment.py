@@ -139,7 +139,8 @@ class LocalModel:
 
     def with_labels(self, texts: DataFrame, key: str) -> DataFrame:
         """Set the ``category`` as ``classify`` gives it, and the ``keywords`` with the highest TF-IDF, in one pass."""
-        if self.terms.small:
+        terms = self.terms.narrowed_to(texts.select(F.explode(words("content")).alias("term")))
+        if terms.small:
             # Partitioned by text from the start, the far more numerous term rows need no shuffle to be grouped.
             texts = texts.repartition(shuffle_width(texts.sparkSession), key)
         # A text's own columns ride on its one row without a term, which saves joining them back afterwards.
@@ -148,7 +149,7 @@ class LocalModel:
             key, "term", "tf", f"if(term IS NULL, struct({carried}), NULL) AS text"
         )
         per_text = (
-            self.terms.attach(counts, "left", spread_by=key)
+            terms.attach(counts, "left", spread_by=key)
             .withColumn("score", F.expr(f"tf * coalesce(rarity, {self._rarity('0')})"))
             .withColumn("candidate", F.expr("if(score > 0, struct(rint(score * -1e9) AS minus_score, term), NULL)"))
             .groupBy(key)

@@ -53,7 +53,8 @@ def merge_groups(members: DataFrame) -> DataFrame:
     # A node has at most one root per task that saw it.
     rooted = materialize(members.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
     labels = rooted.selectExpr("node", "roots[0] AS component")
-    bridges = materialize(rooted.selectExpr("roots[0] AS low", "explode(slice(roots, 2, size(roots))) AS high").distinct())
+    bridged = rooted.selectExpr("roots[0] AS low", "explode(slice(roots, 2, size(roots))) AS high")
+    bridges = materialize(bridged.distinct())
     parts = ceil(bridges.count() / setting(bridges, EDGES_PER_TASK))
     if parts == 0:
         return labels

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.session import materialize
+
 #: Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.newsloom.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = ("spark.newsloom.hotKeyRows", 20_000)
@@ -60,6 +62,13 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
         return skew_join(rows, self.table, [self.key], how, spread_by)
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """The part of a large table that ``rows`` needs. For one batch of a stream, that is usually small again."""
+        if self.small:
+            return self
+        needed = materialize(rows.select(self.key).distinct())
+        return Lookup(materialize(with_keys_of(self.table, needed, [self.key])), self.key)
+
 
 def _rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
     wanted = batch.select(*keys)

@@ -72,7 +72,8 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, carried: Sequence
 
 def request_vectors(requests: DataFrame, *columns: str) -> DataFrame:
     """The requests with a usable vector, as queries."""
-    return requests.where(is_usable("query_vector")).selectExpr("request_id AS query_id", "query_vector AS vector", *columns)
+    usable = requests.where(is_usable("query_vector"))
+    return usable.selectExpr("request_id AS query_id", "query_vector AS vector", *columns)
 
 
 def rank_by_vector(requests: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
@@ -84,7 +85,8 @@ def rank_by_vector(requests: DataFrame, articles: DataFrame, k: int = 10) -> Dat
         f"coalesce(unix_date(date_to), {2**31 - 1}) AS last_day",
     )
     candidates = usable_vectors(articles, "url", "category", "unix_date(date(write_date)) AS day")
-    return nearest(queries, candidates, k, ["url"]).select(F.col("query_id").alias("request_id"), "place", "id", "url", "score")
+    matches = nearest(queries, candidates, k, ["url"])
+    return matches.select(F.col("query_id").alias("request_id"), "place", "id", "url", "score")
 
 
 def most_similar(viewed: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:

@@ -19,6 +19,13 @@ _TRAINING_ROWS_PER_REGION = 100
 _TRAINING_PASSES = 2
 
 
+def spaced_out(seeds: np.ndarray, max_cosine: float) -> np.ndarray:
+    """The seeds that are not this close to an earlier one, so that a tight crowd of vectors gets a single region."""
+    parts = row_ranges(len(seeds), len(seeds))
+    crowding = [np.tril(seeds[part] @ seeds.T >= max_cosine, part.start - 1).any(axis=1) for part in parts]
+    return seeds[~np.concatenate(crowding)]
+
+
 def fit_regions(vectors: DataFrame, seeds: np.ndarray, total: int) -> np.ndarray:
     """Move the distinct ``seeds`` towards the dense parts of ``total`` rows of ``(id, vector)``.
 

@@ -35,7 +35,8 @@ def rank_report(counts: DataFrame, keywords: int = TOP_KEYWORDS) -> DataFrame:
     section, is_keyword = ["file_day", "section"], F.col("section") == "keyword"
     order = [F.when(F.col("section") != "hour", F.col("n")).desc(), F.col("label")]
     leaders = top_k(counts.where(is_keyword), section, order, keywords)
-    others = counts.where(~is_keyword).withColumn("place", F.row_number().over(Window.partitionBy(*section).orderBy(*order)))
+    place = F.row_number().over(Window.partitionBy(*section).orderBy(*order))
+    others = counts.where(~is_keyword).withColumn("place", place)
     return leaders.union(others).select(*section, "place", "label", "n")
 
 

@@ -90,9 +90,11 @@ def rank_from_postings(requests: DataFrame, postings: DataFrame, documents: Data
     else:
         relevant = Lookup(terms.select("term"), "term").attach(postings, "left_semi", spread_by="doc_key")
     weight = F.coalesce(*(F.when(F.col("field_name") == name, value) for name, value in FIELD_WEIGHTS.items()))
-    weighted = relevant.where(weight.isNotNull()).groupBy("doc_key", "term").agg(F.sum(F.col("tf") * weight).alias("tf"))
-    facts = documents.select("doc_key", "category", leading_day("write_date").alias("news_day"), F.lit(1).alias("length"))
-    return _best_by_bm25(terms, materialize(weighted.join(facts, "doc_key")), ["doc_key"], bm25(documents.count(), 1), k)
+    searched = relevant.where(weight.isNotNull())
+    weighted = searched.groupBy("doc_key", "term").agg(F.sum(F.col("tf") * weight).alias("tf"))
+    facts = documents.select("doc_key", "category", leading_day("write_date").alias("news_day"))
+    found = materialize(weighted.join(facts, "doc_key").withColumn("length", F.lit(1)))
+    return _best_by_bm25(terms, found, ["doc_key"], bm25(documents.count(), mean_length=1), k)
 
 
 def _best_by_bm25(terms: DataFrame, postings: DataFrame, names: list[str], share: Column, k: int) -> DataFrame:

@@ -30,9 +30,13 @@ def url_summaries(messages: DataFrame, log2_registers: int = 14) -> DataFrame:
 
 def merge_url_summaries(summaries: DataFrame) -> DataFrame:
     """Distinct URLs per source and day, per source, per day and overall. Null stands for "all"."""
-    return summaries.cube("source_name", "sent_day").agg(
+    merged = summaries.cube("source_name", "sent_day").agg(
         F.sum("messages").alias("messages"), F.hll_sketch_estimate(F.hll_union_agg("urls")).alias("distinct_urls")
     )
+    # A cube over no rows has no grand total; a row that counts for nothing ensures one.
+    nothing = summaries.sparkSession.range(1).selectExpr("id AS messages", "id AS distinct_urls")
+    totals = merged.unionByName(nothing, allowMissingColumns=True).groupBy("source_name", "sent_day")
+    return totals.agg(*(F.sum(name).alias(name) for name in nothing.columns))
 
 
 def frequent_keywords(articles: DataFrame, share: float = 0.002) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Stories: chains of articles that are nearly alike and close in time."""
+"""Stories: chains of articles that are nearly alike and close in time.
+
+The result is exact, and four things keep it from comparing all pairs. Copies of a vector count as one partner. An
+article only meets partners of its own period and the one before. Busy periods are divided into regions of the vector
+space, of which an article visits the few in reach. And the members of a huge story, once they are known to belong
+together, are not compared with each other any more.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -10,22 +16,16 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import epoch_micros
 from newsloom.functions.vectors import to_matrix, unit_rows
-from newsloom.operators.blocks import BLOCK_ROWS, compare_within_cells, row_ranges
+from newsloom.operators import regions
+from newsloom.operators.blocks import BLOCK_ROWS, Kernel, compare_within_cells, row_ranges
 from newsloom.operators.clustering import sample_matrix
 from newsloom.operators.graphs import MEMBERSHIP, memberships, merge_groups, unite
-from newsloom.operators.joins import setting, skew_join
+from newsloom.operators.joins import Lookup, setting, skew_join
 from newsloom.operators.neighbours import usable_vectors
-from newsloom.operators.regions import (
-    MAX_REGIONS,
-    SINGLE_PRECISION_MARGIN,
-    fit_regions,
-    nearest_regions,
-    regions_in_reach,
-)
 from newsloom.session import materialize
 
-# Up to this many blocks in a period, comparing everything is cheaper than sending articles to several regions.
-_BLOCKS_WITHOUT_REGIONS = 2
+# Up to this many blocks of partners, comparing everything is cheaper than working out what can be left out.
+_FEW_BLOCKS = 4
 _REGIONS_PER_BLOCK = 8
 
 
@@ -53,7 +53,7 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
         stop = np.searchsorted(first_from_here, moment[part][-1], side="right")
         rows, columns = np.arange(len(left))[part], np.arange(start, stop)
         # Single precision finds the pairs that may be linked, and double precision decides.
-        near = rough_left[part] @ rough_right[start:stop].T >= min_cosine - SINGLE_PRECISION_MARGIN
+        near = rough_left[part] @ rough_right[start:stop].T >= min_cosine - regions.SINGLE_PRECISION_MARGIN
         if np.count_nonzero(near) > len(right):
             # In a large story nearly all pairs are near. One link per article makes nearly all the others needless.
             near &= in_time(rows[:, None], columns)
@@ -64,28 +64,71 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
     return memberships(nodes, roots)
 
 
-def _in_cells(articles: DataFrame, partners: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame]:
-    """File each partner under one ``cell``, and each article under every cell in which it can have a link.
+def _in_cells(articles: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn ``period`` and ``region`` into a ``cell``. A partner is filed under the following period too."""
+    cell = f"period * {regions.MAX_REGIONS} + region AS cell"
+    carried_over = partners.withColumn("period", F.expr("explode(array(period, period + 1))"))
+    return (
+        articles.selectExpr(cell, "id AS query_id", "vector", "moment"),
+        carried_over.selectExpr(cell, "id", "vector", "first", "last"),
+    )
+
+
+def _link_crowded_cells(visits: DataFrame, partners: DataFrame, kernel: Kernel) -> DataFrame:
+    """The ``MEMBERSHIP`` rows of all cells, at a cost that grows linearly with the largest story of each.
 
-    A cell is a period and a region of the vector space. The number of regions grows with the busiest period, so
-    cells keep their size, and an article has to visit only the few regions around its own.
+    A first look deals a crowded cell out into blocks and links within each. That is enough to connect nearly all of
+    a huge story. The second, complete look then leaves out the pairs that are both in the cell's largest group.
     """
+    sizes = partners.groupBy("cell").agg(F.ceil(F.count("*") / setting(partners, BLOCK_ROWS)).alias("blocks"))
+    crowded = Lookup(materialize(sizes.where(F.col("blocks") > _FEW_BLOCKS)), "cell")
+    if crowded.table.isEmpty():
+        return compare_within_cells(visits, partners, kernel, MEMBERSHIP)
+
+    def dealt_out(rows: DataFrame, key: str) -> DataFrame:
+        # Each side has a hash of its own, so an article joins the block that it visits to the one it is filed in.
+        block = F.pmod(F.xxhash64(key, F.lit(key)), F.col("blocks"))
+        return crowded.attach(rows, "inner", spread_by=key).withColumn("cell", F.xxhash64("cell", block))
+
+    first_look = compare_within_cells(dealt_out(visits, "query_id"), dealt_out(partners, "id"), kernel, MEMBERSHIP)
+    known = merge_groups(first_look)
+    visits = materialize(visits.join(known.toDF("query_id", "component"), "query_id", "left"))
+    partners = materialize(partners.join(known.toDF("id", "component"), "id", "left"))
+    groups = partners.where("component IS NOT NULL").groupBy("cell", "component").count()
+    largest = Lookup(materialize(groups.groupBy("cell").agg(F.max_by("component", "count").alias("largest"))), "cell")
+
+    def halved(rows: DataFrame, key: str, halves: str) -> DataFrame:
+        marked = largest.attach(rows, "left", spread_by=key).withColumn("half", F.explode(F.expr(halves)))
+        return marked.withColumn("cell", F.expr("2 * cell + half"))
+
+    # Outsiders meet all partners in half 0. Members of the largest group meet only the outsiders, in half 1.
+    visits = halved(visits, "query_id", "if(component = largest, array(1), array(0))")
+    partners = halved(partners, "id", "if(component = largest, array(0), array(0, 1))")
+    return compare_within_cells(visits, partners, kernel, MEMBERSHIP).union(known)
+
+
+def _linked_groups(articles: DataFrame, min_cosine: float, max_micros: int) -> DataFrame:
+    """Overlapping groups of linked articles, as ``MEMBERSHIP`` rows. Links themselves never become rows."""
+    dated = usable_vectors(articles, "write_date").withColumn("moment", epoch_micros(F.col("write_date")))
+    timed = materialize(dated.withColumn("period", F.expr(f"(moment - pmod(moment, {max_micros})) div {max_micros}")))
+    partners = materialize(
+        timed.groupBy("period", "vector").agg(
+            F.min("id").alias("id"), F.min("moment").alias("first"), F.max("moment").alias("last")
+        )
+    )
+    kernel = partial(_link_tile, min_cosine=min_cosine, max_micros=max_micros)
     busiest, total = partners.groupBy("period").count().agg(F.max("count"), F.sum("count")).first()
     blocks = (busiest or 0) / setting(partners, BLOCK_ROWS)
-    if blocks <= _BLOCKS_WITHOUT_REGIONS:
-        articles, partners = articles.withColumn("regions", F.lit([0])), partners.withColumn("region", F.lit(0))
-    else:
-        seeds = sample_matrix(partners, min(int(blocks * _REGIONS_PER_BLOCK), MAX_REGIONS), total)
-        centres = fit_regions(partners, seeds, total)
-        articles = materialize(articles.withColumn("regions", regions_in_reach(centres, min_cosine)))
-        partners = materialize(partners.withColumn("region", nearest_regions(centres, 1)[0]))
-    cell = f"period * {MAX_REGIONS} + region AS cell"
-    visits = (
-        articles.withColumn("region", F.explode("regions"))
-        .withColumn("period", F.expr("explode(array(period - 1, period))"))
-        .selectExpr(cell, "id AS query_id", "vector", "moment")
-    )
-    return visits, partners.selectExpr(cell, "id", "vector", "first", "last")
+    if blocks <= _FEW_BLOCKS:
+        undivided = (rows.withColumn("region", F.lit(0)) for rows in (timed, partners))
+        return compare_within_cells(*_in_cells(*undivided), kernel, MEMBERSHIP)
+
+    # The regions multiply with the busiest period, so cells keep their size as the data grows.
+    seeds = sample_matrix(partners, min(int(blocks * _REGIONS_PER_BLOCK), regions.MAX_REGIONS), total)
+    centres = regions.fit_regions(partners, regions.spaced_out(seeds, min_cosine), total)
+    routed = materialize(timed.withColumn("in_reach", regions.regions_in_reach(centres, min_cosine)))
+    filed = materialize(partners.withColumn("region", regions.nearest_regions(centres, 1)[0]))
+    return _link_crowded_cells(*_in_cells(routed.withColumn("region", F.explode("in_reach")), filed), kernel)
 
 
 def group_stories(
@@ -93,20 +136,9 @@ def group_stories(
 ) -> DataFrame:
     """Each article's story: its earliest article as ``story_id``, its size, and its first and last date.
 
-    The result is exact. Time is cut into periods of ``max_apart``, and an article is compared with nearby distinct
-    vectors of its own period and the one before, so copies of one vector count as a single partner. Each tile
-    reports only the groups that it found, never the links.
+    Two articles are linked if their cosine is at least ``min_cosine`` and they are at most ``max_apart`` in time.
     """
-    max_micros = max_apart // timedelta(microseconds=1)
-    dated = usable_vectors(articles, "write_date").withColumn("moment", epoch_micros(F.col("write_date")))
-    timed = dated.withColumn("period", F.expr(f"(moment - pmod(moment, {max_micros})) div {max_micros}"))
-    distinct = materialize(
-        timed.groupBy("period", "vector").agg(
-            F.min("id").alias("id"), F.min("moment").alias("first"), F.max("moment").alias("last")
-        )
-    )
-    kernel = partial(_link_tile, min_cosine=min_cosine, max_micros=max_micros)
-    components = merge_groups(compare_within_cells(*_in_cells(timed, distinct, min_cosine), kernel, MEMBERSHIP))
+    components = merge_groups(_linked_groups(articles, min_cosine, max_apart // timedelta(microseconds=1)))
     members = materialize(
         articles.select("id", "write_date")
         .join(components.withColumnRenamed("node", "id"), "id", "left")

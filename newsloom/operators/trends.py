@@ -48,7 +48,8 @@ def daily_category_shares(articles: DataFrame, days: int = 7) -> DataFrame:
     totals = counts.groupBy("news_day").agg(F.sum("n").alias("total"))
     # One entry per day: each category walks this calendar, which fills in the days on which it is absent.
     calendar = totals.agg(F.collect_list(F.struct("news_day", "total"))).scalar()
-    series = counts.select("category").distinct().withColumn("calendar", calendar).selectExpr("category", "inline(calendar)")
+    categories = counts.select("category").distinct()
+    series = categories.withColumn("calendar", calendar).selectExpr("category", "inline(calendar)")
     trailing = _days("category", 1 - days, 0)
     return (
         series.join(counts, ["news_day", "category"], "left")

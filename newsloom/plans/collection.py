@@ -36,67 +36,112 @@ def _bodies(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
 
 
 def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per item of each RSS poll, in feed order."""
+    """One row per item of each RSS poll, in feed order.
+
+    Texts are decoded and stripped. A missing element is null and an empty one is empty. A poll that is not
+    well-formed RSS has no rows.
+    """
     return feeds.parse_entries(_polls(spark, data_dir)).drop("polled_at", "repeated")
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, fetcher: web.Fetcher | None = None) -> DataFrame:
-    """The page behind each distinct feed link, or why there is none."""
+    """The page behind each distinct feed link, or why there is none.
+
+    A link is requested once however many entries carry it. An error status or a missing response gives no page and
+    stops nothing.
+    """
     links = feeds.distinct_links(feed_entries(spark, data_dir))
     return web.fetch_pages(links, fetcher or _recorded_web(spark, data_dir))
 
 
 def entry_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entry's publication date by its source's rule, and how it was arrived at."""
+    """Each entry's publication date by its source's rule, and how it was arrived at.
+
+    The ``outcome`` is parsed, default for a missing date, clock where a strict source's unreadable date gave way to
+    the time of the poll, or rejected. Many of the last two show that a source has changed its format.
+    """
     entries = feeds.with_publisher(feeds.parse_entries(_polls(spark, data_dir)), _publishers(spark, data_dir))
     return feeds.with_write_date(entries).selectExpr("poll_id", "entry_no", "write_date", "date_outcome AS outcome")
 
 
 def body_containers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selector that finds each page's article, and the text left after removing advertisements and scripts."""
+    """The selector that finds each page's article, and the text left after removing advertisements and scripts.
+
+    A source's selectors are tried in their listed order. Pages on which none matches stay, with nulls, which is how a
+    changed layout shows.
+    """
     return _containers(spark, data_dir, _publishers(spark, data_dir)).select("fetch_id", "selector", "pieces")
 
 
 def body_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bodies of the sources that put each paragraph into a block element."""
+    """Clean bodies of the sources that put each paragraph into a block element.
+
+    Every ``p`` and ``div`` counts, so nested blocks repeat their text. Paragraphs that are short or hold a skip
+    phrase in lower case are dropped, and so is a page with too little left.
+    """
     return _bodies(spark, data_dir, "element")
 
 
 def body_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bodies of the sources that part paragraphs by line breaks."""
+    """Clean bodies of the sources that part paragraphs by line breaks.
+
+    Any tag or line feed ends a paragraph. Lines that are short or hold a skip phrase as written are dropped, and so
+    is a page with too little left.
+    """
     return _bodies(spark, data_dir, "line")
 
 
 def body_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bodies of the sources with several layouts: paragraph elements where there are any, else lines."""
+    """Clean bodies of the sources with several layouts: paragraph elements where there are any, else lines.
+
+    Even an empty paragraph element rules the lines out. Skip phrases are looked for as written.
+    """
     return _bodies(spark, data_dir, "fallback")
 
 
 def skip_phrase_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much text each skip phrase removes, which exposes phrases that also hit real paragraphs."""
+    """How much text each skip phrase removes, which exposes phrases that also hit real paragraphs.
+
+    ``sole_cause`` counts the paragraphs that would come back if the phrase were taken off the list.
+    """
     publishers = _publishers(spark, data_dir)
     return bodies.phrase_impact(_containers(spark, data_dir, publishers), publishers)
 
 
 def collect_articles(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
-    """Run the collection job for one source or all, and return the articles that it published."""
+    """Run the collection job for one source or all, and return the articles that it published.
+
+    An entry is sent if it has a title, a link, a date and a page that yields a body. Without an author it goes out in
+    the publisher's name. ``collection_funnel`` accounts for the others.
+    """
     polls, publishers = _polls(spark, data_dir), _publishers(spark, data_dir)
     sent = collect(polls, publishers, _recorded_web(spark, data_dir), Store.scratch(spark).topic, source)
     return sent.drop("source_name")
 
 
 def collection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source and day, how many entries were sent and why the others were lost."""
+    """Per source and day, how many entries were sent and why the others were lost.
+
+    Each entry counts once, under the first step that it fails: unknown_source, no_link, repeat, no_title, bad_date,
+    no_page, no_container or short_body.
+    """
     return funnel(trace_entries(_polls(spark, data_dir), _publishers(spark, data_dir), _recorded_web(spark, data_dir)))
 
 
 def feed_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links each poll adds to the one before, and where polling may have missed entries."""
+    """How many links each poll adds to the one before, and where polling may have missed entries.
+
+    Few new links mean that a feed is polled too often. None in common, a ``possible_gap``, means too seldom.
+    """
     return feeds.poll_turnover(_polls(spark, data_dir))
 
 
 def feeds_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect, ingest and report in one run, and return the daily reports on the newly stored articles."""
+    """Collect, ingest and report in one run, and return the daily reports on the newly stored articles.
+
+    The steps hand over through the topic and the landing files, just as they do when they are scheduled apart, so
+    this also tries out a whole installation.
+    """
     return run_chain(
         scratch_store(spark, data_dir, "articles"),
         _polls(spark, data_dir),

@@ -38,34 +38,57 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncate_tokens(
     spark: SparkSession, data_dir: str, vocabulary: "Encoding | None" = None, limit: int = TOKEN_LIMIT
 ) -> DataFrame:
-    """Each article's token count, and its content cut to a model's limit."""
+    """Each article's token count, and its content cut to a model's limit.
+
+    A hosted model refuses longer input and charges by the token. The whole text is counted, and only ``model_input``
+    is cut.
+    """
     cut = enrichment.truncate_for_model(_articles(spark, data_dir), vocabulary or default_vocabulary(), limit)
     return cut.select("id", "tokens", "truncated", "model_input")
 
 
 def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's five most telling words, scored against stored word statistics."""
+    """Each article's five most telling words, scored against stored word statistics.
+
+    Words are ranked by TF-IDF, so one that most articles use does not win by being frequent. Stop words, single
+    characters and plain numbers are never chosen.
+    """
     model = training.local_model(scratch_store(spark, data_dir, "articles"), _lexicon(spark, data_dir))
     return model.with_labels(_articles(spark, data_dir), "id").select("id", "keywords")
 
 
 def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one category that each article's cue words point to most."""
+    """The one category that each article's cue words point to most.
+
+    Every occurrence of a cue earns its category the weight that the editors gave it. Ties go by name. Without a cue,
+    or with a winner that is no allowed label, the article gets the fallback.
+    """
     return enrichment.classify(_articles(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def category_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A confidence for every category that each article's cue words point to."""
+    """A confidence for every category that each article's cue words point to.
+
+    A confidence is the category's share of the article's points. A low first place marks an article that an editor
+    should look at.
+    """
     return enrichment.category_confidences(_articles(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 1,536-wide hashed vector of each article's content."""
+    """A 1,536-wide hashed vector of each article's content.
+
+    It has the width of a hosted model's vectors but needs no service and no training, and a text gets the same vector
+    in every run.
+    """
     return _articles(spark, data_dir).select("id", hashed_embedding("content").alias("embedding"))
 
 
 def embed_title_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hashed vector of each article's title and content together, and how near it stays to the content's own."""
+    """A hashed vector of each article's title and content together, and how near it stays to the content's own.
+
+    A low ``similarity`` means that the title says much that the body does not. It is null if either vector is zero.
+    """
     vectors = once(extended_embedding("content", "title")).alias("vectors")
     return _articles(spark, data_dir).select("id", vectors).select("id", "vectors.*")
 
@@ -82,12 +105,20 @@ def enrich_new_articles(
 
 
 def learn_category_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn, store and return each category's 50 most telling words."""
+    """Learn, store and return each category's 50 most telling words.
+
+    A word's weight is the log ratio of how often articles inside and outside the category use it. The lists are a
+    proposal for the editors' cue words.
+    """
     return training.fit_category_terms(Store.scratch(spark), _articles(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def train_text_classifier(spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM) -> DataFrame:
-    """Train a category classifier on the older articles, and return its prediction for every article."""
+    """Train a category classifier on the older articles, and return its prediction for every article.
+
+    It learns the stored labels from content alone, so that it can stand in for the model that made them. Articles
+    from ``held_out_from`` on are marked and have no influence on it.
+    """
     return training.fit_classifier(Store.scratch(spark), _articles(spark, data_dir), held_out_from)
 
 
@@ -99,18 +130,31 @@ def classifier_accuracy(spark: SparkSession, data_dir: str, held_out_from: datet
 
 
 def learn_text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn 64-wide vectors from the articles' own text, and return each article's."""
+    """Learn 64-wide vectors from the articles' own text, and return each article's.
+
+    Unlike hashed vectors, these bring articles together that use related words and not only the same ones. Stored
+    labels and vectors are not used. The model is saved, so later text needs no new training.
+    """
     articles = _articles(spark, data_dir)
     model = training.fit_text_vectors(Store.scratch(spark), articles)
     return articles.select("id", latent_embedding(training.article_text(), model).alias("embedding"))
 
 
 def topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the stored embeddings into 15 topics, and return each article's topic and distance from its mean."""
+    """Cluster the stored embeddings into 15 topics, and return each article's topic and distance from its mean.
+
+    The stored categories play no part, so the topics show what the label set misses. The centres are saved for
+    assigning new articles.
+    """
     articles = read_table(spark, data_dir, "articles")
-    return clustering.assign_topics(usable_vectors(articles), training.fit_topic_centres(Store.scratch(spark), articles))
+    topics = training.fit_topic_centres(Store.scratch(spark), articles)
+    return clustering.assign_topics(usable_vectors(articles), topics)
 
 
 def category_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles whose embedding fits another category clearly better than their own."""
+    """The articles whose embedding fits another category clearly better than their own.
+
+    An article is compared with the mean vector of every stored category. These rows are the candidates for a
+    relabelling run.
+    """
     return clustering.misfit_articles(read_table(spark, data_dir, "articles"))

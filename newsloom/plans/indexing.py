@@ -22,7 +22,11 @@ def _stored_postings(spark: SparkSession, data_dir: str, fields: dict[str, Colum
 def sync_index(
     spark: SparkSession, data_dir: str, clock: datetime = SYNC_CLOCK, lookback: timedelta = indexing.SYNC_LOOKBACK
 ) -> DataFrame:
-    """Upsert the recently changed articles into the index, and return the whole index."""
+    """Upsert the recently changed articles into the index, and return the whole index.
+
+    This is the job that runs every ten minutes. An article overwrites the document under its URL, also with null
+    keywords, but an existing document keeps its own ``url`` field.
+    """
     store = scratch_store(spark, data_dir, "articles", "search_docs")
     indexing.sync(store, clock, lookback)
     return store.documents.read().drop("synced_at")
@@ -43,28 +47,44 @@ def sync_index_resume(spark: SparkSession, data_dir: str, clock: datetime = SYNC
 
 
 def backfill_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every article to the index as a whole document, and return the whole index."""
+    """Write every article to the index as a whole document, and return the whole index.
+
+    This fills a new index or heals one that has drifted. Documents that belong to no article's URL are left alone.
+    """
     store = scratch_store(spark, data_dir, "articles", "search_docs")
     indexing.backfill(store)
     return store.documents.read().drop("synced_at")
 
 
 def rekey_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse documents stored under both an id and a URL, and return the new index."""
+    """Collapse documents stored under both an id and a URL, and return the new index.
+
+    Older writers keyed documents by article id, so a search could find one article twice. The document under the URL
+    is preferred, and ``merged`` counts how many it stands for.
+    """
     return indexing.rekey(scratch_store(spark, data_dir, "search_docs"))
 
 
 def index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the postings: words for the text fields, whole values for the exact ones."""
+    """Store and return the postings: words for the text fields, whole values for the exact ones.
+
+    A posting says how often a term occurs in one field of one document. No word is left out, and a search reads only
+    the parts of the files that can hold its terms.
+    """
     return _stored_postings(spark, data_dir, postings.term_fields())
 
 
 def keyword_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the two- and three-character keyword pieces that serve partial matching."""
+    """Store and return the two- and three-character keyword pieces that serve partial matching.
+
+    Pieces are taken from the lower-cased runs of letters and digits, so typing a part of a compound word finds it.
+    """
     return _stored_postings(spark, data_dir, postings.gram_fields()).selectExpr("doc_key", "term AS gram", "tf")
 
 
-def index_morphemes(spark: SparkSession, data_dir: str, analyser: postings.Analyser = postings.split_endings) -> DataFrame:
+def index_morphemes(
+    spark: SparkSession, data_dir: str, analyser: postings.Analyser = postings.split_endings
+) -> DataFrame:
     """Store and return morpheme postings for title, content and writer, so that inflected words match their stem.
 
     The default analyser only splits off common Korean endings; ``postings.python_analyser`` plugs in a full one.
@@ -73,7 +93,10 @@ def index_morphemes(spark: SparkSession, data_dir: str, analyser: postings.Analy
 
 
 def refresh_postings(spark: SparkSession, data_dir: str, clock: datetime = SYNC_CLOCK) -> DataFrame:
-    """Build the postings, sync the index, re-analyse only the synced documents, and return all postings."""
+    """Build the postings, sync the index, re-analyse only the synced documents, and return all postings.
+
+    The result equals a full rebuild, but the refresh costs only as much as the changed documents.
+    """
     store = scratch_store(spark, data_dir, "articles", "search_docs")
     indexing.rebuild_postings(store)
     indexing.sync(store, clock)

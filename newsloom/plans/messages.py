@@ -12,32 +12,54 @@ def _backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's verdict: valid, or the first rule that it breaks."""
+    """Each message's verdict: valid, or the first rule that it breaks.
+
+    The rules are not_json, missing_field, wrong_type, bad_date and too_long, in that order. A redelivered message
+    appears once, and only a valid one shows its URL and date.
+    """
     checked = messages.check_messages(_backlog(spark, data_dir))
     return checked.select("message_id", "verdict", "url", "write_date").distinct()
 
 
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ingestion would do with each message: store it, skip it as known or repeated, or reject it."""
+    """What ingestion would do with each message: store it, skip it as known or repeated, or reject it.
+
+    This is a dry run that writes nothing. A rejected message does not use up its URL, so a later valid one can still
+    be new.
+    """
     return messages.backlog_outcomes(_backlog(spark, data_dir), read_table(spark, data_dir, "articles"))
 
 
 def resent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that were sent again with edited text."""
+    """The articles that were sent again with edited text.
+
+    Ingestion keeps the first version for good. ``outdated`` marks the URLs whose last version differs from it.
+    """
     return messages.revisions(_backlog(spark, data_dir))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, redeliveries and skipped offsets per topic partition and hour."""
+    """Volume, redeliveries and skipped offsets per topic partition and hour.
+
+    Redeliveries point to consumers that restart, and gaps between a partition's offsets to messages that may be lost.
+    """
     return messages.throughput(read_table(spark, data_dir, "topic_messages"))
 
 
 def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct URLs per source and day, with totals merged from the stored daily sketches."""
+    """Estimated distinct URLs per source and day, with totals merged from the stored daily sketches.
+
+    Distinct counts cannot be added up, but their sketches can, so totals never need the messages again. A null source
+    or day stands for all.
+    """
     summaries = Store.scratch(spark).table("summaries/urls", sketches.URL_SUMMARY)
     return sketches.merge_url_summaries(summaries.replace(sketches.url_summaries(_backlog(spark, data_dir))))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles, per source, of the seconds from publication to an article's first message."""
+    """Estimated quantiles, per source, of the seconds from publication to an article's first message.
+
+    This shows which sources reach readers late. A date without an offset is taken as Korean time. The count and the
+    maximum are exact.
+    """
     return sketches.delay_quantiles(_backlog(spark, data_dir))

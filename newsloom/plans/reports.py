@@ -17,7 +17,10 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The ten most frequent keywords of one landing day."""
+    """The ten most frequent keywords of one landing day.
+
+    Every occurrence counts and spellings are not merged. Ties go by keyword, so the list is the same on every run.
+    """
     return reports.leading_keywords(landing_records(spark, data_dir, day))
 
 
@@ -27,56 +30,100 @@ def keyword_counts(spark: SparkSession, data_dir: str, day: date | None = None)
 
 
 def daily_report(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """Publish and return each landing day's total, top ten keywords, and articles per category and hour."""
+    """Publish and return each landing day's total, top ten keywords, and articles per category and hour.
+
+    This is the morning report. It describes a day's files as they are, so repeated and malformed lines count, the
+    latter under a null label. A rerun replaces only the days that it covers.
+    """
     return publish_daily_report(scratch_store(spark, data_dir, "landing_lines"), day)
 
 
-def category_report(spark: SparkSession, data_dir: str, report_date: date = REPORT_DAY, day: date | None = None) -> DataFrame:
-    """Publish and return the records per category over the whole landing zone, or over one day of it."""
+def category_report(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DAY, day: date | None = None
+) -> DataFrame:
+    """Publish and return the records per category over the whole landing zone, or over one day of it.
+
+    The report is stored as JSON under ``report_date``. Labels are taken as they come, which makes stray ones easy to
+    see.
+    """
     return publish_category_report(scratch_store(spark, data_dir, "landing_lines"), report_date, day)
 
 
 def weekly_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles per week and category over both zones, with subtotals, counting each URL once."""
+    """Articles per week and category over both zones, with subtotals, counting each URL once.
+
+    Daily reports count a repeated or already archived record again; this one does not. ``level`` tells a subtotal
+    from a group whose category is null.
+    """
     articles = earliest_records(zone_records(spark, data_dir), ["url"], ["file_day", "category", "keywords"])
     return reports.weekly_history(articles)
 
 
 def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each keyword's count per day, and its change from the day before."""
+    """Each keyword's count per day, and its change from the day before.
+
+    A day on which the keyword did not occur has no row and counts as zero.
+    """
     return trends.daily_keyword_changes(_articles(spark, data_dir))
 
 
 def rising_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten keywords that rose most against their previous week."""
+    """Each day's ten keywords that rose most against their previous week.
+
+    The top keywords are much the same every day; these are the ones that are news. A keyword needs three articles on
+    the day to be considered.
+    """
     return trends.rising(_articles(spark, data_dir))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's share of every day's articles and of the trailing week's."""
+    """Each category's share of every day's articles and of the trailing week's.
+
+    Every category has a row on every day with articles, also with none of its own, so the series can be charted as
+    they are.
+    """
     return trends.daily_category_shares(_articles(spark, data_dir))
 
 
 def category_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading keywords of each category in each week."""
+    """The ten leading keywords of each category in each week.
+
+    Weeks begin on Monday. An article counts once per keyword, and ``coverage`` is the share of the category's
+    articles that list it.
+    """
     return trends.weekly_category_keywords(_articles(spark, data_dir))
 
 
 def publisher_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each publisher's stored output: volume, bylines, text length and leading category."""
+    """Each publisher's stored output: volume, bylines, text length and leading category.
+
+    Articles are grouped by the host in their URL, so a host that is not among the publishers shows up without a
+    ``source_name``.
+    """
     return trends.coverage_by_host(_articles(spark, data_dir), read_table(spark, data_dir, "publishers"))
 
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords that make up more than 0.2% of all mentions, estimated in bounded memory."""
+    """The keywords that make up more than 0.2% of all mentions, estimated in bounded memory.
+
+    The long tail of rare keywords is never shuffled. An estimate is off by at most 0.05% of the exact ``total``.
+    """
     return sketches.frequent_keywords(_articles(spark, data_dir))
 
 
 def keyword_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keywords that appear together, and how much more often than by chance."""
+    """The keywords that appear together, and how much more often than by chance.
+
+    A pair needs two articles. A ``lift`` well above one marks keywords that belong together and are not merely both
+    common.
+    """
     return keyword_network.associated_pairs(_articles(spark, data_dir))
 
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each keyword's PageRank in the network of keywords that share articles."""
+    """Each keyword's PageRank in the network of keywords that share articles.
+
+    A keyword ranks high if it meets many keywords that rank high themselves, which finds the subjects that tie the
+    news together. Scores add up to one.
+    """
     return keyword_network.central_keywords(_articles(spark, data_dir))

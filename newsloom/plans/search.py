@@ -28,59 +28,101 @@ def _viewed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The best articles for each request's words by BM25, within its category and dates."""
+    """The best articles for each request's words by BM25, within its category and dates.
+
+    Title and content are searched as one text, and one word in common is enough. All requests are answered in one
+    pass over the articles.
+    """
     return search.rank_by_text(_requests(spark, data_dir), _articles(spark, data_dir, spread=True), k)
 
 
 def search_index(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Build the index's postings, then answer each request from them, over title, keywords, content and writer."""
+    """Build the index's postings, then answer each request from them, over title, keywords, content and writer.
+
+    Unlike ``search_articles``, the search itself reads no text, so it suits a few requests against a large index.
+    """
     store = scratch_store(spark, data_dir, "search_docs")
     postings = indexing.rebuild_postings(store)
     return search.rank_from_postings(_requests(spark, data_dir), postings, store.documents.read(), k)
 
 
 def keyword_partial_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest articles with a keyword that matches each request's typed fragment."""
+    """The ten newest articles with a keyword that matches each request's typed fragment.
+
+    This serves search as you type. One keyword has to hold all the fragment's pieces of two and three characters.
+    ``matches`` counts every article found, not only the ten.
+    """
     return search.match_fragments(_requests(spark, data_dir), _articles(spark, data_dir))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All hits of each request, counted by category, day and keyword."""
+    """All hits of each request, counted by category, day and keyword.
+
+    These are the numbers beside a result list by which a reader narrows it down. Only the ten leading keywords are
+    listed.
+    """
     return search.count_facets(_requests(spark, data_dir), _articles(spark, data_dir))
 
 
 def vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The articles nearest to each request's vector, exactly, within its category and dates."""
+    """The articles nearest to each request's vector, exactly, within its category and dates.
+
+    Nearness is the cosine. Vectors of another width, with values that are not finite or with nothing but zeros are
+    left out on both sides.
+    """
     return neighbours.rank_by_vector(_requests(spark, data_dir), _articles(spark, data_dir), k)
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ranking per request from its text search and its vector search."""
-    return search.fuse_rankings(search_articles(spark, data_dir, FUSION_DEPTH), vector_search(spark, data_dir, FUSION_DEPTH))
+    """One ranking per request from its text search and its vector search.
+
+    Words find exact names and vectors find paraphrases. An article scores by its places in the two lists, so one that
+    both find comes first.
+    """
+    by_text, by_vector = search_articles(spark, data_dir, FUSION_DEPTH), vector_search(spark, data_dir, FUSION_DEPTH)
+    return search.fuse_rankings(by_text, by_vector)
 
 
 def vector_search_indexed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Build and store a vector index, then answer every request from it approximately, ignoring filters."""
+    """Build and store a vector index, then answer every request from it approximately, ignoring filters.
+
+    A request is compared only with the articles in the regions nearest to it. It may miss a few of its true
+    neighbours, but every score is exact.
+    """
     index = training.build_vector_index(Store.scratch(spark), _articles(spark, data_dir), k)
     matches = index.search(neighbours.request_vectors(_requests(spark, data_dir)), k)
     return matches.selectExpr("query_id AS request_id", "place", "id", "score")
 
 
 def similar_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten articles most like each one that a reader is viewing, exactly."""
+    """The ten articles most like each one that a reader is viewing, exactly.
+
+    An article is never recommended for itself, though a copy of it may be. The requests' filters do not apply.
+    """
     return neighbours.most_similar(_viewed(spark, data_dir), _articles(spark, data_dir))
 
 
 def similar_articles_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return five related articles for every article, found approximately."""
+    """Store and return five related articles for every article, found approximately.
+
+    With this table, showing recommendations is a lookup by id. About nine in ten of them are among the five truly
+    nearest.
+    """
     return training.build_recommendations(Store.scratch(spark), _articles(spark, data_dir))
 
 
 def related_by_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten articles that share most keywords with each viewed one; this needs no embeddings."""
+    """The ten articles that share most keywords with each viewed one; this needs no embeddings.
+
+    The score is the shared part of the two lower-cased keyword sets. Of equal scores the newer article comes first.
+    """
     return search.related_by_shared_keywords(_viewed(spark, data_dir), _articles(spark, data_dir))
 
 
 def story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The developing story that each article belongs to, named after its first article."""
+    """The developing story that each article belongs to, named after its first article.
+
+    Articles are linked if their cosine is at least 0.95 and they are at most 48 hours apart, and a story is all that
+    chains of links connect. A front page can then show each story once.
+    """
     return group_stories(_articles(spark, data_dir))

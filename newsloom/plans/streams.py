@@ -18,7 +18,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_articles(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Ingest the messages into table, index and landing, and return the article table as it then stands."""
+    """Ingest the messages into table, index and landing, and return the article table as it then stands.
+
+    This is the main streaming job. The first valid message of each new URL is stored, with labels and a vector
+    derived from its content. Invalid messages go to quarantine, and stored rows never change.
+    """
     store = scratch_store(spark, data_dir, "articles")
     job = Ingestion(store, local_model(store, read_table(spark, data_dir, "lexicon")))
     replay(_messages(spark, data_dir), "message_id", store, job.start, parts)
@@ -27,15 +31,24 @@ def ingest_articles(spark: SparkSession, data_dir: str, parts: int = 2) -> DataF
 
 
 def ingest_restart(spark: SparkSession, data_dir: str, parts: int = 3, stop_at: int = 2) -> DataFrame:
-    """Crash ingestion between its writes, restart it, and count each new article's copies in the three outputs."""
+    """Crash ingestion between its writes, restart it, and count each new article's copies in the three outputs.
+
+    The stop comes in batch ``stop_at``, when the table has the new rows and index and landing do not. Every count
+    must be 1 all the same.
+    """
     store = scratch_store(spark, data_dir, "articles")
-    job = drills.InterruptedIngestion(store, local_model(store, read_table(spark, data_dir, "lexicon")), stop_at=stop_at)
+    model = local_model(store, read_table(spark, data_dir, "lexicon"))
+    job = drills.InterruptedIngestion(store, model, stop_at=stop_at)
     replay(_messages(spark, data_dir), "message_id", store, job.start_and_recover, parts)
     return drills.audit_outputs(store)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Enrich every valid message, and return its category, keywords and number of non-zero vector positions."""
+    """Enrich every valid message, and return its category, keywords and number of non-zero vector positions.
+
+    Repeated and stored URLs are enriched too. The word statistics are fixed beforehand, so the values do not depend
+    on how messages fall into batches.
+    """
     store = scratch_store(spark, data_dir, "articles")
     model = local_model(store, read_table(spark, data_dir, "lexicon"), embed=sparse_embedding)
     job = stages.Enrichment(store, model, embedding_type=SPARSE_VECTOR)
@@ -45,42 +58,64 @@ def stream_enrich(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFra
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """The first valid message of each URL over the whole stream."""
+    """The first valid message of each URL over the whole stream.
+
+    Producers send each article every hour for as long as its feed lists it. No URL is ever forgotten, and no message
+    is dropped for being old.
+    """
     job = stages.FirstMessages(Store.scratch(spark))
     replay(_messages(spark, data_dir), "message_id", job.store, job.start, parts)
     return job.output.read()
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """The messages that the stream set aside, with their reason and raw payload."""
+    """The messages that the stream set aside, with their reason and raw payload.
+
+    A bad message must neither stop the stream nor vanish. From here it can be traced to its producer, mended and sent
+    again.
+    """
     job = stages.Screening(Store.scratch(spark))
     replay(_messages(spark, data_dir), "message_id", job.store, job.start, parts)
     return job.store.rejected_messages.read()
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """File each article under its publication day, and return the filed records with how late each came."""
+    """File each article under its publication day, and return the filed records with how late each came.
+
+    The day is the one that the publisher wrote, and it is opened again however long ago it was. ``days_late`` is
+    counted on the Korean calendar and is negative for a date in the future.
+    """
     job = stages.DayFiling(Store.scratch(spark))
     replay(_messages(spark, data_dir), "message_id", job.store, job.start, parts)
     return job.lateness()
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """The fetch queue: each source's links, as first seen in its polls."""
+    """The fetch queue: each source's links, as first seen in its polls.
+
+    Successive polls overlap almost wholly, so working from this queue saves most page requests.
+    """
     job = stages.NewLinks(Store.scratch(spark))
     replay(read_table(spark, data_dir, "feed_polls", spread=True), "poll_id", job.store, job.start, parts)
     return job.output.read()
 
 
 def stream_daily_report(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Every day's report, kept current from the stream of landing lines."""
+    """Every day's report, kept current from the stream of landing lines.
+
+    It ends up equal to ``reports.daily_report``, but each batch reads only its own lines, and a late line still
+    updates its day.
+    """
     job = monitors.LiveDailyReport(Store.scratch(spark))
     replay(read_table(spark, data_dir, "landing_lines"), "line_id", job.store, job.start, parts)
     return job.output.read()
 
 
 def stream_keyword_windows(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """The five leading keywords of each sliding 24-hour window, kept current from the stream of articles."""
+    """The five leading keywords of each sliding 24-hour window, kept current from the stream of articles.
+
+    A window starts every six hours on the publisher's clock, so a subject that spans midnight is not cut in two.
+    """
     job = monitors.KeywordWindows(Store.scratch(spark))
     articles = read_table(spark, data_dir, "articles").select("id", "write_date", "keywords")
     replay(articles, "id", job.store, job.start, parts)
@@ -88,7 +123,11 @@ def stream_keyword_windows(spark: SparkSession, data_dir: str, parts: int = 2) -
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
-    """Each producer's collection runs, rebuilt from the stream, with the ones that follow a silence marked."""
+    """Each producer's collection runs, rebuilt from the stream, with the ones that follow a silence marked.
+
+    Half an hour without a message ends a run. Producers run hourly, so a pause of more than ninety minutes means that
+    a run was missed.
+    """
     job = monitors.ProducerRuns(Store.scratch(spark))
     messages = read_table(spark, data_dir, "topic_messages").select("message_id", "source_name", "sent_at")
     replay(messages, "message_id", job.store, job.start, parts)

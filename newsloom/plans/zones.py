@@ -44,18 +44,29 @@ def zone_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_landing(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """The landing records of one day or of all, with malformed and misfiled lines flagged."""
+    """The landing records of one day or of all, with malformed and misfiled lines flagged.
+
+    A line that is not exactly one JSON object is ``malformed`` and has null fields. One whose date is not its file's
+    day is ``misfiled``. Blank lines are skipped and repeats are kept.
+    """
     records = landing_records(spark, data_dir, day)
     return records.select("line_id", "file_day", *RECORD_FIELDS, "malformed", is_misfiled().alias("misfiled"))
 
 
 def read_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each older file read as one whole JSON document, with nulls for those that are none."""
+    """Each older file read as one whole JSON document, with nulls for those that are none.
+
+    ``shape`` is object, array, scalar, invalid or unreadable. It tells which files a line-by-line migration would
+    lose.
+    """
     return parse_documents(read_table(spark, data_dir, "legacy_files", spread=True))
 
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which JSON fields, of which types, really occur in the topic and in both zones."""
+    """Which JSON fields, of which types, really occur in the topic and in both zones.
+
+    All records are read and not a sample, so a producer that adds a field or changes a type shows at once.
+    """
 
     def lines(origin: str) -> DataFrame:
         return read_table(spark, data_dir, f"{origin}_lines").select(F.lit(origin).alias("origin"), "line_text")
@@ -66,7 +77,11 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Archive one landing day, and return every record that is then in landing, the archive or quarantine."""
+    """Archive one landing day, and return every record that is then in landing, the archive or quarantine.
+
+    This follows the daily report. The day keeps one record per URL, the archived one before any that landed later,
+    and records without a URL go to quarantine. Landing lets go of the day only after the archive has it.
+    """
     store = scratch_store(spark, data_dir, "landing_lines", "archive_lines")
     archive.merge_day(store, day)
     set_aside = store.quarantine.read().withColumn("zone", F.lit("quarantine"))
@@ -75,31 +90,51 @@ def archive_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> D
 
 
 def archive_catch_up(spark: SparkSession, data_dir: str, before: date = OPEN_DAY) -> DataFrame:
-    """Archive every overdue landing day, and return where each day's records were and went."""
+    """Archive every overdue landing day, and return where each day's records were and went.
+
+    This picks up missed runs and the late lines of days that were archived before. For each day, the records before
+    equal those after plus the quarantined and the duplicates.
+    """
     return archive.merge_overdue(scratch_store(spark, data_dir, "landing_lines", "archive_lines"), before)
 
 
 def repair_archive(spark: SparkSession, data_dir: str, files_per_day: int | None = None) -> DataFrame:
-    """Rewrite the archive's doubly encoded lines as compact daily Parquet files, and return those read back."""
+    """Rewrite the archive's doubly encoded lines as compact daily Parquet files, and return those read back.
+
+    An older writer wrapped each record in a JSON string, which hides its fields from queries. Every record stays, in
+    its own day.
+    """
     zone = Store.scratch(spark).archive
     zone.rewrite(materialize(_numbered_throughout(archive_records(spark, data_dir))), zone.deliveries(), files_per_day)
     return zone.read().select("line_id", "file_day", *RECORD_FIELDS, "wrapped", "malformed")
 
 
 def reconcile_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per URL, its copies in table, index and zones: this finds lost, doubled, stale and orphaned articles."""
+    """Per URL, its copies in table, index and zones: this finds lost, doubled, stale and orphaned articles.
+
+    A URL is ``consistent`` if it has an article, exactly one document that matches it, and exactly one record in the
+    two zones together.
+    """
     articles, documents = read_table(spark, data_dir, "articles"), read_table(spark, data_dir, "search_docs")
     return reconcile(articles, documents, zone_records(spark, data_dir))
 
 
 def reland_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the stored articles that are in neither zone, and return the lines that were added."""
+    """Land the stored articles that are in neither zone, and return the lines that were added.
+
+    This repairs landing writes that failed after the table write. Existing lines are not touched, and a second run
+    adds nothing.
+    """
     added = archive.reland(scratch_store(spark, data_dir, "articles", "landing_lines", "archive_lines"))
     return added.select("file_day", *RECORD_FIELDS)
 
 
 def migrate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the older store's files into landing and the archive, and return the records as written."""
+    """Load the older store's files into landing and the archive, and return the records as written.
+
+    Each line that is one JSON object is filed under the day of its own date, or as undated. ``migration_skips`` lists
+    what is left out.
+    """
     written = imports.migrate(Store.scratch(spark), read_table(spark, data_dir, "legacy_files", spread=True))
     return written.select("file_path", "line_no", "zone", "file_day", *RECORD_FIELDS)
 
@@ -112,7 +147,11 @@ def migration_skips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def process_raw_news(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the older store's ``*.json`` files to the six article columns, and return the processed table."""
+    """Reduce the older store's ``*.json`` files to the six article columns, and return the processed table.
+
+    Nothing is filtered or deduplicated, and a line that cannot be read becomes a row of nulls. Each run replaces the
+    one before.
+    """
     store = Store.scratch(spark)
     files = read_table(spark, data_dir, "legacy_files").where("endswith(file_path, '.json') AND file_text IS NOT NULL")
     files.select(keep_byte_order_mark(F.col("file_text"))).write.text(store.path("raw"))

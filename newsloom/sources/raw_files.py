@@ -18,4 +18,5 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_SKIP_UNREADABLE).load(root)
     absolute = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
     relative = F.substr(absolute, F.lit(len(Folder(spark, root).uri_path().rstrip("/")) + 2))
-    return files.select(relative.alias("file_path"), F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return files.select(relative.alias("file_path"), text.alias("file_text"))

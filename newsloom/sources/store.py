@@ -1,6 +1,7 @@
 """Where an installation keeps its data."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -8,16 +9,23 @@ from pyspark.sql import SparkSession
 from newsloom import schemas
 from newsloom.session import shared_folder
 from newsloom.sources.files import ScratchFolder
+from newsloom.sources.search_server import SearchServer
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import MessageFolder
 from newsloom.sources.zones import Zone
 
 
+@dataclass
 class Store:
-    """The tables, zones and topic under one root folder. ``on_retired`` is passed on to the zones."""
+    """The tables, zones and topic under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str, on_retired: Callable[[str], None] | None = None):
-        self.spark, self.root, self.on_retired = spark, str(root).rstrip("/"), on_retired
+    A ``search_server`` receives every change to the search documents. ``on_retired`` is passed on to the zones.
+    """
+
+    spark: SparkSession
+    root: str
+    search_server: SearchServer | None = None
+    on_retired: Callable[[str], None] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -26,7 +34,7 @@ class Store:
         return cls(spark, folder.path, on_retired=folder.remove)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root.rstrip('/')}/{name}"
 
     def table(self, name: str, schema: str, key: Sequence[str] = (), file_format: str = "parquet") -> Table:
         return Table(self.spark, self.path(name), schema, key, file_format)
@@ -67,6 +75,10 @@ class Store:
     def classifier_accuracy(self) -> Table:
         return self.table("reports/classifier", "label string, articles bigint, correct bigint, accuracy double")
 
+    @cached_property
+    def recommendations(self) -> Table:
+        return self.table("recommendations", "id bigint, place int, neighbour_id bigint, score double")
+
     @cached_property
     def topic(self) -> MessageFolder:
         return MessageFolder(self.spark, self.path("topic"))

@@ -13,6 +13,7 @@ from newsloom.functions.dates import clock_literal, utc_now
 from newsloom.functions.text import url_host
 from newsloom.operators.ranking import first_per_key
 from newsloom.session import materialize, shuffle_width
+from newsloom.sources.http import http_session
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -30,14 +31,8 @@ def recorded_fetcher(fetches: DataFrame) -> Fetcher:
     return lambda links: links.join(latest, keys, "left")
 
 
-def _requests_session() -> Any:
-    import requests
-
-    return requests.Session()
-
-
 def http_fetcher(
-    connect: Callable[[], Any] = _requests_session,
+    connect: Callable[[], Any] = http_session,
     user_agent: str = USER_AGENT,
     timeout: float = TIMEOUT_SECONDS,
     pause: float = 0,

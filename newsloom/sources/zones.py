@@ -23,7 +23,9 @@ from newsloom.sources.tables import empty_frame
 TEXT_BYTES_PER_FILE = 128 * 1024 * 1024
 
 _PACKED = "packed-"
-_PACKED_SCHEMA = f"source_file string, line_id bigint, {RECORD}, wrapped boolean, malformed boolean, damaged_text string"
+_PACKED_SCHEMA = (
+    f"source_file string, line_id bigint, {RECORD}, wrapped boolean, malformed boolean, damaged_text string"
+)
 _FOLDER_COLUMNS = "file_day date, delivery string"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 

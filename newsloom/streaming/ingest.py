@@ -16,6 +16,7 @@ from newsloom.operators.joins import unseen
 from newsloom.operators.messages import rejects, without_repeats
 from newsloom.operators.records import to_landing_records
 from newsloom.session import materialize
+from newsloom.sources.database import ArticleDatabase
 from newsloom.sources.store import Store
 from newsloom.streaming.batches import start_batches
 
@@ -28,12 +29,14 @@ class Ingestion:
 
     The table write decides which articles a batch adds. Index and landing are fed from those rows as stored, so a
     batch that stopped half-way is completed by its replay instead of being taken for duplicates. There is no
-    watermark: an article of any age is filed under its publication day.
+    watermark: an article of any age is filed under its publication day. A ``database``, if given, receives a copy of
+    each new row.
     """
 
     store: Store
     enrich: Enricher
     clock: Callable[[], datetime] = utc_now
+    database: ArticleDatabase | None = None
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(messages, self.store, "ingest", self.process, interval)
@@ -42,6 +45,8 @@ class Ingestion:
         added = self.store.articles.committed(label)
         if added is None:
             added = self.write_table(batch, label)
+        if self.database:
+            self.database.write(added)
         self.write_index(added, label)
         self.write_landing(added, label)
 

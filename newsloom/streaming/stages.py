@@ -59,7 +59,9 @@ class FirstMessages(Stage):
 
     @cached_property
     def output(self) -> Table:
-        schema = "url string, message_id bigint, source_name string, sent_at timestamp_ntz, title string, content string"
+        schema = (
+            "url string, message_id bigint, source_name string, sent_at timestamp_ntz, title string, content string"
+        )
         return self.store.table("streams/first-messages", schema, ["url"])
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -143,4 +145,5 @@ class DayFiling(Stage):
         """The filed records, with the days from publication to sending on a calendar at ``offset``."""
         sent_day = (F.col("sent_at") + F.make_dt_interval(secs=offset_seconds(F.lit(offset)))).cast("date")
         records = self.store.landing.read().join(self.filed.read().select("url", "sent_at"), "url")
-        return records.select("url", "file_day", "write_date", "title", F.datediff(sent_day, "file_day").alias("days_late"))
+        days_late = F.datediff(sent_day, "file_day").alias("days_late")
+        return records.select("url", "file_day", "write_date", "title", days_late)

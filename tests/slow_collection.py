@@ -55,7 +55,9 @@ def entry_date(entry: dict, profile: str) -> tuple[str | None, str]:
                 return text, "parsed"
         elif re.fullmatch(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(Z|[+-]\d\d:[0-5]\d)?)?", text, re.A):
             return datetime.fromisoformat(text).isoformat(), "parsed"
-        elif found := re.fullmatch(r"([A-Z][a-z]{2}, )?\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d(:\d\d)? (GMT|[+-]\d{4})", text):
+        elif found := re.fullmatch(
+            r"([A-Z][a-z]{2}, )?\d\d? [A-Z][a-z]{2} \d{4} \d\d:\d\d(:\d\d)? (GMT|[+-]\d{4})", text
+        ):
             form = f"{'%a, ' if found[1] else ''}%d %b %Y %H:%M{':%S' if found[2] else ''} %z"
             return datetime.strptime(text.replace("GMT", "+0000"), form).isoformat(), "parsed"
     except ValueError:
@@ -134,7 +136,9 @@ def paragraphs(node: Node, source: dict) -> list[tuple[str, set[str]]]:
     phrases = {phrase for phrase in source["skip_phrases"] if phrase is not None}
     if source["profile"] == "element":
         texts = ["".join(inner.pieces()) for inner in node.descendants() if inner.tag in ("p", "div")]
-        found = [(regex.sub(r"\p{White_Space}+", " ", text), {p for p in phrases if p in text.lower()}) for text in texts]
+        found = [
+            (regex.sub(r"\p{White_Space}+", " ", text), {p for p in phrases if p in text.lower()}) for text in texts
+        ]
     else:
         selectors = source["paragraph_selectors"] if source["profile"] == "fallback" else []
         texts = ["".join(inner.pieces()) for inner in node.descendants() if any(map(inner.matches, selectors))]
@@ -187,6 +191,12 @@ def traced(polls: list[dict], fetches: list[dict], sources: dict[str, dict]) ->
         row = entry | {"outcome": next(name for name, applies in reasons.items() if applies)}
         if row["outcome"] == "sent":
             writer = source["publisher_name"] if entry["author"] is None else entry["author"]
-            row |= {"writer": writer, "write_date": write_date, "content": page["content"], "url": entry["link"], "keywords": []}
+            row |= {
+                "writer": writer,
+                "write_date": write_date,
+                "content": page["content"],
+                "url": entry["link"],
+                "keywords": [],
+            }
         rows.append(row)
     return rows

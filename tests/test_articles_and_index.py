@@ -14,7 +14,18 @@ from newsloom.plans import indexing as index_plans
 from newsloom.plans.scratch import load_store
 from newsloom.sources.database import ArticleDatabase
 from newsloom.sources.dataset import read_table
-from tests.support import article, assert_same_rows, frame, load, message, payload, records, run_sql, tuples, write_dataset
+from tests.support import (
+    article,
+    assert_same_rows,
+    frame,
+    load,
+    message,
+    payload,
+    records,
+    run_sql,
+    tuples,
+    write_dataset,
+)
 
 CLOCK = index_plans.SYNC_CLOCK
 
@@ -23,7 +34,9 @@ ARTICLES = [
     article(2, updated_at=CLOCK - timedelta(minutes=9, seconds=59), keywords=None, title="", writer="", content=""),
     article(3, updated_at=None, keywords=[], write_date=datetime(2025, 3, 9, 2, 30, 0, 999_999), category=""),
     article(5, updated_at=CLOCK + timedelta(days=9), keywords=["AR/VR", "빅데이터", "chip", "𠀀𠀁𠀂"], url="no-scheme"),
-    article(8, updated_at=CLOCK, url="HTTPS://News.Example?8", content='"q" \\ \n 🧪' * 9000, keywords=["AR/VR", "chip"]),
+    article(
+        8, updated_at=CLOCK, url="HTTPS://News.Example?8", content='"q" \\ \n 🧪' * 9000, keywords=["AR/VR", "chip"]
+    ),
     article(9, url="https://news.example/1 ", embedding=[float("nan"), None, -0.0, 1e-45, 0.1], title="🧪" * 200),
     article(12, write_date=datetime(2025, 5, 25, 23, 59, 59), embedding=[], category="ai"),
     article(13, write_date=datetime(2025, 5, 19), updated_at=CLOCK - timedelta(hours=12)),
@@ -37,18 +50,22 @@ DOCUMENTS = [
     {"doc_key": "", "url": "77"},
 ]
 REPLIES = [
-    (1, 1, "category", 9, "　로봇\n"), (2, 1, "category", 9, "ai"), (3, 1, "category", 10, None), (4, 1, "category", 8, "보안"),
-    (5, 2, "keywords", 9, " , "), (6, 3, "keywords", 9, ""), (7, 5, "summary", 9, "AI"), (8, 404, "category", 9, "AI"),
-    (9, 8, "keywords", 9, " AI, 로봇 ,,AI ，x"), (9, 8, "keywords", 9, " AI, 로봇 ,,AI ，x"), (10, 9, "category", 9, "AI"),
+    (1, 1, "category", 9, "　로봇\n"), (2, 1, "category", 9, "ai"), (3, 1, "category", 10, None),
+    (4, 1, "category", 8, "보안"), (5, 2, "keywords", 9, " , "), (6, 3, "keywords", 9, ""), (7, 5, "summary", 9, "AI"),
+    (8, 404, "category", 9, "AI"), (9, 8, "keywords", 9, " AI, 로봇 ,,AI ，x"), (9, 8, "keywords", 9, " AI, 로봇 ,,AI ，x"),
+    (10, 9, "category", 9, "AI"),
 ]
 PAYLOADS = [
-    payload("a", category=None), payload("a", category="x" * 51), payload("a", category="x" * 50, embedding=[]), payload("a"),
-    payload("a", title="edited"), payload("a"), payload(1), payload("b", keywords=["k", "k"], embedding=[1, 0.5]), None,
-    payload("c", title="ab", content="c"), payload("c", title="a", content="bc"),
+    payload("a", category=None), payload("a", category="x" * 51), payload("a", category="x" * 50, embedding=[]),
+    payload("a"), payload("a", title="edited"), payload("a"), payload(1),
+    payload("b", keywords=["k", "k"], embedding=[1, 0.5]), None, payload("c", title="ab", content="c"),
+    payload("c", title="a", content="bc"),
 ]
 REQUESTS = [
     {"query_text": text, "keyword_fragment": fragment, **filters}
-    for text, fragment in [(None, None), ("", "a"), ("?!", "r/v"), ("BODY body 12", "VR ar"), ("title q", "CHI"), ("unheard", "𠀁𠀂")]
+    for text, fragment in [
+        (None, None), ("", "a"), ("?!", "r/v"), ("BODY body 12", "VR ar"), ("title q", "CHI"), ("unheard", "𠀁𠀂")
+    ]
     for filters in ({}, {"category": "AI"}, {"date_from": date(2025, 5, 19), "date_to": date(2025, 5, 25)})
 ]
 
@@ -63,7 +80,13 @@ def odd_data(spark, tmp_path_factory) -> str:
         search_requests=[{"request_id": number} | request for number, request in enumerate(REQUESTS)],
         publishers=[{"source_name": name, "host": "news.example"} for name in ("b", "a")],
         model_replies=[
-            {"reply_id": n, "article_id": key, "task": task, "replied_at": datetime(2025, 5, 29, hour), "reply_text": text}
+            {
+                "reply_id": n,
+                "article_id": key,
+                "task": task,
+                "replied_at": datetime(2025, 5, 29, hour),
+                "reply_text": text,
+            }
             for n, key, task, hour, text in REPLIES
         ],
         topic_messages=[
@@ -82,12 +105,13 @@ def loaded(store, odd_data):
 @pytest.mark.parametrize(
     "plan",
     [
-        articles.insert_articles, articles.republish_articles, articles.parse_model_replies, articles.apply_model_replies,
-        index_plans.sync_index, index_plans.sync_index_resume, index_plans.backfill_index, index_plans.rekey_index,
-        index_plans.refresh_postings, messages.message_outcomes, messages.resent_revisions, messages.topic_throughput,
-        reports.keyword_trend, reports.rising_keywords, reports.category_shares, reports.category_keywords,
-        reports.keyword_pairs, reports.publisher_coverage, reports.weekly_history_report, search.search_articles,
-        search.search_facets, search.keyword_partial_search, search.hybrid_search, zones.reconcile_sinks, zones.reland_missing,
+        articles.insert_articles, articles.republish_articles, articles.parse_model_replies,
+        articles.apply_model_replies, index_plans.sync_index, index_plans.sync_index_resume, index_plans.backfill_index,
+        index_plans.rekey_index, index_plans.refresh_postings, messages.message_outcomes, messages.resent_revisions,
+        messages.topic_throughput, reports.keyword_trend, reports.rising_keywords, reports.category_shares,
+        reports.category_keywords, reports.keyword_pairs, reports.publisher_coverage, reports.weekly_history_report,
+        search.search_articles, search.search_facets, search.keyword_partial_search, search.hybrid_search,
+        zones.reconcile_sinks, zones.reland_missing,
     ],
     ids=lambda plan: plan.__name__,
 )
@@ -99,9 +123,12 @@ def test_loading_a_batch_again_inserts_nothing(spark, odd_data, loaded):
     batch = read_table(spark, odd_data, "topic_messages")
     assert insert(loaded, batch, CLOCK).count() == 3
     refused = dict(tuples(loaded.refused_inserts.read().select("message_id", "reason")))
-    assert refused == {0: "null_category", 1: "category_too_long", 8: "not_json"} | dict.fromkeys([3, 4, 5, 6, 10], "duplicate_url")
+    faulty = {0: "null_category", 1: "category_too_long", 8: "not_json"}
+    assert refused == faulty | dict.fromkeys([3, 4, 5, 6, 10], "duplicate_url")
     assert insert(loaded, batch, CLOCK).isEmpty()
-    assert_same_rows(loaded.articles.read().where("message_id IS NULL").drop("message_id", "utc_offset"), load(odd_data, "articles"))
+    assert_same_rows(
+        loaded.articles.read().where("message_id IS NULL").drop("message_id", "utc_offset"), load(odd_data, "articles")
+    )
 
 
 def test_replies_change_only_labels_and_only_once(spark, odd_data, loaded):
@@ -143,7 +170,9 @@ def test_a_database_load_can_be_completed_and_feeds_the_backfill(spark, odd_data
 
 
 def test_a_supplied_null_overwrites_and_other_fields_survive(spark):
-    stored = frame(spark, "doc_key string, writer string, title string", [{"doc_key": "a", "writer": "w", "title": "t"}])
+    stored = frame(
+        spark, "doc_key string, writer string, title string", [{"doc_key": "a", "writer": "w", "title": "t"}]
+    )
     updates = frame(spark, "doc_key string, title string", [{"doc_key": "a"}, {"doc_key": "b", "title": "new"}])
     assert_same_rows(merge_fields(stored, updates), [("a", "w", None), ("b", None, "new")])
 

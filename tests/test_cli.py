@@ -5,6 +5,7 @@ import json
 from newsloom.cli import main
 from newsloom.operators.consistency import both_zones, reconcile
 from newsloom.plans import sql
+from newsloom.sources.database import ArticleDatabase
 from tests.support import assert_same_rows, load, run_sql
 
 
@@ -18,16 +19,23 @@ def test_jobs_bring_a_store_into_a_consistent_state(spark, store, small_data, ca
     run("collect", "--data", small_data)
     run("ingest", "--data", small_data)
     run("insert", "--data", small_data)
+    run("refit-keywords", "--data", small_data)
+    run("fill-in", "--data", small_data)
+    assert "false" in run("reconcile")
     run("backfill")
     run("relabel", "--data", small_data)
     run("sync", "--lookback", "10")
     run("reland")
     assert "category" in run("report", "--day", "2025-05-26")
+    for command, column in {"live-report": "section", "live-keywords": "keyword", "live-producers": "run_end"}.items():
+        assert column in (shown := run(command)) and "|20" in shown
     run("archive", "--date", "2025-05-26")
     run("catch-up", "--date", "2025-05-27")
     assert "file_day=2025-05-26" in run("compact")
 
-    state = reconcile(store.articles.read(), store.documents.read(), both_zones(store.archive.read(), store.landing.read()))
+    state = reconcile(
+        store.articles.read(), store.documents.read(), both_zones(store.archive.read(), store.landing.read())
+    )
     assert state.where("consistent").count() == state.count() > len(load(small_data, "articles"))
     first = load(small_data, "articles")[0]
     assert first["writer"] in run("articles", "--url", first["url"])
@@ -35,11 +43,33 @@ def test_jobs_bring_a_store_into_a_consistent_state(spark, store, small_data, ca
     assert first["url"] in run("search", "--text", first["title"], "--day", str(first["write_date"].date()))
 
 
+def test_the_index_is_fed_from_a_database(spark, store, small_data, tmp_path):
+    source, address = str(tmp_path / "source"), ArticleDatabase.embedded(spark, str(tmp_path / "database")).url
+    main(["--store", source, "load", "--data", small_data, "--tables", "articles"])
+    main(["--store", source, "export", "--create", "--jdbc", address])
+    main(["--store", store.root, "load", "--data", small_data, "--tables", "search_docs"])
+    main(["--store", store.root, "sync", "--jdbc", address, "--clock", "2025-05-28", "--lookback", "10"])
+    assert_same_rows(store.documents.read().drop("synced_at"), run_sql(small_data, sql.statement("sync_index")))
+    main(["--store", store.root, "backfill", "--jdbc", address])
+    assert_same_rows(store.documents.read().drop("synced_at"), run_sql(small_data, sql.statement("backfill_index")))
+
+
+def test_models_are_trained_and_looked_up(spark, store, small_data, tmp_path):
+    main(["--store", store.root, "load", "--data", small_data, "--tables", "articles"])
+    main(["--store", store.root, "train-classifier", "--held-out-from", "2025-05-24"])
+    main(["--store", store.root, "build-recommendations"])
+    some_id = store.recommendations.read().first().id
+    main(["--store", store.root, "--output", str(tmp_path / "out"), "related", "--id", str(some_id)])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 5 and store.classifier_accuracy.read().count() > 1
+
+
 def test_older_files_are_migrated_and_processed(spark, store, tmp_path):
     (tmp_path / "old" / "realtime").mkdir(parents=True)
     (tmp_path / "old" / "realtime" / "a.json").write_text(json.dumps({"url": "u", "write_date": "2025-04-01"}))
     main(["--store", store.root, "migrate", "--input", str(tmp_path / "old")])
-    main(["--store", store.root, "--output", str(tmp_path / "out"), "process-raw", "--input", f"{tmp_path}/old/*/*.json"])
+    main(
+        ["--store", store.root, "--output", str(tmp_path / "out"), "process-raw", "--input", f"{tmp_path}/old/*/*.json"]
+    )
     assert store.landing.read().count() == spark.read.parquet(str(tmp_path / "out")).count() == 1
 
 

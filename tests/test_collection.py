@@ -34,7 +34,8 @@ PAGES = [
     f'<div id=main>{LONG}<br>{LONG} <b>and more than twenty letters</b>\n\u00a0{LONG}\r\nshort</div>',
     f"<div id='main'>{LONG * 3}<p></p></div>",
     f'<div id="main"><p>{LONG}<p>{LONG}</span> after a stray tag<!-- <p>no</p> --> a < b &amp c&nbsp;',
-    f'<div id="main"><p title="a > b">{LONG}</p><div class="x ad"><p>{LONG}</p></div><p>{LONG} PROMO</p><p>{LONG}</p></div>',
+    f'<div id="main"><p title="a > b">{LONG}</p><div class="x ad"><p>{LONG}</p></div>'
+    f'<p>{LONG} PROMO</p><p>{LONG}</p></div>',
     f'<div id="main"><script>s = "</div>"</script><style>p > b {{}} &amp;</style><p>{LONG}\u3000\u3000{LONG}</p></div>',
     f'<section><div id="main"><p>{LONG * 2}</section><p>{LONG} outside</p>',
     f'<div id="main" data-part="story"><div>{LONG}</div><span><div>{LONG} deep</div></span><div>{LONG}</div></div>',
@@ -57,7 +58,9 @@ def _odd_dataset(folder) -> str:
         feed(*(item(f"u{number}") for number in range(len(PAGES)))),
         *(feed(item("u0", rest="" if text is None else f"<pubDate>{text}</pubDate>")) for text in DATES),
         feed(item("u0", title=""), item("u0"), item(None), item(""), item("never"), item("gone"), item("silent")),
-        feed(item("u0", rest="<dc:creator>둘째</dc:creator><author/>"), item("u1", rest="<dc:creator>\u3000B</dc:creator>")),
+        feed(
+            item("u0", rest="<dc:creator>둘째</dc:creator><author/>"), item("u1", rest="<dc:creator>\u3000B</dc:creator>")
+        ),
         feed(item("u0", title="<title>a<b>b</b><!-- c -->d</title><title>second</title>"), f"<x>{item('u1')}</x>"),
         feed(item("u0")) + "trailing",
         feed(item("u0"))[:-3],
@@ -88,7 +91,13 @@ def _odd_dataset(folder) -> str:
             for name in names[:3]
         ],
         feed_polls=[
-            {"poll_id": n, "source_name": name, "feed_url": name, "polled_at": start + timedelta(minutes=n % 3), "feed_xml": xml}
+            {
+                "poll_id": n,
+                "source_name": name,
+                "feed_url": name,
+                "polled_at": start + timedelta(minutes=n % 3),
+                "feed_xml": xml,
+            }
             for n, (name, xml) in enumerate(polls)
         ],
         page_fetches=[
@@ -132,7 +141,9 @@ def test_feed_entries(spark, case):
 
 def test_entry_dates(spark, case):
     known = [entry for entry in case.entries if entry["source_name"] in case.sources]
-    expected = [(e["poll_id"], e["entry_no"], *slow.entry_date(e, case.sources[e["source_name"]]["profile"])) for e in known]
+    expected = [
+        (e["poll_id"], e["entry_no"], *slow.entry_date(e, case.sources[e["source_name"]]["profile"])) for e in known
+    ]
     assert_same_rows(collection.entry_dates(spark, case.data), expected)
 
 
@@ -152,7 +163,11 @@ def test_containers(spark, case):
 
 @pytest.mark.parametrize(
     ("plan", "profile"),
-    [(collection.body_by_element, "element"), (collection.body_by_line, "line"), (collection.body_with_fallback, "fallback")],
+    [
+        (collection.body_by_element, "element"),
+        (collection.body_by_line, "line"),
+        (collection.body_with_fallback, "fallback"),
+    ],
 )
 def test_bodies(spark, case, plan, profile):
     check(plan(spark, case.data), [page for page in case.pages if page["profile"] == profile and page["content"]])
@@ -168,7 +183,9 @@ def test_skip_phrase_impact(spark, case):
 
 
 def test_collected_articles(spark, case):
-    check(collection.collect_articles(spark, case.data), [entry for entry in case.entries if entry["outcome"] == "sent"])
+    check(
+        collection.collect_articles(spark, case.data), [entry for entry in case.entries if entry["outcome"] == "sent"]
+    )
 
 
 def test_collected_articles_with_hot_links(spark, case, nothing_fits):
@@ -190,7 +207,9 @@ def test_feed_turnover(spark, case):
     for (_, poll_id, feed), entries in sorted(polls.items()):
         links = {entry["link"] for entry in entries}
         before_id, before = last.get(feed, (None, set()))
-        expected.append((poll_id, feed, before_id, len(links), len(links - before), bool(before) and not links & before))
+        expected.append(
+            (poll_id, feed, before_id, len(links), len(links - before), bool(before) and not links & before)
+        )
         last[feed] = (poll_id, links)
     assert_same_rows(collection.feed_turnover(spark, case.data), expected)
 
@@ -208,13 +227,20 @@ def test_new_links_are_queued_once(spark, case):
 
 
 def _payloads(entries: list[dict]) -> list[dict]:
-    sent = sorted((entry for entry in entries if entry["outcome"] == "sent"), key=lambda e: (e["poll_id"], e["entry_no"]))
-    return [{name: entry[name] for name in ("title", "writer", "write_date", "content", "url", "keywords")} for entry in sent]
+    sent = sorted(
+        (entry for entry in entries if entry["outcome"] == "sent"), key=lambda e: (e["poll_id"], e["entry_no"])
+    )
+    return [
+        {name: entry[name] for name in ("title", "writer", "write_date", "content", "url", "keywords")}
+        for entry in sent
+    ]
 
 
 def test_one_source_is_published_in_feed_order(spark, case, store):
     source = next(entry["source_name"] for entry in case.entries if entry["outcome"] == "sent")
-    polls, publishers, fetches = (read_table(spark, case.data, name) for name in ("feed_polls", "publishers", "page_fetches"))
+    polls, publishers, fetches = (
+        read_table(spark, case.data, name) for name in ("feed_polls", "publishers", "page_fetches")
+    )
     collect(polls, publishers, recorded_fetcher(fetches), store.topic, source)
     published = [row["payload"] for row in records(store.topic.read().orderBy("message_id"))]
     expected = _payloads([entry for entry in case.entries if entry["source_name"] == source])
@@ -226,7 +252,10 @@ def test_feeds_to_report(spark, case, tmp_path_factory):
     tables = {name: load(case.data, name) for name in ("articles", "lexicon")}
     backlog = write_dataset(tmp_path_factory.mktemp("backlog"), topic_messages=sent, **tables)
     new = [row for row in records(run_sql(backlog, sql.statement("ingest_articles"))) if row["message_id"] is not None]
-    lines = [{"line_id": row["id"], "file_day": row["write_date"].date(), "line_text": json.dumps(row, default=str)} for row in new]
+    lines = [
+        {"line_id": row["id"], "file_day": row["write_date"].date(), "line_text": json.dumps(row, default=str)}
+        for row in new
+    ]
     landed = write_dataset(tmp_path_factory.mktemp("landed"), landing_lines=lines)
     check(collection.feeds_to_report(spark, case.data), records(run_sql(landed, sql.statement("daily_report"))))
 

@@ -1,14 +1,26 @@
-"""The HTTP fetcher and the Kafka record layout, without a network."""
+"""The connectors to the web, Kafka, a search server, a model service and a database, without a network."""
 
+import json
 import time
 from datetime import UTC, datetime
+from functools import partial
 from itertools import pairwise
 from types import SimpleNamespace
 
+import pytest
+
+from newsloom.functions.tokens import default_vocabulary
+from newsloom.jobs import indexing
 from newsloom.operators.feeds import parse_entries
+from newsloom.operators.hosted_model import HostedModel
+from newsloom.schemas import DOCUMENT_FIELDS
+from newsloom.sources.database import COLUMNS, ArticleDatabase
+from newsloom.sources.model_service import KEY_VARIABLE, ModelService
+from newsloom.sources.search_server import SearchServer
 from newsloom.sources.topics import from_kafka_records, to_kafka_records
 from newsloom.sources.web import USER_AGENT, fetch_pages, http_fetcher, poll_feeds
-from tests.support import assert_same_rows, frame, tuples
+from newsloom.streaming.ingest import Ingestion
+from tests.support import article, assert_same_rows, frame, message, payload, records, tuples
 
 
 def logging_session(log):
@@ -19,7 +31,8 @@ def logging_session(log):
             print(url, time.time(), timeout, headers["User-Agent"], sep="\t", file=notes)
         if url.endswith("down"):
             raise ConnectionError(url)
-        text = f"<rss><channel><item><link>{url}</link></item></channel></rss>" if url.endswith("rss") else f"page {url}"
+        feed = f"<rss><channel><item><link>{url}</link></item></channel></rss>"
+        text = feed if url.endswith("rss") else f"page {url}"
         return SimpleNamespace(status_code=404 if url.endswith("missing") else 200, text=text)
 
     return lambda: SimpleNamespace(get=get)
@@ -32,11 +45,15 @@ def links(spark, *urls: str):
 def test_each_link_is_requested_once_and_failures_stop_nothing(spark, tmp_path):
     urls = ["https://a.example/1", "https://a.example/missing", "down"]
     pages = fetch_pages(links(spark, *urls), http_fetcher(logging_session(tmp_path / "log")))
-    expected = [(urls[0], 200, "ok", f"page {urls[0]}"), (urls[1], 404, "http_error", None), ("down", None, "no_response", None)]
+    expected = [
+        (urls[0], 200, "ok", f"page {urls[0]}"), (urls[1], 404, "http_error", None), ("down", None, "no_response", None)
+    ]
     for _ in range(2):
         assert_same_rows(pages.drop("source_name"), expected)
     requests = [line.split("\t") for line in (tmp_path / "log").read_text().splitlines()]
-    assert_same_rows([(url, timeout, agent) for url, _, timeout, agent in requests], [(url, "5", USER_AGENT) for url in urls])
+    assert_same_rows(
+        [(url, timeout, agent) for url, _, timeout, agent in requests], [(url, "5", USER_AGENT) for url in urls]
+    )
 
 
 def test_requests_to_one_host_keep_their_distance(spark, tmp_path):
@@ -57,6 +74,104 @@ def test_messages_survive_the_kafka_record_layout(spark):
     sent = frame(spark, "source_name string, payload string", [{"source_name": "desk", "payload": '{"title": "한🧪"}'}])
     moment = datetime(2025, 3, 9, 2, 30, 0, 1, tzinfo=UTC)
     delivered = to_kafka_records(sent).selectExpr(
-        "binary(value) AS value", "headers", "'news' AS topic", "1 AS partition", "7L AS offset", f"timestamp'{moment}' AS timestamp"
+        "binary(value) AS value",
+        "headers",
+        "'news' AS topic",
+        "1 AS partition",
+        "7L AS offset",
+        f"timestamp'{moment}' AS timestamp",
     )
-    assert tuples(from_kafka_records(delivered)) == [(7 * 65_536 + 1, "desk", 1, 7, moment.replace(tzinfo=None), '{"title": "한🧪"}')]
+    assert tuples(from_kafka_records(delivered)) == [
+        (7 * 65_536 + 1, "desk", 1, 7, moment.replace(tzinfo=None), '{"title": "한🧪"}')
+    ]
+
+
+def bulk_session(folder):
+    """A search server made up for the test. It puts each task's first request off and files the later ones."""
+
+    def connect():
+        requests = []
+
+        def post(url, data, headers, timeout):
+            assert url == "http://search.example/news/_bulk" and data.endswith(b"\n")
+            requests.append(data)
+            if b"unwelcome" in data:
+                outcome = {"status": 400, "error": "mapper_parsing_exception"}
+            elif len(requests) == 1:
+                outcome = {"status": 429, "error": "rejected_execution_exception"}
+            else:
+                outcome = {"status": 200}
+                (folder / f"{time.time_ns()}.ndjson").write_bytes(data)
+            return SimpleNamespace(status_code=200, json=lambda: {"items": [{"index": outcome}]})
+
+        return SimpleNamespace(post=post)
+
+    return connect
+
+
+def server_documents(folder) -> dict[str, dict]:
+    documents = {}
+    lines = (json.loads(line) for path in sorted(folder.glob("*.ndjson")) for line in path.read_bytes().splitlines())
+    for action in lines:
+        if "index" in action:
+            documents[action["index"]["_id"]] = next(lines)
+        else:
+            del documents[action["delete"]["_id"]]
+    return documents
+
+
+def test_a_search_server_follows_every_change_to_the_index(spark, store, tmp_path):
+    store.search_server = SearchServer("http://search.example/news/", bulk_session(tmp_path), 2, bytes_per_request=900)
+    older = [{"doc_key": "1", "url": "https://news.example/1"}, {"doc_key": "404", "url": "https://news.example/gone"}]
+    rows = [article(n, content='한 "q"\n🧪' * n, keywords=None) for n in range(1, 30)]
+    indexing.put_documents(store, frame(spark, "search_docs", older))
+    indexing.backfill(store, frame(spark, "articles", rows))
+    indexing.sync(store, datetime(2025, 5, 26), articles=frame(spark, "articles", [article(2, title="edited")]))
+    indexing.rekey(store)
+    stored = {row["doc_key"]: {name: row[name] for name in DOCUMENT_FIELDS} for row in records(store.documents.read())}
+    assert server_documents(tmp_path) == stored and len(stored) == 30
+    assert stored["https://news.example/2"]["title"] == "edited"
+    assert max(path.stat().st_size for path in tmp_path.glob("*.ndjson")) < 2 * 900
+
+
+def test_a_refused_document_fails_the_sync_and_leaves_the_mark(spark, store, tmp_path):
+    store.search_server = SearchServer("http://search.example/news", bulk_session(tmp_path), connections=1)
+    sync = indexing.ResumableSync(store, articles=frame(spark, "articles", [article(1, title="unwelcome")]))
+    with pytest.raises(Exception, match="mapper_parsing_exception"):
+        sync.run(datetime(2025, 5, 28))
+    assert sync.mark() == datetime.min
+
+
+def model_session():
+    """A model service whose chat turns are made up for the test. It fails on texts that mention an outage."""
+
+    def post(url, data, headers, timeout):
+        request = json.loads(data)
+        if url == "http://models.example/v1/embeddings" and request["model"] == "vectors":
+            reply = {"data": [{"embedding": [len(request["input"]), 0.5]}]}
+        else:
+            assert url == "http://models.example/v1/chat/completions" and request["model"] == "chat"
+            answer = "로봇" if "로봇" in request["messages"][0]["content"] else headers.get("Authorization", "arm, chip")
+            reply = {"choices": [{"message": {"content": answer}}]}
+        return SimpleNamespace(status_code=500 if b"outage" in data else 200, json=lambda: reply)
+
+    return lambda: SimpleNamespace(post=post)
+
+
+def test_the_model_key_comes_from_the_environment(monkeypatch):
+    # The key is made up for the test.
+    monkeypatch.setenv(KEY_VARIABLE, "not-a-key")
+    client = ModelService("http://models.example/v1/", "chat", "vectors", model_session())
+    assert client.keywords("text", 5) == "Bearer not-a-key"
+
+
+def test_ingestion_with_a_hosted_model_keeps_a_database_in_step(spark, store):
+    client = partial(ModelService, "http://models.example/v1", "chat", "vectors", model_session())
+    database = ArticleDatabase.embedded(spark, store.path("database"))
+    database.create_table()
+    job = Ingestion(store, HostedModel(client, default_vocabulary()), database=database)
+    for number, text in [(1, "four"), (2, "an outage"), (2, "an outage")]:
+        job.process(frame(spark, "topic_messages", [message(number, payload(number, content=text))]), f"batch-{number}")
+    expected = [(1, "로봇", ["arm", "chip"], [4, 0.5]), (2, "기타", [], [0] * 1536)]
+    assert_same_rows(database.scan(["id", "category", "keywords", "embedding"]), expected)
+    assert_same_rows(database.scan(), store.articles.read().select(*COLUMNS))

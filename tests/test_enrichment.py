@@ -12,11 +12,24 @@ from newsloom.functions.labels import CATEGORIES
 from newsloom.functions.tokens import default_vocabulary
 from newsloom.functions.vectors import sparse_embedding
 from newsloom.jobs import training
+from newsloom.jobs.articles import fill_in
 from newsloom.operators.latent import latent_embedding
 from newsloom.operators.postings import python_analyser
-from newsloom.plans import enrichment, indexing, sql
+from newsloom.plans import articles, enrichment, indexing, sql
+from newsloom.plans.scratch import load_store
 from newsloom.sources.dataset import read_table
-from tests.support import article, assert_same_rows, frame, load, message, payload, records, run_sql, tuples, write_dataset
+from tests.support import (
+    article,
+    assert_same_rows,
+    frame,
+    load,
+    message,
+    payload,
+    records,
+    run_sql,
+    tuples,
+    write_dataset,
+)
 
 TEXTS = [
     "", " …!? ", "a", "42 2025 x1", "Chip chip CHIP robot", "robot chip", "the the the chip", "the", "odd odd chip",
@@ -45,7 +58,9 @@ def hashed(text: str) -> np.ndarray:
 def odd_data(spark, tmp_path_factory) -> str:
     return write_dataset(
         tmp_path_factory.mktemp("odd"),
-        articles=[article(number, content=text, title=["Robot news", "?!"][number % 2]) for number, text in enumerate(TEXTS)],
+        articles=[
+            article(number, content=text, title=["Robot news", "?!"][number % 2]) for number, text in enumerate(TEXTS)
+        ],
         lexicon=[dict(zip(("term", "kind", "category", "weight"), row)) for row in LEXICON],
     )
 
@@ -71,8 +86,11 @@ def test_hashed_embeddings(spark, data):
     assert len(alone) == len(together) == len(load(data, "articles"))
     for row in load(data, "articles"):
         content, both = hashed(row["content"]), hashed(f"{row['title']}\n{row['content']}")
-        assert np.allclose(alone[row["id"]], content, atol=1e-7) and np.allclose(together[row["id"]][0], both, atol=1e-7)
-        assert together[row["id"]][1] == (pytest.approx(content @ both, abs=1e-12) if content.any() and both.any() else None)
+        assert np.allclose(alone[row["id"]], content, atol=1e-7)
+        assert np.allclose(together[row["id"]][0], both, atol=1e-7)
+        assert together[row["id"]][1] == (
+            pytest.approx(content @ both, abs=1e-12) if content.any() and both.any() else None
+        )
 
 
 def test_sparse_embeddings_hold_the_non_zero_values(spark, data):
@@ -82,7 +100,9 @@ def test_sparse_embeddings_hold_the_non_zero_values(spark, data):
 
 @pytest.mark.parametrize("shuffled", [False, True])
 @pytest.mark.parametrize(
-    "plan", [enrichment.extract_keywords, enrichment.classify_category, enrichment.category_confidence], ids=lambda p: p.__name__
+    "plan",
+    [enrichment.extract_keywords, enrichment.classify_category, enrichment.category_confidence],
+    ids=lambda p: p.__name__,
 )
 def test_labels_of_odd_texts(spark, odd_data, request, plan, shuffled):
     if shuffled:
@@ -90,6 +110,28 @@ def test_labels_of_odd_texts(spark, odd_data, request, plan, shuffled):
     assert_same_rows(plan(spark, odd_data), run_sql(odd_data, sql.statement(plan.__name__)))
 
 
+def test_missing_keywords_and_embeddings_are_filled_in_once(spark, store, tmp_path):
+    rows = [
+        article(1, content="robot chip"),
+        article(2, content="robot robot arm", keywords=None, category="own label"),
+        article(3, content="chip", embedding=[0.0] * 1536),
+        article(4, content="arm", keywords=[], embedding=[]),
+        article(5, content="?!", keywords=None, embedding=[0.0, None]),
+        article(6, content="7", keywords=None, embedding=[-0.0]),
+    ]
+    data, clock = write_dataset(tmp_path, articles=rows), articles.RELABELLING_CLOCK
+    expected = [
+        (2, "own label", ["robot", "arm"], rows[1]["embedding"], clock),
+        (3, "AI", ["chip"], hashed("chip").tolist(), clock),
+        (4, "AI", ["arm"], hashed("arm").tolist(), clock),
+        (6, "AI", None, hashed("7").tolist(), clock),
+    ]
+    assert_same_rows(articles.fill_in_articles(spark, data), expected)
+    model = training.local_model(load_store(store, data, "articles"), read_table(spark, data, "lexicon"))
+    assert [fill_in(store, model, clock).count() for _ in range(2)] == [4, 0]
+    assert store.articles.read().count() == len(rows)
+
+
 def test_a_failed_model_call_costs_only_its_own_value(spark, tmp_path):
     class Client:
         """A model service made up for the test."""
@@ -142,7 +184,8 @@ def test_held_out_articles_do_not_shape_the_classifier(spark, small_data, tmp_pa
     rows = records(enrichment.train_text_classifier(spark, small_data))
     commonest = Counter(row["label"] for row in rows if not row["held_out"]).most_common(1)[0][0]
     held_out = [row for row in rows if row["held_out"]]
-    assert sum(row["predicted"] == row["label"] for row in held_out) > sum(row["label"] == commonest for row in held_out)
+    correct = sum(row["predicted"] == row["label"] for row in held_out)
+    assert correct > sum(row["label"] == commonest for row in held_out)
     older = [row for row in load(small_data, "articles") if row["write_date"] < enrichment.HELD_OUT_FROM]
     again = enrichment.train_text_classifier(spark, write_dataset(tmp_path, articles=older))
     assert_same_rows(again, [row for row in rows if not row["held_out"]])

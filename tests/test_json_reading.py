@@ -18,40 +18,51 @@ INVALID = object()
 
 # Deliberately damaged and mistyped JSON, made up for the test.
 TEXTS = [
-    "", " \t", "\u00a0", "\r", "{bad", "null", "5", '"text"', "true", "[]", '[{"title": "a"}, 5, [{}], {}]', "{}", " {} \r",
-    '{"title": "a"} x', '{"title": "a"}{"title": "b"}', '{"title": "a"}, {"title": "b"}', '{"title": "a"}]', '{"title": "a"}]}',
-    '{"title": "a"}\n{"title": "b"}', '{\n "title": "a"\n}', '{"title": "a",}', "{'title': 'a'}", '{"title": NaN}',
-    '{"title": "a\tb"}', '{"other": "\\q", "title": "a"}', '{"other": [01]}', '{"title": "torn', '{"keywords": ["a"', "\ufeff{}",
-    '{"title": 5, "category": true, "content": 1.5, "url": ["a", {"z": 1, "b": null}], "write_date": {"b": "한", "a": 1.0}}',
-    '{"title": "a", "title": "b", "url": "u", "url": null}', '{"Title": "a", "URL": "u"}', '{"title": {"a": 1}, "x": {"a": 1, "a": 2}}',
-    '{"keywords": ["a", "a", null, "", 7, [1], {"k": false}]}', '{"keywords": []}', '{"keywords": null}', '{"keywords": ""}',
-    '{"keywords": "a, b", "title": "kept"}', '{"keywords": "[\\"a\\"]"}', '{"keywords": "\\u005b1]"}', '{"keywords": {"title": "in"}}',
-    '{"keywords": ["a"], "keywords": 5}', '{"keywords": 5, "keywords": ["[a]"], "title": "[단독] \\ud83e\\uddea"}',
+    "", " \t", "\u00a0", "\r", "{bad", "null", "5", '"text"', "true", "[]", '[{"title": "a"}, 5, [{}], {}]', "{}",
+    " {} \r", '{"title": "a"} x', '{"title": "a"}{"title": "b"}', '{"title": "a"}, {"title": "b"}', '{"title": "a"}]',
+    '{"title": "a"}]}', '{"title": "a"}\n{"title": "b"}', '{\n "title": "a"\n}', '{"title": "a",}', "{'title': 'a'}",
+    '{"title": NaN}', '{"title": "a\tb"}', '{"other": "\\q", "title": "a"}', '{"other": [01]}', '{"title": "torn',
+    '{"keywords": ["a"', "\ufeff{}",
+    '{"title": 5, "category": true, "content": 1.5, "url": ["a", {"z": 1, "b": null}], '
+    '"write_date": {"b": "한", "a": 1.0}}', '{"title": "a", "title": "b", "url": "u", "url": null}', '{"Title": "a", "URL": "u"}',
+    '{"title": {"a": 1}, "x": {"a": 1, "a": 2}}',
+    '{"keywords": ["a", "a", null, "", 7, [1], {"k": false}]}', '{"keywords": []}', '{"keywords": null}',
+    '{"keywords": ""}', '{"keywords": "a, b", "title": "kept"}', '{"keywords": "[\\"a\\"]"}',
+    '{"keywords": "\\u005b1]"}', '{"keywords": {"title": "in"}}', '{"keywords": ["a"], "keywords": 5}',
+    '{"keywords": 5, "keywords": ["[a]"], "title": "[단독] \\ud83e\\uddea"}',
     '{"write_date": "2025-05-26 08:30:00+09:00"}', '{"write_date": "2025-05-25"}', '{"write_date": ""}', '{"": 1}',
 ]
 
 WRAPPED = [
     *(json.dumps({"value": text}) for text in TEXTS),
-    '{"value": {"title": "a"}}', '{"value": null}', '{"value": "{}", "title": "own"}', '{"value": 5, "value": "{\\"url\\": \\"u\\"}"}',
-    '{"\\u0076alue": "{\\"url\\": \\"u\\"}"}', json.dumps({"value": json.dumps({"value": '{"title": "twice"}'})}),
+    '{"value": {"title": "a"}}', '{"value": null}', '{"value": "{}", "title": "own"}',
+    '{"value": 5, "value": "{\\"url\\": \\"u\\"}"}', '{"\\u0076alue": "{\\"url\\": \\"u\\"}"}',
+    json.dumps({"value": json.dumps({"value": '{"title": "twice"}'})}),
 ]
 
 PAYLOADS = [
     None, *TEXTS, payload(), payload() + "x", payload(title="", url=""), payload(extra={"a": 1}), payload(title=None),
-    payload(title=5, url=None), payload(content=["x"]), payload(write_date=20250526), payload(category=None), payload(category=5),
-    payload(category="x" * 80), payload()[:-1] + ', "title": 5}', '{"title": 5, ' + payload()[1:],
+    payload(title=5, url=None), payload(content=["x"]), payload(write_date=20250526), payload(category=None),
+    payload(category=5), payload(category="x" * 80), payload()[:-1] + ', "title": 5}', '{"title": 5, ' + payload()[1:],
     payload()[:-1] + ', "title": {"a": 1, "a": 2}}', payload(title="x" * 201, write_date="soon"),
-    *(payload(keywords=value) for value in (None, [], ["a"], [None], ["a", None], [7], ["a", 7], [["a"]], "a", "[]", {})),
-    *(payload(embedding=value) for value in (None, [], [1, 0.5, 1e-9, 10**40], [None], [1, None], [1, "2"], [True], 1, [[1]])),
+    *(
+        payload(keywords=value)
+        for value in (None, [], ["a"], [None], ["a", None], [7], ["a", 7], [["a"]], "a", "[]", {})
+    ),
+    *(
+        payload(embedding=value)
+        for value in (None, [], [1, 0.5, 1e-9, 10**40], [None], [1, None], [1, "2"], [True], 1, [[1]])
+    ),
     *(payload(title="🧪" * size) for size in (200, 201)),
     *(payload(writer="w" * size) for size in (255, 256)),
     *(payload(url="u" * 199 + " " * size) for size in (1, 2)),
     *(
         payload(write_date=text)
         for text in (
-            "2025-05-26", "2025-03-09 02:30:00", "2025-05-26T08:30:00.123456Z", "2025-05-26T08:30:00.1234567", "2025-02-29",
-            "2024-02-29 23:59:59.5-11:30", "2025-05-26T08:30", "2025-05-26T08:30:60", "2025-05-26Z", "2025-05-26\n", " 2025-05-26",
-            "0000-01-01", "0001-01-01", "9999-12-31T23:59:59", "2025-05-26T08:30:00+0900", "2025",
+            "2025-05-26", "2025-03-09 02:30:00", "2025-05-26T08:30:00.123456Z", "2025-05-26T08:30:00.1234567",
+            "2025-02-29", "2024-02-29 23:59:59.5-11:30", "2025-05-26T08:30", "2025-05-26T08:30:60", "2025-05-26Z",
+            "2025-05-26\n", " 2025-05-26", "0000-01-01", "0001-01-01", "9999-12-31T23:59:59",
+            "2025-05-26T08:30:00+0900", "2025",
         )
     ),
 ]
@@ -69,7 +80,7 @@ def parse(text: str | None):
 
 def fields(text: str | None) -> tuple:
     def as_text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+        return value if isinstance(value, str | None) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
     found = parse(text) if isinstance(parse(text), dict) else {}
     keywords = [as_text(item) for item in found["keywords"]] if isinstance(found.get("keywords"), list) else None
@@ -151,7 +162,8 @@ def test_whole_documents(spark, odd_data):
     expected = []
     for number, text in enumerate([*TEXTS, None]):
         value = parse(text)
-        shape = {dict: "object", list: "array", object: "unreadable" if text is None else "invalid"}.get(type(value), "scalar")
+        shapes = {dict: "object", list: "array", object: "unreadable" if text is None else "invalid"}
+        shape = shapes.get(type(value), "scalar")
         count = sum(isinstance(item, dict) for item in (value if shape == "array" else [value]))
         expected.append((f"realtime/{number}.json", shape, count, *fields(text)))
     assert_same_rows(zones.read_json_documents(spark, odd_data), expected)
@@ -163,7 +175,15 @@ def test_raw_files(spark, odd_data):
 
 
 def test_field_census(spark, odd_data):
-    kinds = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    kinds = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        type(None): "null",
+        list: "array",
+        dict: "object",
+    }
     expected = []
     for origin, texts in {"topic": PAYLOADS, "landing": TEXTS, "archive": TEXTS + WRAPPED}.items():
         objects = [value for value in map(parse, texts) if isinstance(value, dict)]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from newsloom.operators.joins import Lookup, skew_join
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.operators.ranking import top_k
+from newsloom.operators.terms import count_terms
 from newsloom.plans import collection, enrichment, indexing, messages, reports, search, sql, streams
-from tests.support import assert_same_rows, run_sql, session_settings, tuples
+from tests.support import assert_same_rows, frame, run_sql, session_settings, tuples
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -20,7 +21,9 @@ def physical_plan(rows: DataFrame) -> str:
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows share one key, and some have none."""
-    return spark.range(3000).selectExpr("id * 11 % 3001 AS id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id % 400 END AS key")
+    return spark.range(3000).selectExpr(
+        "id * 11 % 3001 AS id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id % 400 END AS key"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -33,6 +36,33 @@ def test_a_hot_key_is_spread_and_no_row_is_lost(spark, skewed, nothing_fits, how
     assert max(Counter(partition for key, partition in placed if key == 0).values()) < 300
 
 
+def test_rows_without_a_key_are_spread_too(spark, nothing_fits):
+    rows, table = spark.range(900).selectExpr("id", "if(id < 5, id, NULL) AS key"), spark.range(3).toDF("key")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = tuples(skew_join(rows, table, ["key"], "left", spread_by="id").select(F.spark_partition_id()))
+    assert len(placed) == 900 and max(Counter(placed).values()) < 300
+
+
+def test_a_large_table_is_narrowed_until_it_can_be_broadcast(spark):
+    table, batch = spark.range(5000).selectExpr("id AS key", "-id AS value"), spark.range(-3, 9).toDF("key")
+    with session_settings(spark, {"spark.newsloom.broadcastBytes": 1000}):
+        whole = Lookup(table, "key")
+        narrowed = whole.narrowed_to(batch)
+    assert narrowed.small and not whole.small
+    assert_same_rows(narrowed.attach(batch, "left", spread_by="key"), batch.join(table, "key", "left"))
+
+
+def test_terms_are_counted_without_a_shuffle(spark):
+    lists = [None, [], [None], ["a"], ["b", None, "a", "b", "", "b", None, ""]]
+    table = frame(spark, "id int, terms array<string>", [{"id": n, "terms": terms} for n, terms in enumerate(lists)])
+    counted = count_terms(table, "terms").drop("terms")
+    expected = [
+        (n, term, tf) for n, terms in enumerate(lists) for term, tf in Counter(terms).items() if term is not None
+    ]
+    assert_same_rows(counted, expected + [(n, None, None) for n in range(len(lists))])
+    assert "Exchange" not in physical_plan(counted)
+
+
 def test_rows_are_numbered_across_partitions(spark, skewed):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(skewed.select("id"), [F.desc("id")], "n", start=2**40)
@@ -45,7 +75,9 @@ def test_the_row_before_is_found_across_blocks(skewed):
     for number, key in sorted(tuples(skewed)):
         expected.append((number, last.get(key)))
         last[key] = number
-    assert_same_rows(with_previous(skewed, "key", ["id"], ["id"], block_rows=7).selectExpr("id", "previous.id AS before"), expected)
+    assert_same_rows(
+        with_previous(skewed, "key", ["id"], ["id"], block_rows=7).selectExpr("id", "previous.id AS before"), expected
+    )
 
 
 def test_top_k_cuts_each_group_before_the_shuffle(skewed):
@@ -55,7 +87,8 @@ def test_top_k_cuts_each_group_before_the_shuffle(skewed):
 
 def test_only_a_table_that_measures_small_is_broadcast(spark, skewed):
     for limit, expected in ((10**6, True), (10**3, False)):
-        with session_settings(spark, {"spark.newsloom.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        bounds = {"spark.newsloom.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": -1}
+        with session_settings(spark, bounds):
             joined = Lookup(skewed, "id").attach(spark.range(9), "inner", spread_by="id")
             assert ("Broadcast" in physical_plan(joined)) == expected
 

@@ -8,9 +8,22 @@ import numpy as np
 import pytest
 
 from newsloom.functions.labels import CATEGORIES
+from newsloom.functions.vectors import unit_rows
+from newsloom.operators import stories
 from newsloom.operators.graphs import MEMBERSHIP, merge_groups
+from newsloom.operators.regions import nearest_regions, regions_in_reach
 from newsloom.plans import enrichment, reports, search, sql
-from tests.support import article, assert_same_rows, frame, load, records, run_sql, tuples, write_dataset
+from tests.support import (
+    article,
+    assert_same_rows,
+    frame,
+    load,
+    records,
+    run_sql,
+    session_settings,
+    tuples,
+    write_dataset,
+)
 
 START = datetime(2025, 3, 7, 2, 30)
 UNUSABLE = [[], [0.0] * 64, [1.0] * 32, [0.0] * 1536, *([bad] + [1.0] * 63 for bad in (None, np.nan, np.inf, -np.inf))]
@@ -40,8 +53,11 @@ def odd_data(spark, tmp_path_factory) -> str:
     dated += [(turned(0.2 * step, 2), START + timedelta(hours=30 * step)) for step in range(40)]
     dated += [(turned(0, 4), START + timedelta(hours=48 * n, microseconds=n // 2)) for n in range(3)]
     dated += [(turned(angle, 6), START) for angle in (0, edge - 1e-6, -edge - 1e-6)]
-    dated += [(turned(0, 8), datetime(1969, 12, 31, 23)), ((5 * np.array(turned(0, 8))).tolist(), datetime(1970, 1, 1, 1))]
-    dated += [(random.standard_normal(64).tolist(), START) for _ in range(25)] + [(vector, START) for vector in UNUSABLE]
+    dated += [
+        (turned(0, 8), datetime(1969, 12, 31, 23)), ((5 * np.array(turned(0, 8))).tolist(), datetime(1970, 1, 1, 1))
+    ]
+    dated += [(random.standard_normal(64).tolist(), START) for _ in range(25)]
+    dated += [(vector, START) for vector in UNUSABLE]
     lists = [None, [], ["alone"], ["a", None, "a", "A", ""], [f"k{n}" for n in range(230)]]
     lists += [["hub", f"spoke{n}"] for n in range(40)] + [[f"link{n}", f"link{n + 1}"] for n in range(len(dated) - 45)]
     ids = (random.permutation(len(dated)) * 3 - 20).tolist()
@@ -51,7 +67,12 @@ def odd_data(spark, tmp_path_factory) -> str:
     ]
     queries = [None, *UNUSABLE, turned(0, 0), turned(3, 2), *random.standard_normal((20, 64)).tolist()]
     requests = [
-        {"request_id": n, "query_vector": vector, "viewed_url": rows[n * 3]["url"], "category": "c1" if n % 4 == 0 else None}
+        {
+            "request_id": n,
+            "query_vector": vector,
+            "viewed_url": rows[n * 3]["url"],
+            "category": "c1" if n % 4 == 0 else None,
+        }
         | {"date_to": START.date() if n % 5 == 0 else None}
         for n, vector in enumerate(queries)
     ]
@@ -85,6 +106,38 @@ def test_stories(spark, data):
     assert_same_rows(search.story_groups(spark, data), expected)
 
 
+def test_a_huge_story_is_found_exactly_with_a_fraction_of_all_comparisons(spark, tmp_path, monkeypatch):
+    random, rows = np.random.default_rng(3), []
+    # One story holds a third of the articles. The members of all stories scatter to around the edge of being linked.
+    for size in [600] + [4] * 300:
+        centre = unit(random.standard_normal(64).tolist())
+        for _ in range(size):
+            vector = centre + random.uniform(0.005, 0.045) * random.standard_normal(64)
+            moment = START + timedelta(hours=random.uniform(0, 70))
+            rows.append(article(len(rows), embedding=vector.tolist(), write_date=moment))
+    compared, link_tile = spark.sparkContext.accumulator(0), stories._link_tile
+
+    def counting(visits, partners, **rules):
+        compared.add(int(np.sum(visits["query_id"].to_numpy() < 600) * np.sum(partners["id"].to_numpy() < 600)))
+        return link_tile(visits, partners, **rules)
+
+    monkeypatch.setattr(stories, "_link_tile", counting)
+    with session_settings(spark, {"spark.newsloom.blockRows": 48}):
+        test_stories(spark, write_dataset(tmp_path, articles=rows))
+    assert 0 < compared.value < 0.5 * 600**2
+
+
+def test_every_close_vector_lies_in_a_region_in_reach(spark):
+    random = np.random.default_rng(4)
+    # In three dimensions, many close pairs lie on different sides of a border.
+    points = unit_rows(np.pad(random.standard_normal((1500, 3)), [(0, 0), (0, 61)]))
+    table = frame(spark, "id int, vector array<double>", [{"id": n, "vector": row} for n, row in enumerate(points)])
+    centres = points[:40]
+    found = sorted(tuples(table.select("id", nearest_regions(centres, 1)[0], regions_in_reach(centres, 0.95))))
+    assert all(found[b][1] in found[a][2] for a, b in np.argwhere(points @ points.T >= 0.95))
+    assert np.mean([len(row[2]) for row in found]) < len(centres) / 4
+
+
 def test_long_chains_and_hubs_merge_over_many_tasks(spark, nothing_fits):
     order = np.random.default_rng(2).permutation(150).tolist()
     edges = [*zip(order[:99], order[1:100]), *((order[100], spoke) for spoke in order[101:])]
@@ -102,7 +155,9 @@ def test_keyword_rank(spark, data):
     weights = np.zeros((len(place), len(place)))
     for (a, b), weight in edges.items():
         weights[place[a], place[b]] = weights[place[b], place[a]] = weight
-    scores = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(axis=0), np.full(len(place), 0.15 / len(place)))
+    scores = np.linalg.solve(
+        np.eye(len(place)) - 0.85 * weights / weights.sum(axis=0), np.full(len(place), 0.15 / len(place))
+    )
     expected = [(keyword, int(np.count_nonzero(weights[n])), scores[n]) for keyword, n in place.items()]
     assert_same_rows(reports.keyword_rank(spark, data), expected, tolerance=1e-7)
 
@@ -118,7 +173,8 @@ def test_exact_rankings(spark, data, plan):
 
 def recall(found: list[tuple], query_ids: list[int], ids: list[int], cosines: np.ndarray, k: int) -> float:
     """The share of an exact search's rows that was found, after checking the scores and places of all rows."""
-    row_of, column_of, lists = {q: n for n, q in enumerate(query_ids)}, {i: n for n, i in enumerate(ids)}, defaultdict(list)
+    row_of, column_of = ({number: place for place, number in enumerate(side)} for side in (query_ids, ids))
+    lists = defaultdict(list)
     for query, place, number, score in sorted(found):
         assert score == pytest.approx(cosines[row_of[query], column_of[number]], abs=1e-8)
         lists[query].append((-score, number))
@@ -128,9 +184,11 @@ def recall(found: list[tuple], query_ids: list[int], ids: list[int], cosines: np
 
 
 def test_indexed_search_finds_nearly_all_neighbours(spark, data):
-    (rows, vectors), (requests, queries) = usable(load(data, "articles")), usable(load(data, "search_requests"), "query_vector")
+    rows, vectors = usable(load(data, "articles"))
+    requests, queries = usable(load(data, "search_requests"), "query_vector")
     found = tuples(search.vector_search_indexed(spark, data))
-    assert recall(found, [r["request_id"] for r in requests], [row["id"] for row in rows], queries @ vectors.T, 10) >= 0.9
+    request_ids, ids = [request["request_id"] for request in requests], [row["id"] for row in rows]
+    assert recall(found, request_ids, ids, queries @ vectors.T, 10) >= 0.9
 
 
 def test_recommendations_hold_most_true_neighbours(spark, data):
@@ -161,8 +219,10 @@ def test_topics(spark, data):
     assert set(clusters) <= set(range(15))
     assert [found[row["id"]]["distance"] for row in rows] == pytest.approx(to_own, abs=1e-6)
     assert np.mean(to_own <= to_nearest + 1e-9) >= 0.97
-    assert to_own.sum() <= 1.05 * distances([row["category"] if row["category"] in CATEGORIES else "기타" for row in rows])[0].sum()
-    assert len({(vector.tobytes(), cluster) for vector, cluster in zip(vectors, clusters)}) == len(np.unique(vectors, axis=0))
+    categories = [row["category"] if row["category"] in CATEGORIES else "기타" for row in rows]
+    assert to_own.sum() <= 1.05 * distances(categories)[0].sum()
+    placements = {(vector.tobytes(), cluster) for vector, cluster in zip(vectors, clusters)}
+    assert len(placements) == len(np.unique(vectors, axis=0))
     assert_same_rows(enrichment.topic_clusters(spark, data), found.values())
 
 

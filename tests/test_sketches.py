@@ -12,7 +12,9 @@ from tests.support import article, frame, load, message, payload, records, run_s
 
 @pytest.fixture(scope="module")
 def odd_data(spark, tmp_path_factory) -> str:
-    dates = ["0001-01-01", "9999-12-31 23:59:59.9", "2025-03-09T02:30:00.9-00:30", "1969-12-31T23:59:59.5Z", "2025-05-26"]
+    dates = [
+        "0001-01-01", "9999-12-31 23:59:59.9", "2025-03-09T02:30:00.9-00:30", "1969-12-31T23:59:59.5Z", "2025-05-26"
+    ]
     sent = [
         message(n, payload(n, write_date=text), source_name=f"s{n}", sent_at=datetime(2025, 3, 9, 2, 30, 0, 1))
         for n, text in enumerate(dates)
@@ -43,8 +45,12 @@ def test_distinct_urls(spark, data):
 def test_delay_quantiles(spark, data):
     delays = defaultdict(list)
     for row in records(run_sql(data, sql.statement("first_messages"))):
-        written = datetime.fromisoformat(row["write_date"].isoformat(timespec="seconds") + (row["utc_offset"] or "+09:00"))
-        delays[row["source_name"]].append(int((row["sent_at"].replace(microsecond=0, tzinfo=UTC) - written).total_seconds()))
+        written = datetime.fromisoformat(
+            row["write_date"].isoformat(timespec="seconds") + (row["utc_offset"] or "+09:00")
+        )
+        delays[row["source_name"]].append(
+            int((row["sent_at"].replace(microsecond=0, tzinfo=UTC) - written).total_seconds())
+        )
     found = tuples(messages.approx_delay_quantiles(spark, data))
     assert len(found) == len(delays)
     for source, count, *quantiles, longest in found:

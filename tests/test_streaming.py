@@ -46,7 +46,9 @@ def odd_data(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("odd"),
         topic_messages=MESSAGES[::-1] + MESSAGES[:4],
         articles=[article(n, keywords=keywords, write_date=at(60 * n)) for n, keywords in enumerate(lists, 1)],
-        landing_lines=[{"line_id": n, "file_day": date(2025, 5, 26), "line_text": text} for n, text in enumerate(texts)],
+        landing_lines=[
+            {"line_id": n, "file_day": date(2025, 5, 26), "line_text": text} for n, text in enumerate(texts)
+        ],
         lexicon=[{"term": "body", "kind": "cue", "category": "로봇", "weight": 1}],
     )
 

@@ -36,7 +36,9 @@ def files_under(zone: Zone, day: date, pattern: str = "part-*") -> list[Path]:
 def fill(store: Store) -> Store:
     # The torn lines are made up for the test.
     deliver(store.archive, DAY, json.dumps({"value": record("a", "archived", hour="08")}), "{torn", "")
-    deliver(store.landing, DAY, record("a", "landed"), record("b", "first"), record("b", "second"), *[record(None, "x")] * 2)
+    deliver(
+        store.landing, DAY, record("a", "landed"), record("b", "first"), record("b", "second"), *[record(None, "x")] * 2
+    )
     deliver(store.landing, OTHER_DAY, record("b", "other day"), record("b", "other day"), "{torn")
     return store
 
@@ -125,7 +127,8 @@ def test_a_rewrite_that_writes_no_file_fails_and_keeps_the_day(store, monkeypatc
 
 def test_relanding_appends_nothing_the_second_time(spark, store):
     fill(store).articles.replace(frame(spark, "articles", [article(1, url="a"), article(2, url="lost", keywords=None)]))
-    assert tuples(archive.reland(store).select("url", "write_date", "keywords")) == [("lost", "2025-05-26 08:30:00", [])]
+    relanded = archive.reland(store).select("url", "write_date", "keywords")
+    assert tuples(relanded) == [("lost", "2025-05-26 08:30:00", [])]
     assert archive.reland(store).isEmpty()
 
 
@@ -134,7 +137,9 @@ def test_a_report_rerun_replaces_its_own_day_only(store):
     deliver(store.landing, DAY, record("c", "more"))
     deliver(store.landing, OTHER_DAY, record("d", "not reported yet"))
     reports.publish_daily_report(store, DAY)
-    assert_same_rows(store.daily_reports.read().where("section = 'total'").select("file_day", "n"), [(DAY, 6), (OTHER_DAY, 3)])
+    assert_same_rows(
+        store.daily_reports.read().where("section = 'total'").select("file_day", "n"), [(DAY, 6), (OTHER_DAY, 3)]
+    )
     assert tuples(reports.publish_category_report(store, DAY)) == [(None, 10, 1)]
     assert tuples(reports.publish_category_report(store, DAY, day=OTHER_DAY)) == [(None, 4, 1)]
 
@@ -142,7 +147,8 @@ def test_a_report_rerun_replaces_its_own_day_only(store):
 @pytest.fixture
 def older_store(tmp_path) -> Path:
     # Damaged files made up for the test.
-    dated, undated = record("a", "한", write_date="2025-04-01 10:00:00", views=3), record("b", "x", write_date="2025-02-30")
+    dated = record("a", "한", write_date="2025-04-01 10:00:00", views=3)
+    undated = record("b", "x", write_date="2025-02-30")
     files = {
         "realtime/a b%.json": f"{dated}\r\n\r\n{{torn\r\u3000{dated}\n".encode(),
         "realtime/binary.json": b"\xff\xfe",
@@ -160,7 +166,10 @@ def test_migration_from_a_folder_reports_what_it_skips(spark, store, older_store
     for _ in range(2):
         written = imports.migrate(store, read_whole_files(spark, str(older_store)), name="old-store")
     landed = [("realtime/a b%.json", line, "landing", date(2025, 4, 1)) for line in (1, 4)]
-    assert_same_rows(written.select("file_path", "line_no", "zone", "file_day"), [*landed, ("news_archive/b.json", 1, "archive", None)])
+    assert_same_rows(
+        written.select("file_path", "line_no", "zone", "file_day"),
+        [*landed, ("news_archive/b.json", 1, "archive", None)],
+    )
     assert (store.landing.read().count(), store.archive.read().count()) == (2, 1)
     skipped = [("realtime/a b%.json", 3, "not_a_json_object"), ("realtime/binary.json", None, "unreadable")]
     skipped += [(name, None, "not_a_source_file") for name in ("realtime/old/deep.json", "realtime/loud.JSON")]
@@ -171,6 +180,7 @@ def test_processing_twice_leaves_the_rows_of_one_run(spark, older_store, tmp_pat
     output = str(tmp_path / "processed")
     for _ in range(2):
         imports.process_raw(spark, f"{older_store}/*/[ab].json", output)
-    assert tuples(Table(spark, output, imports.PROCESSED, file_format="json").read()) == [("x", None, "2025-02-30", None, None, "b")]
+    processed = Table(spark, output, imports.PROCESSED, file_format="json").read()
+    assert tuples(processed) == [("x", None, "2025-02-30", None, None, "b")]
     found = Table(spark, f"{output}/fields", imports.FOUND_FIELD, file_format="json").read()
     assert_same_rows(found, [(name, "string", 1, 1.0, True) for name in ("title", "url", "write_date")])
