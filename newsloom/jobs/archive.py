@@ -12,7 +12,7 @@ from newsloom.operators.records import to_landing_records
 from newsloom.session import materialize
 from newsloom.sources.files import unique_name
 from newsloom.sources.store import Store
-from newsloom.sources.zones import Delivery
+from newsloom.sources.zones import Delivery, file_counts
 
 
 def merge_day(store: Store, day: date, files_per_day: int | None = None) -> None:
@@ -31,7 +31,9 @@ def _merge(store: Store, archived: Sequence[Delivery], landed: Sequence[Delivery
     records = materialize(both_zones(store.archive.read_deliveries(archived), store.landing.read_deliveries(landed)))
     source = F.concat_ws("-", "zone", "delivery")
     store.quarantine.append(records.where(F.isnull("url")), name=source, extra=["damaged_text"])
-    store.archive.rewrite(earliest_records(records, ["file_day", "url"], records.columns), archived, files_per_day)
+    # Sizing the files with the repeats still in saves dropping them twice.
+    files = file_counts(records.where(F.isnotnull("url")), files_per_day)
+    store.archive.rewrite(earliest_records(records, ["file_day", "url"], records.columns), archived, files)
     store.landing.retire(landed)
 
 
@@ -81,7 +83,8 @@ def merge_overdue(store: Store, before: date, files_per_day: int | None = None)
 def repair(store: Store, day: date | None = None, files_per_day: int | None = None) -> None:
     """Rewrite one archive day, or all, as compact Parquet with plain columns. Every record stays."""
     deliveries = store.archive.deliveries(day)
-    store.archive.rewrite(materialize(store.archive.read_deliveries(deliveries)), deliveries, files_per_day)
+    records = materialize(store.archive.read_deliveries(deliveries))
+    store.archive.rewrite(records, deliveries, file_counts(records, files_per_day))
 
 
 def reland(store: Store) -> DataFrame:

@@ -5,7 +5,6 @@ Tropp, 2011). The matrix stays spread over the cluster; only the basis, whose si
 held in one place.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import ColumnOrName
 from newsloom.functions.text import words
-from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows, vector_sum
+from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows
 from newsloom.operators.blocks import row_ranges
+from newsloom.operators.matrices import sum_of_batches
 from newsloom.schemas import SEARCH_WIDTH
 from newsloom.session import materialize
 
@@ -83,20 +83,13 @@ def _vocabulary(word_lists: DataFrame, max_terms: int) -> pa.Table:
 
 def _gram_times_basis(word_lists: DataFrame, model: LatentModel) -> np.ndarray:
     """``X' X B`` for the TF-IDF matrix ``X``, added up from each task's share."""
-    width = model.basis.shape[1]
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(model.basis.shape)
-        for batch in batches:
-            rows, columns, values = _tf_idf(batch["words"], model)
-            projected = _sparse_times(rows, columns, values, model.basis, batch.num_rows)
-            total += _sparse_times(columns, rows, values, projected, len(model.terms))
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"number": used, "part": from_matrix(total[used].astype(np.float32))})
-
-    parts = word_lists.mapInArrow(multiply, "number bigint, part array<float>")
-    sums = parts.groupBy("number").agg(vector_sum("part", width).alias("part")).toArrow().sort_by("number")
-    return to_matrix(sums["part"])
+
+    def share(batch: pa.RecordBatch) -> np.ndarray:
+        rows, columns, values = _tf_idf(batch["words"], model)
+        projected = _sparse_times(rows, columns, values, model.basis, batch.num_rows)
+        return _sparse_times(columns, rows, values, projected, len(model.terms))
+
+    return sum_of_batches(word_lists, share, model.basis.shape)
 
 
 def fit_latent_model(

@@ -24,9 +24,10 @@ from newsloom.operators.joins import Lookup, setting, skew_join
 from newsloom.operators.neighbours import usable_vectors
 from newsloom.session import materialize
 
-# Up to this many blocks of partners, comparing everything is cheaper than working out what can be left out.
+# Up to this many blocks in a period, comparing everything is cheaper than working out what can be left out.
 _FEW_BLOCKS = 4
 _REGIONS_PER_BLOCK = 8
+_LOT_ROWS = 1024
 
 
 def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_micros: int) -> pa.Table:
@@ -77,18 +78,20 @@ def _in_cells(articles: DataFrame, partners: DataFrame) -> tuple[DataFrame, Data
 def _link_crowded_cells(visits: DataFrame, partners: DataFrame, kernel: Kernel) -> DataFrame:
     """The ``MEMBERSHIP`` rows of all cells, at a cost that grows linearly with the largest story of each.
 
-    A first look deals a crowded cell out into blocks and links within each. That is enough to connect nearly all of
+    A first look deals a crowded cell out into lots and links within each. That is enough to connect nearly all of
     a huge story. The second, complete look then leaves out the pairs that are both in the cell's largest group.
     """
-    sizes = partners.groupBy("cell").agg(F.ceil(F.count("*") / setting(partners, BLOCK_ROWS)).alias("blocks"))
-    crowded = Lookup(materialize(sizes.where(F.col("blocks") > _FEW_BLOCKS)), "cell")
+    block_rows = setting(partners, BLOCK_ROWS)
+    sizes = partners.groupBy("cell").count().where(F.col("count") > block_rows)
+    lots = F.ceil(F.col("count") / min(block_rows, _LOT_ROWS)).alias("lots")
+    crowded = Lookup(materialize(sizes.select("cell", lots)), "cell")
     if crowded.table.isEmpty():
         return compare_within_cells(visits, partners, kernel, MEMBERSHIP)
 
     def dealt_out(rows: DataFrame, key: str) -> DataFrame:
-        # Each side has a hash of its own, so an article joins the block that it visits to the one it is filed in.
-        block = F.pmod(F.xxhash64(key, F.lit(key)), F.col("blocks"))
-        return crowded.attach(rows, "inner", spread_by=key).withColumn("cell", F.xxhash64("cell", block))
+        # Each side has a hash of its own, so an article joins the lot that it visits to the one it is filed in.
+        lot = F.pmod(F.xxhash64(key, F.lit(key)), F.col("lots"))
+        return crowded.attach(rows, "inner", spread_by=key).withColumn("cell", F.xxhash64("cell", lot))
 
     first_look = compare_within_cells(dealt_out(visits, "query_id"), dealt_out(partners, "id"), kernel, MEMBERSHIP)
     known = merge_groups(first_look)

@@ -14,6 +14,7 @@ from newsloom.schemas import RECORD_FIELDS
 from newsloom.session import materialize
 from newsloom.sources.dataset import read_table
 from newsloom.sources.store import Store
+from newsloom.sources.zones import file_counts
 
 #: The day that single-day plans work on unless they are given another.
 REPORT_DAY = date(2025, 5, 26)
@@ -104,8 +105,8 @@ def repair_archive(spark: SparkSession, data_dir: str, files_per_day: int | None
     An older writer wrapped each record in a JSON string, which hides its fields from queries. Every record stays, in
     its own day.
     """
-    zone = Store.scratch(spark).archive
-    zone.rewrite(materialize(_numbered_throughout(archive_records(spark, data_dir))), zone.deliveries(), files_per_day)
+    zone, records = Store.scratch(spark).archive, materialize(_numbered_throughout(archive_records(spark, data_dir)))
+    zone.rewrite(records, zone.deliveries(), file_counts(records, files_per_day))
     return zone.read().select("line_id", "file_day", *RECORD_FIELDS, "wrapped", "malformed")
 
 

@@ -1,6 +1,6 @@
 """Keyed tables on plain files, changed by adding folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from newsloom.sources.files import SMALL_ROW_GROUPS, Folder
 
 
+#: Once this many appends, or this many upserts, have piled up, the next one first gathers them into one folder.
+COMMITS_PER_GATHERING = 64
+
+_GATHERED = "_gathered"
+_UPSERT_COLUMNS = "_commit string, _cleared boolean"
+
+
 class _Commit(NamedTuple):
     """The parts of a commit folder's name."""
 
@@ -41,15 +48,15 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows: the last snapshot and later appends, with upserted keys taken from their last upsert."""
         commits = self._current()
-        plain = [self.folder / commit.name for commit in commits if commit.kind in ("snapshot", "append")]
+        plain = self._paths(commit for commit in commits if commit.kind in ("snapshot", "append"))
         adopted = [self.folder.read_text(f"{commit.name}/_SUCCESS") for commit in commits if commit.kind == "adopt"]
-        upserts = [self.folder / commit.name for commit in commits if commit.kind == "upsert"]
+        upserts = [commit for commit in commits if commit.kind == "upsert"]
         rows = self._scan(adopted + plain, self.schema)
         if not upserts:
             return rows
-        changes = self._scan(upserts, f"{self.schema}, _commit string, _cleared boolean")
+        changes = self._scan(self._paths(upserts), f"{self.schema}, {_UPSERT_COLUMNS}")
         latest = changes.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
-        if len(upserts) > 1:
+        if len(upserts) > 1 or upserts[0].label == _GATHERED:
             changes = changes.join(latest, [*self.key, "_commit"], "left_semi")
         parts = [rows.join(latest, self.key, "left_anti"), changes.where(F.isnull("_cleared"))]
         return reduce(DataFrame.union, (part.select(*rows.columns) for part in parts))
@@ -71,13 +78,17 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys the table has never held."""
         done = self.committed(label)
-        return self._write(self._next("append", label), rows) if done is None else done
+        if done is not None:
+            return done
+        self._gather("append", self.schema)
+        return self._write(self._next("append", label), rows)
 
     def upsert(self, rows: DataFrame, label: str | None = None, clear: DataFrame | None = None) -> DataFrame:
         """Replace all rows of each key in ``rows``. Keys listed in ``clear`` lose their old rows in any case."""
         done = self.committed(label)
         if done is not None:
             return done
+        self._gather("upsert", f"{self.schema}, {_UPSERT_COLUMNS}")
         commit = self._next("upsert", label)
         changes = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
         if clear is not None:
@@ -87,7 +98,9 @@ class Table:
 
     def committed(self, label: str | None) -> DataFrame | None:
         """The rows written under ``label``, or None if that write has not completed."""
-        paths = [self.folder / commit.name for commit in self._commits() if commit.label == label] if label else []
+        if label and not label.replace("-", "").isalnum():
+            raise ValueError(f"A label holds only letters, digits and hyphens: {label!r}")
+        paths = self._paths(self._commits(label)) if label else []
         if not paths:
             return None
         return self._scan(paths, f"{self.schema}, _cleared boolean").where(F.isnull("_cleared")).drop("_cleared")
@@ -98,20 +111,26 @@ class Table:
             self.replace(self.read())
 
     def obsolete(self) -> list[str]:
-        """The folders that a later snapshot has superseded, for the owner's retention policy to clear."""
+        """The folders that later ones have superseded, for the owner's retention policy to clear."""
         commits = self._commits()
-        return [self.folder / commit.name for commit in commits[: _last_snapshot(commits)]]
+        return self._paths(sorted(set(commits) - set(_in_force(commits))))
+
+    def _gather(self, kind: str, schema: str) -> None:
+        """Keep a long-running stream from leaving a folder per batch for every read to open. A row is copied once."""
+        single = [commit for commit in self._current() if commit.kind == kind and commit.label != _GATHERED]
+        if len(single) >= COMMITS_PER_GATHERING:
+            self._write(self._next(kind, _GATHERED), self._scan(self._paths(single), schema))
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*marker.split("/")[0].split(".")) for marker in self.folder.glob("*.*.*.*/_SUCCESS")]
+    def _commits(self, label: str = "*") -> list[_Commit]:
+        return [_Commit(*marker.split("/")[0].split(".")) for marker in self.folder.glob(f"*.*.{label}.*/_SUCCESS")]
 
     def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_last_snapshot(commits) :]
+        return _in_force(self._commits())
+
+    def _paths(self, commits: Iterable[_Commit]) -> list[str]:
+        return [self.folder / commit.name for commit in commits]
 
     def _next(self, kind: str, label: str | None) -> _Commit:
-        if label and not label.replace("-", "").isalnum():
-            raise ValueError(f"A label holds only letters, digits and hyphens: {label!r}")
         number = max((int(commit.number) for commit in self._commits()), default=0) + 1
         return _Commit(f"{number:010d}", kind, label or "_", uuid4().hex[:8])
 
@@ -125,8 +144,15 @@ class Table:
         return self.spark.read.load(paths, self.file_format, schema) if paths else empty_frame(self.spark, schema)
 
 
-def _last_snapshot(commits: list[_Commit]) -> int:
-    return max((place for place, commit in enumerate(commits) if commit.kind in ("snapshot", "adopt")), default=0)
+def _in_force(commits: list[_Commit]) -> list[_Commit]:
+    """The commits from the last whole table on, less those that have been gathered into a later one."""
+    start = max((place for place, commit in enumerate(commits) if commit.kind in ("snapshot", "adopt")), default=0)
+    gathered_up_to = {commit.kind: commit.number for commit in commits if commit.label == _GATHERED}
+    return [
+        commit
+        for commit in commits[start:]
+        if commit.label == _GATHERED or commit.number > gathered_up_to.get(commit.kind, "")
+    ]
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
@@ -37,12 +38,14 @@ def http_fetcher(
     timeout: float = TIMEOUT_SECONDS,
     pause: float = 0,
     lanes: int = 4,
+    requests_per_task: int = 8,
 ) -> Fetcher:
     """Request each link once, with no retry. A request that fails gives nulls and stops nothing.
 
     ``connect`` is called once per task for an object with the ``get`` method of a ``requests`` session. With a
     ``pause``, a host's links are spread over at most ``lanes`` tasks that together send it one request per pause.
-    Responses are stored at once, so that no later step or lost executor requests them again.
+    Without one, a task waits for ``requests_per_task`` responses at a time. Responses are stored at once, so that no
+    later step or lost executor requests them again.
     """
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +64,8 @@ def http_fetcher(
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 part = batch.slice(start, _PAGES_PER_BATCH)
-                statuses, pages = zip(*map(request, part["url"].to_pylist(), part["_host"].to_pylist()))
+                with ThreadPoolExecutor(1 if pause else requests_per_task) as pool:
+                    statuses, pages = zip(*pool.map(request, part["url"].to_pylist(), part["_host"].to_pylist()))
                 part = part.append_column("http_status", pa.array(statuses, pa.int32()))
                 yield part.append_column("html", pa.array(pages, pa.string()))
 

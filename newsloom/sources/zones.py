@@ -22,6 +22,10 @@ from newsloom.sources.tables import empty_frame
 #: A rewritten day takes one more file for each this many bytes of article text.
 TEXT_BYTES_PER_FILE = 128 * 1024 * 1024
 
+#: The number of files for each day; None stands for the undated records.
+FileCounts = dict[date | None, int]
+
+_OTHER_BYTES_PER_RECORD = 100
 _PACKED = "packed-"
 _PACKED_SCHEMA = (
     f"source_file string, line_id bigint, {RECORD}, wrapped boolean, malformed boolean, damaged_text string"
@@ -132,15 +136,8 @@ class Zone:
         self._deliver(ordered.select("file_day", "delivery", value), "text")
         return self
 
-    def rewrite(self, records: DataFrame, replaced: Sequence[Delivery], files_per_day: int | None = None) -> None:
-        """Put ``records`` in the place of the ``replaced`` deliveries, as compact Parquet. They are read twice.
-
-        A day gets ``files_per_day`` files. By default it gets one, or as many as its size calls for, so that a busy
-        day never passes through a single task.
-        """
-        text_bytes = F.coalesce(F.sum(F.octet_length("content")), F.lit(0)) + 100 * F.count("*")
-        sizes = dict(records.groupBy("file_day").agg(text_bytes).collect())
-        files = {day: files_per_day or ceil(size / TEXT_BYTES_PER_FILE) for day, size in sizes.items()}
+    def rewrite(self, records: DataFrame, replaced: Sequence[Delivery], files: FileCounts) -> None:
+        """Put ``records`` in the place of the ``replaced`` deliveries, as so many Parquet ``files`` per day."""
         name = _PACKED + unique_name()
         if files:
             columns = empty_frame(self.spark, _PACKED_SCHEMA).columns
@@ -193,7 +190,18 @@ class Zone:
         writer.partitionBy("file_day", "delivery").save(self.folder.path, file_format)
 
 
-def _file_number(files: dict[date | None, int]) -> Column:
+def file_counts(records: DataFrame, files_per_day: int | None = None) -> FileCounts:
+    """How many files to rewrite each day of ``records`` into.
+
+    Unless ``files_per_day`` is given, a day gets one, or as many as its size calls for, so that a busy day never
+    passes through a single task.
+    """
+    text_bytes = F.coalesce(F.sum(F.octet_length("content")), F.lit(0)) + _OTHER_BYTES_PER_RECORD * F.count("*")
+    sizes = records.groupBy("file_day").agg(text_bytes).collect()
+    return {day: files_per_day or ceil(size / TEXT_BYTES_PER_FILE) for day, size in sizes}
+
+
+def _file_number(files: FileCounts) -> Column:
     """The output file of a record, when each day owns as many consecutive numbers as it has files."""
     firsts = accumulate(files.values(), initial=0)
     ranges = {str(day or _UNDATED): [first, count] for (day, count), first in zip(files.items(), firsts)}

@@ -24,7 +24,8 @@ TEXTS = [
     '{"title": NaN}', '{"title": "a\tb"}', '{"other": "\\q", "title": "a"}', '{"other": [01]}', '{"title": "torn',
     '{"keywords": ["a"', "\ufeff{}",
     '{"title": 5, "category": true, "content": 1.5, "url": ["a", {"z": 1, "b": null}], '
-    '"write_date": {"b": "한", "a": 1.0}}', '{"title": "a", "title": "b", "url": "u", "url": null}', '{"Title": "a", "URL": "u"}',
+    '"write_date": {"b": "한", "a": 1.0}}',
+    '{"title": "a", "title": "b", "url": "u", "url": null}', '{"Title": "a", "URL": "u"}',
     '{"title": {"a": 1}, "x": {"a": 1, "a": 2}}',
     '{"keywords": ["a", "a", null, "", 7, [1], {"k": false}]}', '{"keywords": []}', '{"keywords": null}',
     '{"keywords": ""}', '{"keywords": "a, b", "title": "kept"}', '{"keywords": "[\\"a\\"]"}',

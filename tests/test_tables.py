@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.sources import tables
 from newsloom.sources.files import ScratchFolder
 from tests.support import assert_same_rows, frame
 
@@ -37,6 +38,23 @@ def test_the_last_upsert_of_a_key_replaces_all_its_rows(spark, table):
     assert len(table.obsolete()) == 4 and all(Path(folder).exists() for folder in table.obsolete())
 
 
+def test_many_small_writes_are_gathered_without_changing_the_table(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_PER_GATHERING", 3)
+    expected = {"base": 0}
+    table.replace(rows(spark, ("base", 0)))
+    for number in range(7):
+        table.append(rows(spark, (f"k{number}", 0)), f"append-{number}")
+        cleared = rows(spark, ("base", 0)) if number == 1 else None
+        table.upsert(rows(spark, (f"k{number // 2}", number)), f"upsert-{number}", cleared)
+        expected |= {f"k{number}": 0, f"k{number // 2}": number}
+    del expected["base"]
+    table.append(rows(spark, ("k0", 99)), "append-0")
+    assert_same_rows(table.read(), expected.items())
+    opened = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert len(opened) == 7 and len(table.obsolete()) == 12
+    assert not opened & {Path(path).name for path in table.obsolete()}
+
+
 def test_a_label_is_written_once(spark, table):
     table.append(rows(spark, ("a", 1)), "batch-1")
     assert_same_rows(table.append(rows(spark, ("a", 2)), "batch-1"), [("a", 1)])
