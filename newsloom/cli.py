@@ -16,6 +16,7 @@ from newsloom.jobs import archive, articles, imports, indexing, reports, trainin
 from newsloom.jobs.chain import run_chain
 from newsloom.jobs.collect import collect
 from newsloom.operators.articles import PAGE_SIZE, find_by_url, page
+from newsloom.operators.classifier import with_learned_category
 from newsloom.operators.consistency import both_zones, reconcile
 from newsloom.operators.enrichment import Enricher
 from newsloom.operators.hosted_model import HostedModel
@@ -59,6 +60,7 @@ _OPTIONS = {
         "help": f"enrich with hosted models instead of the local one; executors read the key from {KEY_VARIABLE}",
     },
     "--vocabulary": {"help": "the hosted models' tiktoken encoding (default: a local 50,000-token one)"},
+    "--learned-category": {"action": "store_true", "help": "take the category from the trained classifier"},
     "--held-out-from": {"type": datetime.fromisoformat, "required": True, "help": "test on articles from this time"},
     "--id": {"type": int, "required": True, "help": "the id of an article"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute' (default: catch up and end)"},
@@ -75,7 +77,9 @@ _OPTIONS = {
     "--plan": {"required": True, "help": "a function of newsloom.plans, such as reports.top_keywords"},
 }
 
-_TOPIC, _DATABASE, _MODEL = ("--kafka", "--topic"), ("--jdbc", "--db-table"), ("--model-service", "--vocabulary")
+_TOPIC = ("--kafka", "--topic")
+_DATABASE = ("--jdbc", "--db-table")
+_MODEL = ("--model-service", "--vocabulary", "--learned-category")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -104,8 +108,10 @@ def _article_scan(store: Store, args: Arguments) -> DataFrame:
 
 def _model(store: Store, args: Arguments) -> Enricher:
     if args.model_service:
-        return HostedModel(partial(ModelService, *args.model_service), named_vocabulary(args.vocabulary))
-    return training.local_model(store, read_table(store.spark, args.data, "lexicon"))
+        model = HostedModel(partial(ModelService, *args.model_service), named_vocabulary(args.vocabulary))
+    else:
+        model = training.local_model(store, read_table(store.spark, args.data, "lexicon"))
+    return with_learned_category(model, training.stored_classifier(store)) if args.learned_category else model
 
 
 def _collection_inputs(store: Store, args: Arguments) -> tuple[DataFrame, DataFrame, web.Fetcher]:

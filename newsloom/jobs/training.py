@@ -15,6 +15,29 @@ from newsloom.operators.vector_index import VectorIndex, neighbours_of_all
 from newsloom.session import materialize
 from newsloom.sources.files import spread_small_scan
 from newsloom.sources.store import Store
+from newsloom.sources.tables import Table
+
+#: The models that a store can hold, and the shape of each one's table.
+MODELS = {
+    "word-statistics": enrichment.WORD_STATISTICS,
+    "category-terms": classifier.CATEGORY_TERM,
+    "classifier": classifier.CLASSIFIER,
+    "text-vectors": latent.LATENT_TERM,
+    "topics": clustering.TOPIC_CENTRE,
+}
+
+_VECTOR_INDEX = "index/vectors"
+
+
+def _model_table(store: Store, name: str) -> Table:
+    return store.table(f"models/{name}", MODELS[name])
+
+
+def _stored(store: Store, name: str) -> DataFrame:
+    table = _model_table(store, name)
+    if table.is_new():
+        raise LookupError(f"The model {name!r} has not been trained for the store {store.root}.")
+    return table.read()
 
 
 def article_text() -> Column:
@@ -26,7 +49,7 @@ def local_model(
     store: Store, lexicon: DataFrame, embed: Callable[[str], Column] = hashed_embedding, refit: bool = False
 ) -> enrichment.LocalModel:
     """The enrichment model. Word statistics are counted from the table once, and again only on ``refit``."""
-    statistics = store.table("models/word-statistics", enrichment.WORD_STATISTICS)
+    statistics = _model_table(store, "word-statistics")
     if refit or statistics.is_new():
         statistics.replace(enrichment.word_statistics(spread_small_scan(store.articles.read())))
     return enrichment.LocalModel(lexicon, statistics.read(), embed)
@@ -34,8 +57,7 @@ def local_model(
 
 def fit_category_terms(store: Store, articles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Learn weighted cue words per category, as a proposal for the editors' word list."""
-    table = store.table("models/category-terms", classifier.CATEGORY_TERM)
-    return table.replace(classifier.telling_terms(articles, lexicon))
+    return _model_table(store, "category-terms").replace(classifier.telling_terms(articles, lexicon))
 
 
 def fit_classifier(store: Store, articles: DataFrame, held_out_from: datetime) -> DataFrame:
@@ -49,32 +71,50 @@ def fit_classifier(store: Store, articles: DataFrame, held_out_from: datetime) -
         clamp_category(F.col("category")).alias("label"),
         "content",
     )
-    model = store.table("models/classifier", classifier.CLASSIFIER)
-    model.replace(classifier.train_classifier(examples.where("NOT held_out")))
-    predictions = materialize(classifier.predict(examples, model.read()))
+    _model_table(store, "classifier").replace(classifier.train_classifier(examples.where("NOT held_out")))
+    predictions = materialize(classifier.predict(examples, stored_classifier(store)))
     store.classifier_accuracy.replace(classifier.accuracy_by_label(predictions.where("held_out")))
     return predictions
 
 
+def stored_classifier(store: Store) -> DataFrame:
+    """The last trained classifier, for ``classifier.predict`` or ``classifier.with_learned_category``."""
+    return _stored(store, "classifier")
+
+
 def fit_text_vectors(store: Store, articles: DataFrame) -> latent.LatentModel:
     """Learn compact vectors from the articles' titles and contents."""
-    table = store.table("models/text-vectors", latent.LATENT_TERM)
-    table.replace(latent.fit_latent_model(articles, article_text()).to_frame(store.spark))
-    return latent.LatentModel.from_frame(table.read())
+    model = latent.fit_latent_model(articles, article_text())
+    _model_table(store, "text-vectors").replace(model.to_frame(store.spark))
+    return stored_text_vectors(store)
+
+
+def stored_text_vectors(store: Store) -> latent.LatentModel:
+    """The last learned vector model, with which ``latent.latent_embedding`` embeds new text."""
+    return latent.LatentModel.from_frame(_stored(store, "text-vectors"))
 
 
 def fit_topic_centres(store: Store, articles: DataFrame, k: int = 15) -> clustering.Topics:
     """Cluster the stored embeddings into ``k`` topics."""
-    table = store.table("models/topics", clustering.TOPIC_CENTRE)
-    table.replace(clustering.fit_topics(materialize(usable_vectors(articles)), k).to_frame(store.spark))
-    return clustering.Topics.from_frame(table.read())
+    topics = clustering.fit_topics(materialize(usable_vectors(articles)), k)
+    _model_table(store, "topics").replace(topics.to_frame(store.spark))
+    return stored_topics(store)
+
+
+def stored_topics(store: Store) -> clustering.Topics:
+    """The last fitted topics, to which ``clustering.assign_topics`` assigns new articles."""
+    return clustering.Topics.from_frame(_stored(store, "topics"))
 
 
 def build_vector_index(store: Store, articles: DataFrame, k: int = 10, recall: float = 0.97) -> VectorIndex:
     """Index the stored embeddings for queries that may lie as far as 45 degrees from any article."""
-    path = store.path("index/vectors")
-    VectorIndex.build(materialize(usable_vectors(articles)), k, recall, query_noise=1).save(path)
-    return VectorIndex.load(store.spark, path)
+    VectorIndex.build(materialize(usable_vectors(articles)), k, recall, query_noise=1).save(store.path(_VECTOR_INDEX))
+    return stored_vector_index(store)
+
+
+def stored_vector_index(store: Store) -> VectorIndex:
+    """The last built vector index; an empty one if there is none."""
+    return VectorIndex.load(store.spark, store.path(_VECTOR_INDEX))
 
 
 def build_recommendations(store: Store, articles: DataFrame, k: int = 5) -> DataFrame:

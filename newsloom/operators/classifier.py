@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.labels import CATEGORIES, FALLBACK_CATEGORY
 from newsloom.functions.text import or_empty, words
 from newsloom.functions.vectors import vector_sum
-from newsloom.operators.enrichment import stop_terms
+from newsloom.operators.enrichment import Enricher, stop_terms
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import best_first, top_k
 from newsloom.session import materialize
@@ -83,6 +83,17 @@ def predict(texts: DataFrame, model: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def with_learned_category(enrich: Enricher, model: DataFrame) -> Enricher:
+    """An ``Enricher`` that takes the category from a trained classifier and everything else from ``enrich``."""
+
+    def enrich_and_predict(texts: DataFrame, key: str) -> DataFrame:
+        categories = predict(texts.select(key, "content"), model, key).selectExpr(key, "predicted AS _learned")
+        enriched = enrich(texts.join(categories, key), key)
+        return enriched.drop("category").withColumnRenamed("_learned", "category")
+
+    return enrich_and_predict
+
+
 def accuracy_by_label(predictions: DataFrame) -> DataFrame:
     """Per true ``label``: the articles, how many were predicted correctly, and their share."""
     counted = predictions.groupBy("label").agg(

@@ -112,7 +112,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     # Without a hub, scores arrive where their links already are, and a step takes one shuffle instead of two.
     keys = ["number", "shard"] if most_shards > 1 else ["number"]
     to_shards = ["explode(sequence(0, shards - 1)) AS shard"] if most_shards > 1 else []
-    links = _links(edges, nodes).repartition(shuffle_width(edges.sparkSession), *keys)
+    links = materialize(_links(edges, nodes)).repartition(shuffle_width(edges.sparkSession), *keys)
     base = (1 - damping) / count
     gathered = [
         F.expr("sum(share * score) AS inflow"),

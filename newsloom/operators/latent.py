@@ -73,9 +73,10 @@ def _vocabulary(word_lists: DataFrame, max_terms: int) -> pa.Table:
     """The ``max_terms`` most widespread terms among those that at least two texts share, with their ``df``."""
     terms = word_lists.select(F.explode(F.array_distinct("words")).alias("term"))
     counts = materialize(terms.groupBy("term").agg(F.count("*").alias("df")).where("df >= 2"))
-    # A histogram gives the lowest count that can still qualify, so that tasks do not each send their own best.
+    # A histogram of a few hundred bins gives a count that every term must reach, so tasks do not each send their best.
+    bins = counts.groupBy(F.floor(8 * F.log2("df"))).agg(F.min("df"), F.count("*"))
     lowest, admitted = 2, 0
-    for df, how_many in sorted(counts.groupBy("df").count().collect(), reverse=True):
+    for _, df, how_many in sorted(bins.collect(), reverse=True):
         if admitted < max_terms:
             lowest, admitted = df, admitted + how_many
     return counts.where(F.col("df") >= lowest).orderBy(F.desc("df"), "term").limit(max_terms).toArrow()

@@ -11,6 +11,7 @@ import pytest
 
 from newsloom.functions.tokens import default_vocabulary
 from newsloom.jobs import indexing
+from newsloom.jobs.articles import fill_in
 from newsloom.operators.feeds import parse_entries
 from newsloom.operators.hosted_model import HostedModel
 from newsloom.schemas import DOCUMENT_FIELDS
@@ -175,3 +176,11 @@ def test_ingestion_with_a_hosted_model_keeps_a_database_in_step(spark, store):
     expected = [(1, "로봇", ["arm", "chip"], [4, 0.5]), (2, "기타", [], [0] * 1536)]
     assert_same_rows(database.scan(["id", "category", "keywords", "embedding"]), expected)
     assert_same_rows(database.scan(), store.articles.read().select(*COLUMNS))
+
+
+def test_a_hosted_model_fills_in_only_what_is_missing(spark, store):
+    client = partial(ModelService, "http://models.example/v1", "chat", "vectors", model_session())
+    rows = [article(1), article(2, content="four", embedding=[0.0]), article(3, content="an outage", keywords=[])]
+    store.articles.replace(frame(spark, "articles", rows))
+    changed = fill_in(store, HostedModel(client, default_vocabulary()), datetime(2025, 5, 28))
+    assert tuples(changed.select("id", "category", "keywords", "embedding")) == [(2, "AI", ["chip"], [4, 0.5])]

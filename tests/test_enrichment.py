@@ -13,11 +13,13 @@ from newsloom.functions.tokens import default_vocabulary
 from newsloom.functions.vectors import sparse_embedding
 from newsloom.jobs import training
 from newsloom.jobs.articles import fill_in
+from newsloom.operators.classifier import with_learned_category
 from newsloom.operators.latent import latent_embedding
 from newsloom.operators.postings import python_analyser
 from newsloom.plans import articles, enrichment, indexing, sql
 from newsloom.plans.scratch import load_store
 from newsloom.sources.dataset import read_table
+from newsloom.sources.store import Store
 from tests.support import (
     article,
     assert_same_rows,
@@ -211,3 +213,17 @@ def test_a_stored_vector_model_embeds_new_text(spark, odd_data, store):
     texts = frame(spark, "text string", [{"text": text} for text in ("chip robot", "Robot, chip!", "unheard", None)])
     vectors = np.array([row[0] for row in tuples(texts.select(latent_embedding("text", model)))])
     assert np.linalg.norm(vectors, axis=1) == pytest.approx([1, 1, 0, 0]) and (vectors[0] == vectors[1]).all()
+
+
+def test_a_later_run_uses_the_stored_models(spark, small_data, store):
+    table, later = read_table(spark, small_data, "articles"), Store(spark, store.root)
+    with pytest.raises(LookupError, match="has not been trained"):
+        training.stored_classifier(later)
+    predictions = training.fit_classifier(store, table, enrichment.HELD_OUT_FROM)
+    topics = training.fit_topic_centres(store, table)
+    assert np.array_equal(training.stored_topics(later).centres, topics.centres)
+
+    local = training.local_model(later, read_table(spark, small_data, "lexicon"))
+    enriched = with_learned_category(local, training.stored_classifier(later))(table.select("id", "content"), "id")
+    assert_same_rows(enriched.select("id", "category"), predictions.select("id", "predicted"))
+    assert_same_rows(enriched.select("id", "keywords"), local.with_labels(table, "id").select("id", "keywords"))

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import Lookup, skew_join
+from newsloom.operators.matrices import sum_of_batches
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.operators.ranking import top_k
 from newsloom.operators.terms import count_terms
@@ -63,6 +65,17 @@ def test_terms_are_counted_without_a_shuffle(spark):
     assert "Exchange" not in physical_plan(counted)
 
 
+def test_a_matrix_is_added_up_over_many_tasks_and_strips(spark, nothing_fits):
+    def share(batch):
+        matrix = np.zeros((100, 90))
+        np.add.at(matrix, (batch["id"].to_numpy() % 7 * 16, batch["id"].to_numpy() % 90), 1)
+        return matrix
+
+    rows = spark.range(0, 1000, numPartitions=12).where("id > 200")
+    assert np.array_equal(sum_of_batches(rows, share, (100, 90)), share(rows.toArrow()))
+    assert not sum_of_batches(rows.where("id < 0"), share, (100, 90)).any()
+
+
 def test_rows_are_numbered_across_partitions(spark, skewed):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = number_rows(skewed.select("id"), [F.desc("id")], "n", start=2**40)
