@@ -28,7 +28,7 @@ from newsloom.sources import web
 from newsloom.sources.database import ArticleDatabase
 from newsloom.sources.dataset import read_table
 from newsloom.sources.model_service import KEY_VARIABLE, ModelService
-from newsloom.sources.raw_files import read_whole_files
+from newsloom.sources.raw_files import read_numbered_lines
 from newsloom.sources.search_server import SearchServer
 from newsloom.sources.store import Store
 from newsloom.sources.topics import KafkaTopic, Topic
@@ -218,7 +218,7 @@ def _reland(store: Store, args: Arguments) -> DataFrame:
 @_command("migrate", "--input", "--name")
 def _migrate(store: Store, args: Arguments) -> DataFrame:
     """Load an older store's folders into the zones."""
-    return imports.migrate(store, read_whole_files(store.spark, args.input), args.name)
+    return imports.migrate(store, read_numbered_lines(store.spark, args.input), args.name)
 
 
 @_command("process-raw", "--input")

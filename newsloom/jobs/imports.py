@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.dates import leading_day
 from newsloom.functions.text import strip
 from newsloom.operators.consistency import both_zones
-from newsloom.operators.records import field_census, file_lines, object_shapes, parse_lines
+from newsloom.operators.records import field_census, object_shapes, parse_lines
 from newsloom.session import materialize
 from newsloom.sources.files import unique_name
 from newsloom.sources.raw_files import read_lines
@@ -20,21 +20,22 @@ PROCESSED = "title string, content string, write_date string, category string, k
 FOUND_FIELD = "field_name string, json_type string, n bigint, share double, kept boolean"
 
 
-def migrate(store: Store, files: DataFrame, name: str | None = None) -> DataFrame:
+def migrate(store: Store, lines: DataFrame, name: str | None = None) -> DataFrame:
     """Load the ``*.json`` files directly inside ``SOURCE_FOLDERS`` into their zones, under each record's own day.
 
-    ``files`` holds ``(file_path, file_text)``. Every record is kept, repeated and undated ones too. Files and lines
-    that are left out are listed in ``store.migration_skips``. A second run under the same ``name`` only completes
-    the first. Returns the records as written.
+    ``lines`` come from ``read_numbered_lines`` or ``file_lines``. Every record is kept, repeated and undated ones
+    too. Files and lines that are left out are listed in ``store.migration_skips``. A second run under the same
+    ``name`` only completes the first. Returns the records as written.
     """
     name = name or unique_name()
     folder = F.regexp_extract("file_path", r"\A([^/]*)/[^/]*\.json\z", 1)
     zone = F.coalesce(*(F.when(folder == source, target) for source, target in SOURCE_FOLDERS.items()))
-    problem = F.when(zone.isNull(), "not_a_source_file").when(F.isnull("file_text"), "unreadable")
-    lines = file_lines(files.where(problem.isNull()).select("file_path", zone.alias("zone"), "file_text"))
-    parsed = materialize(parse_lines(lines.withColumn("line_text", strip("line_text"))).drop("damaged_text"))
+    wanted = lines.where(zone.isNotNull()).withColumns({"zone": zone, "line_text": strip("line_text")})
+    parsed = materialize(parse_lines(wanted).drop("damaged_text"))
 
-    bad_files = files.where(problem.isNotNull()).select("file_path", problem.alias("reason"))
+    problem = F.when(zone.isNull(), "not_a_source_file").when(F.isnull("line_no"), "unreadable")
+    files = lines.where("coalesce(line_no, 1) = 1").select("file_path", problem.alias("reason"))
+    bad_files = files.where("reason IS NOT NULL")
     bad_lines = parsed.where("malformed").selectExpr("file_path", "line_no", "'not_a_json_object' AS reason")
     store.migration_skips.append(bad_lines.unionByName(bad_files, allowMissingColumns=True), label=name)
 

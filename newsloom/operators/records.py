@@ -57,8 +57,11 @@ def to_landing_records(articles: DataFrame, as_written: bool = False) -> DataFra
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by one row per line, with ``line_no`` from 1 and ``line_text``."""
-    lines = files.select("*", F.posexplode(split_lines("file_text")).alias("line_no", "line_text"))
+    """Replace ``file_text`` by one row per line, with ``line_no`` from 1 and ``line_text``.
+
+    A file without text, one that could not be read, gives a single row of nulls.
+    """
+    lines = files.select("*", F.posexplode_outer(split_lines("file_text")).alias("line_no", "line_text"))
     return lines.drop("file_text").withColumn("line_no", F.col("line_no") + 1)
 
 
@@ -85,15 +88,12 @@ def parse_documents(files: DataFrame) -> DataFrame:
 def object_shapes(rows: DataFrame, text: str) -> DataFrame:
     """Keep the rows whose column ``text`` is one JSON object, and replace it by its ``shape``: its fields and types."""
     allow_repeated_names(rows.sparkSession)
-    names, entries = F.map_keys("_fields"), F.map_entries("_fields")
-    last_of_name = F.filter(
-        entries, lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
-    )
-    counted = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_name)
     shape = F.transform(
-        counted, lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type"))
+        F.map_entries("_fields"),
+        lambda field: F.struct(field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")),
     )
-    objects = rows.withColumn("_fields", once(parse_exactly_one(text, "map<string, variant>")))
+    # By way of a variant, a repeated name keeps only its last value.
+    objects = rows.withColumn("_fields", once(parse_exactly_one(text, "variant").try_cast("map<string, variant>")))
     return objects.where("_fields IS NOT NULL").withColumn("shape", shape).drop(text, "_fields")
 
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from newsloom.functions.text import keep_byte_order_mark
 from newsloom.jobs import archive, imports
 from newsloom.operators.consistency import both_zones, reconcile
-from newsloom.operators.records import field_census, is_misfiled, object_shapes, parse_documents, parse_lines
+from newsloom.operators.records import (
+    field_census,
+    file_lines,
+    is_misfiled,
+    object_shapes,
+    parse_documents,
+    parse_lines,
+)
 from newsloom.plans.scratch import scratch_store
 from newsloom.schemas import RECORD_FIELDS
 from newsloom.session import materialize
@@ -44,6 +51,10 @@ def zone_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _numbered_throughout(both_zones(archive_records(spark, data_dir), landing_records(spark, data_dir)))
 
 
+def _older_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_lines(read_table(spark, data_dir, "legacy_files", spread=True))
+
+
 def read_landing(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The landing records of one day or of all, with malformed and misfiled lines flagged.
 
@@ -136,14 +147,14 @@ def migrate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     Each line that is one JSON object is filed under the day of its own date, or as undated. ``migration_skips`` lists
     what is left out.
     """
-    written = imports.migrate(Store.scratch(spark), read_table(spark, data_dir, "legacy_files", spread=True))
+    written = imports.migrate(Store.scratch(spark), _older_lines(spark, data_dir))
     return written.select("file_path", "line_no", "zone", "file_day", *RECORD_FIELDS)
 
 
 def migration_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the older store's files, and return the files and lines that were left out, with the reason."""
     store = Store.scratch(spark)
-    imports.migrate(store, read_table(spark, data_dir, "legacy_files", spread=True))
+    imports.migrate(store, _older_lines(spark, data_dir))
     return store.migration_skips.read()
 
 

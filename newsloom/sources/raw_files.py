@@ -1,8 +1,9 @@
 """Folders of JSON files that other programs wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsloom.session import materialize
 from newsloom.sources.files import Folder
 
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
@@ -13,10 +14,46 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.options(**_SKIP_UNREADABLE).text(pattern).toDF("line_text")
 
 
+def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, line_no, line_text)`` for all files under ``root``, by relative path.
+
+    Files are read in parallel splits, so they may be of any size. A line's number is its place in its split plus the
+    lines of the splits before. A file that is not UTF-8 gives a single row with neither number nor text.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = materialize(
+        spark.read.options(recursiveFileLookup=True, **_SKIP_UNREADABLE)
+        .text(root)
+        .select(
+            _relative(spark, path, root).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.try_validate_utf8("value").alias("line_text"),
+        )
+    )
+    whole_file = Window.partitionBy("file_path")
+    splits = (
+        lines.groupBy("file_path", "split")
+        .agg(F.min("place").alias("first"), F.count("*").alias("n"), F.every(F.isnotnull("line_text")).alias("is_text"))
+        .withColumn("before", F.sum("n").over(whole_file.orderBy("split")) - F.col("n"))
+        .withColumn("is_text", F.every("is_text").over(whole_file))
+    )
+    numbered = lines.join(splits.where("is_text"), ["file_path", "split"]).selectExpr(
+        "file_path", "int(before + place - first + 1) AS line_no", "line_text"
+    )
+    return numbered.unionByName(splits.where("NOT is_text").select("file_path").distinct(), allowMissingColumns=True)
+
+
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """``(file_path, file_text)`` for each file under ``root``, by relative path. Text that is not UTF-8 is null."""
+    """``(file_path, file_text)`` for each file under ``root``, for files that are one JSON document each.
+
+    Text that is not UTF-8 is null.
+    """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_SKIP_UNREADABLE).load(root)
-    absolute = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
-    relative = F.substr(absolute, F.lit(len(Folder(spark, root).uri_path().rstrip("/")) + 2))
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(relative.alias("file_path"), text.alias("file_text"))
+    return files.select(_relative(spark, F.col("path"), root).alias("file_path"), text.alias("file_text"))
+
+
+def _relative(spark: SparkSession, path: Column, root: str) -> Column:
+    absolute = F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", "")
+    return F.substr(absolute, F.lit(len(Folder(spark, root).uri_path().rstrip("/")) + 2))

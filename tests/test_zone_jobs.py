@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from newsloom.jobs import archive, imports, reports
-from newsloom.sources.raw_files import read_whole_files
+from newsloom.operators.records import file_lines
+from newsloom.sources.raw_files import read_numbered_lines, read_whole_files
 from newsloom.sources.store import Store
 from newsloom.sources.tables import Table
 from newsloom.sources.zones import Zone
@@ -162,9 +163,25 @@ def older_store(tmp_path) -> Path:
     return tmp_path / "old store"
 
 
-def test_migration_from_a_folder_reports_what_it_skips(spark, store, older_store):
+def lines_of_whole_files(spark, root: str):
+    return file_lines(read_whole_files(spark, root))
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
+    texts = ["" if number % 9 == 0 else f"줄 {number} " * (number % 40) for number in range(1, 2000)]
+    (tmp_path / "큰 a+b.json").write_bytes("\r\n".join(texts).encode())
+    # A file whose very last byte is damaged, made up for the test.
+    (tmp_path / "damaged.json").write_bytes("\n".join(texts).encode() + b"\xff")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000, "spark.sql.files.openCostInBytes": 1}):
+        lines = read_numbered_lines(spark, str(tmp_path))
+    expected = [("큰 a+b.json", number, text) for number, text in enumerate(texts, 1)]
+    assert_same_rows(lines, [*expected, ("damaged.json", None, None)])
+
+
+@pytest.mark.parametrize("read", [read_numbered_lines, lines_of_whole_files])
+def test_migration_from_a_folder_reports_what_it_skips(spark, store, older_store, read):
     for _ in range(2):
-        written = imports.migrate(store, read_whole_files(spark, str(older_store)), name="old-store")
+        written = imports.migrate(store, read(spark, str(older_store)), name="old-store")
     landed = [("realtime/a b%.json", line, "landing", date(2025, 4, 1)) for line in (1, 4)]
     assert_same_rows(
         written.select("file_path", "line_no", "zone", "file_day"),
