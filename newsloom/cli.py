@@ -67,6 +67,7 @@ _OPTIONS = {
     "--lookback": {"type": float, "metavar": "MINUTES", "help": "look back this far instead of resuming from the mark"},
     "--files-per-day": {"type": int, "help": "default: one, or more for a large day"},
     "--input": {"required": True, "help": "the folder or file pattern to read"},
+    "--zone": {"choices": ("landing", "archive"), "required": True},
     "--name": {"help": "name the run, so that running it again only completes it"},
     "--url": {"help": "the exact URL of one article"},
     "--text": {"required": True, "help": "the words to look for"},
@@ -128,6 +129,12 @@ def _load(store: Store, args: Arguments) -> None:
     load_store(store, args.data, *args.tables)
 
 
+@_command("load-days", "--input", "--zone")
+def _load_days(store: Store, args: Arguments) -> DataFrame:
+    """Copy a folder of daily JSON-lines files into a zone, and list the files that were left out."""
+    return imports.load_daily_files(getattr(store, args.zone), read_numbered_lines(store.spark, args.input))
+
+
 @_command("collect", "--data", "--source", "--live", "--pause", *_TOPIC)
 def _collect(store: Store, args: Arguments) -> DataFrame:
     """Turn feeds and pages into messages on the topic."""
@@ -137,7 +144,9 @@ def _collect(store: Store, args: Arguments) -> DataFrame:
 @_command("ingest", "--data", "--interval", *_TOPIC, *_DATABASE, *_MODEL)
 def _ingest(store: Store, args: Arguments) -> None:
     """Stream the topic into the article table, the search index and the landing zone."""
-    job = Ingestion(store, _model(store, args), database=_database(store, args))
+    if database := _database(store, args):
+        articles.start_from_database(store, database)
+    job = Ingestion(store, _model(store, args), database=database)
     job.start(_topic(store, args).read_stream(), args.interval).awaitTermination()
 
 

@@ -18,12 +18,19 @@ from newsloom.operators.enrichment import Enricher
 from newsloom.operators.messages import check_messages
 from newsloom.operators.ranking import first_per_key
 from newsloom.session import materialize
+from newsloom.sources.database import ArticleDatabase
 from newsloom.sources.store import Store
 from newsloom.sources.topics import Topic
 
 _RECORD = ("title", "writer", "write_date", "utc_offset", "category", "content", "url", "keywords", "embedding")
 
 
+def start_from_database(store: Store, database: ArticleDatabase) -> None:
+    """Give a store without articles those of a database, so that their URLs are known and new ids follow theirs."""
+    if store.articles.is_new():
+        store.articles.replace(database.scan())
+
+
 def insert(store: Store, messages: DataFrame, clock: datetime) -> DataFrame:
     """Insert a batch of article records as they are, with defaults but no enrichment. Returns the inserted rows.
 

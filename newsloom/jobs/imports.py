@@ -12,6 +12,7 @@ from newsloom.sources.files import unique_name
 from newsloom.sources.raw_files import read_lines
 from newsloom.sources.store import Store
 from newsloom.sources.tables import Table
+from newsloom.sources.zones import Zone
 
 #: The older store's folders, and the zone that each is loaded into.
 SOURCE_FOLDERS = {"realtime": "landing", "news_archive": "archive"}
@@ -47,6 +48,19 @@ def migrate(store: Store, lines: DataFrame, name: str | None = None) -> DataFram
     return both_zones(**written)
 
 
+def load_daily_files(zone: Zone, lines: DataFrame) -> DataFrame:
+    """Copy files named ``…YYYY-MM-DD.json`` into a zone, each under the day in its name. Returns the files left out.
+
+    Unlike ``migrate``, this keeps every line as and where it is, so reports on those days come out as they did
+    before. ``lines`` come from ``read_numbered_lines``.
+    """
+    named_day = leading_day(F.regexp_extract("file_path", r"(\d{4}-\d\d-\d\d)\.json\z", 1))
+    dated = lines.withColumns({"file_day": named_day, "line_id": F.col("line_no")})
+    problem = F.when(F.isnull("file_day"), "no_day_in_name").when(F.isnull("line_no"), "unreadable")
+    zone.load_lines(dated.where(problem.isNull()))
+    return dated.where(problem.isNotNull()).select("file_path", problem.alias("reason")).distinct()
+
+
 def process_raw(spark: SparkSession, pattern: str, output: str) -> DataFrame:
     """Replace the JSON table at ``output`` with the six article columns of every line that ``pattern`` names.
 

@@ -2,11 +2,13 @@
 
 import json
 
+import pytest
+
 from newsloom.cli import main
 from newsloom.operators.consistency import both_zones, reconcile
 from newsloom.plans import sql
 from newsloom.sources.database import ArticleDatabase
-from tests.support import assert_same_rows, load, run_sql
+from tests.support import article, assert_same_rows, frame, load, message, payload, run_sql, write_dataset
 
 
 def test_jobs_bring_a_store_into_a_consistent_state(spark, store, small_data, capsys):
@@ -54,6 +56,32 @@ def test_the_index_is_fed_from_a_database(spark, store, small_data, tmp_path):
     assert_same_rows(store.documents.read().drop("synced_at"), run_sql(small_data, sql.statement("backfill_index")))
 
 
+def test_a_new_store_carries_on_from_a_database(spark, store, tmp_path):
+    database = ArticleDatabase.embedded(spark, str(tmp_path / "database"))
+    database.create_table()
+    database.write(frame(spark, "articles", [article(1), article(7)]))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.write(frame(spark, "articles", [article(7, url="another")]))
+    store.topic.publish(frame(spark, "topic_messages", [message(1, payload(7)), message(2, payload("new"))]))
+    main(["--store", store.root, "ingest", "--data", write_dataset(tmp_path), "--jdbc", database.url])
+    expected = [(number, f"https://news.example/{name}") for number, name in [(1, 1), (7, 7), (8, "new")]]
+    assert_same_rows(database.scan(["id", "url"]), expected)
+
+
+def test_daily_files_keep_the_day_in_their_name(spark, store, tmp_path, capsys):
+    # Torn and damaged files, made up for the test.
+    line = json.dumps({"value": json.dumps({"url": "u", "write_date": "2020-01-01", "hour": "08"})})
+    files = {"news_2025-05-26.json": f"{line}\n\n{{torn".encode(), "news_2025-05-27.json": b"\xff", "notes.json": b"{}"}
+    (tmp_path / "days").mkdir()
+    for name, content in files.items():
+        (tmp_path / "days" / name).write_bytes(content)
+    main(["--store", store.root, "load-days", "--input", str(tmp_path / "days"), "--zone", "archive"])
+    shown = capsys.readouterr().out
+    assert "unreadable" in shown and "no_day_in_name" in shown
+    loaded = store.archive.read().selectExpr("string(file_day)", "url", "malformed")
+    assert_same_rows(loaded, [("2025-05-26", "u", False), ("2025-05-26", None, True)])
+
+
 def test_models_are_trained_and_looked_up(spark, store, small_data, tmp_path):
     main(["--store", store.root, "load", "--data", small_data, "--tables", "articles"])
     main(["--store", store.root, "train-classifier", "--held-out-from", "2025-05-24"])
