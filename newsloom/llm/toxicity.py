@@ -1,6 +1,7 @@
 """Toxicity scores and offending spans from a conditional random field over words."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,22 @@ _BATCH_BYTES = 1 << 18
 
 # A cue must occur in this many toxic documents, and one document testifies for it this many times at most.
 _CUE_DOCUMENTS = 3
-_MENTIONS_PER_DOCUMENT = 3
-# Of the documents with a cue, this share is toxic.
-_CUE_PRECISION = 0.95
+_MENTIONS_PER_DOCUMENT = 5
+# Per word of text, a cue is this many times more frequent in toxic documents than in clean ones.
+_CUE_LIFT = 12
 # The accepted risk that any feature of the whole sample looks like a cue by chance.
 _FALSE_CUE_RISK = 0.05
 
+_RIDGE = 0.1
+_NEWTON_STEPS = 25
+
+
+class ToxicityModel(NamedTuple):
+    """The word ``tagger``, and the logistic ``calibration`` that turns a text's marginals into its score."""
+
+    tagger: SpanTagger
+    calibration: np.ndarray
+
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int, longest: int) -> list[Row]:
     """Up to ``size`` labelled texts in hash order, at most a third of them toxic."""
@@ -60,44 +71,74 @@ def _original(words: Words) -> np.ndarray:
     return (first[which] == np.arange(len(word))) & ~copied[words.row]
 
 
+def _tally(feature: np.ndarray, row: np.ndarray, features: int) -> list[np.ndarray]:
+    """Per feature: its documents, its mentions with a limit for each document, and all its mentions."""
+    pairs, mentions = np.unique(row * features + feature, return_counts=True)
+    limited = np.minimum(mentions, _MENTIONS_PER_DOCUMENT)
+    return [np.bincount(pairs % features, weights, features) for weights in (None, limited, mentions)]
+
+
 def _tags_from_documents(words: Words, toxic_rows: np.ndarray) -> np.ndarray:
     """Tag the cues in toxic documents: features that keep to those documents more than chance can explain."""
     in_toxic, inside = toxic_rows[words.row], np.zeros(len(words.row), bool)
     if in_toxic.all() or not in_toxic.any():
         return inside
-    original, rows = _original(words), len(toxic_rows)
+    witnesses, share = in_toxic & _original(words), in_toxic.mean()
     for hashes in words.features:
         features, feature = np.unique(hashes, return_inverse=True)
-        pairs = feature * rows + words.row
-        toxic_pairs, mentions = np.unique(pairs[in_toxic & original], return_counts=True)
-        clean_pairs, _ = np.unique(pairs[~in_toxic], return_counts=True)
-        toxic, clean = (np.bincount(own // rows, minlength=len(features)) for own in (toxic_pairs, clean_pairs))
-        evidence = np.bincount(toxic_pairs // rows, np.minimum(mentions, _MENTIONS_PER_DOCUMENT), len(features))
-        unlikely = in_toxic.mean() ** evidence * len(features) * len(words.features) < _FALSE_CUE_RISK
-        inside |= (unlikely & (toxic >= _CUE_DOCUMENTS) & (toxic >= _CUE_PRECISION * (toxic + clean)))[feature]
+        documents, toxic, mentions = _tally(feature[witnesses], words.row[witnesses], len(features))
+        _, clean, _ = _tally(feature[~in_toxic], words.row[~in_toxic], len(features))
+        total = np.maximum(toxic + clean, 1)
+        # The log-likelihood ratio against "this feature falls anywhere alike" bounds the odds of a chance result.
+        surprise = sum(n * np.log(np.maximum(n, 1) / (total * p)) for n, p in ((toxic, share), (clean, 1 - share)))
+        unlikely = surprise > np.log(len(features) * len(words.features) / _FALSE_CUE_RISK)
+        lifted = mentions / share >= _CUE_LIFT * clean / (1 - share)
+        inside |= (unlikely & lifted & (documents >= _CUE_DOCUMENTS))[feature]
     return inside & in_toxic
 
 
-def train_tagger(docs: DataFrame, labels: DataFrame, sample_size: int = 4_500, longest: int = 8_000) -> SpanTagger:
-    """Fit the tagger on at most ``sample_size`` labelled documents of at most ``longest`` code points each.
+def _evidence(words: Words, marginals: np.ndarray, texts: int) -> np.ndarray:
+    """Per text: a constant, and the logarithms of its toxic mass and of its length.
+
+    The mass sums squared marginals, so that thousands of faint suspicions in a long text do not add up to a verdict.
+    """
+    mass, length = np.bincount(words.row, marginals**2, texts), np.bincount(words.row, minlength=texts)
+    return np.column_stack([np.ones(texts), np.log1p(mass), np.log1p(length / 1000)])
+
+
+def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    weights = np.zeros(evidence.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        scores = 1 / (1 + np.exp(-evidence @ weights))
+        curvature = (evidence.T * scores * (1 - scores)) @ evidence + _RIDGE * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, evidence.T @ (toxic - scores) - _RIDGE * weights)
+    return weights
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_size: int = 4_500, longest: int = 8_000) -> ToxicityModel:
+    """Fit a model on at most ``sample_size`` labelled documents of at most ``longest`` code points each.
 
     ``labels`` is ``(doc_id, toxic)``. If it also has ``spans``, an array of ``(start, end)`` in code points, the words
     that those touch are the toxic ones. Otherwise the words are labelled from the documents' labels. Null labels and
-    texts are ignored, and a document labelled both ways is toxic. With nothing to learn from, every text scores 0.
+    texts are ignored, and a document labelled both ways is toxic. With no toxic word to learn, nothing is flagged.
     """
-    sample = _labelled_sample(docs, labels, sample_size, longest)
-    words = _sample_words(sample)
-    if "spans" in labels.columns:
-        return SpanTagger.fit(words, _tags_from_spans(words, sample))
-    return SpanTagger.fit(words, _tags_from_documents(words, np.array([row.toxic for row in sample], bool)))
+    return _fit(_labelled_sample(docs, labels, sample_size, longest), "spans" in labels.columns)
+
+
+def _fit(sample: Sequence[Row], has_spans: bool) -> ToxicityModel:
+    words, toxic = _sample_words(sample), np.array([row.toxic for row in sample], bool)
+    tags = _tags_from_spans(words, sample) if has_spans else _tags_from_documents(words, toxic)
+    tagger = SpanTagger.fit(words, tags)
+    if not tags.any():
+        return ToxicityModel(tagger, np.array([-np.inf, 0, 0]))
+    return ToxicityModel(tagger, _calibrate(_evidence(words, tagger.marginals(words), len(sample)), toxic))
 
 
-def _assess(tagger: SpanTagger, texts: pa.Array) -> pa.StructArray:
+def _assess(model: ToxicityModel, texts: pa.Array) -> pa.StructArray:
     words = Words.of(texts)
-    marginals = tagger.marginals(words)
-    # A noisy-or of the squared marginals: thousands of faint suspicions in a long text must not add up to a verdict.
-    with np.errstate(divide="ignore"):
-        scores = 1 - np.exp(np.bincount(words.row, np.log1p(-(marginals**2)), len(texts)))
+    marginals = model.tagger.marginals(words)
+    evidence = _evidence(words, marginals, len(texts))
+    scores = (evidence[:, -1] > 0) / (1 + np.exp(-(evidence * model.calibration).sum(axis=1)))
 
     inside = marginals >= 0.5
     runs = run_offsets(words.row, inside)
@@ -107,7 +148,7 @@ def _assess(tagger: SpanTagger, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), by_text], ["score", "spans"])
 
 
-def assessment(tagger: SpanTagger, text: str = "text") -> Column:
+def assessment(model: ToxicityModel, text: str = "text") -> Column:
     """A struct of a whole text's ``score``, from 0 to 1, and its toxic ``spans`` in code points, end excluded.
 
     A span is a run of words that are each more likely toxic than not. Null and wordless texts score 0.
@@ -116,18 +157,18 @@ def assessment(tagger: SpanTagger, text: str = "text") -> Column:
     @F.arrow_udf("score double, spans array<struct<start bigint, end bigint>>")
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in bounded_texts(batches, _BATCH_BYTES):
-            yield _assess(tagger, texts)
+            yield _assess(model, texts)
 
     return tag(whole_text(text))
 
 
-def score_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add, or replace, ``score`` and ``spans``. Each row is judged on its own text alone, without a shuffle."""
     name = spare_name(docs, "assessment")
-    tagged = docs.withColumn(name, assessment(tagger))
+    tagged = docs.withColumn(name, assessment(model))
     return tagged.withColumns({field: F.col(name)[field] for field in ("score", "spans")}).drop(name)
 
 
-def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score under ``threshold``, unchanged. Null and empty texts stay."""
-    return docs.where(assessment(tagger)["score"] < threshold)
+    return docs.where(assessment(model)["score"] < threshold)
