@@ -48,13 +48,13 @@ def _passages(messages: DataFrame) -> DataFrame:
 
     Mail programs wrap quotes anew, so a level's lines are joined first. Case, spacing and punctuation are ignored.
     """
-    running = F.expr(r"array_join(transform(lines, l -> if(l.depth = depth AND trim(l.text) != '', l.text, '\n')), ' ')")
+    level = F.expr(r"transform(lines, l -> if(l.depth = depth AND trim(l.text) != '', l.text, '\n'))")
+    sentences = F.split(F.array_join(level, " "), _PASSAGE_END)
     own_lines = F.expr("filter(lines, l -> l.depth = depth AND depth = 0).text")
     plain = F.lower(F.regexp_replace("passage", r"[^\p{L}\p{N}]+", ""))
     return (
         messages.selectExpr("number", "board", "lines", "explode(array_distinct(lines.depth)) AS depth")
-        .select("number", "board", "depth", F.explode(F.array_union(F.split(running, _PASSAGE_END), own_lines)))
-        .withColumnRenamed("col", "passage")
+        .select("number", "board", "depth", F.explode(F.array_union(sentences, own_lines)).alias("passage"))
         .select("number", "board", "depth", once(plain).alias("plain"))
         .where("plain != ''")
         .selectExpr("number", "depth", "xxhash64(board, plain) AS key", "length(plain) AS weight")
@@ -92,7 +92,7 @@ def _quoted_parents(messages: DataFrame) -> DataFrame:
 
 
 def _tour(replies: DataFrame) -> DataFrame:
-    """A walk around each reply tree. Step ``2n`` enters message ``n``, ``2n + 1`` leaves it, and ``back`` came before."""
+    """A walk around each tree: step ``2n`` enters message ``n``, ``2n + 1`` leaves it, and ``back`` came before."""
     children = replies.where("parent IS NOT NULL").withColumnRenamed("parent", "key")
     elder = _with_latest_before(children, F.col("number")).selectExpr("number", "latest AS elder")
     youngest = children.groupBy("key").agg(F.max("number")).toDF("number", "youngest")
@@ -108,17 +108,13 @@ def _reply_order(replies: DataFrame) -> DataFrame:
     The tour is ranked by pointer jumping (Wyllie, 1979), in rounds that grow with the logarithm of the largest
     thread. No two steps point at the same one, so no join has a hot key, whatever the shape of the trees.
     """
-    walking = materialize(_tour(replies))
-    arrived = walking.where("back IS NULL")
-    while walking.where("back IS NOT NULL").count():
-        # A step that arrived two rounds ago is no longer pointed at.
-        behind = walking.select(F.col("step").alias("back"), F.struct("*").alias("behind"))
-        walking = materialize(
-            walking.join(behind, "back").selectExpr(
-                "step", "behind.back", "entered + behind.entered AS entered", "level + behind.level AS level", "behind.root"
-            )
-        )
-        arrived = arrived.unionByName(walking.where("back IS NULL"))
+    steps = materialize(_tour(replies))
+    walking, arrived = steps.where("back IS NOT NULL"), steps.where("back IS NULL")
+    while walking.count():
+        behind = walking.unionByName(arrived).select(F.col("step").alias("back"), F.struct("*").alias("behind"))
+        sums = (f"{name} + behind.{name} AS {name}" for name in ("entered", "level"))
+        steps = materialize(walking.join(behind, "back").selectExpr("step", "behind.back", *sums, "behind.root"))
+        walking, arrived = steps.where("back IS NOT NULL"), arrived.unionByName(steps.where("back IS NULL"))
     entries = arrived.where("step % 2 = 0")
     return entries.selectExpr("step div 2 AS number", "root", "entered - 1 AS position", "level - 1 AS depth")
 
@@ -165,6 +161,7 @@ def conversations(threaded: DataFrame, template: str = CHAT_TEMPLATE, part_turns
     """
     turns = F.sort_array(F.collect_list(F.struct("position", "depth", "message_id", "reply_to", "role", "text")))
     spoken = F.filter("messages", lambda turn: turn["text"].rlike(r"\S"))
-    written = F.transform(spoken, lambda one: F.format_string(template, F.ifnull(one["role"], F.lit("user")), one["text"]))
+    anyone = F.lit("user")
+    written = F.transform(spoken, lambda turn: F.format_string(template, F.ifnull(turn["role"], anyone), turn["text"]))
     parts = threaded.groupBy("board", "thread", F.expr(f"position div {part_turns}").alias("part"))
     return parts.agg(turns.alias("messages")).withColumn("text", F.array_join(written, ""))
