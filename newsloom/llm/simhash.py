@@ -52,7 +52,8 @@ def _embedded(prints: DataFrame, segment_bits: int) -> DataFrame:
     """Add ``point``, which holds each segment's count in unary: ``bit_count(p ^ q)`` is a Manhattan distance."""
     count = f"bit_count(shiftrightunsigned(fingerprint, low) & {(1 << segment_bits) - 1}L)"
     unary = f"shiftleft(shiftleft(1L, {count}) - 1, low)"
-    return prints.withColumn("point", F.expr(f"aggregate(sequence(0, 63, {segment_bits}), 0L, (p, low) -> p | {unary})"))
+    point = f"aggregate(sequence(0, 63, {segment_bits}), 0L, (so_far, low) -> so_far | {unary})"
+    return prints.withColumn("point", F.expr(point))
 
 
 def _grid_entries(points: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
@@ -69,7 +70,7 @@ def _grid_entries(points: DataFrame, max_distance: int, segment_bits: int) -> Da
     signed = F.array(*(F.lit(mask - (mask >> 63 << 64)).cast("long") for mask in masks))
     cells = points.select("*", F.posexplode(signed).alias("grid", "mask")).withColumn("cell", F.expr("point & mask"))
     # Adding one to a unary count and keeping the segment's bits gives the next bit, or nothing if it is full.
-    step = f"shiftleft((shiftrightunsigned(cell, low) + 1) & {ones}L, low)"
+    step = f"shiftleft(((shiftrightunsigned(cell, low) & {ones}L) + 1) & {ones}L, low)"
     steps = f"array_remove(transform(sequence(grid * {segment_bits}, 63, {grids * segment_bits}), low -> {step}), 0L)"
     return cells.selectExpr("*", f"posexplode(concat(array(0L, 0L), {steps})) AS (place, step)").selectExpr(
         "xxhash64(grid, cell | step) AS bucket", "place > 0 AS visitor", "node", "fingerprint", "point"
