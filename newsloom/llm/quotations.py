@@ -4,6 +4,8 @@ Messages are ``(message_id, board, sent, role, text)``. A reply can only answer
 which may be a mailing list, a forum or a single chat. The first three columns may be of any sortable type.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ _PASSAGE_END = r"\n|(?<=[.!?])\s|(?<=[。！？])"
 # No window holds the rows of more messages than this.
 _BLOCK_MESSAGES = 65_536
 
+# The reply tree is a few numbers per message, and needs far fewer tasks than the texts do.
+_STEPS_PER_TASK = 50_000
+
 
 def parse_quotes(text: Column) -> Column:
     """A text's lines as ``(depth, text)``: the number of leading ``>``, and a quoted line without them.
@@ -108,12 +113,14 @@ def _reply_order(replies: DataFrame) -> DataFrame:
     The tour is ranked by pointer jumping (Wyllie, 1979), in rounds that grow with the logarithm of the largest
     thread. No two steps point at the same one, so no join has a hot key, whatever the shape of the trees.
     """
-    steps = materialize(_tour(replies))
+    tasks = ceil(2 * replies.count() / _STEPS_PER_TASK) or 1
+    steps = materialize(_tour(replies.coalesce(tasks)).coalesce(tasks))
     walking, arrived = steps.where("back IS NOT NULL"), steps.where("back IS NULL")
-    while walking.count():
+    while tasks := ceil(walking.count() / _STEPS_PER_TASK):
         behind = walking.unionByName(arrived).select(F.col("step").alias("back"), F.struct("*").alias("behind"))
         sums = (f"{name} + behind.{name} AS {name}" for name in ("entered", "level"))
-        steps = materialize(walking.join(behind, "back").selectExpr("step", "behind.back", *sums, "behind.root"))
+        jumped = walking.join(behind, "back").selectExpr("step", "behind.back", *sums, "behind.root")
+        steps = materialize(jumped.coalesce(tasks))
         walking, arrived = steps.where("back IS NOT NULL"), arrived.unionByName(steps.where("back IS NULL"))
     entries = arrived.where("step % 2 = 0")
     return entries.selectExpr("step div 2 AS number", "root", "entered - 1 AS position", "level - 1 AS depth")
