@@ -1,8 +1,8 @@
 """Compact text vectors learned from the collection itself, by latent semantic analysis.
 
 The leading singular vectors of the TF-IDF matrix are found by randomised subspace iteration (Halko, Martinsson and
-Tropp, 2011). The matrix stays spread over the cluster; only the basis, whose size is fixed by ``max_terms``, is ever
-held in one place.
+Tropp, 2011). Every word is hashed to one of ``FEATURES`` columns, so the basis has a fixed size however many words
+there are. The matrix itself stays spread over the cluster.
 """
 
 from typing import NamedTuple
@@ -21,13 +21,15 @@ from newsloom.operators.matrices import sum_of_batches
 from newsloom.schemas import SEARCH_WIDTH
 from newsloom.session import materialize
 
-LATENT_TERM = "term string, idf double, direction array<float>"
+FEATURES = 65_536
+
+LATENT_TERM = "term int, idf double, direction array<float>"
 
 _OVERSAMPLING = 16
 
 
 class LatentModel(NamedTuple):
-    """The known ``terms``, their inverse document frequencies, and one row of the ``basis`` for each."""
+    """The hashed ``terms`` that occurred, their inverse document frequencies, and a ``basis`` row for each."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -69,17 +71,8 @@ def _sparse_times(
     return product
 
 
-def _vocabulary(word_lists: DataFrame, max_terms: int) -> pa.Table:
-    """The ``max_terms`` most widespread terms among those that at least two texts share, with their ``df``."""
-    terms = word_lists.select(F.explode(F.array_distinct("words")).alias("term"))
-    counts = materialize(terms.groupBy("term").agg(F.count("*").alias("df")).where("df >= 2"))
-    # A histogram of a few hundred bins gives a count that every term must reach, so tasks do not each send their best.
-    bins = counts.groupBy(F.floor(8 * F.log2("df"))).agg(F.min("df"), F.count("*"))
-    lowest, admitted = 2, 0
-    for _, df, how_many in sorted(bins.collect(), reverse=True):
-        if admitted < max_terms:
-            lowest, admitted = df, admitted + how_many
-    return counts.where(F.col("df") >= lowest).orderBy(F.desc("df"), "term").limit(max_terms).toArrow()
+def _hashed_words(text: ColumnOrName) -> Column:
+    return F.transform(words(text), lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
 
 
 def _gram_times_basis(word_lists: DataFrame, model: LatentModel) -> np.ndarray:
@@ -93,12 +86,11 @@ def _gram_times_basis(word_lists: DataFrame, model: LatentModel) -> np.ndarray:
     return sum_of_batches(word_lists, share, model.basis.shape)
 
 
-def fit_latent_model(
-    texts: DataFrame, text: ColumnOrName, width: int = SEARCH_WIDTH, max_terms: int = 32_768, passes: int = 2
-) -> LatentModel:
-    """Learn ``width`` directions from every text in ``passes`` passes."""
-    word_lists = materialize(texts.select(words(text).alias("words")))
-    vocabulary = _vocabulary(word_lists, max_terms)
+def fit_latent_model(texts: DataFrame, text: ColumnOrName, width: int = SEARCH_WIDTH, passes: int = 2) -> LatentModel:
+    """Learn ``width`` directions from every word of every text in ``passes`` passes."""
+    word_lists = materialize(texts.select(_hashed_words(text).alias("words")))
+    mentions = word_lists.select(F.explode(F.array_distinct("words")).alias("term"))
+    vocabulary = mentions.groupBy("term").agg(F.count("*").alias("df")).toArrow().sort_by("term")
     terms, idf = vocabulary["term"].combine_chunks(), np.log((texts.count() + 1) / vocabulary["df"].to_numpy())
     basis = np.random.default_rng(0).standard_normal((len(terms), width + _OVERSAMPLING), np.float32)
     for _ in range(passes if len(terms) else 0):
@@ -115,4 +107,4 @@ def latent_embedding(text: ColumnOrName, model: LatentModel) -> Column:
         projected = _sparse_times(*_tf_idf(word_lists, model), model.basis, len(word_lists))
         return from_matrix(unit_rows(projected).astype(np.float32))
 
-    return F.arrow_udf(embed, "array<float>")(words(text))
+    return F.arrow_udf(embed, "array<float>")(_hashed_words(text))
