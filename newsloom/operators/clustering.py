@@ -19,21 +19,26 @@ from newsloom.schemas import SEARCH_WIDTH
 
 TOPIC_CENTRE = "cluster_no int, centre array<double>, mean array<double>"
 
-# Vectors are added up as integers of this scale, so that a sum does not depend on the order of its terms.
-_FIXED_POINT = 2**24
-_SEED_SAMPLE_PER_CENTRE = 256
+#: Vectors are added up as integers of this scale, so that a sum does not depend on the order of its terms.
+FIXED_POINT = 2**24
+
+_CANDIDATES_PER_CENTRE = 16
 _SEED_ATTEMPTS = 8
 
 
-def sample_of(vectors: DataFrame, wanted: int, total: int) -> DataFrame:
-    """About ``wanted`` of ``total`` rows, chosen by a hash of the id and so the same on every run."""
-    return vectors.where(F.xxhash64("id") / 2.0**64 + 0.5 <= wanted / total)
+def starting_points(vectors: DataFrame, count: int, away_from: np.ndarray | None = None) -> np.ndarray:
+    """Up to ``count`` unit vectors for centres to start from, the same on every run.
+
+    Every row takes part in the draw, with a chance that follows its squared distance from ``away_from`` if given.
+    """
 
+    def distances(lists: pa.Array) -> pa.Array:
+        return pa.array((2 - 2 * (unit_rows(to_matrix(lists)) @ away_from.T).max(axis=1)).round(6).clip(1e-12))
 
-def sample_matrix(vectors: DataFrame, wanted: int, total: int) -> np.ndarray:
-    """A reproducible sample of at most ``wanted`` unit vectors."""
-    drawn = sample_of(vectors, 2 * wanted + 64, total).orderBy(F.xxhash64("id")).limit(wanted)
-    return unit_rows(to_matrix(drawn.select("vector").toArrow()["vector"]))
+    wait = -F.log(F.xxhash64("id", F.lit(away_from is None)) / 2.0**64 + 0.5)
+    wait = wait if away_from is None else wait / F.arrow_udf(distances, "double")("vector")
+    drawn = vectors.select("vector", wait.alias("wait")).orderBy("wait").limit(count)
+    return unit_rows(to_matrix(drawn.toArrow()["vector"]))
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
@@ -50,7 +55,7 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray, count: int = 1) ->
     return found
 
 
-def _group_sums(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def group_sums(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The groups that occur, and the sum of each one's rows."""
     present, places = np.unique(groups, return_inverse=True)
     return present, np.column_stack([np.bincount(places, column) for column in values.T])
@@ -58,10 +63,11 @@ def _group_sums(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
 
 def move_centres(
     vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray | None = None
-) -> tuple[np.ndarray, float]:
+) -> tuple[np.ndarray, np.ndarray, float]:
     """One pass of Lloyd's algorithm, in which a task sends on only its sums per centre.
 
-    Returns the mean of each centre's rows, and the share of rows that had another centre among the ``earlier`` ones.
+    Returns the mean and the number of each centre's rows, and the share of all rows that had another centre among
+    the ``earlier`` ones.
     """
     width = centres.shape[1]
 
@@ -71,8 +77,8 @@ def move_centres(
             points = unit_rows(to_matrix(batch["vector"]))
             cells = nearest_centres(points, centres)[:, 0]
             moved = cells != (-1 if earlier is None else nearest_centres(points, earlier)[:, 0])
-            terms = np.column_stack([np.rint(points * _FIXED_POINT), np.ones(len(points)), moved])
-            present, sums = _group_sums(cells, terms)
+            terms = np.column_stack([np.rint(points * FIXED_POINT), np.ones(len(points)), moved])
+            present, sums = group_sums(cells, terms)
             totals[present] += sums.astype(np.int64)
         used = np.flatnonzero(totals[:, width])
         yield pa.record_batch({"cell": used, "sums": from_matrix(totals[used])})
@@ -80,28 +86,31 @@ def move_centres(
     partial = vectors.select("vector").mapInArrow(add_up, "cell bigint, sums array<bigint>")
     table = partial.groupBy("cell").agg(vector_sum("sums", width + 2).alias("sums")).toArrow()
     totals, means = to_matrix(table["sums"]), centres.copy()
-    means[table["cell"].to_numpy()] = totals[:, :width] / totals[:, [width]] / _FIXED_POINT
-    return means, totals[:, width + 1].sum() / totals[:, width].sum()
+    means[table["cell"].to_numpy()] = totals[:, :width] / totals[:, [width]] / FIXED_POINT
+    counts = np.bincount(table["cell"].to_numpy(), totals[:, width], len(centres))
+    return means, counts, totals[:, width + 1].sum() / counts.sum()
 
 
-def _seed_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), each settled on the sample."""
-    random = np.random.default_rng(0)
+def _seed_centres(vectors: DataFrame, k: int) -> np.ndarray:
+    """Scalable k-means++ (Bahmani et al., 2012): draw many candidates, let all rows weigh them, and keep ``k``."""
+    candidates = starting_points(vectors, k * _CANDIDATES_PER_CENTRE)
+    candidates = np.vstack([candidates, starting_points(vectors, len(candidates), away_from=candidates)])
+    means, counts, _ = move_centres(vectors, candidates)
+    points, weights, random = means[counts > 0], counts[counts > 0], np.random.default_rng(0)
+    lengths = np.einsum("ij,ij->i", points, points)
+    apart = (lengths[:, None] + lengths - 2 * points @ points.T).round(9).clip(0)
 
     def attempt() -> tuple[float, np.ndarray]:
-        centres = points[[random.integers(len(points))]]
-        distances = 2 - 2 * points @ centres[0]
-        while len(centres) < k and distances.max() > 1e-9:
-            weights = np.where(distances > 1e-9, distances, 0)
-            trials = points[random.choice(len(points), 4, p=weights / weights.sum())]
-            outcomes = np.minimum(distances, 2 - 2 * trials @ points.T)
-            best = outcomes.sum(axis=1).argmin()
-            centres, distances = np.vstack([centres, trials[best]]), outcomes[best]
+        chosen = [random.choice(len(points), p=weights / weights.sum())]
+        while len(chosen) < k and (distances := apart[chosen].min(axis=0)).any():
+            trials = random.choice(len(points), 4, p=weights * distances / (weights @ distances))
+            chosen.append(trials[(np.minimum(distances, apart[trials]) @ weights).argmin()])
+        centres = points[chosen]
         for _ in range(15):
             members = np.eye(len(centres))[nearest_centres(points, centres)[:, 0]]
             members = members[:, members.any(axis=0)]
-            centres = members.T @ points / members.sum(axis=0)[:, None]
-        return ((points - members @ centres) ** 2).sum(), centres
+            centres = members.T * weights @ points / (weights @ members)[:, None]
+        return weights @ ((points - members @ centres) ** 2).sum(axis=1), centres
 
     return min((attempt() for _ in range(_SEED_ATTEMPTS)), key=lambda outcome: outcome[0])[1]
 
@@ -124,18 +133,17 @@ class Topics(NamedTuple):
 
 
 def fit_topics(vectors: DataFrame, k: int = 15, max_moving: float = 0.01, max_passes: int = 100) -> Topics:
-    """k-means over all rows, seeded from a sample, until one more pass would move at most ``max_moving`` of them."""
-    total = vectors.count()
-    if total == 0:
+    """k-means over all rows, until one more pass would move at most ``max_moving`` of them. Fails if none does."""
+    if vectors.isEmpty():
         return Topics(np.empty((0, SEARCH_WIDTH)), np.empty((0, SEARCH_WIDTH)))
-    centres = _seed_centres(sample_matrix(vectors, k * _SEED_SAMPLE_PER_CENTRE, total), k)
-    means, _ = move_centres(vectors, centres)
+    centres = _seed_centres(vectors, k)
+    means, _, moving = move_centres(vectors, centres)
     for _ in range(max_passes):
-        next_means, moving = move_centres(vectors, means, earlier=centres)
+        next_means, _, moving = move_centres(vectors, means, earlier=centres)
         if moving <= max_moving:
-            break
+            return Topics(centres, means)
         centres, means = means, next_means
-    return Topics(centres, means)
+    raise RuntimeError(f"The topics have not settled: {moving:.1%} of the articles still move after {max_passes} passes.")
 
 
 def assign_topics(vectors: DataFrame, topics: Topics) -> DataFrame:
@@ -158,7 +166,7 @@ def category_centres(vectors: DataFrame) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["category"].dictionary_encode()
-            present, sums = _group_sums(labels.indices.to_numpy(), unit_rows(to_matrix(batch["vector"])))
+            present, sums = group_sums(labels.indices.to_numpy(), unit_rows(to_matrix(batch["vector"])))
             yield pa.record_batch({"category": labels.dictionary.take(present), "vector": from_matrix(sums)})
 
     partial = vectors.select("category", "vector").mapInArrow(add_up, "category string, vector array<double>")

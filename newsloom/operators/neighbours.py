@@ -12,23 +12,34 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import is_usable, to_matrix, unit_rows
 from newsloom.operators.blocks import compare_with_all, row_ranges
 from newsloom.operators.ranking import best_first, top_k
+from newsloom.schemas import SEARCH_WIDTH
 
 #: What ``closest`` returns.
 MATCH = "query_id bigint, id bigint, score double"
 
+#: A request's filters, and the facts of an article that they test, as ``closest`` takes them.
+QUERY_FILTERS = (
+    "category AS wanted_category",
+    f"coalesce(unix_date(date_from), {-(2**31)}) AS first_day",
+    f"coalesce(unix_date(date_to), {2**31 - 1}) AS last_day",
+)
+FILTERED_FACTS = ("category", "unix_date(date(write_date)) AS day")
 
-def usable_vectors(articles: DataFrame, *columns: str) -> DataFrame:
+
+def usable_vectors(articles: DataFrame, *columns: str, width: int = SEARCH_WIDTH) -> DataFrame:
     """The ``id``, the embedding as ``vector`` and the given expressions of each article whose embedding is usable."""
-    return articles.where(is_usable("embedding")).selectExpr("id", "embedding AS vector", *columns)
+    return articles.where(is_usable("embedding", width)).selectExpr("id", "embedding AS vector", *columns)
 
 
 def closest(queries: pa.Table, candidates: pa.Table, k: int, carried: Sequence[str] = ()) -> pa.Table:
     """The kernel: each query's ``k`` best candidates, with scores equal to nine decimals going to the lower id.
 
-    Queries may bring a request's filters, and an ``own_id`` that they must not be matched with.
+    Queries may bring a request's filters, and an ``own_id`` that they must not be matched with. Ids may be of any
+    sortable type.
     """
+    ranks = pc.rank(candidates["id"]).to_numpy()
     left, right = unit_rows(to_matrix(queries["vector"])), unit_rows(to_matrix(candidates["vector"]))
-    ids, k, ruled_out = candidates["id"].to_numpy(), min(k, len(right)), _exclusions(queries, candidates)
+    k, ruled_out = min(k, len(right)), _exclusions(queries, candidates)
     kept = []
     for part in row_ranges(len(left), len(right)):
         scores = left[part] @ right.T
@@ -36,11 +47,11 @@ def closest(queries: pa.Table, candidates: pa.Table, k: int, carried: Sequence[s
             scores[rule(part)] = -np.inf
         cutoff = np.maximum(np.partition(scores, -k, axis=1)[:, -k] - 2e-9, -2)
         rows, columns = np.divmod(np.flatnonzero(scores >= cutoff[:, None]), len(right))
-        order = np.lexsort((ids[columns], -np.rint(scores[rows, columns] * 1e9), rows))
+        order = np.lexsort((ranks[columns], -np.rint(scores[rows, columns] * 1e9), rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         kept.append((rows[best] + part.start, columns[best], scores[rows[best], columns[best]]))
     rows, columns, scores = map(np.concatenate, zip(*kept))
-    matches = {"query_id": queries["query_id"].take(rows), "id": ids[columns], "score": scores}
+    matches = {"query_id": queries["query_id"].take(rows), "id": candidates["id"].take(columns), "score": scores}
     return pa.table(matches | {name: candidates[name].take(columns) for name in carried})
 
 
@@ -48,8 +59,8 @@ def _exclusions(queries: pa.Table, candidates: pa.Table) -> list:
     """Functions that tell, for a range of queries, which candidates each of them rules out."""
     rules = []
     if "own_id" in queries.column_names:
-        own, ids = queries["own_id"].to_numpy(), candidates["id"].to_numpy()
-        rules.append(lambda part: own[part, None] == ids)
+        own = pc.index_in(queries["own_id"], candidates["id"].combine_chunks()).fill_null(-1).to_numpy()
+        rules.append(lambda part: own[part, None] == np.arange(candidates.num_rows))
     if "wanted_category" in queries.column_names:
         labels = queries["wanted_category"].drop_null().unique()
         wanted = pc.index_in(queries["wanted_category"], labels).fill_null(-1).to_numpy()
@@ -65,32 +76,28 @@ def _exclusions(queries: pa.Table, candidates: pa.Table) -> list:
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, carried: Sequence[str] = ()) -> DataFrame:
     """Each query's ``k`` best candidates with their ``place``, ``score`` and ``carried`` columns."""
-    schema = ", ".join([MATCH, *(f"{name} {kind}" for name, kind in candidates.select(*carried).dtypes)])
+    kinds = dict(candidates.dtypes) | {"query_id": dict(queries.dtypes)["query_id"], "score": "double"}
+    schema = ", ".join(f"{name} {kinds[name]}" for name in ("query_id", "id", "score", *carried))
     matches = compare_with_all(queries, candidates, partial(closest, k=k, carried=carried), schema)
     return top_k(matches, ["query_id"], [best_first("score"), "id"], k)
 
 
-def request_vectors(requests: DataFrame, *columns: str) -> DataFrame:
+def request_vectors(requests: DataFrame, *columns: str, width: int = SEARCH_WIDTH) -> DataFrame:
     """The requests with a usable vector, as queries."""
-    usable = requests.where(is_usable("query_vector"))
+    usable = requests.where(is_usable("query_vector", width))
     return usable.selectExpr("request_id AS query_id", "query_vector AS vector", *columns)
 
 
-def rank_by_vector(requests: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
+def rank_by_vector(requests: DataFrame, articles: DataFrame, k: int = 10, width: int = SEARCH_WIDTH) -> DataFrame:
     """The ``k`` articles nearest to each request's vector among those that meet its filters."""
-    queries = request_vectors(
-        requests,
-        "category AS wanted_category",
-        f"coalesce(unix_date(date_from), {-(2**31)}) AS first_day",
-        f"coalesce(unix_date(date_to), {2**31 - 1}) AS last_day",
-    )
-    candidates = usable_vectors(articles, "url", "category", "unix_date(date(write_date)) AS day")
+    queries = request_vectors(requests, *QUERY_FILTERS, width=width)
+    candidates = usable_vectors(articles, "url", *FILTERED_FACTS, width=width)
     matches = nearest(queries, candidates, k, ["url"])
     return matches.select(F.col("query_id").alias("request_id"), "place", "id", "url", "score")
 
 
-def most_similar(viewed: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
+def most_similar(viewed: DataFrame, articles: DataFrame, k: int = 10, width: int = SEARCH_WIDTH) -> DataFrame:
     """The ``k`` other articles nearest to each viewed one."""
-    queries = usable_vectors(viewed).selectExpr("id AS query_id", "id AS own_id", "vector")
-    matches = nearest(queries, usable_vectors(articles, "url"), k, ["url"])
+    queries = usable_vectors(viewed, width=width).selectExpr("id AS query_id", "id AS own_id", "vector")
+    matches = nearest(queries, usable_vectors(articles, "url", width=width), k, ["url"])
     return matches.select(F.col("query_id").alias("viewed_id"), "place", "id", "url", "score")

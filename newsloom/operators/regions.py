@@ -1,71 +1,174 @@
-"""Regions of the vector space: each holds the unit vectors that are nearer to its centre than to any other."""
+"""Regions of the vector space: each holds the unit vectors that are nearer to its centre than to any other.
+
+A first level of centres goes to every task. A region with too many rows is split again, and so on, by centres that
+stay in a table. So cells keep their size however large the data grow. All centres are fitted on all rows.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows
-from newsloom.operators.blocks import row_ranges
-from newsloom.operators.clustering import move_centres, nearest_centres, sample_of
+from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows, vector_sum
+from newsloom.operators.blocks import compare_within_cells, row_ranges
+from newsloom.operators.clustering import FIXED_POINT, group_sums, move_centres, nearest_centres, starting_points
+from newsloom.operators.joins import Lookup, setting
+from newsloom.operators.ranking import top_k
+from newsloom.session import materialize
 
-#: Bounds the centres, which every task receives, at 32 MB.
-MAX_REGIONS = 65_536
+#: The session setting for the most parts that one split makes, with its default.
+FAN_OUT = ("spark.newsloom.fanOut", 1000)
 
 #: Far more than single precision can be off by in a cosine.
 SINGLE_PRECISION_MARGIN = 1e-4
 
-_TRAINING_ROWS_PER_REGION = 100
-_TRAINING_PASSES = 2
+#: Lists, for each of some unit vectors, the numbers of the centres that it is sent to.
+Route = Callable[[np.ndarray, np.ndarray], pa.ListArray]
 
+_FITTING_PASSES = 2
 
-def spaced_out(seeds: np.ndarray, max_cosine: float) -> np.ndarray:
-    """The seeds that are not this close to an earlier one, so that a tight crowd of vectors gets a single region."""
-    parts = row_ranges(len(seeds), len(seeds))
-    crowding = [np.tril(seeds[part] @ seeds.T >= max_cosine, part.start - 1).any(axis=1) for part in parts]
-    return seeds[~np.concatenate(crowding)]
 
+def to_nearest(count: int) -> Route:
+    """The route to a vector's own region and the next nearest, ``count`` in all."""
+    return lambda points, centres: from_matrix(nearest_centres(points, centres, min(count, len(centres))))
 
-def fit_regions(vectors: DataFrame, seeds: np.ndarray, total: int) -> np.ndarray:
-    """Move the distinct ``seeds`` towards the dense parts of ``total`` rows of ``(id, vector)``.
 
-    A sample is enough, because the centres only decide how evenly work is divided.
+def to_all_in_reach(min_cosine: float) -> Route:
+    """The route to all regions that can hold a vector with at least this cosine.
+
+    Another region lies wholly behind the plane halfway between its centre and the vector's own. It is out of reach
+    if that plane is further away than any partner can be.
     """
-    centres = np.unique(seeds, axis=0)
-    training = sample_of(vectors, len(seeds) * _TRAINING_ROWS_PER_REGION, total)
-    for _ in range(_TRAINING_PASSES):
-        centres = unit_rows(move_centres(training, centres)[0])
-    return centres
+    reach = (2 - 2 * min_cosine) ** 0.5
+
+    def reachable(points: np.ndarray, centres: np.ndarray) -> pa.Array:
+        nearness = points @ centres.T - np.einsum("ij,ij->i", centres, centres) / 2
+        centres_apart = np.sqrt(2 + SINGLE_PRECISION_MARGIN - 2 * centres[nearness.argmax(axis=1)] @ centres.T)
+        in_reach = nearness.max(axis=1, keepdims=True) - nearness <= reach * centres_apart + SINGLE_PRECISION_MARGIN
+        offsets = np.concatenate([[0], in_reach.sum(axis=1).cumsum()])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(in_reach)[1].astype(np.int32))
 
+    def route(points: np.ndarray, centres: np.ndarray) -> pa.Array:
+        return pa.concat_arrays([reachable(points[part], centres) for part in row_ranges(len(points), len(centres))])
 
-def nearest_regions(centres: np.ndarray, count: int) -> Column:
-    """The numbers of the ``count`` regions nearest to the column ``vector``, beginning with its own."""
+    return route
+
+
+def _units(vectors: pa.Array) -> np.ndarray:
+    return unit_rows(to_matrix(vectors)).astype(np.float32)
+
+
+def routed(centres: np.ndarray, route: Route) -> Column:
+    """The numbers of the ``centres`` that the column ``vector`` is sent to."""
     compact = centres.astype(np.float32)
 
-    def route(vectors: pa.Array) -> pa.Array:
-        return from_matrix(nearest_centres(unit_rows(to_matrix(vectors)).astype(np.float32), compact, count))
+    def numbers(vectors: pa.Array) -> pa.Array:
+        return route(_units(vectors), compact)
 
-    return F.arrow_udf(route, "array<int>")("vector")
+    return F.arrow_udf(numbers, "array<int>")("vector")
 
 
-def regions_in_reach(centres: np.ndarray, min_cosine: float) -> Column:
-    """The numbers of all regions that can hold a vector with at least this cosine to the column ``vector``.
+def _spaced_out(seeds: np.ndarray, max_cosine: float) -> np.ndarray:
+    """The seeds that are not this close to an earlier one, so that a tight crowd of vectors gets a single region."""
+    return seeds[~np.tril(seeds @ seeds.T >= max_cosine, -1).any(axis=1)]
 
-    Another region lies wholly behind the plane halfway between its centre and the vector's own. It is out of reach
-    if that plane is further away than any partner can be.
-    """
-    compact, reach = centres.astype(np.float32), (2 - 2 * min_cosine) ** 0.5
-    half_lengths = np.einsum("ij,ij->i", compact, compact) / 2
 
-    def reachable(points: np.ndarray) -> pa.Array:
-        nearness = points @ compact.T - half_lengths
-        centres_apart = np.sqrt(2 + SINGLE_PRECISION_MARGIN - 2 * compact[nearness.argmax(axis=1)] @ compact.T)
-        in_reach = nearness.max(axis=1, keepdims=True) - nearness <= reach * centres_apart + SINGLE_PRECISION_MARGIN
-        offsets = np.concatenate([[0], in_reach.sum(axis=1).cumsum()])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.nonzero(in_reach)[1].astype(np.int32))
+def _meet_centres(rows: DataFrame, key: str, split: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+    """Call ``kernel(rows, centres)`` on bounded blocks of the rows of each cell that ``split`` has centres for."""
+
+    def with_centres(block: pa.Table, own: pa.Table) -> pa.Table:
+        return kernel(block.select(columns), _units(own["centres"][0].values))
+
+    columns, named = rows.columns, split.withColumn("id", F.col("cell"))
+    return compare_within_cells(rows.withColumn("query_id", F.col(key)), named, with_centres, schema)
+
+
+def _descend(rows: DataFrame, key: str, split: DataFrame, route: Route) -> DataFrame:
+    """Send the rows of the cells that are split on to their parts, noting the ``nearness`` of each part's centre."""
+
+    def send(block: pa.Table, centres: np.ndarray) -> pa.Table:
+        points = _units(block["vector"])
+        lists = route(points, centres)
+        source, part = pc.list_parent_indices(lists).to_numpy(), lists.flatten()
+        nearness = np.einsum("ij,ij->i", points[source], centres[part.to_numpy()])
+        return block.take(source).append_column("part", part).append_column("nearness", pa.array(nearness))
+
+    moving = rows.drop("nearness")
+    sent = _meet_centres(moving, key, split, send, f"{moving.schema.toNullable().toDDL()}, part int, nearness float")
+    staying = Lookup(split.select("cell"), "cell").attach(rows, "left_anti", spread_by=key)
+    return staying.unionByName(sent.withColumn("cell", F.xxhash64("cell", "part")).drop("part"), True)
+
+
+class Regions(NamedTuple):
+    """The first level's ``centres``, and for each further level a table ``(cell, centres)`` of the cells it splits."""
+
+    centres: np.ndarray
+    splits: Sequence[DataFrame]
 
-    def route(vectors: pa.Array) -> pa.Array:
-        points = unit_rows(to_matrix(vectors)).astype(np.float32)
-        return pa.concat_arrays([reachable(points[part]) for part in row_ranges(len(points), len(compact))])
+    def place(self, rows: DataFrame, key: str, route: Route, at_most: int | None = None) -> DataFrame:
+        """Repeat each row for every ``cell`` that ``route`` sends its ``vector`` to, level by level.
 
-    return F.arrow_udf(route, "array<int>")("vector")
+        With ``at_most``, a row goes on to only so many of the parts that a level offers it, the nearest ones.
+        """
+        listed = materialize(rows.withColumn("cell", routed(self.centres, route).cast("array<bigint>")))
+        placed = listed.withColumn("cell", F.explode("cell"))
+        for split in self.splits:
+            placed = materialize(_descend(placed, key, split, route))
+            if at_most:
+                nearest = top_k(placed.where("nearness IS NOT NULL"), [key], [F.desc("nearness"), "cell"], at_most)
+                placed = materialize(placed.where("nearness IS NULL").unionByName(nearest.drop("place")))
+            placed = placed.drop("nearness")
+        return placed
+
+
+def _fit_split(placed: DataFrame, crowded: DataFrame, max_cosine: float, width: int) -> DataFrame:
+    """``(cell, centres)`` for the ``crowded`` cells ``(cell, parts)`` whose vectors differ enough to be parted."""
+
+    def spread(seeds: pa.Array) -> pa.Array:
+        kept = (from_matrix(_spaced_out(_units(own.values), max_cosine)) for own in seeds)
+        return pa.concat_arrays([pa.ListArray.from_arrays([0, len(centres)], centres) for centres in kept])
+
+    def add_up(block: pa.Table, centres: np.ndarray) -> pa.Table:
+        points = _units(block["vector"])
+        parts, sums = group_sums(nearest_centres(points, centres)[:, 0], np.rint(points * FIXED_POINT))
+        return pa.table({"cell": block["cell"][: len(parts)], "part": parts, "sums": from_matrix(sums.astype(np.int64))})
+
+    members = Lookup(crowded, "cell").attach(placed.select("cell", "id", "vector"), "inner", spread_by="id")
+    drawn = top_k(members, ["cell"], [F.xxhash64("id", "cell")], setting(placed, FAN_OUT)).where("place <= parts")
+    seeds = drawn.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("centres"))
+    split = materialize(seeds.withColumn("centres", F.arrow_udf(spread, "array<array<float>>")("centres")))
+    sums = _meet_centres(members, "id", split.where("size(centres) > 1"), add_up, "cell long, part int, sums array<long>")
+    means = sums.groupBy("cell", "part").agg(vector_sum("sums", width).cast("array<float>").alias("centre"))
+    moved = means.groupBy("cell").agg(F.sort_array(F.collect_list("centre")).alias("centres"))
+    return materialize(moved.where("size(centres) > 1"))
+
+
+def fit_regions(
+    vectors: DataFrame, first: int, cell_rows: int, max_cosine: float = 0.9999, apart: Sequence[str] = ()
+) -> tuple[Regions, DataFrame]:
+    """Divide rows ``(id, vector)`` into about ``first`` regions, and split those over ``cell_rows`` until they fit.
+
+    Rows that differ in the columns ``apart`` are counted apart. A cell stays larger only if the vectors drawn from
+    it lie within ``max_cosine`` of each other. Returns the regions, and the rows with their ``cell``.
+    """
+    fan_out = setting(vectors, FAN_OUT)
+    centres = _spaced_out(starting_points(vectors, min(first, fan_out)), max_cosine)
+    for _ in range(_FITTING_PASSES):
+        centres = unit_rows(move_centres(vectors, centres)[0])
+
+    splits, tried, placed = [], None, Regions(centres, []).place(vectors, "id", to_nearest(1))
+    while True:
+        sizes = placed.groupBy("cell", *apart).count().where(F.col("count") > cell_rows)
+        # Aiming at a third of the limit leaves room for parts of unequal size.
+        parts = F.least(F.ceil(3 * F.max("count") / cell_rows), F.lit(fan_out))
+        crowded = materialize(sizes.groupBy("cell").agg(parts.alias("parts")))
+        untried = crowded if tried is None else crowded.join(tried, "cell", "left_anti")
+        if untried.isEmpty() or (split := _fit_split(placed, untried, max_cosine, centres.shape[1])).isEmpty():
+            return Regions(centres, splits), placed
+        splits, tried = [*splits, split], crowded
+        placed = materialize(_descend(placed, "id", split, to_nearest(1)).drop("nearness"))

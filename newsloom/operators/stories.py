@@ -18,7 +18,6 @@ from newsloom.functions.dates import epoch_micros
 from newsloom.functions.vectors import to_matrix, unit_rows
 from newsloom.operators import regions
 from newsloom.operators.blocks import BLOCK_ROWS, Kernel, compare_within_cells, row_ranges
-from newsloom.operators.clustering import sample_matrix
 from newsloom.operators.graphs import MEMBERSHIP, memberships, merge_groups, unite
 from newsloom.operators.joins import Lookup, setting, skew_join
 from newsloom.operators.neighbours import usable_vectors
@@ -66,8 +65,8 @@ def _link_tile(articles: pa.Table, earlier: pa.Table, min_cosine: float, max_mic
 
 
 def _in_cells(articles: DataFrame, partners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Turn ``period`` and ``region`` into a ``cell``. A partner is filed under the following period too."""
-    cell = f"period * {regions.MAX_REGIONS} + region AS cell"
+    """Part each ``cell`` by ``period``. A partner is filed under the following period too."""
+    cell = "xxhash64(period, cell) AS cell"
     carried_over = partners.withColumn("period", F.expr("explode(array(period, period + 1))"))
     return (
         articles.selectExpr(cell, "id AS query_id", "vector", "moment"),
@@ -102,7 +101,7 @@ def _link_crowded_cells(visits: DataFrame, partners: DataFrame, kernel: Kernel)
 
     def halved(rows: DataFrame, key: str, halves: str) -> DataFrame:
         marked = largest.attach(rows, "left", spread_by=key).withColumn("half", F.explode(F.expr(halves)))
-        return marked.withColumn("cell", F.expr("2 * cell + half"))
+        return marked.withColumn("cell", F.xxhash64("cell", "half"))
 
     # Outsiders meet all partners in half 0. Members of the largest group meet only the outsiders, in half 1.
     visits = halved(visits, "query_id", "if(component = largest, array(1), array(0))")
@@ -120,18 +119,16 @@ def _linked_groups(articles: DataFrame, min_cosine: float, max_micros: int) -> D
         )
     )
     kernel = partial(_link_tile, min_cosine=min_cosine, max_micros=max_micros)
-    busiest, total = partners.groupBy("period").count().agg(F.max("count"), F.sum("count")).first()
-    blocks = (busiest or 0) / setting(partners, BLOCK_ROWS)
-    if blocks <= _FEW_BLOCKS:
-        undivided = (rows.withColumn("region", F.lit(0)) for rows in (timed, partners))
+    busiest = partners.groupBy("period").count().agg(F.max("count")).first()[0] or 0
+    block_rows = setting(partners, BLOCK_ROWS)
+    if busiest <= _FEW_BLOCKS * block_rows:
+        undivided = (rows.withColumn("cell", F.lit(0)) for rows in (timed, partners))
         return compare_within_cells(*_in_cells(*undivided), kernel, MEMBERSHIP)
 
-    # The regions multiply with the busiest period, so cells keep their size as the data grows.
-    seeds = sample_matrix(partners, min(int(blocks * _REGIONS_PER_BLOCK), regions.MAX_REGIONS), total)
-    centres = regions.fit_regions(partners, regions.spaced_out(seeds, min_cosine), total)
-    routed = materialize(timed.withColumn("in_reach", regions.regions_in_reach(centres, min_cosine)))
-    filed = materialize(partners.withColumn("region", regions.nearest_regions(centres, 1)[0]))
-    return _link_crowded_cells(*_in_cells(routed.withColumn("region", F.explode("in_reach")), filed), kernel)
+    first = _REGIONS_PER_BLOCK * busiest // block_rows
+    divided, filed = regions.fit_regions(partners, first, _FEW_BLOCKS * block_rows, min_cosine, apart=["period"])
+    visits = divided.place(timed, "id", regions.to_all_in_reach(min_cosine))
+    return _link_crowded_cells(*_in_cells(visits, filed), kernel)
 
 
 def group_stories(

@@ -1,11 +1,11 @@
 """Approximate nearest articles from an inverted file: vectors grouped into cells around k-means centres.
 
 A query is compared only with the cells whose centres are nearest to it. How many cells that takes depends on the
-data, so it is measured: a few trial queries are answered exactly, and enough cells are chosen to cover the wanted
+data, so it is measured: trial queries are answered exactly, and enough cells are chosen to cover the wanted
 share of their true neighbours. Returned scores are always true cosines.
 """
 
-from functools import partial
+from functools import partial, reduce
 from math import isqrt
 from typing import NamedTuple
 
@@ -16,83 +16,104 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows
 from newsloom.operators.blocks import compare_within_cells
-from newsloom.operators.clustering import nearest_centres, sample_matrix
+from newsloom.operators.clustering import nearest_centres, starting_points
+from newsloom.operators.joins import setting
 from newsloom.operators.neighbours import MATCH, closest, nearest
 from newsloom.operators.ranking import top_k
-from newsloom.operators.regions import MAX_REGIONS, fit_regions, nearest_regions
+from newsloom.operators.regions import Regions, fit_regions, to_nearest
 from newsloom.schemas import SEARCH_WIDTH
 from newsloom.session import materialize
 from newsloom.sources.files import unique_name
 from newsloom.sources.tables import Table, empty_frame
 
-_ENTRY = "cell int, id bigint, vector array<float>"
-_CENTRE = "cell int, centre array<double>, probes int, build string"
-_TRIAL_QUERIES = 512
+#: The session setting for the most rows in a cell, with its default.
+CELL_ROWS = ("spark.newsloom.cellRows", 2048)
+
+_ENTRY = "cell bigint, id bigint, vector array<float>"
+_SPLIT = "level int, cell bigint, centres array<array<float>>"
+_CENTRE = "cell int, centre array<double>, levels int, probes int, build string"
+
+# Up to this many cells go into the scan as a filter.
+_CELLS_IN_A_FILTER = 10_000
 
 
 class VectorIndex(NamedTuple):
-    """The ``centres``, the ``entries`` filed under them, and the number of cells that a query ``probes``."""
+    """The ``regions``, the ``entries`` filed under them, and the number of cells per level that a query ``probes``."""
 
-    centres: np.ndarray
+    regions: Regions
     entries: DataFrame
     probes: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, k: int, recall: float, query_noise: float) -> "VectorIndex":
-        """Index ``(id, vector)`` rows so that about ``recall`` of a query's ``k`` nearest are found.
+    def empty(cls, spark: SparkSession) -> "VectorIndex":
+        return cls(Regions(np.empty((0, SEARCH_WIDTH)), []), empty_frame(spark, _ENTRY), 0)
+
+    @classmethod
+    def build(cls, vectors: DataFrame, k: int, recall: float, query_noise: float, trials: int = 512) -> "VectorIndex":
+        """Index all ``(id, vector)`` rows so that about ``recall`` of a query's ``k`` nearest are found.
 
-        ``query_noise`` says how far queries are expected to lie from the nearest indexed unit vector.
+        ``query_noise`` says how far queries are expected to lie from the nearest indexed unit vector. The recall is
+        measured with so many ``trials``, each against an exact search of all rows.
         """
         total = vectors.count()
         if total == 0:
-            return cls(np.empty((0, SEARCH_WIDTH)), empty_frame(vectors.sparkSession, _ENTRY), 0)
-        cells = min(isqrt(total), MAX_REGIONS)
-        drawn = sample_matrix(vectors, cells + _TRIAL_QUERIES, total)
-        centres = fit_regions(vectors, drawn[:cells], total)
-        entries = materialize(vectors.select(nearest_regions(centres, 1)[0].alias("cell"), "id", "vector"))
-        trials = drawn[-_TRIAL_QUERIES:]
-        trials = trials + query_noise * unit_rows(np.random.default_rng(0).standard_normal(trials.shape))
-        return cls(centres, entries, _probes_needed(centres, entries, trials, k, recall))
+            return cls.empty(vectors.sparkSession)
+        regions, entries = fit_regions(vectors.select("id", "vector"), isqrt(total), setting(vectors, CELL_ROWS))
+        queries = starting_points(vectors.withColumn("id", F.bitwise_not("id")), trials)
+        queries = queries + query_noise * unit_rows(np.random.default_rng(0).standard_normal(queries.shape))
+        return cls(regions, entries, _probes_needed(regions, entries, queries, k, recall))
 
     def save(self, path: str) -> None:
         """Store the entries sorted by cell, so that a search reads only its cells. The centres commit the build."""
-        spark, build = self.entries.sparkSession, unique_name()
-        clustered = self.entries.hint("rebalance", "cell").sortWithinPartitions("cell")
-        Table(spark, f"{path}/entries", _ENTRY).replace(clustered, label=build)
-        numbered = pa.table({"cell": np.arange(len(self.centres), dtype=np.int32), "centre": from_matrix(self.centres)})
-        centres = spark.createDataFrame(numbered).withColumns({"probes": F.lit(self.probes), "build": F.lit(build)})
-        Table(spark, f"{path}/centres", _CENTRE).replace(centres.coalesce(1))
+        spark, build, (first, splits) = self.entries.sparkSession, unique_name(), self.regions
+        Table(spark, f"{path}/entries", _ENTRY, order=["cell"]).replace(self.entries.hint("rebalance", "cell"), build)
+        if splits:
+            levels = (split.withColumn("level", F.lit(level)) for level, split in enumerate(splits))
+            Table(spark, f"{path}/splits", _SPLIT).replace(reduce(DataFrame.union, levels), build)
+        numbered = pa.table({"cell": np.arange(len(first), dtype=np.int32), "centre": from_matrix(first)})
+        facts = {"levels": F.lit(len(splits)), "probes": F.lit(self.probes), "build": F.lit(build)}
+        Table(spark, f"{path}/centres", _CENTRE).replace(spark.createDataFrame(numbered).withColumns(facts).coalesce(1))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
         centres = Table(spark, f"{path}/centres", _CENTRE).read().toArrow().sort_by("cell")
         if centres.num_rows == 0:
-            return cls(np.empty((0, SEARCH_WIDTH)), empty_frame(spark, _ENTRY), 0)
-        entries = Table(spark, f"{path}/entries", _ENTRY).committed(centres["build"][0].as_py())
-        return cls(to_matrix(centres["centre"]), entries, centres["probes"][0].as_py())
+            return cls.empty(spark)
+        levels, probes, build = (centres[name][0].as_py() for name in ("levels", "probes", "build"))
+        stored = Table(spark, f"{path}/splits", _SPLIT).committed(build)
+        splits = [stored.where(F.col("level") == level).drop("level") for level in range(levels)]
+        entries = Table(spark, f"{path}/entries", _ENTRY).committed(build)
+        return cls(Regions(to_matrix(centres["centre"]), splits), entries, probes)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Up to ``k`` entries for each ``(query_id, vector)``, with their ``place`` and ``score``."""
         if not self.probes:
             return empty_frame(queries.sparkSession, f"{MATCH}, place int")
-        routed = materialize(queries.withColumn("cells", nearest_regions(self.centres, self.probes)))
-        probing = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        visited = [row.cell for row in probing.select("cell").distinct().collect()]
+        probing = self.regions.place(queries, "query_id", to_nearest(self.probes), self.probes)
+        visited = [row.cell for row in probing.select("cell").distinct().limit(_CELLS_IN_A_FILTER + 1).collect()]
         entries = self.entries
-        if len(visited) < len(self.centres):
-            entries = entries.where(f"cell IN ({', '.join(map(str, visited or [-1]))})")
+        if len(visited) <= _CELLS_IN_A_FILTER:
+            entries = entries.where(f"cell IN ({', '.join(f'{cell}L' for cell in visited) or 'NULL'})")
         matches = compare_within_cells(probing, entries, partial(closest, k=k), MATCH)
         settled = matches.withColumn("score", F.rint(F.col("score") * 1e9) / 1e9)
         return top_k(settled, ["query_id"], [F.desc("score"), "id"], k)
 
 
-def _probes_needed(centres: np.ndarray, entries: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
-    queries = pa.table({"query_id": np.arange(len(trials)), "vector": from_matrix(trials)})
-    candidates = entries.withColumnRenamed("cell", "home")
-    truth = nearest(entries.sparkSession.createDataFrame(queries), candidates, k, ["home"]).toArrow()
+def _probes_needed(regions: Regions, entries: DataFrame, trials: np.ndarray, k: int, recall: float) -> int:
+    numbered = pa.table({"query_id": np.arange(len(trials)), "vector": from_matrix(trials)})
+    queries = entries.sparkSession.createDataFrame(numbered)
+    truth = materialize(nearest(queries, entries.withColumnRenamed("cell", "home"), k, ["home", "vector"]))
+    neighbours, centres = truth.toArrow(), regions.centres
     probe_numbers = nearest_centres(trials, centres, len(centres)).argsort(axis=1) + 1
-    needed = probe_numbers[truth["query_id"].to_numpy(), truth["home"].to_numpy()]
-    return int(np.quantile(needed, recall, method="higher"))
+    homes = nearest_centres(unit_rows(to_matrix(neighbours["vector"])), centres)[:, 0]
+    probes = int(np.quantile(probe_numbers[neighbours["query_id"].to_numpy(), homes], recall, method="higher"))
+    # That many are enough on the first level. Further levels can lose more, so they are tried out.
+    while regions.splits:
+        probed = regions.place(queries, "query_id", to_nearest(probes), probes).selectExpr("query_id", "cell AS home")
+        if truth.join(probed, ["query_id", "home"], "left_semi").count() >= recall * neighbours.num_rows:
+            break
+        probes *= 2
+    return probes
 
 
 def neighbours_of_all(vectors: DataFrame, k: int = 5, recall: float = 0.92) -> DataFrame:

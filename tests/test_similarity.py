@@ -9,10 +9,14 @@ import pytest
 
 from newsloom.functions.labels import CATEGORIES
 from newsloom.functions.vectors import unit_rows
+from newsloom.jobs.training import build_vector_index
 from newsloom.operators import stories
+from newsloom.operators.clustering import fit_topics
 from newsloom.operators.graphs import MEMBERSHIP, merge_groups
-from newsloom.operators.regions import nearest_regions, regions_in_reach
+from newsloom.operators.neighbours import request_vectors, usable_vectors
+from newsloom.operators.regions import routed, to_all_in_reach, to_nearest
 from newsloom.plans import enrichment, reports, search, sql
+from newsloom.sources.dataset import read_table
 from tests.support import (
     article,
     assert_same_rows,
@@ -133,7 +137,8 @@ def test_every_close_vector_lies_in_a_region_in_reach(spark):
     points = unit_rows(np.pad(random.standard_normal((1500, 3)), [(0, 0), (0, 61)]))
     table = frame(spark, "id int, vector array<double>", [{"id": n, "vector": row} for n, row in enumerate(points)])
     centres = points[:40]
-    found = sorted(tuples(table.select("id", nearest_regions(centres, 1)[0], regions_in_reach(centres, 0.95))))
+    own, in_reach = routed(centres, to_nearest(1))[0], routed(centres, to_all_in_reach(0.95))
+    found = sorted(tuples(table.select("id", own.alias("own"), in_reach.alias("in_reach"))))
     assert all(found[b][1] in found[a][2] for a, b in np.argwhere(points @ points.T >= 0.95))
     assert np.mean([len(row[2]) for row in found]) < len(centres) / 4
 
@@ -203,6 +208,32 @@ def test_approximate_searches_on_the_large_dataset(spark, large_data):
     test_recommendations_hold_most_true_neighbours(spark, large_data)
 
 
+def test_crowded_cells_are_split_until_they_fit_and_recall_holds(spark, small_data, store):
+    rows, vectors = usable(load(small_data, "articles"))
+    requests, queries = usable(load(small_data, "search_requests"), "query_vector")
+    with session_settings(spark, {"spark.newsloom.fanOut": 4, "spark.newsloom.cellRows": 60}):
+        index = build_vector_index(store, read_table(spark, small_data, "articles"))
+    sizes = [size for _, size in tuples(index.entries.groupBy("cell").count())]
+    assert index.regions.splits and sum(sizes) == len(rows) and max(sizes) <= 60
+    matches = index.search(request_vectors(read_table(spark, small_data, "search_requests")), 10)
+    found = tuples(matches.select("query_id", "place", "id", "score"))
+    request_ids, ids = [request["request_id"] for request in requests], [row["id"] for row in rows]
+    assert recall(found, request_ids, ids, queries @ vectors.T, 10) >= 0.9
+
+
+def test_stories_stay_exact_when_regions_are_split_again(spark, tmp_path):
+    # In four dimensions, many links cross the borders of regions.
+    points = np.pad(np.random.default_rng(5).standard_normal((300, 4)), [(0, 0), (0, 60)])
+    data = write_dataset(tmp_path, articles=[article(n, embedding=row.tolist()) for n, row in enumerate(points)])
+    with session_settings(spark, {"spark.newsloom.fanOut": 3, "spark.newsloom.blockRows": 20}):
+        test_stories(spark, data)
+
+
+def test_topics_that_do_not_settle_are_an_error(spark, small_data):
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_topics(usable_vectors(read_table(spark, small_data, "articles")), max_moving=-1, max_passes=1)
+
+
 def test_topics(spark, data):
     rows, vectors = usable(load(data, "articles"))
     found = {row["id"]: row for row in records(enrichment.topic_clusters(spark, data))}
