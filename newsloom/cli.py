@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import utc_now, wall_clock
 from newsloom.functions.tokens import named_vocabulary
-from newsloom.jobs import archive, articles, imports, indexing, reports, training
+from newsloom.jobs import archive, articles, imports, indexing, reports, searching, training
 from newsloom.jobs.chain import run_chain
 from newsloom.jobs.collect import collect
 from newsloom.operators.articles import PAGE_SIZE, find_by_url, page
 from newsloom.operators.classifier import with_learned_category
 from newsloom.operators.consistency import both_zones, reconcile
 from newsloom.operators.enrichment import Enricher
-from newsloom.operators.hosted_model import HostedModel
+from newsloom.operators.hosted_model import HostedModel, RecordedModel
+from newsloom.operators.postings import MODES
 from newsloom.operators.records import parse_lines
-from newsloom.operators.search import rank_from_postings
 from newsloom.plans.scratch import STATE_TABLES, load_store
 from newsloom.session import build_session
 from newsloom.sources import web
@@ -65,7 +65,15 @@ _OPTIONS = {
     "--id": {"type": int, "required": True, "help": "the id of an article"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute' (default: catch up and end)"},
     "--lookback": {"type": float, "metavar": "MINUTES", "help": "look back this far instead of resuming from the mark"},
-    "--files-per-day": {"type": int, "help": "default: one, or more for a large day"},
+    "--files-per-day": {
+        "type": lambda value: value if value == "by-size" else int(value),
+        "help": "a number, or by-size (default: 1 for a repair, by-size otherwise)",
+    },
+    "--recorded-model": {"action": "store_true", "help": "take a hosted model's replies from the dataset's record"},
+    "--mode": {"choices": MODES, "default": "word", "help": "match words, Korean stems, or pieces of keywords"},
+    "--job": {"choices": ("sync", "backfill", "rekey"), "required": True},
+    "--index": {"default": "news", "help": "the name of the search server's index"},
+    "--request-size": {"type": int, "default": 500, "help": "actions per request"},
     "--input": {"required": True, "help": "the folder or file pattern to read"},
     "--zone": {"choices": ("landing", "archive"), "required": True},
     "--name": {"help": "name the run, so that running it again only completes it"},
@@ -80,7 +88,7 @@ _OPTIONS = {
 
 _TOPIC = ("--kafka", "--topic")
 _DATABASE = ("--jdbc", "--db-table")
-_MODEL = ("--model-service", "--vocabulary", "--learned-category")
+_MODEL = ("--model-service", "--vocabulary", "--recorded-model", "--learned-category")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -110,6 +118,8 @@ def _article_scan(store: Store, args: Arguments) -> DataFrame:
 def _model(store: Store, args: Arguments) -> Enricher:
     if args.model_service:
         model = HostedModel(partial(ModelService, *args.model_service), named_vocabulary(args.vocabulary))
+    elif args.recorded_model:
+        model = RecordedModel(read_table(store.spark, args.data, "model_calls"))
     else:
         model = training.local_model(store, read_table(store.spark, args.data, "lexicon"))
     return with_learned_category(model, training.stored_classifier(store)) if args.learned_category else model
@@ -119,8 +129,16 @@ def _collection_inputs(store: Store, args: Arguments) -> tuple[DataFrame, DataFr
     polls, publishers = (read_table(store.spark, args.data, name) for name in ("feed_polls", "publishers"))
     if not args.live:
         return polls, publishers, web.recorded_fetcher(read_table(store.spark, args.data, "page_fetches"))
-    fetcher = web.http_fetcher(pause=args.pause)
-    return web.poll_feeds(polls, fetcher), publishers, fetcher
+    polls = web.poll_feeds(polls, web.http_fetcher(pause=args.pause, for_feeds=True))
+    return polls, publishers, web.http_fetcher(pause=args.pause)
+
+
+def _request(store: Store, args: Arguments) -> DataFrame:
+    return store.spark.sql(
+        "SELECT 1L AS request_id, :text AS query_text, :text AS keyword_fragment, :text AS viewed_url, "
+        "string(:category) AS category, date(:day) AS date_from, date(:day) AS date_to",
+        {"text": args.text, "category": args.category, "day": args.day},
+    )
 
 
 @_command("load", "--data", "--tables")
@@ -196,19 +214,19 @@ def _live_producers(store: Store, args: Arguments) -> DataFrame:
 @_command("archive", "--date", "--files-per-day")
 def _archive(store: Store, args: Arguments) -> None:
     """Move one landing day into the archive."""
-    archive.merge_day(store, args.date, args.files_per_day)
+    archive.merge_day(store, args.date, args.files_per_day or "by-size")
 
 
 @_command("catch-up", "--date", "--files-per-day")
 def _catch_up(store: Store, args: Arguments) -> DataFrame:
     """Move all landing days before a date into the archive."""
-    return archive.merge_overdue(store, args.date, args.files_per_day)
+    return archive.merge_overdue(store, args.date, args.files_per_day or "by-size")
 
 
 @_command("repair-archive", "--day", "--files-per-day")
 def _repair_archive(store: Store, args: Arguments) -> None:
     """Rewrite archive days as compact Parquet."""
-    archive.repair(store, args.day, args.files_per_day)
+    archive.repair(store, args.day, args.files_per_day or 1)
 
 
 @_command("reconcile")
@@ -305,15 +323,30 @@ def _build_postings(store: Store, args: Arguments) -> DataFrame:
     return indexing.rebuild_postings(store)
 
 
-@_command("search", "--text", "--category", "--day")
+@_command("server-requests", "--job", "--index", "--request-size", "--clock")
+def _server_requests(store: Store, args: Arguments) -> DataFrame:
+    """Write a job's bulk requests for an outside search server into the store's folder "index/requests"."""
+    return indexing.write_server_requests(store, args.job, args.index, args.request_size, args.clock or utc_now())
+
+
+@_command("search", "--text", "--mode", "--category", "--day")
 def _search(store: Store, args: Arguments) -> DataFrame:
     """Find the ten best documents for some words in the stored postings."""
-    request = store.spark.sql(
-        "SELECT 1L AS request_id, :text AS query_text, string(:category) AS category, "
-        "date(:day) AS date_from, date(:day) AS date_to",
-        {"text": args.text, "category": args.category, "day": args.day},
-    )
-    return rank_from_postings(request, store.postings.read(), store.documents.read()).orderBy("place")
+    if store.postings.is_new():
+        raise SystemExit("search needs postings; run build-postings first")
+    return searching.search_postings(store, _request(store, args), args.mode).orderBy("place")
+
+
+@_command("embed")
+def _embed(store: Store, args: Arguments) -> DataFrame:
+    """Bring the articles that an outside model embedded into the local vector space, for "similar"."""
+    return searching.embed_stragglers(store)
+
+
+@_command("similar", "--text", "--category", "--day")
+def _similar(store: Store, args: Arguments) -> DataFrame:
+    """Find the ten articles whose vectors are nearest to a text, or to the article with that URL."""
+    return searching.search_vectors(store, _request(store, args)).orderBy(F.desc("probe"), "place")
 
 
 @_command("refit-keywords", "--data")

@@ -51,6 +51,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
+def hashed_space(width: int = EMBEDDING_WIDTH) -> str:
+    """The name of the space that ``hashed_embedding`` maps into. Vectors of different spaces are not comparable."""
+    return f"hashed-{width}"
+
+
 def hashed_embedding(text: ColumnOrName, width: int = EMBEDDING_WIDTH) -> Column:
     """A unit vector of the text's words by signed feature hashing (Weinberger et al., 2009); zeros without words.
 

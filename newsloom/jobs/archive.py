@@ -12,15 +12,15 @@ from newsloom.operators.records import to_landing_records
 from newsloom.session import materialize
 from newsloom.sources.files import unique_name
 from newsloom.sources.store import Store
-from newsloom.sources.zones import Delivery, file_counts
+from newsloom.sources.zones import Delivery, FilesPerDay, file_counts
 
 
-def merge_day(store: Store, day: date, files_per_day: int | None = None) -> None:
+def merge_day(store: Store, day: date, files_per_day: FilesPerDay = "by-size") -> None:
     """Merge one landing day into the archive and take it out of landing. No other day is listed or read."""
     _merge(store, store.archive.deliveries(day), store.landing.deliveries(day), files_per_day)
 
 
-def _merge(store: Store, archived: Sequence[Delivery], landed: Sequence[Delivery], files_per_day: int | None) -> None:
+def _merge(store: Store, archived: Sequence[Delivery], landed: Sequence[Delivery], files_per_day: FilesPerDay) -> None:
     """Keep one record per day and URL, and quarantine the records without a URL.
 
     A stop after any step is harmless. Quarantine takes each source delivery once, the archive switches over
@@ -44,7 +44,7 @@ def _count_by_day(**zones: DataFrame) -> DataFrame:
     return stacked.groupBy("file_day").agg(*(F.count_if(F.col("counted") == name).alias(name) for name in zones))
 
 
-def merge_overdue(store: Store, before: date, files_per_day: int | None = None) -> DataFrame:
+def merge_overdue(store: Store, before: date, files_per_day: FilesPerDay = "by-size") -> DataFrame:
     """Archive all days before ``before`` that have landing records, together, and account for every day's records."""
     archived, landed = store.archive.deliveries(), store.landing.deliveries()
     start = materialize(
@@ -80,7 +80,7 @@ def merge_overdue(store: Store, before: date, files_per_day: int | None = None)
     )
 
 
-def repair(store: Store, day: date | None = None, files_per_day: int | None = None) -> None:
+def repair(store: Store, day: date | None = None, files_per_day: FilesPerDay = 1) -> None:
     """Rewrite one archive day, or all, as compact Parquet with plain columns. Every record stays."""
     deliveries = store.archive.deliveries(day)
     records = materialize(store.archive.read_deliveries(deliveries))

@@ -41,9 +41,9 @@ def insert(store: Store, messages: DataFrame, clock: datetime) -> DataFrame:
     judged = with_default_labels(check_messages(messages)).withColumn("reason", reason)
     faulty_payload = "if(reason IS NULL, NULL, payload) AS payload"
     records = materialize(judged.selectExpr("message_id", *_RECORD, "reason", faulty_payload))
-    table = store.articles.read()
     acceptable = records.where(F.isnull("reason")).select("message_id", *_RECORD)
-    fresh = with_new_ids(first_per_key(acceptable, ["url"], ["message_id"]).join(table, "url", "left_anti"), table)
+    firsts = materialize(first_per_key(acceptable, ["url"], ["message_id"]))
+    fresh = with_new_ids(store.article_urls.unseen(firsts), store.article_urls.highest())
     attempts = records.selectExpr("message_id", "coalesce(reason, 'duplicate_url') AS reason", "url", "payload")
     store.refused_inserts.upsert(attempts.distinct().join(fresh, "message_id", "left_anti"))
     return store.articles.append(to_table_rows(fresh, clock))

@@ -8,17 +8,16 @@ from newsloom.functions.text import strip
 from newsloom.operators.consistency import both_zones
 from newsloom.operators.records import field_census, object_shapes, parse_lines
 from newsloom.session import materialize
+from newsloom.sources.exports import export_json
 from newsloom.sources.files import unique_name
 from newsloom.sources.raw_files import read_lines
 from newsloom.sources.store import Store
-from newsloom.sources.tables import Table
 from newsloom.sources.zones import Zone
 
 #: The older store's folders, and the zone that each is loaded into.
 SOURCE_FOLDERS = {"realtime": "landing", "news_archive": "archive"}
 
-PROCESSED = "title string, content string, write_date string, category string, keywords array<string>, url string"
-FOUND_FIELD = "field_name string, json_type string, n bigint, share double, kept boolean"
+PROCESSED_FIELDS = ("title", "content", "write_date", "category", "keywords", "url")
 
 
 def migrate(store: Store, lines: DataFrame, name: str | None = None) -> DataFrame:
@@ -62,15 +61,13 @@ def load_daily_files(zone: Zone, lines: DataFrame) -> DataFrame:
 
 
 def process_raw(spark: SparkSession, pattern: str, output: str) -> DataFrame:
-    """Replace the JSON table at ``output`` with the six article columns of every line that ``pattern`` names.
+    """Make the folder ``output`` hold the six article columns, as JSON lines, of every line that ``pattern`` names.
 
-    The input declares no schema. The fields found in it are published under ``output/fields``, so that a dropped
-    or mistyped field is noticed. Returns the output as read back.
+    The input declares no schema. The fields found in it are published beside the output, in ``<output>-fields``, so
+    that a dropped or mistyped field is noticed. Returns the output as read back.
     """
     lines = read_lines(spark, pattern)
-    processed = Table(spark, output, PROCESSED, file_format="json")
-    columns = processed.read().columns
     census = field_census(object_shapes(lines, "line_text").withColumn("origin", F.lit(pattern)))
-    found = census.drop("origin").withColumn("kept", F.col("field_name").isin(columns))
-    Table(spark, f"{output}/fields", FOUND_FIELD, file_format="json").replace(found)
-    return processed.replace(parse_lines(lines).select(*columns))
+    found = census.drop("origin").withColumn("kept", F.col("field_name").isin(*PROCESSED_FIELDS))
+    export_json(found, f"{output.rstrip('/')}-fields")
+    return export_json(parse_lines(lines).select(*PROCESSED_FIELDS), output)

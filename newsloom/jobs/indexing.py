@@ -8,34 +8,48 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from newsloom.functions.dates import clock_literal
-from newsloom.functions.text import or_empty
+from newsloom.operators import bulk
 from newsloom.operators.articles import changed_between, recently_changed
-from newsloom.operators.documents import keyed_by_address, merge_fields, to_documents
-from newsloom.operators.postings import build_postings, gram_fields, term_fields
+from newsloom.operators.documents import current_documents, keyed_by_address, merge_fields, whole_documents
+from newsloom.operators.joins import with_keys_of
+from newsloom.operators.postings import LENGTH_BUCKET, mode_totals, searchable_postings
+from newsloom.sources import bulk_files
 from newsloom.sources.files import Folder, spread_small_scan, unique_name
 from newsloom.sources.store import Store
 
 SYNC_LOOKBACK = timedelta(minutes=10)
 
 
-def _postings(documents: DataFrame) -> DataFrame:
-    return build_postings(spread_small_scan(documents), term_fields() | gram_fields())
+def _postings(store: Store, documents: DataFrame) -> DataFrame:
+    return searchable_postings(spread_small_scan(documents), store.analyser)
 
 
 def rebuild_postings(store: Store) -> DataFrame:
     """Analyse every document and replace the stored postings. Later writes to the index keep them current."""
-    return store.postings.replace(_postings(store.documents.read()))
+    return store.postings.replace(_postings(store, store.documents.read()), notes=mode_totals)
 
 
-def put_documents(store: Store, documents: DataFrame, label: str | None = None) -> DataFrame:
+def _refresh_postings(store: Store, documents: DataFrame, label: str | None, all_new: bool) -> None:
+    def totals(written: DataFrame) -> dict[str, int]:
+        lengths = store.postings.read([LENGTH_BUCKET])
+        replaced = {} if all_new else mode_totals(with_keys_of(lengths, documents, ["doc_key"]))
+        before = store.postings.notes()
+        return {name: before.get(name, 0) + n - replaced.get(name, 0) for name, n in mode_totals(written).items()}
+
+    write = store.postings.append if all_new else store.postings.upsert
+    write(_postings(store, documents), label, notes=totals)
+
+
+def put_documents(store: Store, documents: DataFrame, label: str | None = None, all_new: bool = False) -> DataFrame:
     """Write whole documents under their keys, and return them as stored.
 
-    If the store keeps postings, just these documents are analysed again. Their old postings go, also where a
-    document is left without any. If it has a search server, that gets the documents too.
+    If the store keeps postings, just these documents are analysed again, and their old postings go. If it has a
+    search server, that gets the documents too. ``all_new`` promises that no key is in the index yet, which spares
+    looking for what they replace.
     """
-    written = store.documents.upsert(documents, label)
+    written = (store.documents.append if all_new else store.documents.upsert)(documents, label)
     if not store.postings.is_new():
-        store.postings.upsert(_postings(written), label, clear=written)
+        _refresh_postings(store, written, label, all_new)
     if store.search_server:
         store.search_server.put(written)
     return written
@@ -46,7 +60,7 @@ def _source(store: Store, articles: DataFrame | None) -> DataFrame:
 
 
 def _upsert_documents(store: Store, articles: DataFrame, clock: datetime) -> DataFrame:
-    updates = to_documents(articles).withColumn("synced_at", clock_literal(clock))
+    updates = current_documents(articles).withColumn("synced_at", clock_literal(clock))
     return put_documents(store, merge_fields(store.documents.read(), updates, on_insert_only=["url"]))
 
 
@@ -86,8 +100,8 @@ class ResumableSync:
 
 
 def backfill(store: Store, articles: DataFrame | None = None) -> DataFrame:
-    """Write every article as a whole document. Returns the written documents."""
-    return put_documents(store, to_documents(_source(store, articles)).withColumn("keywords", or_empty("keywords")))
+    """Write every URL's article as a whole document. Returns the written documents."""
+    return put_documents(store, whole_documents(_source(store, articles)))
 
 
 def rekey(store: Store) -> DataFrame:
@@ -102,3 +116,22 @@ def rekey(store: Store) -> DataFrame:
     if not store.postings.is_new():
         rebuild_postings(store)
     return written
+
+
+def write_server_requests(
+    store: Store, job: str, index_name: str, actions_per_request: int, clock: datetime, output: str | None = None
+) -> DataFrame:
+    """Write the bulk requests by which ``job`` (sync, backfill or rekey) would change a server that holds the index.
+
+    They go to the new folder ``output``, for a server that the cluster cannot reach. The store's own index is not
+    changed. Returns the actions as read back.
+    """
+    index, articles = store.documents.read().drop("synced_at"), store.articles.read()
+    actions = {
+        "sync": lambda: bulk.updates(index, current_documents(recently_changed(articles, clock, SYNC_LOOKBACK))),
+        "backfill": lambda: bulk.replacements(whole_documents(articles)),
+        "rekey": lambda: bulk.differences(index, keyed_by_address(index)),
+    }[job]()
+    output = output or store.path(f"index/requests/{job}-{unique_name()}")
+    bulk_files.write_requests(actions, output, index_name, actions_per_request)
+    return bulk_files.read_requests(store.spark, output)

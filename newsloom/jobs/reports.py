@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from newsloom.operators.reports import rank_report, ranked_categories, report_counts
 from newsloom.session import materialize
+from newsloom.sources.exports import export_json
 from newsloom.sources.store import Store
 
-CATEGORY_REPORT = "category string, n bigint, place int"
-
 
 def publish_daily_report(store: Store, day: date | None = None) -> DataFrame:
     """Report on one landing day or on all, replacing those days' earlier reports and no others."""
@@ -20,5 +19,4 @@ def publish_daily_report(store: Store, day: date | None = None) -> DataFrame:
 
 def publish_category_report(store: Store, report_date: date, day: date | None = None) -> DataFrame:
     """Count the categories of all landing days, or of ``day``, into a JSON report named after ``report_date``."""
-    report = store.table(f"reports/categories/{report_date}", CATEGORY_REPORT, file_format="json")
-    return report.replace(ranked_categories(store.landing.read(day)))
+    return export_json(ranked_categories(store.landing.read(day)), store.path(f"reports/categories/{report_date}"))

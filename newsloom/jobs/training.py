@@ -12,6 +12,7 @@ from newsloom.functions.vectors import hashed_embedding
 from newsloom.operators import classifier, clustering, enrichment, latent
 from newsloom.operators.neighbours import usable_vectors
 from newsloom.operators.vector_index import VectorIndex, neighbours_of_all
+from newsloom.schemas import EMBEDDING_WIDTH
 from newsloom.session import materialize
 from newsloom.sources.files import spread_small_scan
 from newsloom.sources.store import Store
@@ -46,13 +47,17 @@ def article_text() -> Column:
 
 
 def local_model(
-    store: Store, lexicon: DataFrame, embed: Callable[[str], Column] = hashed_embedding, refit: bool = False
+    store: Store,
+    lexicon: DataFrame,
+    embed: Callable[[str, int], Column] = hashed_embedding,
+    width: int = EMBEDDING_WIDTH,
+    refit: bool = False,
 ) -> enrichment.LocalModel:
     """The enrichment model. Word statistics are counted from the table once, and again only on ``refit``."""
     statistics = _model_table(store, "word-statistics")
     if refit or statistics.is_new():
         statistics.replace(enrichment.word_statistics(spread_small_scan(store.articles.read())))
-    return enrichment.LocalModel(lexicon, statistics.read(), embed)
+    return enrichment.LocalModel(lexicon, statistics.read(), embed, width)
 
 
 def fit_category_terms(store: Store, articles: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from newsloom.functions.json_text import json_line
 from newsloom.functions.labels import FALLBACK_CATEGORY, parse_category_reply, parse_keyword_list
 from newsloom.functions.text import or_empty
 from newsloom.functions.vectors import zero_vector
-from newsloom.operators.enrichment import Enricher
+from newsloom.operators.enrichment import Enricher, vector_space_of
+from newsloom.operators.messages import arrival_order
 from newsloom.operators.ordering import number_rows
 from newsloom.schemas import LENGTH_LIMITS
 
@@ -74,10 +75,9 @@ def with_default_labels(records: DataFrame) -> DataFrame:
     return records.withColumns({"category": category, "keywords": or_empty("keywords")})
 
 
-def with_new_ids(fresh: DataFrame, articles: DataFrame) -> DataFrame:
-    """Give new articles the ids that follow the table's highest, in ``message_id`` order."""
-    last_id = articles.agg(F.max("id")).first()[0]
-    return number_rows(fresh, ["message_id"], "id", start=(last_id or 0) + 1)
+def with_new_ids(fresh: DataFrame, last_id: int | None) -> DataFrame:
+    """Give new articles the ids that follow the table's highest, in the order in which their messages arrived."""
+    return number_rows(fresh, arrival_order(fresh), "id", start=(last_id or 0) + 1)
 
 
 def to_table_rows(articles: DataFrame, clock: datetime) -> DataFrame:
@@ -95,6 +95,7 @@ def to_table_rows(articles: DataFrame, clock: datetime) -> DataFrame:
         clock_literal(clock).alias("updated_at"),
         "message_id",
         "utc_offset",
+        vector_space_of(articles).alias("vector_space"),
     )
 
 
@@ -145,19 +146,21 @@ def completed(articles: DataFrame, enrich: Enricher, clock: datetime) -> DataFra
         "keywords",
         F.when(has_embedding, F.col("embedding")).alias("embedding"),
         has_keywords.alias("has_keywords"),
+        "vector_space",
     )
     incomplete = articles.where(~has_keywords | ~has_embedding).withColumn("_own", own)
     gains_keywords = ~F.col("_own.has_keywords") & has_keywords
     gains_embedding = F.isnull("_own.embedding") & has_embedding
+    enriched = enrich(incomplete.drop("category", "keywords", "embedding", "vector_space"), "id")
     return (
-        enrich(incomplete.drop("category", "keywords", "embedding"), "id")
-        .withColumn("embedding", once(F.col("embedding")))
+        enriched.withColumn("embedding", once(F.col("embedding")))
         .where(gains_keywords | gains_embedding)
         .withColumns(
             {
                 "category": F.col("_own.category"),
                 "keywords": F.when(gains_keywords, F.col("keywords")).otherwise(F.col("_own.keywords")),
                 "embedding": F.coalesce("_own.embedding", "embedding"),
+                "vector_space": F.nvl2("_own.embedding", "_own.vector_space", vector_space_of(enriched)),
                 "updated_at": clock_literal(clock),
             }
         )

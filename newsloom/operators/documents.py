@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.dates import format_seconds
+from newsloom.functions.dates import epoch_micros, format_seconds
+from newsloom.functions.text import or_empty
 from newsloom.operators.joins import with_keys_of
+from newsloom.operators.ranking import first_per_key
 from newsloom.schemas import DOCUMENT_FIELDS
 
 
@@ -16,6 +18,17 @@ def to_documents(articles: DataFrame) -> DataFrame:
     return formatted.select("doc_key", *DOCUMENT_FIELDS)
 
 
+def current_documents(articles: DataFrame) -> DataFrame:
+    """One document per URL: that of the article updated last, with null as earliest, and then of the lowest id."""
+    latest_first = [F.isnull("updated_at"), -epoch_micros(F.col("updated_at")), "id"]
+    return to_documents(first_per_key(articles.select("id", "updated_at", *DOCUMENT_FIELDS), ["url"], latest_first))
+
+
+def whole_documents(articles: DataFrame) -> DataFrame:
+    """The ``current_documents`` as a backfill writes them, with an empty list for null keywords."""
+    return current_documents(articles).withColumn("keywords", or_empty("keywords"))
+
+
 def merge_fields(stored: DataFrame, updates: DataFrame, on_insert_only: Sequence[str] = ()) -> DataFrame:
     """The whole documents that result from partial ``updates``.
 

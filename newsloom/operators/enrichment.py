@@ -14,15 +14,17 @@ from newsloom.functions.columns import let, once
 from newsloom.functions.labels import FALLBACK_CATEGORY, clamp_category
 from newsloom.functions.text import words
 from newsloom.functions.tokens import TOKEN_LIMIT, count_and_cut
-from newsloom.functions.vectors import hashed_embedding
+from newsloom.functions.vectors import hashed_embedding, hashed_space
 from newsloom.operators.joins import Lookup
 from newsloom.operators.terms import count_terms
+from newsloom.schemas import EMBEDDING_WIDTH
 from newsloom.session import materialize, shuffle_width
 
 if TYPE_CHECKING:
     from tiktoken import Encoding
 
 #: Adds ``category``, ``keywords`` and ``embedding`` to a table of texts, given the name of its unique key.
+#: It may also add ``vector_space``, the name of the rule that made the embedding.
 Enricher = Callable[[DataFrame, str], DataFrame]
 
 KEYWORDS_PER_ARTICLE = 5
@@ -41,6 +43,11 @@ _RANKED_CATEGORIES = f"""
            'category', name))))"""
 
 
+def vector_space_of(enriched: DataFrame) -> Column:
+    """The ``vector_space`` that an enricher named, or null."""
+    return F.col("vector_space") if "vector_space" in enriched.columns else F.lit(None).cast("string")
+
+
 def truncate_for_model(texts: DataFrame, vocabulary: "Encoding", limit: int = TOKEN_LIMIT) -> DataFrame:
     """Add the content's number of ``tokens``, whether it is ``truncated``, and the ``model_input`` that fits."""
     counted = texts.withColumn("_count", once(count_and_cut(texts.sparkSession, "content", vocabulary, limit)))
@@ -121,10 +128,11 @@ class LocalModel:
         self,
         lexicon: DataFrame,
         statistics: DataFrame,
-        embed: Callable[[str], Column] = hashed_embedding,
+        embed: Callable[[str, int], Column] = hashed_embedding,
+        width: int = EMBEDDING_WIDTH,
         keywords: int = KEYWORDS_PER_ARTICLE,
     ):
-        self.embed, self.keywords = embed, keywords
+        self.embed, self.width, self.keywords = embed, width, keywords
         self.articles = (statistics.select("articles").first() or [0])[0]
         facts = (
             statistics.select("term", "df")
@@ -135,7 +143,8 @@ class LocalModel:
         self.terms = Lookup(materialize(facts.join(cue_terms(lexicon), "term", "full")), "term")
 
     def __call__(self, texts: DataFrame, key: str) -> DataFrame:
-        return self.with_labels(texts, key).withColumn("embedding", self.embed("content"))
+        vector = {"embedding": self.embed("content", self.width), "vector_space": F.lit(hashed_space(self.width))}
+        return self.with_labels(texts, key).withColumns(vector)
 
     def with_labels(self, texts: DataFrame, key: str) -> DataFrame:
         """Set the ``category`` as ``classify`` gives it, and the ``keywords`` with the highest TF-IDF, in one pass."""

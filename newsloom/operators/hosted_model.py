@@ -1,4 +1,4 @@
-"""Enrichment by a hosted language model that the caller supplies."""
+"""Enrichment by a hosted language model that the caller supplies, or by the record of its earlier replies."""
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -7,14 +7,16 @@ from functools import partial
 from typing import TYPE_CHECKING, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.labels import CATEGORIES, FALLBACK_CATEGORY, parse_category_reply, parse_keyword_list
 from newsloom.functions.text import or_empty
 from newsloom.functions.tokens import TOKEN_LIMIT
-from newsloom.functions.vectors import zero_vector
+from newsloom.functions.vectors import is_usable, zero_vector
 from newsloom.operators.enrichment import KEYWORDS_PER_ARTICLE, truncate_for_model
+from newsloom.operators.joins import skew_join
+from newsloom.schemas import SEARCH_WIDTH
 from newsloom.session import materialize, shuffle_width
 
 if TYPE_CHECKING:
@@ -55,14 +57,48 @@ class HostedModel:
         inputs = truncate_for_model(spread, self.vocabulary, self.token_limit).drop("tokens", "truncated")
         added = "category string, keywords string, embedding array<float>, failed_calls array<string>"
         ask = partial(_ask_all, self.connect, self.calls_per_task)
-        replies = materialize(inputs.mapInArrow(ask, f"{texts.schema.toDDL()}, {added}"))
-        return replies.withColumns(
-            {
-                "category": F.coalesce(parse_category_reply("category"), F.lit(FALLBACK_CATEGORY)),
-                "keywords": F.slice(or_empty(parse_keyword_list("keywords")), 1, KEYWORDS_PER_ARTICLE),
-                "embedding": F.coalesce("embedding", zero_vector()),
-            }
+        return _parsed(materialize(inputs.mapInArrow(ask, f"{texts.schema.toDDL()}, {added}")))
+
+
+@dataclass
+class RecordedModel:
+    """An ``Enricher`` that takes a hosted model's replies from a table of its past ``calls``, by the text's MD5.
+
+    Each value comes from the latest try that gave one; a vector must be usable and ``width`` wide. A value that no
+    try gave gets the table's default and is named in ``failed_calls``, with the last error.
+    """
+
+    calls: DataFrame
+    width: int = SEARCH_WIDTH
+
+    def __call__(self, texts: DataFrame, key: str) -> DataFrame:
+        def latest(value: Column) -> Column:
+            return F.max_by(value, F.when(value.isNotNull(), F.col("call_id")))
+
+        replies = {
+            "category": F.col("category_reply"),
+            "keywords": F.col("keywords_reply"),
+            "embedding": F.when(is_usable("embedding", self.width), F.col("embedding")),
+        }
+        per_text = self.calls.groupBy("content_md5").agg(
+            *(latest(reply).alias(name) for name, reply in replies.items()),
+            F.coalesce(latest(F.col("call_error")), F.lit("unusable reply")).alias("_error"),
         )
+        digested = materialize(texts.withColumn("content_md5", F.md5("content")))
+        reason = F.coalesce("_error", F.lit("never tried"))
+        failures = F.array(*(F.when(F.isnull(name), F.concat(F.lit(f"{name}: "), reason)) for name in replies))
+        answered = skew_join(digested, per_text, ["content_md5"], "left", spread_by=key)
+        return _parsed(answered.select(*texts.columns, *replies, F.array_compact(failures).alias("failed_calls")))
+
+
+def _parsed(replies: DataFrame) -> DataFrame:
+    return replies.withColumns(
+        {
+            "category": F.coalesce(parse_category_reply("category"), F.lit(FALLBACK_CATEGORY)),
+            "keywords": F.slice(or_empty(parse_keyword_list("keywords")), 1, KEYWORDS_PER_ARTICLE),
+            "embedding": F.coalesce("embedding", zero_vector()),
+        }
+    )
 
 
 def _ask(client: ModelClient, text: str) -> tuple:

@@ -70,25 +70,29 @@ class Lookup:
         return Lookup(materialize(with_keys_of(self.table, needed, [self.key])), self.key)
 
 
-def _rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
-    wanted = batch.select(*keys)
+def _rows_with_keys(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False
+) -> tuple[DataFrame, bool]:
+    wanted = batch.select(*keys).distinct()
     size, low, high = wanted.selectExpr(_BYTES, f"min({keys[0]})", f"max({keys[0]})").collect()[0]
     small = size <= setting(batch, BROADCAST_BYTES)
     # Where keys rise over time, as ids do, the range lets the scan skip the table's older files.
-    in_range = table.where(F.col(keys[0]).between(low, high))
-    return in_range.join(F.broadcast(wanted) if small else wanted.distinct(), list(keys), "left_semi"), small
+    in_range = table.where(F.col(keys[0]).between(low, high) | F.isnull(keys[0]) & F.lit(match_nulls))
+    wanted = wanted.toDF(*(f"_wanted_{key}" for key in keys))
+    same = F.expr(" AND ".join(f"{key} {'<=>' if match_nulls else '='} _wanted_{key}" for key in keys))
+    return in_range.join(F.broadcast(wanted) if small else wanted, same, "left_semi"), small
 
 
-def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``batch``. A small batch costs a scan and no shuffle."""
-    return _rows_with_keys(table, batch, keys)[0]
+def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> DataFrame:
+    """The rows of a large table whose key occurs in ``batch``. For a small batch the table is not shuffled."""
+    return _rows_with_keys(table, batch, keys, match_nulls)[0]
 
 
 def unseen(batch: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key ``seen`` lacks. Both are unique by key, and ``batch`` is read three times.
+    """The rows of ``batch`` whose key ``seen`` lacks. ``batch`` is read three times.
 
     A plain anti join would shuffle the whole history for every batch. Here the history is narrowed to the batch's
     keys first, which leaves no more rows than the batch has.
     """
     known, small = _rows_with_keys(seen.select(*keys), batch, keys)
-    return batch.join(F.broadcast(known) if small else known, list(keys), "left_anti")
+    return batch.join(F.broadcast(known.distinct()) if small else known, list(keys), "left_anti")

@@ -52,6 +52,11 @@ _VERDICT = f"""
     END"""
 
 
+def arrival_order(messages: DataFrame) -> list[str]:
+    """The columns that say which message came first: its ``arrival``, from a topic whose ids do not, and its id."""
+    return [name for name in ("arrival", "message_id") if name in messages.columns]
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add a ``verdict`` on each ``payload`` and, if that is valid, its decoded fields. Works on streams too.
 
@@ -90,7 +95,7 @@ def without_repeats(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     The rows hold what ``rejects`` needs, ``url`` and the given decoded fields.
     """
     checked = check_messages(messages).selectExpr(
-        "message_id",
+        *arrival_order(messages),
         "source_name",
         "topic_partition",
         "topic_offset",
@@ -100,7 +105,7 @@ def without_repeats(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
         "url",
         *fields,
     )
-    return first_per_key(checked, ["url", "_rejected_id"], ["message_id"]).drop("_rejected_id")
+    return first_per_key(checked, ["url", "_rejected_id"], arrival_order(messages)).drop("_rejected_id")
 
 
 def backlog_outcomes(messages: DataFrame, articles: DataFrame) -> DataFrame:

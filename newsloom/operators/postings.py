@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.text import grams, words
+from newsloom.functions.columns import once
+from newsloom.functions.dates import leading_day
+from newsloom.functions.text import grams, or_empty, words
 from newsloom.operators.terms import count_terms
 
 #: Turns a text column into a column of term lists.
@@ -14,11 +16,21 @@ Analyser = Callable[[Column], Column]
 
 TEXT_FIELDS = ("title", "content", "writer")
 GRAM_FIELD = "keywords.ngram"
+STEM_FIELD = "stems"
+
+#: The ways to search, each with its fields and what an occurrence in them counts for.
+MODES = {
+    "word": {"title": 2, "keywords": 2, "content": 1, "writer": 1},
+    "stem": {STEM_FIELD: 1},
+    "gram": {GRAM_FIELD: 1},
+}
+
+#: SQL for the bucket in which a ``term``'s postings are stored. Rows without a term have the last to themselves.
+LENGTH_BUCKET = 16
+TERM_BUCKET = f"if(term IS NULL, {LENGTH_BUCKET}, pmod(xxhash64(term), {LENGTH_BUCKET}))"
 
 #: Common Korean particles and the plain sentence ending.
-KOREAN_ENDINGS = (
-    "에서", "에게", "으로", "부터", "까지", "은", "는", "이", "가", "을", "를", "의", "에", "로", "와", "과", "도", "만", "다",
-)
+KOREAN_ENDINGS = ("은", "는", "이", "가", "을", "를", "의", "에", "에서", "로", "으로", "다")
 
 
 def _all_keywords() -> Column:
@@ -47,10 +59,20 @@ def analysed_fields(analyser: Analyser) -> dict[str, Column]:
     return {name: analyser(F.col(name)) for name in TEXT_FIELDS}
 
 
-def split_endings(text: Column) -> Column:
-    """An analyser that needs no dictionary: it parts one Korean ending from a stem of two or more characters."""
-    ending = rf"(?<=[\p{{L}}\p{{Nd}}]{{2}})({'|'.join(KOREAN_ENDINGS)})(?![\p{{L}}\p{{Nd}}])"
-    return words(F.regexp_replace(text, ending, " $1"))
+def stems(text: Column) -> Column:
+    """An analyser that needs no dictionary: each word, and all that is left of it as Korean endings are taken off.
+
+    It cannot tell an ending from a noun's last syllable, so it keeps every reading. A bare noun and its inflected
+    forms then always share a term.
+    """
+    only_endings = rf"\A(?:{'|'.join(sorted(KOREAN_ENDINGS, key=len, reverse=True))})*+\z"
+
+    def of_word(word: Column) -> Column:
+        shortest = F.greatest(F.length(F.rtrim(word, F.lit("".join(KOREAN_ENDINGS)))), F.lit(1))
+        lengths = F.filter(F.sequence(shortest, F.length(word)), lambda n: F.substr(word, n + 1).rlike(only_endings))
+        return F.transform(lengths, lambda n: F.left(word, n))
+
+    return F.flatten(F.transform(words(text), of_word))
 
 
 def python_analyser(load: Callable[[], Callable[[str], Iterable[str]]]) -> Analyser:
@@ -65,15 +87,43 @@ def python_analyser(load: Callable[[], Callable[[str], Iterable[str]]]) -> Analy
 
 
 def build_postings(documents: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-    """``(doc_key, field_name, term, tf)`` for the given fields, ready to be written.
+    """``(doc_key, field_name, term, tf)`` for the given fields.
 
-    Terms are counted inside each document, so nothing is shuffled and no term can make a partition hot. Each
-    partition is sorted by term and field, so a search skips most of every file on its Parquet statistics.
+    Terms are counted inside each document, so nothing is shuffled and no term can make a partition hot.
     """
     lists = (F.struct(F.lit(name).alias("field_name"), terms.alias("terms")) for name, terms in fields.items())
-    return (
-        count_terms(documents.select("doc_key", F.inline(F.array(*lists))), "terms")
-        .where("term IS NOT NULL")
-        .drop("terms")
-        .sortWithinPartitions("term", "field_name")
+    counted = count_terms(documents.select("doc_key", F.inline(F.array(*lists))), "terms")
+    return counted.where("term IS NOT NULL").drop("terms")
+
+
+def searchable_postings(documents: DataFrame, analyser: Analyser = stems) -> DataFrame:
+    """The postings of all fields, each with its document's category, day and ``length`` in the field's mode.
+
+    A search therefore needs no other table. Each document also gets one row without a term for each mode, from which
+    ``mode_totals`` are counted.
+    """
+    stemmed = F.concat(*map(or_empty, analysed_fields(analyser).values()))
+    fields = term_fields() | gram_fields() | {STEM_FIELD: stemmed}
+    analysed = documents.select(
+        "doc_key",
+        "category",
+        leading_day("write_date").alias("news_day"),
+        once(F.struct(*(or_empty(terms).alias(name) for name, terms in fields.items()))).alias("lists"),
     )
+    lengths = {
+        name: " + ".join(f"{weight} * size(lists.`{field}`)" for field, weight in weights.items())
+        for weights in MODES.values()
+        for name in weights
+    }
+    lists = (f"'{name}', {lengths.get(name, 'int(NULL)')}, lists.`{name}`" for name in fields)
+    stacked = f"stack({len(fields)}, {', '.join(lists)}) AS (field_name, length, terms)"
+    counted = count_terms(analysed.selectExpr("doc_key", "category", "news_day", stacked), "terms")
+    kept = counted.where(F.isnotnull("term") | F.col("field_name").isin([min(weights) for weights in MODES.values()]))
+    return kept.select("doc_key", "field_name", "term", "tf", "length", "category", "news_day")
+
+
+def mode_totals(postings: DataFrame) -> dict[str, int]:
+    """The number of ``documents`` in some ``searchable_postings``, and their summed length in each mode."""
+    sums = {mode: f"ifnull(sum(if(field_name = '{min(fields)}', length, 0)), 0)" for mode, fields in MODES.items()}
+    sums["documents"] = f"count_if(field_name = '{GRAM_FIELD}')"
+    return postings.where("term IS NULL").selectExpr(*(f"{sql} AS {name}" for name, sql in sums.items())).first().asDict()

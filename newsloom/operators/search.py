@@ -4,11 +4,12 @@ Requests are joined to the articles' words, so the articles are read once for th
 that someone asked for go any further.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import once
-from newsloom.functions.dates import leading_day
 from newsloom.functions.text import distinct_items, grams, or_empty, words
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ranking import best_first, top_k
@@ -18,9 +19,6 @@ from newsloom.session import materialize
 #: BM25's term-frequency saturation and length normalisation (Robertson and Zaragoza, 2009).
 K1, B = 1.2, 0.75
 
-#: What an occurrence of a word counts for in each field of the stored postings.
-FIELD_WEIGHTS = {"title": 2, "keywords": 2, "content": 1, "writer": 1}
-
 #: The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 FUSION_OFFSET = 60
 
@@ -32,17 +30,14 @@ _PASSES_FILTERS = """
     AND (date_from IS NULL OR news_day >= date_from)
     AND (date_to IS NULL OR news_day <= date_to)"""
 
-# Up to this many words go into the scan as a filter, which then skips most of the postings unread.
-_TERMS_IN_A_FILTER = 1000
-
 # No word is empty, so the empty term can stand for the article itself.
 _EVERY_ARTICLE = ""
 
 
-def query_terms(requests: DataFrame) -> DataFrame:
-    """One row per request and distinct word of its text, with the request's filters."""
-    terms = requests.withColumn("term", F.explode(F.array_distinct(words("query_text"))))
-    return terms.selectExpr("request_id", "term", *REQUEST_FILTERS)
+def query_terms(requests: DataFrame, terms: Column | None = None) -> DataFrame:
+    """One row per request and distinct term, by default a word of its text, with the request's filters."""
+    listed = requests.withColumn("term", F.explode(F.array_distinct(words("query_text") if terms is None else terms)))
+    return listed.selectExpr("request_id", "term", *REQUEST_FILTERS)
 
 
 def passes_filters() -> Column:
@@ -77,24 +72,18 @@ def rank_by_text(requests: DataFrame, articles: DataFrame, k: int = 10) -> DataF
     return _best_by_bm25(terms, postings, ["id", "url"], bm25(count, mean_length), k)
 
 
-def rank_from_postings(requests: DataFrame, postings: DataFrame, documents: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best documents per request from stored postings, without reading any text.
+def rank_from_postings(
+    terms: DataFrame, postings: DataFrame, weights: Mapping[str, int], documents: int, total_length: int, k: int = 10
+) -> DataFrame:
+    """The ``k`` best documents per request by BM25, from ``query_terms`` and the stored postings of those terms.
 
-    A word's occurrences are weighted by ``FIELD_WEIGHTS``. The postings hold no lengths, so BM25 treats all
-    documents as equally long.
+    An occurrence counts for its field's weight. ``documents`` and ``total_length`` describe the whole index.
     """
-    terms = query_terms(requests)
-    listed = [row.term for row in terms.select("term").distinct().limit(_TERMS_IN_A_FILTER + 1).collect()]
-    if len(listed) <= _TERMS_IN_A_FILTER:
-        relevant = postings.where(F.col("term").isin(listed))
-    else:
-        relevant = Lookup(terms.select("term"), "term").attach(postings, "left_semi", spread_by="doc_key")
-    weight = F.coalesce(*(F.when(F.col("field_name") == name, value) for name, value in FIELD_WEIGHTS.items()))
-    searched = relevant.where(weight.isNotNull())
-    weighted = searched.groupBy("doc_key", "term").agg(F.sum(F.col("tf") * weight).alias("tf"))
-    facts = documents.select("doc_key", "category", leading_day("write_date").alias("news_day"))
-    found = materialize(weighted.join(facts, "doc_key").withColumn("length", F.lit(1)))
-    return _best_by_bm25(terms, found, ["doc_key"], bm25(documents.count(), mean_length=1), k)
+    weight = F.coalesce(*(F.when(F.col("field_name") == name, value) for name, value in weights.items()))
+    searched = postings.where(F.col("field_name").isin(*weights))
+    per_document = searched.groupBy("doc_key", "category", "news_day", "length", "term")
+    found = materialize(per_document.agg(F.sum(F.col("tf") * weight).alias("tf")))
+    return _best_by_bm25(terms, found, ["doc_key"], bm25(documents, total_length / max(documents, 1)), k)
 
 
 def _best_by_bm25(terms: DataFrame, postings: DataFrame, names: list[str], share: Column, k: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.columns import once
+from newsloom.functions.rss import feed_items
 from newsloom.jobs.chain import run_chain
 from newsloom.jobs.collect import collect
 from newsloom.operators import bodies, feeds
@@ -22,7 +24,7 @@ def _publishers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recorded_web(spark: SparkSession, data_dir: str) -> web.Fetcher:
-    return web.recorded_fetcher(read_table(spark, data_dir, "page_fetches"))
+    return web.recorded_fetcher(read_table(spark, data_dir, "page_fetches", spread=True))
 
 
 def _containers(spark: SparkSession, data_dir: str, publishers: DataFrame) -> DataFrame:
@@ -44,6 +46,16 @@ def feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_entries(_polls(spark, data_dir)).drop("polled_at", "repeated")
 
 
+def feed_headlines(polls: DataFrame, fetcher: web.Fetcher) -> DataFrame:
+    """Request each poll's feed, and list the encoding that it came in and its entries' titles and authors.
+
+    Feeds are often served without a charset, so each is decoded as it says itself. Both lists are empty for a failed
+    request or an unreadable feed.
+    """
+    parsed = web.fetch_feeds(polls, fetcher).withColumn("items", once(feed_items("feed_xml")))
+    return parsed.selectExpr("poll_id", "feed_url", "encoding", "items.title AS titles", "items.author AS authors")
+
+
 def fetch_pages(spark: SparkSession, data_dir: str, fetcher: web.Fetcher | None = None) -> DataFrame:
     """The page behind each distinct feed link, or why there is none.
 

@@ -11,7 +11,7 @@ from newsloom.functions.tokens import TOKEN_LIMIT, default_vocabulary
 from newsloom.functions.vectors import extended_embedding, hashed_embedding
 from newsloom.jobs import training
 from newsloom.operators import clustering, enrichment
-from newsloom.operators.hosted_model import HostedModel, ModelClient
+from newsloom.operators.hosted_model import HostedModel, ModelClient, RecordedModel
 from newsloom.operators.latent import latent_embedding
 from newsloom.operators.messages import valid_messages
 from newsloom.operators.neighbours import usable_vectors
@@ -54,7 +54,7 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     characters and plain numbers are never chosen.
     """
     model = training.local_model(scratch_store(spark, data_dir, "articles"), _lexicon(spark, data_dir))
-    return model.with_labels(_articles(spark, data_dir), "id").select("id", "keywords")
+    return model.with_labels(_articles(spark, data_dir).select("id", "content"), "id").select("id", "keywords")
 
 
 def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +94,24 @@ def embed_title_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_new_articles(
-    spark: SparkSession, data_dir: str, connect: Callable[[], ModelClient], vocabulary: "Encoding | None" = None
+    spark: SparkSession,
+    data_dir: str,
+    connect: Callable[[], ModelClient] | None = None,
+    vocabulary: "Encoding | None" = None,
 ) -> DataFrame:
-    """Ask a hosted model about each new article in the backlog. Repeats and stored URLs cost no call."""
+    """Get a hosted model's category, keywords and vector for each new article in the backlog.
+
+    Repeats and stored URLs cost no call, and a failed call costs only its own value. Without a client to ``connect``
+    to, the replies are taken from the dataset's record of model calls.
+    """
     valid = valid_messages(read_table(spark, data_dir, "topic_messages", spread=True))
     first = first_per_key(valid.select("url", "message_id", "content"), ["url"], ["message_id"])
     new = first.join(read_table(spark, data_dir, "articles"), "url", "left_anti")
-    enriched = HostedModel(connect, vocabulary or default_vocabulary())(new, "message_id")
+    if connect:
+        model = HostedModel(connect, vocabulary or default_vocabulary())
+    else:
+        model = RecordedModel(read_table(spark, data_dir, "model_calls"))
+    enriched = model(new, "message_id")
     return enriched.select("message_id", "url", "category", "keywords", "embedding", "failed_calls")
 
 

@@ -1,8 +1,10 @@
 """Plans that build and maintain the search index."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.jobs import indexing
 from newsloom.operators import postings
@@ -69,7 +71,7 @@ def index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the postings: words for the text fields, whole values for the exact ones.
 
     A posting says how often a term occurs in one field of one document. No word is left out, and a search reads only
-    the parts of the files that can hold its terms.
+    the buckets of its terms.
     """
     return _stored_postings(spark, data_dir, postings.term_fields())
 
@@ -82,12 +84,11 @@ def keyword_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_postings(spark, data_dir, postings.gram_fields()).selectExpr("doc_key", "term AS gram", "tf")
 
 
-def index_morphemes(
-    spark: SparkSession, data_dir: str, analyser: postings.Analyser = postings.split_endings
-) -> DataFrame:
+def index_morphemes(spark: SparkSession, data_dir: str, analyser: postings.Analyser = postings.stems) -> DataFrame:
     """Store and return morpheme postings for title, content and writer, so that inflected words match their stem.
 
-    The default analyser only splits off common Korean endings; ``postings.python_analyser`` plugs in a full one.
+    By default a word stands for itself and for each stem that taking off Korean endings leaves.
+    ``postings.python_analyser`` plugs in a full analyser.
     """
     return _stored_postings(spark, data_dir, postings.analysed_fields(analyser))
 
@@ -95,9 +96,31 @@ def index_morphemes(
 def refresh_postings(spark: SparkSession, data_dir: str, clock: datetime = SYNC_CLOCK) -> DataFrame:
     """Build the postings, sync the index, re-analyse only the synced documents, and return all postings.
 
-    The result equals a full rebuild, but the refresh costs only as much as the changed documents.
+    The result equals a full rebuild, but only the files that held the changed documents are written again.
     """
     store = scratch_store(spark, data_dir, "articles", "search_docs")
     indexing.rebuild_postings(store)
     indexing.sync(store, clock)
-    return store.postings.read()
+    terms = store.postings.read().where(F.isnotnull("term") & (F.col("field_name") != postings.STEM_FIELD))
+    return terms.select("doc_key", "field_name", "term", "tf")
+
+
+def search_server_requests(
+    spark: SparkSession,
+    data_dir: str,
+    jobs: tuple[str, ...] = ("sync", "backfill", "rekey"),
+    index_name: str = "news",
+    actions_per_request: int = 500,
+) -> DataFrame:
+    """Write the bulk requests with which each job keeps an outside search server in step, and return their actions.
+
+    Every job starts from a server that holds the dataset's documents. Sync sends partial updates, backfill whole
+    documents, and rekey only what differs, with its deletions last. Sending a job's requests twice does no harm.
+    """
+    store = scratch_store(spark, data_dir, "articles", "search_docs")
+
+    def actions(job: str) -> DataFrame:
+        written = indexing.write_server_requests(store, job, index_name, actions_per_request, SYNC_CLOCK)
+        return written.select(F.lit(job).alias("job"), "*")
+
+    return reduce(DataFrame.union, map(actions, jobs))

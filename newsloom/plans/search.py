@@ -1,12 +1,16 @@
 """Plans that answer readers' saved searches and relate articles to one another."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsloom.jobs import indexing, training
+from newsloom.jobs import indexing, searching, training
 from newsloom.operators import neighbours, search
 from newsloom.operators.joins import with_keys_of
+from newsloom.operators.postings import Analyser, stems
 from newsloom.operators.stories import group_stories
 from newsloom.plans.scratch import scratch_store
+from newsloom.plans.streams import ingested_store
+from newsloom.schemas import EMBEDDING_WIDTH
 from newsloom.sources.dataset import read_table
 from newsloom.sources.store import Store
 
@@ -40,10 +44,38 @@ def search_index(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Build the index's postings, then answer each request from them, over title, keywords, content and writer.
 
     Unlike ``search_articles``, the search itself reads no text, so it suits a few requests against a large index.
+    A word in the title or the keywords counts twice, both as a match and towards the document's length.
     """
     store = scratch_store(spark, data_dir, "search_docs")
-    postings = indexing.rebuild_postings(store)
-    return search.rank_from_postings(_requests(spark, data_dir), postings, store.documents.read(), k)
+    indexing.rebuild_postings(store)
+    return searching.search_postings(store, _requests(spark, data_dir), "word", k)
+
+
+def search_stems_and_grams(spark: SparkSession, data_dir: str, analyser: Analyser = stems, k: int = 10) -> DataFrame:
+    """Build the postings, then answer each request from them twice: by its words' stems and by its keyword fragment.
+
+    Korean attaches particles to nouns, so only a search by stem lets 반도체 find 반도체에서는. A fragment is matched by
+    its pieces of two and three characters, and so also finds keywords that are spelled a little differently.
+    """
+    store = scratch_store(spark, data_dir, "search_docs")
+    store.analyser = analyser
+    indexing.rebuild_postings(store)
+    by_stem, by_gram = (
+        searching.search_postings(store, _requests(spark, data_dir), mode, k).withColumn("mode", F.lit(mode))
+        for mode in ("stem", "gram")
+    )
+    return by_stem.union(by_gram).select("request_id", "mode", "place", "doc_key", "score")
+
+
+def ingest_to_vector_search(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH, k: int = 10) -> DataFrame:
+    """Ingest the messages, then find the nearest articles, old or new, to each request's text and viewed article.
+
+    The earlier articles' vectors came from an outside model and cannot be compared with those that ingestion writes.
+    They are embedded again beside the table, so that one search covers the whole store.
+    """
+    store = ingested_store(spark, data_dir, parts=1, width=width)
+    searching.embed_stragglers(store, width)
+    return searching.search_vectors(store, _requests(spark, data_dir), width, k)
 
 
 def keyword_partial_search(spark: SparkSession, data_dir: str) -> DataFrame:

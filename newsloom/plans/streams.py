@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import SPARSE_VECTOR, sparse_embedding
 from newsloom.jobs.training import local_model
 from newsloom.plans.scratch import scratch_store
+from newsloom.schemas import EMBEDDING_WIDTH
 from newsloom.sources.dataset import read_table
 from newsloom.sources.store import Store
 from newsloom.streaming import drills, monitors, stages
@@ -17,15 +18,21 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages", spread=True)
 
 
+def ingested_store(spark: SparkSession, data_dir: str, parts: int, width: int = EMBEDDING_WIDTH) -> Store:
+    """A scratch store that started from the dataset's articles and has ingested all its messages."""
+    store = scratch_store(spark, data_dir, "articles")
+    job = Ingestion(store, local_model(store, read_table(spark, data_dir, "lexicon"), width=width))
+    replay(_messages(spark, data_dir), "message_id", store, job.start, parts)
+    return store
+
+
 def ingest_articles(spark: SparkSession, data_dir: str, parts: int = 2) -> DataFrame:
     """Ingest the messages into table, index and landing, and return the article table as it then stands.
 
     This is the main streaming job. The first valid message of each new URL is stored, with labels and a vector
     derived from its content. Invalid messages go to quarantine, and stored rows never change.
     """
-    store = scratch_store(spark, data_dir, "articles")
-    job = Ingestion(store, local_model(store, read_table(spark, data_dir, "lexicon")))
-    replay(_messages(spark, data_dir), "message_id", store, job.start, parts)
+    store = ingested_store(spark, data_dir, parts)
     columns = ("url", "id", "message_id", "title", "writer", "write_date", "category", "content", "keywords")
     return store.articles.read().select(*columns, F.size("embedding").alias("embedding_width"))
 

@@ -21,7 +21,7 @@ from newsloom.schemas import RECORD_FIELDS
 from newsloom.session import materialize
 from newsloom.sources.dataset import read_table
 from newsloom.sources.store import Store
-from newsloom.sources.zones import file_counts
+from newsloom.sources.zones import FilesPerDay, file_counts
 
 #: The day that single-day plans work on unless they are given another.
 REPORT_DAY = date(2025, 5, 26)
@@ -110,11 +110,11 @@ def archive_catch_up(spark: SparkSession, data_dir: str, before: date = OPEN_DAY
     return archive.merge_overdue(scratch_store(spark, data_dir, "landing_lines", "archive_lines"), before)
 
 
-def repair_archive(spark: SparkSession, data_dir: str, files_per_day: int | None = None) -> DataFrame:
+def repair_archive(spark: SparkSession, data_dir: str, files_per_day: FilesPerDay = 1) -> DataFrame:
     """Rewrite the archive's doubly encoded lines as compact daily Parquet files, and return those read back.
 
     An older writer wrapped each record in a JSON string, which hides its fields from queries. Every record stays, in
-    its own day.
+    its own day. Choose ``"by-size"`` where a day is too large for one file.
     """
     zone, records = Store.scratch(spark).archive, materialize(_numbered_throughout(archive_records(spark, data_dir)))
     zone.rewrite(records, zone.deliveries(), file_counts(records, files_per_day))

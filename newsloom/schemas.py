@@ -3,7 +3,7 @@
 #: Width of the vectors that enrichment writes.
 EMBEDDING_WIDTH = 1536
 
-#: Width of the compact vectors that similarity search works on.
+#: Width of the outside model's vectors, and of the learned ones.
 SEARCH_WIDTH = 64
 
 #: The longest values, in code points, that the article table accepts.
@@ -35,7 +35,8 @@ REJECTED_MESSAGE = (
     "message_id bigint, source_name string, topic_partition int, topic_offset bigint, reason string, payload string"
 )
 
-POSTING = "doc_key string, field_name string, term string, tf bigint"
+#: A term's count in one field of a document, and what else a search needs to know of that document.
+POSTING = "doc_key string, field_name string, term string, tf bigint, length int, category string, news_day date"
 
 REPORT = "file_day date, section string, place int, label string, n bigint"
 
@@ -64,4 +65,8 @@ INPUT_TABLES = {
     "archive_lines": _LINE,
     "legacy_files": "file_path string, file_text string",
     "model_replies": "reply_id bigint, article_id bigint, task string, replied_at timestamp_ntz, reply_text string",
+    "model_calls": (
+        "call_id bigint, called_at timestamp_ntz, content_md5 string, category_reply string, keywords_reply string, "
+        "embedding array<float>, call_error string"
+    ),
 }

@@ -1,5 +1,8 @@
 """Listings and small marker files, on any file system that Spark can reach."""
 
+import json
+import re
+import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +54,35 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match a pattern."""
-        found = self._system.globStatus(self._hadoop_path(self / pattern)) or []
+        found = self._matches(pattern) or []
         paths = (found[place].getPath().toString() for place in range(len(found)))
         return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
+    def hidden_names(self) -> list[str]:
+        """The files and folders, at any depth, that Spark's readers pass over for starting with ``_`` or ``.``."""
+        names, above = [], ""
+        while self._matches(f"{above}*"):
+            names, above = names + self.glob(f"{above}[_.]*"), f"{above}[!_.]*/"
+        return names
+
+    def _matches(self, pattern: str):
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+
+    def uri(self) -> str:
+        """The folder's absolute path with its scheme and host."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def uri_path(self) -> str:
         """The folder's absolute path, without scheme or host."""
         return self._system.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
 
+    def touch_in_order(self, pattern: str) -> None:
+        """Stamp files with modification times that rise with their names and end now."""
+        names = self.glob(pattern)
+        for millisecond, name in enumerate(names, time.time_ns() // 1_000_000 - len(names)):
+            self._system.setTimes(self._hadoop_path(self / name), millisecond, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(self / name))
         try:
@@ -78,6 +102,40 @@ class Folder:
         if not self._system.rename(draft, target):
             raise OSError(f"Could not create {self / name}")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file an unused name within the folder."""
+        target = self._hadoop_path(self / new_name)
+        self._system.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._system.rename(self._hadoop_path(self / name), target):
+            raise OSError(f"Could not rename {self / name} to {new_name}")
+
+
+class Journal:
+    """A list of small JSON entries, one numbered file each, that only grows. Its end is found without a listing."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder, self._known = Folder(spark, path), 0
+
+    def __len__(self) -> int:
+        step = 1
+        while step:
+            if self._folder.exists(f"{self._known + step - 1:010d}.json"):
+                self._known, step = self._known + step, step * 2
+            else:
+                step //= 2
+        return self._known
+
+    def __getitem__(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(f"{number:010d}.json"))
+
+    def last(self) -> dict:
+        """The newest entry, or an empty one."""
+        length = len(self)
+        return self[length - 1] if length else {}
+
+    def append(self, entry: dict) -> None:
+        self._folder.write_text(f"{len(self):010d}.json", json.dumps(entry))
+
 
 class ScratchFolder(Folder):
     """A folder that this run creates for itself under ``parent``: the only kind that anything is deleted from."""

@@ -1,5 +1,6 @@
 """Folders of JSON files that other programs wrote."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,50 +9,71 @@ from newsloom.sources.files import Folder
 
 _SKIP_UNREADABLE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 
+# The reader drops this from the start of a file.
+_BYTE_ORDER_MARK_BYTES = 3
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """One ``line_text`` per line of the files that a path or glob names. Large files are read in parallel splits."""
-    return spark.read.options(**_SKIP_UNREADABLE).text(pattern).toDF("line_text")
+    """One ``line_text`` per line of the files that a path or glob names. A file that cannot be read fails the job."""
+    return spark.read.text(pattern).toDF("line_text")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path, bytes)`` for all that is under ``root`` and not empty, without opening anything.
+
+    Spark's readers pass over files and folders whose name starts with ``_`` or ``.``; those are listed without a size.
+    """
+    visible = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).where("length > 0")
+    sized = visible.select(_relative(spark, F.col("path"), root).alias("file_path"), F.col("length").alias("bytes"))
+    hidden = pa.table({"file_path": pa.array(Folder(spark, root).hidden_names(), pa.string())})
+    return sized.unionByName(spark.createDataFrame(hidden), allowMissingColumns=True)
 
 
 def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, line_no, line_text)`` for all files under ``root``, by relative path.
 
     Files are read in parallel splits, so they may be of any size. A line's number is its place in its split plus the
-    lines of the splits before. A file that is not UTF-8 gives a single row with neither number nor text.
+    lines of the splits before. The bytes read are checked against a listing, so a file comes whole or not at all:
+    one that is hidden, fails half-way or is not UTF-8 gives a single row with neither number nor text.
     """
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = materialize(
-        spark.read.options(recursiveFileLookup=True, **_SKIP_UNREADABLE)
+        spark.read.options(recursiveFileLookup=True, lineSep="\n", **_SKIP_UNREADABLE)
         .text(root)
         .select(
             _relative(spark, path, root).alias("file_path"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.try_validate_utf8("value").alias("line_text"),
+            (F.octet_length("value") + 1).alias("read"),
+            F.posexplode_outer(F.split(F.regexp_replace(F.try_validate_utf8("value"), r"\r\z", ""), "\r")),
         )
+        .selectExpr("file_path", "split", "if(pos > 0, 0, read) AS read", "col AS line_text")
+        .withColumn("place", F.monotonically_increasing_id())
     )
     whole_file = Window.partitionBy("file_path")
-    splits = (
+    all_read = F.sum("read").over(whole_file) + _BYTE_ORDER_MARK_BYTES >= F.col("bytes")
+    per_split = ("min(place) AS first", "count(*) AS n", "sum(read) AS read", "every(line_text IS NOT NULL) AS is_text")
+    splits = materialize(
         lines.groupBy("file_path", "split")
-        .agg(F.min("place").alias("first"), F.count("*").alias("n"), F.every(F.isnotnull("line_text")).alias("is_text"))
+        .agg(*map(F.expr, per_split))
+        .join(list_files(spark, root), "file_path", "full")
         .withColumn("before", F.sum("n").over(whole_file.orderBy("split")) - F.col("n"))
-        .withColumn("is_text", F.every("is_text").over(whole_file))
+        .withColumn("whole", F.coalesce(F.every("is_text").over(whole_file) & all_read, F.lit(False)))
     )
-    numbered = lines.join(splits.where("is_text"), ["file_path", "split"]).selectExpr(
+    numbered = lines.join(splits.where("whole"), ["file_path", "split"]).selectExpr(
         "file_path", "int(before + place - first + 1) AS line_no", "line_text"
     )
-    return numbered.unionByName(splits.where("NOT is_text").select("file_path").distinct(), allowMissingColumns=True)
+    return numbered.unionByName(splits.where("NOT whole").select("file_path").distinct(), allowMissingColumns=True)
 
 
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_path, file_text)`` for each file under ``root``, for files that are one JSON document each.
 
-    Text that is not UTF-8 is null.
+    The text is null if the file is hidden, cannot be read or is not UTF-8.
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, **_SKIP_UNREADABLE).load(root)
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(_relative(spark, F.col("path"), root).alias("file_path"), text.alias("file_text"))
+    texts = files.select(_relative(spark, F.col("path"), root).alias("file_path"), text.alias("file_text"))
+    return list_files(spark, root).select("file_path").join(texts, "file_path", "full")
 
 
 def _relative(spark: SparkSession, path: Column, root: str) -> Column:

@@ -7,8 +7,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from newsloom import schemas
+from newsloom.operators.postings import TERM_BUCKET, Analyser, stems
 from newsloom.session import shared_folder
 from newsloom.sources.files import ScratchFolder
+from newsloom.sources.key_index import KeyIndex
 from newsloom.sources.search_server import SearchServer
 from newsloom.sources.tables import Table
 from newsloom.sources.topics import MessageFolder
@@ -20,12 +22,14 @@ class Store:
     """The tables, zones and topic under one root folder.
 
     A ``search_server`` receives every change to the search documents. ``on_retired`` is passed on to the zones.
+    The ``analyser`` finds the stems of documents and of requests; rebuild the postings if it changes.
     """
 
     spark: SparkSession
     root: str
     search_server: SearchServer | None = None
     on_retired: Callable[[str], None] | None = None
+    analyser: Analyser = stems
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -36,22 +40,37 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str, key: Sequence[str] = (), file_format: str = "parquet") -> Table:
-        return Table(self.spark, self.path(name), schema, key, file_format)
+    def table(self, name: str, schema: str, key: Sequence[str] = (), **layout) -> Table:
+        return Table(self.spark, self.path(name), schema, key, **layout)
 
     @cached_property
     def articles(self) -> Table:
-        """One row per URL. Ingested rows also name their message and the offset that their date was written with."""
-        return self.table("articles", f"{schemas.ARTICLE}, message_id bigint, utc_offset string", ["id"])
+        """One row per URL. Ingested rows also name their message and the offset that their date was written with.
+
+        ``vector_space`` names the rule that made the embedding; it is null for an outside model's.
+        """
+        schema = f"{schemas.ARTICLE}, message_id bigint, utc_offset string, vector_space string"
+        return self.table("articles", schema, ["id"])
+
+    @cached_property
+    def article_urls(self) -> KeyIndex:
+        """The stored URLs, and the highest id."""
+        return KeyIndex(self.articles, ["url"], counter="id")
 
     @cached_property
     def documents(self) -> Table:
         """The search index's documents. ``synced_at`` is the clock of the sync run that wrote one."""
         return self.table("index/documents", f"{schemas.DOCUMENT}, synced_at timestamp_ntz", ["doc_key"])
 
+    @cached_property
+    def document_keys(self) -> KeyIndex:
+        return KeyIndex(self.documents)
+
     @cached_property
     def postings(self) -> Table:
-        return self.table("index/postings", schemas.POSTING, ["doc_key"])
+        """Parted by term. Each task writes its own documents' share of every bucket, which splits the hot terms."""
+        order = ["term", "field_name"]
+        return self.table("index/postings", schemas.POSTING, ["doc_key"], order=order, bucket=TERM_BUCKET)
 
     @cached_property
     def daily_reports(self) -> Table:

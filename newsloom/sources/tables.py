@@ -1,158 +1,186 @@
-"""Keyed tables on plain files, changed by adding folders."""
+"""Keyed tables on plain Parquet files, changed by adding folders."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.sources.files import SMALL_ROW_GROUPS, Folder
+from newsloom.operators.joins import with_keys_of
+from newsloom.sources.files import SMALL_ROW_GROUPS, Folder, Journal
 
-
-#: Once this many appends, or this many upserts, have piled up, the next one first gathers them into one folder.
+#: Once this many writes of like size have piled up, the next one first gathers them into one folder.
 COMMITS_PER_GATHERING = 64
 
-_GATHERED = "_gathered"
-_UPSERT_COLUMNS = "_commit string, _cleared boolean"
-
-
-class _Commit(NamedTuple):
-    """The parts of a commit folder's name."""
+#: Works out, from the rows just written, a few values to store with the commit.
+Notes = Callable[[DataFrame], dict]
 
-    number: str
-    kind: str
-    label: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
+# With small pages, a filter on the sort order reads about a thousand rows for each value that it asks for.
+_LAYOUT = SMALL_ROW_GROUPS | {"parquet.page.row.count.limit": 1024}
+_UNLABELLED = "other.writes"
 
 
+@dataclass
 class Table:
-    """A folder of numbered commits, each one ordinary Spark write that counts once its ``_SUCCESS`` file exists.
+    """Folders that Spark wrote, and a journal whose last entry lists the ones that make up the table.
 
-    No write touches an earlier file. A stop at any point therefore leaves the table as it was before or after the
-    write, and an upsert costs as much as its own rows, not as much as the table. A write under a ``label`` that is
-    already committed is skipped, which makes a replayed stream batch harmless. A table has one writer at a time.
+    A read is a plain scan of that list. No write touches an earlier file, so a stop at any point leaves the table as
+    it was before or after the write. A write under a ``label`` that is already committed is skipped, which makes a
+    replayed stream batch harmless. Files are sorted by ``order``, and parted by the SQL expression ``bucket``, if
+    those are given. A table has one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), file_format: str = "parquet"
-    ):
-        self.spark, self.schema, self.key, self.file_format = spark, schema, list(key), file_format
-        self.folder = Folder(spark, path)
-
-    def read(self) -> DataFrame:
-        """The current rows: the last snapshot and later appends, with upserted keys taken from their last upsert."""
-        commits = self._current()
-        plain = self._paths(commit for commit in commits if commit.kind in ("snapshot", "append"))
-        adopted = [self.folder.read_text(f"{commit.name}/_SUCCESS") for commit in commits if commit.kind == "adopt"]
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        rows = self._scan(adopted + plain, self.schema)
-        if not upserts:
-            return rows
-        changes = self._scan(self._paths(upserts), f"{self.schema}, {_UPSERT_COLUMNS}")
-        latest = changes.groupBy(*self.key).agg(F.max("_commit").alias("_commit"))
-        if len(upserts) > 1 or upserts[0].label == _GATHERED:
-            changes = changes.join(latest, [*self.key, "_commit"], "left_semi")
-        parts = [rows.join(latest, self.key, "left_anti"), changes.where(F.isnull("_cleared"))]
-        return reduce(DataFrame.union, (part.select(*rows.columns) for part in parts))
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    bucket: str | None = None
+
+    def __post_init__(self):
+        self.key, self.folder = list(self.key), Folder(self.spark, self.path)
+        self.journal = Journal(self.spark, self.folder / "_journal")
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or only of some."""
+        names = [name for part in self._parts() for name in part["names"]]
+        if buckets is not None:
+            names = [name for name in names if any(f"/bucket={number}/" in f"{name}/" for number in buckets)]
+        return self._scan(names)
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._commits()
+        return len(self.journal) == 0
+
+    def notes(self) -> dict:
+        """The values that were last stored with a commit."""
+        return self.journal.last().get("notes", {})
 
     def adopt(self, source: str) -> "Table":
         """Start from existing files, which are read in place and never changed."""
-        self.folder.write_text(f"{self._next('adopt', None).name}/_SUCCESS", source)
+        self._commit([{"level": None, "names": [Folder(self.spark, source).uri()]}], whole=True)
         return self
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None, notes: Notes | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Like every write, this returns the written rows as read back."""
-        done = self.committed(label)
-        return self._write(self._next("snapshot", label), rows) if done is None else done
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows whose keys the table has never held."""
-        done = self.committed(label)
-        if done is not None:
-            return done
-        self._gather("append", self.schema)
-        return self._write(self._next("append", label), rows)
-
-    def upsert(self, rows: DataFrame, label: str | None = None, clear: DataFrame | None = None) -> DataFrame:
-        """Replace all rows of each key in ``rows``. Keys listed in ``clear`` lose their old rows in any case."""
-        done = self.committed(label)
-        if done is not None:
-            return done
-        self._gather("upsert", f"{self.schema}, {_UPSERT_COLUMNS}")
-        commit = self._next("upsert", label)
-        changes = rows.withColumn("_cleared", F.lit(None).cast("boolean"))
-        if clear is not None:
-            changes = changes.unionByName(clear.select(*self.key, F.lit(True).alias("_cleared")), True)
-        stored = self._write(commit, changes.withColumn("_commit", F.lit(commit.name)))
-        return stored.where(F.isnull("_cleared")).drop("_commit", "_cleared")
+        return self._change(rows, label, notes, None)
+
+    def append(self, rows: DataFrame, label: str | None = None, notes: Notes | None = None) -> DataFrame:
+        """Add rows whose keys the table does not hold."""
+        return self._change(rows, label, notes, lambda written: self._gathered())
+
+    def upsert(
+        self, rows: DataFrame, label: str | None = None, clear: DataFrame | None = None, notes: Notes | None = None
+    ) -> DataFrame:
+        """Replace all rows of each key in ``rows``. Keys listed in ``clear`` lose their old rows in any case.
+
+        The key columns are scanned to find the files that hold such rows, and only those files are written again.
+        """
+
+        def remaining(written: DataFrame) -> list[dict]:
+            keys = written.select(*self.key)
+            return self._without(self._gathered(), keys if clear is None else keys.union(clear.select(*self.key)))
+
+        return self._change(rows, label, notes, remaining)
 
     def committed(self, label: str | None) -> DataFrame | None:
         """The rows written under ``label``, or None if that write has not completed."""
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and hyphens: {label!r}")
-        paths = self._paths(self._commits(label)) if label else []
-        if not paths:
+        for attempt in self.folder.glob(f"{label}/*") if label else ():
+            number = int(attempt.split("/")[1].split(".")[0])
+            if number < len(self.journal) and self.journal[number]["folder"] == attempt:
+                return self._scan(self.journal[number]["written"])
+        return None
+
+    def written_since(self, commits: int) -> DataFrame | None:
+        """What was written after the first so many commits; None if that replaced the table or has been cleared."""
+        later = [self.journal[number] for number in range(commits, len(self.journal))]
+        names = [name for entry in later for name in entry["written"]]
+        if any(entry["whole"] for entry in later) or not all(map(self.folder.exists, names)):
             return None
-        return self._scan(paths, f"{self.schema}, _cleared boolean").where(F.isnull("_cleared")).drop("_cleared")
+        return self._scan(names)
 
     def compact(self, when_over: int = 1) -> None:
-        """Fold the commits into one snapshot if a read has to open more than ``when_over`` of them."""
-        if len(self._current()) > when_over:
-            self.replace(self.read())
+        """Fold the table into one folder if it is spread over more than ``when_over`` writes."""
+        if len(self._parts()) > when_over:
+            self._commit([{"level": None, "names": self._write(self.read(), self._new_folder())}])
 
     def obsolete(self) -> list[str]:
         """The folders that later ones have superseded, for the owner's retention policy to clear."""
-        commits = self._commits()
-        return self._paths(sorted(set(commits) - set(_in_force(commits))))
-
-    def _gather(self, kind: str, schema: str) -> None:
-        """Keep a long-running stream from leaving a folder per batch for every read to open. A row is copied once."""
-        single = [commit for commit in self._current() if commit.kind == kind and commit.label != _GATHERED]
-        if len(single) >= COMMITS_PER_GATHERING:
-            self._write(self._next(kind, _GATHERED), self._scan(self._paths(single), schema))
-
-    def _commits(self, label: str = "*") -> list[_Commit]:
-        return [_Commit(*marker.split("/")[0].split(".")) for marker in self.folder.glob(f"*.*.{label}.*/_SUCCESS")]
-
-    def _current(self) -> list[_Commit]:
-        return _in_force(self._commits())
-
-    def _paths(self, commits: Iterable[_Commit]) -> list[str]:
-        return [self.folder / commit.name for commit in commits]
-
-    def _next(self, kind: str, label: str | None) -> _Commit:
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        return _Commit(f"{number:010d}", kind, label or "_", uuid4().hex[:8])
-
-    def _write(self, commit: _Commit, rows: DataFrame) -> DataFrame:
-        path = self.folder / commit.name
-        writer = rows.write.options(**SMALL_ROW_GROUPS).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(path, self.file_format)
-        return self.spark.read.load(path, self.file_format, rows.schema)
-
-    def _scan(self, paths: list[str], schema: str) -> DataFrame:
-        return self.spark.read.load(paths, self.file_format, schema) if paths else empty_frame(self.spark, schema)
-
-
-def _in_force(commits: list[_Commit]) -> list[_Commit]:
-    """The commits from the last whole table on, less those that have been gathered into a later one."""
-    start = max((place for place, commit in enumerate(commits) if commit.kind in ("snapshot", "adopt")), default=0)
-    gathered_up_to = {commit.kind: commit.number for commit in commits if commit.label == _GATHERED}
-    return [
-        commit
-        for commit in commits[start:]
-        if commit.label == _GATHERED or commit.number > gathered_up_to.get(commit.kind, "")
-    ]
+        live = {"/".join(name.split("/")[:2]) for part in self._parts() for name in part["names"]}
+        return [self.folder / name for name in self.folder.glob("[!_]*/*") if name not in live]
+
+    def _change(
+        self, rows: DataFrame, label: str | None, notes: Notes | None, others: Callable[[DataFrame], list] | None
+    ) -> DataFrame:
+        written = self.committed(label)
+        if written is None:
+            folder = self._new_folder(label)
+            names = self._write(rows, folder)
+            written = self._scan(names, rows.schema.toDDL())
+            parts = [*others(written), {"level": 0, "names": names}] if others else [{"level": None, "names": names}]
+            self._commit(parts, not others, folder, names, notes(written) if notes else {})
+        return written
+
+    def _commit(self, parts: list[dict], whole=False, folder: str | None = None, written=(), notes=()) -> None:
+        entry = {"whole": whole, "folder": folder, "written": written, "notes": self.notes() | dict(notes)}
+        self.journal.append(entry | {"parts": [part for part in parts if part["names"]]})
+
+    def _parts(self) -> list[dict]:
+        return self.journal.last().get("parts", [])
+
+    def _gathered(self) -> list[dict]:
+        """Keep a long-running stream from leaving a folder per batch. A row is copied once for each level."""
+        parts, level = self._parts(), 0
+        while len(alike := [part for part in parts if part["level"] == level]) >= COMMITS_PER_GATHERING:
+            rows = self._scan([name for part in alike for name in part["names"]])
+            parts, level = [part for part in parts if part not in alike], level + 1
+            parts.append({"level": level, "names": self._write(rows, self._new_folder())})
+        return parts
+
+    def _without(self, parts: list[dict], keys: DataFrame) -> list[dict]:
+        if not parts:
+            return parts
+        stored = self._scan([name for part in parts for name in part["names"]]).select(*self.key, "_metadata.file_path")
+        holders = with_keys_of(stored, keys, self.key, match_nulls=True).select("file_path").distinct().collect()
+        if not holders:
+            return parts
+        old, new = self._scan([unquote(row.file_path) for row in holders]), keys.distinct()
+        survivors = old.join(new, [old[name].eqNullSafe(new[name]) for name in self.key], "left_anti")
+        touched = {unquote(urlsplit(row.file_path).path) for row in holders}
+        rest = [part | {"names": list(self._untouched(part["names"], touched))} for part in parts]
+        return [*rest, {"level": 0, "names": self._write(survivors, self._new_folder())}]
+
+    def _untouched(self, names: Sequence[str], files: set[str]) -> Iterator[str]:
+        """The same files without ``files``. A folder is spelled out only if it loses some."""
+        for name in names:
+            entry = Folder(self.spark, self._location(name))
+            path = entry.uri_path()
+            if inside := {file for file in files if file.startswith(f"{path}/")}:
+                yield from self._untouched([f"{name}/{child}" for child in entry.glob("[!_.]*")], inside)
+            elif path not in files:
+                yield name
+
+    def _new_folder(self, label: str | None = None) -> str:
+        return f"{label or _UNLABELLED}/{len(self.journal):010d}.{uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        parted = ["bucket"] if self.bucket else []
+        rows = rows.withColumn("bucket", F.expr(self.bucket)) if parted else rows
+        rows = rows.sortWithinPartitions(*parted, *self.order) if self.order else rows
+        rows.write.options(**_LAYOUT).partitionBy(parted).parquet(self.folder / folder)
+        return self.folder.glob(f"{folder}/bucket=*") if parted else [folder]
+
+    def _location(self, name: str) -> str:
+        return name if ":" in name else self.folder / name
+
+    def _scan(self, names: Sequence[str], schema: str | None = None) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, schema or self.schema)
+        return self.spark.read.schema(schema or self.schema).parquet(*map(self._location, names))
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.dates import clock_literal, utc_now
 from newsloom.schemas import MESSAGE
-from newsloom.sources.files import SMALL_ROW_GROUPS, Folder
+from newsloom.sources.files import SMALL_ROW_GROUPS, Folder, unique_name
 from newsloom.sources.tables import empty_frame
 
+#: A backlog is taken in batches of at most this size, so that a failure repeats one of them and not all.
+BATCH_BYTES = 2 * 1024**3
+BATCH_MESSAGES = 1_000_000
+
 _MAX_KAFKA_PARTITIONS = 65_536
 
 
@@ -32,13 +36,14 @@ class Topic(Protocol):
 class MessageFolder:
     """A topic kept as Parquet files of messages, for installations without a broker. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.folder = spark, Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES):
+        self.spark, self.folder, self.batch_bytes = spark, Folder(spark, path), batch_bytes
 
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
         last_id = self.read().agg(F.max("message_id")).first()[0] if self._is_started() else None
         ordered = messages.orderBy(*order) if order else messages
         numbered = ordered.withColumn("message_id", F.monotonically_increasing_id() + ((last_id or 0) + 1))
+        delivery = Folder(self.spark, self.folder / f"{unique_name()}.parquet")
         numbered.select(
             "message_id",
             "source_name",
@@ -46,15 +51,18 @@ class MessageFolder:
             F.col("message_id").alias("topic_offset"),
             clock_literal(utc_now()).alias("sent_at"),
             "payload",
-        ).write.mode("append").options(**SMALL_ROW_GROUPS).parquet(self.folder.path)
+        ).write.options(**SMALL_ROW_GROUPS).parquet(delivery.path)
+        # A stream takes the oldest files first, and tasks do not finish in the order of their messages.
+        delivery.touch_in_order("part-*")
 
     def read(self) -> DataFrame:
         if not self._is_started():
             return empty_frame(self.spark, MESSAGE)
-        return self.spark.read.schema(MESSAGE).parquet(self.folder.path)
+        return self.spark.read.schema(MESSAGE).parquet(self.folder.path, recursiveFileLookup=True)
 
     def read_stream(self) -> DataFrame:
-        return self.spark.readStream.schema(MESSAGE).parquet(self.folder / "*.parquet")
+        reader = self.spark.readStream.schema(MESSAGE).option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(self.folder / "*.parquet")
 
     def _is_started(self) -> bool:
         return self.folder.exists(".")
@@ -83,7 +91,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _subscription(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true", **self._connection()}
+        reading = {"startingOffsets": "earliest", "includeHeaders": "true", "maxOffsetsPerTrigger": str(BATCH_MESSAGES)}
+        return {"subscribe": self.name, **reading, **self._connection()}
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -94,7 +103,7 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. The id is unique in the topic and rises with the offset in each partition."""
+    """Kafka records as messages. The id is unique in the topic, but only ``arrival`` orders its partitions."""
     return records.selectExpr(
         f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS message_id",
         "coalesce(string(get(filter(headers, header -> header.key = 'source_name'), 0).value), topic) AS source_name",
@@ -102,4 +111,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         "offset AS topic_offset",
         "timestamp_ntz'1970-01-01' + interval 1 microsecond * unix_micros(timestamp) AS sent_at",
         "string(value) AS payload",
+        "struct(timestamp, partition, offset) AS arrival",
     )

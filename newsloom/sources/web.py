@@ -1,4 +1,7 @@
-"""Fetchers: functions that add ``http_status`` and ``html`` to distinct ``(source_name, url)`` rows."""
+"""Fetchers: functions that add ``http_status`` and the response to distinct ``(source_name, url)`` rows.
+
+A page fetcher adds text as ``html``. A feed fetcher adds bytes as ``body``, since a feed states its own encoding.
+"""
 
 import time
 from collections.abc import Callable, Iterator
@@ -8,11 +11,14 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
 
+from newsloom.functions.columns import once
 from newsloom.functions.dates import clock_literal, utc_now
+from newsloom.functions.encodings import decode_feed, decode_page
 from newsloom.functions.text import url_host
-from newsloom.operators.ranking import first_per_key
+from newsloom.operators.joins import Lookup
+from newsloom.operators.ordering import number_rows
 from newsloom.session import materialize, shuffle_width
 from newsloom.sources.http import http_session
 
@@ -25,11 +31,17 @@ _PAGES_PER_BATCH = 100
 
 
 def recorded_fetcher(fetches: DataFrame) -> Fetcher:
-    """Answer each request with the latest recorded response for it, whatever older ones hold."""
+    """Answer each request with the latest recorded response for it. Only the wanted pages leave the scan."""
     keys = ["source_name", "url"]
-    responses = fetches.select(*keys, "fetch_id", "http_status", "html")
-    latest = first_per_key(responses, keys, [F.bitwise_not("fetch_id")]).drop("fetch_id")
-    return lambda links: links.join(latest, keys, "left")
+    latest = fetches.groupBy(*keys).agg(F.max("fetch_id").alias("fetch_id"))
+
+    def fetch(links: DataFrame) -> DataFrame:
+        chosen = materialize(links.join(latest, keys, "left"))
+        responses = fetches.select("fetch_id", "http_status", "html")
+        answered = Lookup(chosen.where("fetch_id IS NOT NULL"), "fetch_id").attach(responses, "inner", "fetch_id")
+        return chosen.where("fetch_id IS NULL").unionByName(answered, allowMissingColumns=True).drop("fetch_id")
+
+    return fetch
 
 
 def http_fetcher(
@@ -39,6 +51,7 @@ def http_fetcher(
     pause: float = 0,
     lanes: int = 4,
     requests_per_task: int = 8,
+    for_feeds: bool = False,
 ) -> Fetcher:
     """Request each link once, with no retry. A request that fails gives nulls and stops nothing.
 
@@ -47,17 +60,19 @@ def http_fetcher(
     Without one, a task waits for ``requests_per_task`` responses at a time. Responses are stored at once, so that no
     later step or lost executor requests them again.
     """
+    column, kind = ("body", BinaryType()) if for_feeds else ("html", StringType())
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         session, last_request = connect(), {}
 
-        def request(url: str, host: str | None) -> tuple[int | None, str | None]:
+        def request(url: str, host: str | None) -> tuple[int | None, str | bytes | None]:
             if pause and host in last_request:
                 time.sleep(max(0, last_request[host] + pause * lanes - time.monotonic()))
             last_request[host] = time.monotonic()
             try:
                 response = session.get(url, headers={"User-Agent": user_agent}, timeout=timeout)
-                return response.status_code, response.text
+                body, content_type = response.content, response.headers.get("Content-Type", "")
+                return response.status_code, body if for_feeds else decode_page(body, content_type)
             except Exception:
                 return None, None
 
@@ -67,12 +82,12 @@ def http_fetcher(
                 with ThreadPoolExecutor(1 if pause else requests_per_task) as pool:
                     statuses, pages = zip(*pool.map(request, part["url"].to_pylist(), part["_host"].to_pylist()))
                 part = part.append_column("http_status", pa.array(statuses, pa.int32()))
-                yield part.append_column("html", pa.array(pages, pa.string()))
+                yield part.append_column(column, pa.array(pages, kind.simpleString()))
 
     def fetch(links: DataFrame) -> DataFrame:
         spread_by = ["_host", F.pmod(F.xxhash64("url"), F.lit(lanes))] if pause else ["url"]
         spread = links.withColumn("_host", url_host("url")).repartition(shuffle_width(links.sparkSession), *spread_by)
-        schema = StructType(list(spread.schema)).add("http_status", IntegerType()).add("html", StringType())
+        schema = StructType(list(spread.schema)).add("http_status", IntegerType()).add(column, kind)
         return materialize(spread.mapInArrow(request_all, schema).drop("_host"))
 
     return fetch
@@ -86,14 +101,18 @@ def fetch_pages(links: DataFrame, fetcher: Fetcher) -> DataFrame:
     )
 
 
+def fetch_feeds(polls: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Request each row's ``feed_url`` from a feed fetcher, and add the ``encoding`` found and the ``feed_xml``.
+
+    A failed request leaves both null, and a feed that cannot be decoded has no text. Neither stops the others.
+    """
+    responses = fetcher(polls.withColumn("url", F.col("feed_url")))
+    decoded = once(decode_feed(F.expr("if(http_status < 400, body, NULL)"))).alias("_feed")
+    return responses.select(*polls.columns, decoded).select(*polls.columns, "_feed.*")
+
+
 def poll_feeds(feeds: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Fetch each ``(source_name, feed_url)`` now, giving rows in the shape of the feed polls table."""
-    addresses = feeds.select("source_name", F.col("feed_url").alias("url")).distinct()
-    now = clock_literal(utc_now())
-    return fetch_pages(addresses, fetcher).select(
-        F.xxhash64("source_name", "url", now).alias("poll_id"),
-        "source_name",
-        F.col("url").alias("feed_url"),
-        now.alias("polled_at"),
-        F.col("html").alias("feed_xml"),
-    )
+    """Fetch each ``(source_name, feed_url)`` now, as rows of the feed polls table. Later polls have higher ids."""
+    keys = ["source_name", "feed_url"]
+    polls = number_rows(feeds.select(*keys).distinct(), keys, "poll_id", start=time.time_ns() // 1000)
+    return fetch_feeds(polls.withColumn("polled_at", clock_literal(utc_now())), fetcher)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import accumulate
 from math import ceil
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from newsloom.session import shuffle_width
 from newsloom.sources.files import Folder, unique_name
 from newsloom.sources.tables import empty_frame
 
-#: A rewritten day takes one more file for each this many bytes of article text.
+#: How many files a rewritten day gets: a number, or "by-size" for one per ``TEXT_BYTES_PER_FILE`` of article text.
+FilesPerDay = int | Literal["by-size"]
 TEXT_BYTES_PER_FILE = 128 * 1024 * 1024
 
 #: The number of files for each day; None stands for the undated records.
@@ -32,6 +33,7 @@ _PACKED_SCHEMA = (
 )
 _FOLDER_COLUMNS = "file_day date, delivery string"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_SEVERAL_DAYS = "several-days"
 
 
 class Delivery(NamedTuple):
@@ -67,7 +69,7 @@ class Zone:
 
     def deliveries(self, day: date | None = None) -> list[Delivery]:
         """The live deliveries of one day or of all days."""
-        added, retired = self._receipts()
+        added, retired = self._receipts(day)
         return [
             delivery
             for delivery in self._list(day or "*")
@@ -153,7 +155,9 @@ class Zone:
         if not deliveries and successor is None:
             return
         receipt = {"added": successor, "retired": [delivery.folder for delivery in deliveries]}
-        self.folder.write_text(f"_receipts/{unique_name()}.json", json.dumps(receipt))
+        days = {delivery.day for delivery in [*deliveries, *(self._list("*", successor) if successor else ())]}
+        scope = str(days.pop()) if len(days) == 1 else _SEVERAL_DAYS
+        self.folder.write_text(f"_receipts/{scope}/{unique_name()}.json", json.dumps(receipt))
         if self.on_retired:
             for delivery in deliveries:
                 self.on_retired(self.folder / delivery.folder)
@@ -173,8 +177,11 @@ class Zone:
         values = ((outer.removeprefix("file_day="), inner.removeprefix("delivery=")) for outer, inner in folders)
         return [Delivery(None if text == _UNDATED else date.fromisoformat(text), found) for text, found in values]
 
-    def _receipts(self) -> tuple[set[str], set[str]]:
-        receipts = [json.loads(self.folder.read_text(name)) for name in self.folder.glob("_receipts/*.json")]
+    def _receipts(self, day: date | None = None) -> tuple[set[str], set[str]]:
+        """What was added and what was retired. Receipts are filed by day, so one day needs only a few of them."""
+        scopes = (day, _SEVERAL_DAYS) if day else ("*",)
+        names = (name for scope in scopes for name in self.folder.glob(f"_receipts/{scope}/*.json"))
+        receipts = [json.loads(self.folder.read_text(name)) for name in names]
         return {one["added"] for one in receipts}, {folder for one in receipts for folder in one["retired"]}
 
     def _scan(self, deliveries: Sequence[Delivery], file_format: str, schema: str) -> DataFrame:
@@ -190,15 +197,11 @@ class Zone:
         writer.partitionBy("file_day", "delivery").save(self.folder.path, file_format)
 
 
-def file_counts(records: DataFrame, files_per_day: int | None = None) -> FileCounts:
-    """How many files to rewrite each day of ``records`` into.
-
-    Unless ``files_per_day`` is given, a day gets one, or as many as its size calls for, so that a busy day never
-    passes through a single task.
-    """
+def file_counts(records: DataFrame, files_per_day: FilesPerDay) -> FileCounts:
+    """How many files to rewrite each day of ``records`` into. Each file is written by one task."""
     text_bytes = F.coalesce(F.sum(F.octet_length("content")), F.lit(0)) + _OTHER_BYTES_PER_RECORD * F.count("*")
     sizes = records.groupBy("file_day").agg(text_bytes).collect()
-    return {day: files_per_day or ceil(size / TEXT_BYTES_PER_FILE) for day, size in sizes}
+    return {day: ceil(n / TEXT_BYTES_PER_FILE) if files_per_day == "by-size" else files_per_day for day, n in sizes}
 
 
 def _file_number(files: FileCounts) -> Column:

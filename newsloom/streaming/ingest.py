@@ -12,8 +12,7 @@ from newsloom.jobs.indexing import put_documents
 from newsloom.operators.articles import to_table_rows, with_new_ids
 from newsloom.operators.documents import to_documents
 from newsloom.operators.enrichment import Enricher
-from newsloom.operators.joins import unseen
-from newsloom.operators.messages import rejects, without_repeats
+from newsloom.operators.messages import arrival_order, rejects, without_repeats
 from newsloom.operators.records import to_landing_records
 from newsloom.session import materialize
 from newsloom.sources.database import ArticleDatabase
@@ -30,7 +29,7 @@ class Ingestion:
     The table write decides which articles a batch adds. Index and landing are fed from those rows as stored, so a
     batch that stopped half-way is completed by its replay instead of being taken for duplicates. There is no
     watermark: an article of any age is filed under its publication day. A ``database``, if given, receives a copy of
-    each new row.
+    each new row. Known URLs and the next id come from key indexes, so a batch does not scan what is stored.
     """
 
     store: Store
@@ -53,13 +52,13 @@ class Ingestion:
     def write_table(self, batch: DataFrame, label: str) -> DataFrame:
         checked = materialize(without_repeats(batch, _FIELDS))
         self.store.rejected_messages.upsert(rejects(checked), label)
-        table = self.store.articles.read()
-        valid = checked.where("verdict = 'valid'").select("message_id", "url", *_FIELDS)
-        fresh = with_new_ids(unseen(valid, table, ["url"]), table)
+        valid = checked.where("verdict = 'valid'").select(*arrival_order(batch), "url", *_FIELDS)
+        fresh = with_new_ids(self.store.article_urls.unseen(valid), self.store.article_urls.highest())
         return self.store.articles.append(to_table_rows(self.enrich(fresh, "id"), self.clock()), label)
 
     def write_index(self, added: DataFrame, label: str) -> None:
-        put_documents(self.store, to_documents(added), label)
+        documents = to_documents(added)
+        put_documents(self.store, documents, label, all_new=not self.store.document_keys.holds_any(documents))
 
     def write_landing(self, added: DataFrame, label: str) -> None:
         self.store.landing.append(to_landing_records(added, as_written=True), label)

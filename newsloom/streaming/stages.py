@@ -1,7 +1,7 @@
 """Single stages of the flow as streaming jobs of their own.
 
-"Seen before" is answered by the job's output table, not by ``dropDuplicates``. That operator keeps an arbitrary row
-of a batch instead of the first, and sends all copies of a hot key to one task.
+"Seen before" is answered by a key index of the job's output, not by ``dropDuplicates``. That operator keeps an
+arbitrary row of a batch instead of the first, and sends all copies of a hot key to one task.
 """
 
 from dataclasses import dataclass
@@ -17,12 +17,13 @@ from newsloom.functions.text import fingerprint
 from newsloom.operators.enrichment import Enricher
 from newsloom.operators.feeds import has_link, parse_entries
 from newsloom.operators.joins import skew_join, unseen
-from newsloom.operators.messages import check_messages, rejects, valid_messages
+from newsloom.operators.messages import arrival_order, check_messages, rejects, valid_messages
 from newsloom.operators.ranking import first_per_key
 from newsloom.operators.records import to_landing_records
 from newsloom.operators.sketches import PUBLISHER_OFFSET
 from newsloom.schemas import MESSAGE
 from newsloom.session import materialize
+from newsloom.sources.key_index import KeyIndex
 from newsloom.sources.store import Store
 from newsloom.sources.tables import Table
 from newsloom.streaming.batches import start_batches
@@ -33,9 +34,9 @@ def append_first_seen(table: Table, rows: DataFrame, order: list[str], label: st
     added = table.committed(label)
     if added is not None:
         return added
-    seen = table.read()
-    firsts = materialize(first_per_key(rows.select(*seen.columns), table.key, order))
-    return table.append(unseen(firsts, seen, table.key), label)
+    columns = table.read().columns
+    firsts = first_per_key(rows.select(*dict.fromkeys(columns + order)), table.key, order)
+    return table.append(KeyIndex(table).unseen(materialize(firsts.select(*columns))), label)
 
 
 @dataclass
@@ -65,7 +66,7 @@ class FirstMessages(Stage):
         return self.store.table("streams/first-messages", schema, ["url"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        append_first_seen(self.output, valid_messages(batch), ["message_id"], label)
+        append_first_seen(self.output, valid_messages(batch), arrival_order(batch), label)
 
 
 class NewLinks(Stage):
@@ -138,7 +139,7 @@ class DayFiling(Stage):
         return self.store.table("streams/filed-messages", schema, ["url"])
 
     def process(self, batch: DataFrame, label: str) -> None:
-        added = append_first_seen(self.filed, valid_messages(batch), ["message_id"], label)
+        added = append_first_seen(self.filed, valid_messages(batch), arrival_order(batch), label)
         self.store.landing.append(to_landing_records(added, as_written=True), label)
 
     def lateness(self, offset: str = PUBLISHER_OFFSET) -> DataFrame:

@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving time, far from the data's own, so that any dependence on it shows.
@@ -28,14 +30,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     yield session
 
 
+def dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return dataset("sf0.1")
 
 
 @pytest.fixture

@@ -23,6 +23,7 @@ from tests.support import (
     payload,
     records,
     run_sql,
+    session_settings,
     tuples,
     write_dataset,
 )
@@ -126,9 +127,8 @@ def test_loading_a_batch_again_inserts_nothing(spark, odd_data, loaded):
     faulty = {0: "null_category", 1: "category_too_long", 8: "not_json"}
     assert refused == faulty | dict.fromkeys([3, 4, 5, 6, 10], "duplicate_url")
     assert insert(loaded, batch, CLOCK).isEmpty()
-    assert_same_rows(
-        loaded.articles.read().where("message_id IS NULL").drop("message_id", "utc_offset"), load(odd_data, "articles")
-    )
+    earlier = loaded.articles.read().where("message_id IS NULL")
+    assert_same_rows(earlier.drop("message_id", "utc_offset", "vector_space"), load(odd_data, "articles"))
 
 
 def test_replies_change_only_labels_and_only_once(spark, odd_data, loaded):
@@ -184,7 +184,27 @@ def test_index_jobs_can_be_repeated_and_keep_postings_current(loaded, job):
     once = records(loaded.documents.read())
     job(loaded)
     assert_same_rows(loaded.documents.read(), once)
+    totals = loaded.postings.notes()
     assert_same_rows(records(loaded.postings.read()), indexing.rebuild_postings(loaded))
+    assert loaded.postings.notes() == totals and totals["documents"] == len(once)
+
+
+@pytest.mark.parametrize("plan", [index_plans.backfill_index, index_plans.sync_index])
+def test_articles_that_share_a_url_give_one_document(spark, tmp_path, plan):
+    stamps = {1: None, 2: CLOCK - timedelta(minutes=1), 4: CLOCK, 3: CLOCK}
+    data = write_dataset(tmp_path, articles=[article(n, url="u", updated_at=stamp) for n, stamp in stamps.items()])
+    assert tuples(plan(spark, data).select("doc_key", "title")) == [("u", "Title 3")]
+
+
+def test_a_sync_of_one_document_replaces_one_file(spark, store):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        indexing.backfill(store, frame(spark, "articles", [article(number) for number in range(60)]))
+    before = set(store.documents.read().inputFiles())
+    indexing.sync(store, CLOCK, articles=frame(spark, "articles", [article(5, title="edited", updated_at=CLOCK)]))
+    after = store.documents.read()
+    assert len(before) == 8 and len(before - set(after.inputFiles())) == 1
+    assert (after.count(), after.where("title = 'edited'").count()) == (60, 1)
+    assert "Exchange" not in after._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_mark_moves_only_after_the_write_and_never_back(loaded, monkeypatch):

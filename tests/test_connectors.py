@@ -12,8 +12,10 @@ import pytest
 from newsloom.functions.tokens import default_vocabulary
 from newsloom.jobs import indexing
 from newsloom.jobs.articles import fill_in
+from newsloom.jobs.training import local_model
 from newsloom.operators.feeds import parse_entries
 from newsloom.operators.hosted_model import HostedModel
+from newsloom.plans.collection import feed_headlines
 from newsloom.schemas import DOCUMENT_FIELDS
 from newsloom.sources.database import COLUMNS, ArticleDatabase
 from newsloom.sources.model_service import KEY_VARIABLE, ModelService
@@ -21,6 +23,7 @@ from newsloom.sources.search_server import SearchServer
 from newsloom.sources.topics import from_kafka_records, to_kafka_records
 from newsloom.sources.web import USER_AGENT, fetch_pages, http_fetcher, poll_feeds
 from newsloom.streaming.ingest import Ingestion
+from newsloom.streaming.stages import FirstMessages
 from tests.support import article, assert_same_rows, frame, message, payload, records, tuples
 
 
@@ -34,7 +37,7 @@ def logging_session(log):
             raise ConnectionError(url)
         feed = f"<rss><channel><item><link>{url}</link></item></channel></rss>"
         text = feed if url.endswith("rss") else f"page {url}"
-        return SimpleNamespace(status_code=404 if url.endswith("missing") else 200, text=text)
+        return SimpleNamespace(status_code=404 if url.endswith("missing") else 200, content=text.encode(), headers={})
 
     return lambda: SimpleNamespace(get=get)
 
@@ -66,11 +69,65 @@ def test_requests_to_one_host_keep_their_distance(spark, tmp_path):
 
 def test_polled_feeds_can_be_parsed(spark, tmp_path):
     feeds = links(spark, "https://a.example/rss", "https://a.example/rss", "down").toDF("source_name", "feed_url")
-    polls = poll_feeds(feeds, http_fetcher(logging_session(tmp_path / "log")))
-    assert polls.count() == 2
+    polls, later = (poll_feeds(feeds, http_fetcher(logging_session(tmp_path / "log"), for_feeds=True)) for _ in "12")
+    assert polls.count() == 2 and max(tuples(polls.select("poll_id"))) < min(tuples(later.select("poll_id")))
     assert tuples(parse_entries(polls).select("link")) == [("https://a.example/rss",)]
 
 
+def serving(responses: dict[str, tuple[str, bytes]]):
+    """A web made up for the test, from each URL's content type and bytes."""
+
+    def get(url, headers, timeout):
+        return SimpleNamespace(status_code=200, headers={"Content-Type": responses[url][0]}, content=responses[url][1])
+
+    return lambda: SimpleNamespace(get=get)
+
+
+def test_feeds_without_a_charset_keep_their_korean_text(spark):
+    feed = "<rss><channel><item><title>반도체 똠</title></item></channel></rss>"
+    bodies = {
+        "plain": feed.encode(),
+        "marked": feed.encode("utf-8-sig"),
+        "wide": feed.encode("utf-16"),
+        "declared": f"<?xml version='1.0' encoding='euc-kr'?>{feed}".encode("cp949"),
+        "mislabelled": feed.encode("cp949"),
+        "unknown": f'<?xml version="1.0" encoding="x-none"?>{feed}'.encode(),
+    }
+    fetcher = http_fetcher(serving({url: ("text/xml", body) for url, body in bodies.items()}), for_feeds=True)
+    polls = links(spark, *bodies, "down").selectExpr("1L AS poll_id", "source_name", "url AS feed_url")
+    readable = {"plain": "UTF-8", "marked": "UTF-8", "wide": "UTF-16", "declared": "EUC-KR"}
+    expected = [(1, url, name, ["반도체 똠"], [None]) for url, name in readable.items()]
+    expected += [(1, url, name, [], []) for url, name in [("mislabelled", "UTF-8"), ("unknown", "X-NONE"), ("down", None)]]
+    assert_same_rows(feed_headlines(polls, fetcher), expected)
+
+
+def test_pages_are_decoded_by_header_or_meta_tag_or_as_utf8(spark):
+    pages = {
+        "header": ("text/html; charset=EUC-KR", "한글".encode("euc_kr")),
+        "meta": ("text/html", '<meta charset="euc-kr">한글'.encode("euc_kr")),
+        "neither": ("text/html", "한글".encode()),
+    }
+    fetched = fetch_pages(links(spark, *pages), http_fetcher(serving(pages)))
+    assert [html[-2:] for (html,) in tuples(fetched.select("html"))] == ["한글"] * 3
+
+
+def test_the_earlier_message_wins_across_kafka_partitions(spark, store):
+    sent = [(0, 1, 30, payload("a", title="later")), (1, 900, 10, payload("a", title="earlier")), (0, 0, 20, payload("b"))]
+    delivered = spark.createDataFrame(sent, "partition int, offset bigint, second int, text string").selectExpr(
+        "partition",
+        "offset",
+        "timestamp_seconds(second) AS timestamp",
+        "binary(text) AS value",
+        "'news' AS topic",
+        "array(named_struct('key', 'source_name', 'value', binary('desk'))) AS headers",
+    )
+    model, firsts = local_model(store, frame(spark, "lexicon", [])), FirstMessages(store)
+    for job in (Ingestion(store, model), firsts):
+        job.process(from_kafka_records(delivered), "batch-1")
+    assert_same_rows(store.articles.read().select("id", "title"), [(1, "earlier"), (2, "Title b")])
+    assert_same_rows(firsts.output.read().select("title"), [("earlier",), ("Title b",)])
+
+
 def test_messages_survive_the_kafka_record_layout(spark):
     sent = frame(spark, "source_name string, payload string", [{"source_name": "desk", "payload": '{"title": "한🧪"}'}])
     moment = datetime(2025, 3, 9, 2, 30, 0, 1, tzinfo=UTC)
@@ -82,7 +139,7 @@ def test_messages_survive_the_kafka_record_layout(spark):
         "7L AS offset",
         f"timestamp'{moment}' AS timestamp",
     )
-    assert tuples(from_kafka_records(delivered)) == [
+    assert tuples(from_kafka_records(delivered).drop("arrival")) == [
         (7 * 65_536 + 1, "desk", 1, 7, moment.replace(tzinfo=None), '{"title": "한🧪"}')
     ]
 

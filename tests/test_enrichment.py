@@ -10,7 +10,7 @@ import regex
 
 from newsloom.functions.labels import CATEGORIES
 from newsloom.functions.tokens import default_vocabulary
-from newsloom.functions.vectors import sparse_embedding
+from newsloom.functions.vectors import SPARSE_VECTOR, sparse_embedding
 from newsloom.jobs import training
 from newsloom.jobs.articles import fill_in
 from newsloom.operators.classifier import with_learned_category
@@ -20,6 +20,7 @@ from newsloom.plans import articles, enrichment, indexing, sql
 from newsloom.plans.scratch import load_store
 from newsloom.sources.dataset import read_table
 from newsloom.sources.store import Store
+from newsloom.streaming.stages import Enrichment
 from tests.support import (
     article,
     assert_same_rows,
@@ -128,10 +129,47 @@ def test_missing_keywords_and_embeddings_are_filled_in_once(spark, store, tmp_pa
         (4, "AI", ["arm"], hashed("arm").tolist(), clock),
         (6, "AI", None, hashed("7").tolist(), clock),
     ]
-    assert_same_rows(articles.fill_in_articles(spark, data), expected)
     model = training.local_model(load_store(store, data, "articles"), read_table(spark, data, "lexicon"))
-    assert [fill_in(store, model, clock).count() for _ in range(2)] == [4, 0]
-    assert store.articles.read().count() == len(rows)
+    changed = fill_in(store, model, clock)
+    assert_same_rows(changed.select("id", "category", "keywords", "embedding", "updated_at"), expected)
+    assert_same_rows(changed.select("id", "vector_space"), [(2, None), *((n, "hashed-1536") for n in (3, 4, 6))])
+    assert fill_in(store, model, clock).isEmpty() and store.articles.read().count() == len(rows)
+
+
+def test_recorded_replies_fill_in_vectors_that_search_can_use(spark, tmp_path):
+    def call(number: int, text: str, **replies) -> dict:
+        return {"call_id": number, "content_md5": hashlib.md5(text.encode()).hexdigest()} | replies
+
+    # Model replies made up for the test.
+    vector, zeros = [0.0, 1.0] + [0.0] * 62, [0.0] * 1536
+    calls = [
+        call(1, "chip", category_reply=" 반도체\n", keywords_reply="a, b", embedding=vector),
+        call(2, "chip", category_reply="AI", keywords_reply="c", embedding=[1.0]),
+        call(3, "chip", call_error="timeout"),
+        call(4, "arm", category_reply="robots", call_error="refused"),
+    ]
+    texts = {1: "chip", 2: "arm", 3: "unheard"}
+    data = write_dataset(
+        tmp_path,
+        model_calls=calls,
+        articles=[article(n, content=text, embedding=zeros, keywords=None) for n, text in texts.items()],
+        topic_messages=[message(n, payload(text, content=text)) for n, text in texts.items()],
+    )
+    assert tuples(articles.fill_in_articles(spark, data)) == [(1, "AI", ["c"], vector, articles.RELABELLING_CLOCK)]
+    assert {row[0]: row[2:] for row in tuples(enrichment.enrich_new_articles(spark, data))} == {
+        1: ("AI", ["c"], vector, []),
+        2: ("기타", [], zeros, ["keywords: refused", "embedding: refused"]),
+        3: ("기타", [], zeros, [f"{name}: never tried" for name in ("category", "keywords", "embedding")]),
+    }
+
+
+def test_the_enriching_stream_stores_each_messages_own_vector(spark, store):
+    model = training.local_model(store, frame(spark, "lexicon", []), embed=sparse_embedding)
+    job, texts = Enrichment(store, model, SPARSE_VECTOR), ["robot robot arm", "chip", "chip", "?!"]
+    job.process(frame(spark, "topic_messages", [message(n, payload(content=t)) for n, t in enumerate(texts)]), "batch-1")
+    stored = dict(tuples(job.output.read().select("message_id", "embedding")))
+    for number, text in enumerate(texts):
+        assert dict(stored[number]) == pytest.approx({at: value for at, value in enumerate(hashed(text)) if value})
 
 
 def test_a_failed_model_call_costs_only_its_own_value(spark, tmp_path):
@@ -164,7 +202,7 @@ def test_a_failed_model_call_costs_only_its_own_value(spark, tmp_path):
 def test_inflected_words_share_a_term(spark, tmp_path):
     data = write_dataset(tmp_path, search_docs=[{"doc_key": "d", "title": "로봇이 로봇을 로봇에서 AI는 나이", "writer": ""}])
     terms = {row["term"]: row["tf"] for row in records(indexing.index_morphemes(spark, data))}
-    assert terms == {"로봇": 3, "이": 1, "을": 1, "에서": 1, "ai": 1, "는": 1, "나이": 1}
+    assert terms == {"로봇": 3} | dict.fromkeys(["로봇이", "로봇을", "로봇에서", "ai는", "ai", "나이", "나"], 1)
     initials = python_analyser(lambda: lambda text: (word[0] for word in text.split()))
     expected = [("d", "title", "로", 3), ("d", "title", "A", 1), ("d", "title", "나", 1)]
     assert_same_rows(indexing.index_morphemes(spark, data, initials), expected)
@@ -208,6 +246,15 @@ def test_learned_vectors_bring_categories_together(spark, small_data):
     assert np.mean(categories[known][cosines.argmax(axis=1)] == categories[known]) >= 0.5
 
 
+def test_every_word_counts_however_many_there_are(spark, tmp_path):
+    def text(number: int) -> str:
+        return " ".join(f"w{(number * 50 + step) % 50_000}" for step in range(100))
+
+    data = write_dataset(tmp_path, articles=[article(n, title="", content=text(n)) for n in range(1000)])
+    vectors = np.array([vector for _, vector in tuples(enrichment.learn_text_embedding(spark, data))])
+    assert np.linalg.norm(vectors, axis=1) == pytest.approx(np.ones(1000), abs=1e-3)
+
+
 def test_a_stored_vector_model_embeds_new_text(spark, odd_data, store):
     model = training.fit_text_vectors(store, read_table(spark, odd_data, "articles"))
     texts = frame(spark, "text string", [{"text": text} for text in ("chip robot", "Robot, chip!", "unheard", None)])

@@ -11,6 +11,7 @@ from newsloom.jobs.training import local_model
 from newsloom.plans import sql, streams
 from newsloom.schemas import MESSAGE
 from newsloom.sources.dataset import read_table
+from newsloom.sources.topics import MessageFolder
 from newsloom.streaming import monitors, stages
 from newsloom.streaming.drills import audit_outputs
 from newsloom.streaming.ingest import Ingestion
@@ -88,7 +89,7 @@ def crash_after(patch, target, method: str) -> None:
 
 @pytest.mark.parametrize(
     ("output", "method"),
-    [("rejected_messages", "upsert"), ("articles", "append"), ("documents", "upsert"), ("landing", "append")],
+    [("rejected_messages", "upsert"), ("articles", "append"), ("documents", "append"), ("landing", "append")],
 )
 def test_ingestion_recovers_from_a_crash_after_any_write(spark, odd_data, store, monkeypatch, output, method):
     store.articles.adopt(f"{odd_data}/articles.parquet")
@@ -104,6 +105,23 @@ def test_ingestion_recovers_from_a_crash_after_any_write(spark, odd_data, store,
     assert tuples(store.articles.read().where("message_id = 2").select("category", "updated_at")) == [("로봇", at(0))]
 
 
+def test_a_backlog_drains_in_several_batches_and_in_order(spark, odd_data, store):
+    sent = [message(n, payload(n % 2, title=f"Version {n}")) for n in range(3)]
+    store.topic.publish(frame(spark, MESSAGE, sent).repartitionByRange(3, "message_id"))
+    topic = MessageFolder(spark, store.topic.folder.path, batch_bytes=1)
+    job = Ingestion(store, local_model(store, read_table(spark, odd_data, "lexicon")))
+    job.start(topic.read_stream()).awaitTermination()
+    assert len(store.articles.journal) == 3
+    assert_same_rows(store.articles.read().select("id", "title"), [(1, "Version 0"), (2, "Version 1")])
+
+
+def test_ingestion_replaces_a_document_that_had_no_article(spark, odd_data, store):
+    store.documents.replace(frame(spark, "search_docs", [{"doc_key": "https://news.example/a", "title": "orphan"}]))
+    job = Ingestion(store, local_model(store, read_table(spark, odd_data, "lexicon")))
+    job.process(frame(spark, MESSAGE, [message(1, payload("a"))]), "batch-1")
+    assert tuples(store.documents.read().select("title")) == [("Title a",)]
+
+
 def test_a_message_delivered_again_in_a_later_batch_counts_once(odd_data, store):
     screening, producers = stages.Screening(store), monitors.ProducerRuns(store)
     for batch in (MESSAGES[2:], MESSAGES[:6]):

@@ -8,9 +8,9 @@ import pytest
 
 from newsloom.jobs import archive, imports, reports
 from newsloom.operators.records import file_lines
+from newsloom.sources.files import Folder
 from newsloom.sources.raw_files import read_numbered_lines, read_whole_files
 from newsloom.sources.store import Store
-from newsloom.sources.tables import Table
 from newsloom.sources.zones import Zone
 from tests.support import article, assert_same_rows, frame, session_settings, tuples
 
@@ -106,7 +106,7 @@ def test_the_first_line_wins_when_files_are_read_in_many_splits(spark, store):
     assert_same_rows(contents(store.archive), [(DAY, f"u{number}", str(number)) for number in range(700)])
 
 
-@pytest.mark.parametrize(("files_per_day", "expected_files"), [(None, 1), (3, 3)])
+@pytest.mark.parametrize(("files_per_day", "expected_files"), [("by-size", 1), (3, 3)])
 def test_repair_packs_one_day_and_keeps_every_record(store, files_per_day, expected_files):
     for day in (DAY, OTHER_DAY):
         deliver(store.archive, day, "{torn", *(json.dumps({"value": record("same", str(n // 2))}) for n in range(60)))
@@ -143,6 +143,16 @@ def test_a_report_rerun_replaces_its_own_day_only(store):
     )
     assert tuples(reports.publish_category_report(store, DAY)) == [(None, 10, 1)]
     assert tuples(reports.publish_category_report(store, DAY, day=OTHER_DAY)) == [(None, 4, 1)]
+    assert tuples(store.spark.read.json(store.path(f"reports/categories/{DAY}")).select("n")) == [(4,)]
+
+
+def test_a_large_day_is_divided_only_on_request(store, monkeypatch):
+    monkeypatch.setattr("newsloom.sources.zones.TEXT_BYTES_PER_FILE", 2000)
+    deliver(store.archive, DAY, *(record(f"u{n}", "t") for n in range(60)))
+    archive.repair(store)
+    assert len(store.archive.read().inputFiles()) == 1
+    archive.repair(store, files_per_day="by-size")
+    assert len(store.archive.read().inputFiles()) == 3
 
 
 @pytest.fixture
@@ -193,11 +203,32 @@ def test_migration_from_a_folder_reports_what_it_skips(spark, store, older_store
     assert_same_rows(store.migration_skips.read(), skipped)
 
 
+@pytest.mark.parametrize("read", [read_numbered_lines, lines_of_whole_files])
+def test_hidden_and_unreadable_files_are_accounted_for(spark, store, tmp_path, read):
+    folder, line = Folder(spark, str(tmp_path / "old")), record("u", "t") + "\n"
+    for name in ("realtime/a.json", "realtime/_b.json", "realtime/.c.json", "_attic/d.json"):
+        folder.write_text(name, line)
+    # Damage made up for the test: the file no longer fits its checksum, so reading fails after many good lines.
+    folder.write_text("realtime/broken.json", line * 20_000)
+    Path(folder / "realtime/broken.json").write_text(line * 19_999 + line.replace("u", "v"))
+    written = imports.migrate(store, read(spark, folder.path))
+    assert tuples(written.select("file_path")) == [("realtime/a.json",)]
+    skipped = [(f"realtime/{name}.json", None, "unreadable") for name in ("_b", ".c", "broken")]
+    assert_same_rows(store.migration_skips.read(), [*skipped, ("_attic", None, "not_a_source_file")])
+
+
 def test_processing_twice_leaves_the_rows_of_one_run(spark, older_store, tmp_path):
-    output = str(tmp_path / "processed")
+    output = tmp_path / "processed"
     for _ in range(2):
-        imports.process_raw(spark, f"{older_store}/*/[ab].json", output)
-    processed = Table(spark, output, imports.PROCESSED, file_format="json").read()
+        processed = imports.process_raw(spark, f"{older_store}/*/[ab].json", str(output))
     assert tuples(processed) == [("x", None, "2025-02-30", None, None, "b")]
-    found = Table(spark, f"{output}/fields", imports.FOUND_FIELD, file_format="json").read()
+    assert tuples(spark.read.json(str(output))) == [("x", "b", "2025-02-30")]
+    assert len(list(output.glob("_earlier/*.json"))) == 1
+    found = spark.read.json(f"{output}-fields").select("field_name", "json_type", "n", "share", "kept")
     assert_same_rows(found, [(name, "string", 1, 1.0, True) for name in ("title", "url", "write_date")])
+
+
+def test_a_folder_with_other_files_is_not_taken_for_output(spark, older_store):
+    with pytest.raises(FileExistsError):
+        imports.process_raw(spark, f"{older_store}/*/b.json", f"{older_store}/realtime")
+    assert (older_store / "realtime" / "binary.json").exists()
