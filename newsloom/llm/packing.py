@@ -29,6 +29,7 @@ TOKEN = np.dtype("<u4")
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _INDIVIDUAL = "pool bigint, island int, origin int, rank int, sizes array<int>, packing array<int>"
+_PLACEMENT = "number bigint, sequence_id bigint, offset bigint"
 _TEXTS_AT_ONCE = 1024
 
 
@@ -159,7 +160,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
         islands = individuals.repartition(tasks, "pool", "island").groupBy("pool", "island")
         individuals = islands.applyInArrow(_bound(_epoch, capacity, evolution, epoch), _INDIVIDUAL)
     elites = individuals.where("rank = 0").groupBy("pool")
-    placed = elites.applyInArrow(_bound(_placements, capacity, pools), "number bigint, sequence_id bigint, offset bigint")
+    placed = elites.applyInArrow(_bound(_placements, capacity, pools), _PLACEMENT)
 
     joined = numbered.join(placed.withColumnRenamed("number", number), number, "left")
     alone = {"sequence_id": F.coalesce("sequence_id", number), "offset": F.coalesce("offset", F.lit(0))}

@@ -59,7 +59,9 @@ class PieceModel:
         return cls(Path(path).read_bytes())
 
     def normalize(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self.library.normalize(one).replace(SPACE_MARK, " ") for one in texts.to_pylist()], pa.string())
+        """The texts as the model sees them, but with plain spaces."""
+        marked = map(self.library.normalize, texts.to_pylist())
+        return pa.array([text.replace(SPACE_MARK, " ") for text in marked], pa.string())
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of normalised words. Unknown characters become their bytes, if the model has pieces for those."""

@@ -78,7 +78,8 @@ def test_labelled_spans_teach_that_a_word_is_toxic_only_beside_another(spark):
         span = {"start": len(head) + 1, "end": len(head) + 1 + len(middle)}
         rows.append((number, f"{head} {middle} {prose(number + 1000, 5)}"))
         labels.append({"doc_id": number, "toxic": int(number % 3 == 0), "spans": [span] * (number % 3 == 0)})
-    model = toxicity.train(documents(spark, rows), frame(spark, f"{LABELS}, spans array<struct<start int, end int>>", labels))
+    schema = f"{LABELS}, spans array<struct<start int, end int>>"
+    model = toxicity.train(documents(spark, rows), frame(spark, schema, labels))
     scored = toxicity.score_toxicity(documents(spark, [(1, "a zaxxy person and a kind person")]), model)
     assert tuples(scored.select("spans")) == [([{"start": 2, "end": 14}],)]
 
