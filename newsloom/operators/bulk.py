@@ -26,7 +26,8 @@ def updates(index: DataFrame, documents: DataFrame) -> DataFrame:
     held = with_keys_of(index, documents, ["doc_key"]).selectExpr("doc_key", "true AS held")
     overwritten = [name for name in DOCUMENT_FIELDS if name != "url"]
     sent = F.when(F.col("held"), body(*overwritten)).otherwise(body(*DOCUMENT_FIELDS))
-    return documents.join(held, "doc_key", "left").select("doc_key", F.lit("update").alias("action"), sent.alias("body"))
+    marked = documents.join(held, "doc_key", "left")
+    return marked.select("doc_key", F.lit("update").alias("action"), sent.alias("body"))
 
 
 def differences(index: DataFrame, wanted: DataFrame) -> DataFrame:

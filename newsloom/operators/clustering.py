@@ -143,7 +143,7 @@ def fit_topics(vectors: DataFrame, k: int = 15, max_moving: float = 0.01, max_pa
         if moving <= max_moving:
             return Topics(centres, means)
         centres, means = means, next_means
-    raise RuntimeError(f"The topics have not settled: {moving:.1%} of the articles still move after {max_passes} passes.")
+    raise RuntimeError(f"The topics have not settled: {moving:.1%} of the rows still move after {max_passes} passes.")
 
 
 def assign_topics(vectors: DataFrame, topics: Topics) -> DataFrame:

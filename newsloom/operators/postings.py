@@ -126,4 +126,5 @@ def mode_totals(postings: DataFrame) -> dict[str, int]:
     """The number of ``documents`` in some ``searchable_postings``, and their summed length in each mode."""
     sums = {mode: f"ifnull(sum(if(field_name = '{min(fields)}', length, 0)), 0)" for mode, fields in MODES.items()}
     sums["documents"] = f"count_if(field_name = '{GRAM_FIELD}')"
-    return postings.where("term IS NULL").selectExpr(*(f"{sql} AS {name}" for name, sql in sums.items())).first().asDict()
+    totals = postings.where("term IS NULL").selectExpr(*(f"{sql} AS {name}" for name, sql in sums.items()))
+    return totals.first().asDict()

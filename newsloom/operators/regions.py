@@ -5,7 +5,6 @@ stay in a table. So cells keep their size however large the data grow. All centr
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -136,13 +135,14 @@ def _fit_split(placed: DataFrame, crowded: DataFrame, max_cosine: float, width:
     def add_up(block: pa.Table, centres: np.ndarray) -> pa.Table:
         points = _units(block["vector"])
         parts, sums = group_sums(nearest_centres(points, centres)[:, 0], np.rint(points * FIXED_POINT))
-        return pa.table({"cell": block["cell"][: len(parts)], "part": parts, "sums": from_matrix(sums.astype(np.int64))})
+        return pa.table({"cell": block["cell"][: len(parts)], "part": parts, "sums": from_matrix(np.int64(sums))})
 
     members = Lookup(crowded, "cell").attach(placed.select("cell", "id", "vector"), "inner", spread_by="id")
     drawn = top_k(members, ["cell"], [F.xxhash64("id", "cell")], setting(placed, FAN_OUT)).where("place <= parts")
     seeds = drawn.groupBy("cell").agg(F.sort_array(F.collect_list("vector")).alias("centres"))
     split = materialize(seeds.withColumn("centres", F.arrow_udf(spread, "array<array<float>>")("centres")))
-    sums = _meet_centres(members, "id", split.where("size(centres) > 1"), add_up, "cell long, part int, sums array<long>")
+    schema = "cell bigint, part int, sums array<bigint>"
+    sums = _meet_centres(members, "id", split.where("size(centres) > 1"), add_up, schema)
     means = sums.groupBy("cell", "part").agg(vector_sum("sums", width).cast("array<float>").alias("centre"))
     moved = means.groupBy("cell").agg(F.sort_array(F.collect_list("centre")).alias("centres"))
     return materialize(moved.where("size(centres) > 1"))

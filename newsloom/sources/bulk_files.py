@@ -19,7 +19,7 @@ def write_requests(actions: DataFrame, folder: str, index_name: str, actions_per
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per action: its target, whether it is an ``upsert``, the names of the ``sent_fields``, and their values."""
+    """One row per action: its target, whether it is an ``upsert``, and the ``sent_fields`` with their values."""
     # Only an action's line opens with one of these names, so a request is cut before each and a body stays with it.
     actions = F.split("value", r'\n(?=\{"(?:index|update|delete)":)')
     requests = spark.read.schema("value string").text(folder, wholetext=True)

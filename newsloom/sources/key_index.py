@@ -38,7 +38,7 @@ class KeyIndex:
         return not self.table.is_new() and not self._near(batch).join(batch, self.columns, "left_semi").isEmpty()
 
     def _near(self, batch: DataFrame) -> DataFrame:
-        """The stored keys that ``batch`` may have. Each of its hashes costs a page per file, whatever the file's size."""
+        """The stored keys that ``batch`` may have. Each of its hashes costs one page per file, however large."""
         self._catch_up()
         hashes = batch.select(F.xxhash64(*self.columns)).limit(_KEYS_IN_A_FILTER + 1).toArrow()[0].to_pylist()
         if len(hashes) > _KEYS_IN_A_FILTER:

@@ -97,7 +97,8 @@ def test_feeds_without_a_charset_keep_their_korean_text(spark):
     polls = links(spark, *bodies, "down").selectExpr("1L AS poll_id", "source_name", "url AS feed_url")
     readable = {"plain": "UTF-8", "marked": "UTF-8", "wide": "UTF-16", "declared": "EUC-KR"}
     expected = [(1, url, name, ["반도체 똠"], [None]) for url, name in readable.items()]
-    expected += [(1, url, name, [], []) for url, name in [("mislabelled", "UTF-8"), ("unknown", "X-NONE"), ("down", None)]]
+    unreadable = {"mislabelled": "UTF-8", "unknown": "X-NONE", "down": None}
+    expected += [(1, url, name, [], []) for url, name in unreadable.items()]
     assert_same_rows(feed_headlines(polls, fetcher), expected)
 
 
@@ -112,7 +113,8 @@ def test_pages_are_decoded_by_header_or_meta_tag_or_as_utf8(spark):
 
 
 def test_the_earlier_message_wins_across_kafka_partitions(spark, store):
-    sent = [(0, 1, 30, payload("a", title="later")), (1, 900, 10, payload("a", title="earlier")), (0, 0, 20, payload("b"))]
+    sent = [(0, 1, 30, payload("a", title="later")), (1, 900, 10, payload("a", title="earlier"))]
+    sent.append((0, 0, 20, payload("b")))
     delivered = spark.createDataFrame(sent, "partition int, offset bigint, second int, text string").selectExpr(
         "partition",
         "offset",

@@ -166,7 +166,8 @@ def test_recorded_replies_fill_in_vectors_that_search_can_use(spark, tmp_path):
 def test_the_enriching_stream_stores_each_messages_own_vector(spark, store):
     model = training.local_model(store, frame(spark, "lexicon", []), embed=sparse_embedding)
     job, texts = Enrichment(store, model, SPARSE_VECTOR), ["robot robot arm", "chip", "chip", "?!"]
-    job.process(frame(spark, "topic_messages", [message(n, payload(content=t)) for n, t in enumerate(texts)]), "batch-1")
+    sent = [message(number, payload(content=text)) for number, text in enumerate(texts)]
+    job.process(frame(spark, "topic_messages", sent), "batch-1")
     stored = dict(tuples(job.output.read().select("message_id", "embedding")))
     for number, text in enumerate(texts):
         assert dict(stored[number]) == pytest.approx({at: value for at, value in enumerate(hashed(text)) if value})

@@ -73,7 +73,8 @@ def test_bm25(spark, data):
 
 
 def test_cosines(spark, data):
-    assert_same_rows(search.vector_search(spark, data), [(2, 1, 2, "u2", 1.0), (2, 2, 1, "u1", 0.6), (2, 3, 4, "u4", 0.0)])
+    expected = [(2, 1, 2, "u2", 1.0), (2, 2, 1, "u1", 0.6), (2, 3, 4, "u4", 0.0)]
+    assert_same_rows(search.vector_search(spark, data), expected)
 
 
 def test_rank_fusion(spark, data):
@@ -83,7 +84,7 @@ def test_rank_fusion(spark, data):
 
 
 def test_terms(spark, data):
-    words = [("title", "ai", 2), ("title", "칩", 1), ("keywords", "ar", 1), ("keywords", "vr", 1), ("keywords", "aaa", 1)]
+    words = [("title", "ai", 2), ("title", "칩", 1), *(("keywords", word, 1) for word in ("ar", "vr", "aaa"))]
     whole_values = [("keywords.keyword", "AR/VR", 1), ("keywords.keyword", "aaa", 1), ("category", "AR/VR", 1)]
     assert_same_rows(indexing.index_terms(spark, data), [("d", *posting) for posting in words + whole_values])
 
@@ -115,7 +116,8 @@ def test_weekly_history(spark, data):
 
 
 def test_keyword_trend(spark, data):
-    assert_same_rows(reports.keyword_trend(spark, data), [(MONDAY, "a", 3, 3), (MONDAY, "b", 4, 4), (TUESDAY, "a", 1, -2)])
+    expected = [(MONDAY, "a", 3, 3), (MONDAY, "b", 4, 4), (TUESDAY, "a", 1, -2)]
+    assert_same_rows(reports.keyword_trend(spark, data), expected)
 
 
 def test_rising_keywords(spark, data):
