@@ -29,6 +29,21 @@ _ENTRY = np.dtype([("key", "<u4"), ("handle", "<i8")])
 _PACKET = "part bigint, salt bigint, entries binary"
 _LINES_PER_FLUSH = 30_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, and have Spark free the shuffle files behind them now, not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        # A DataFrame takes the setting over when it is made.
+        releasing = rows.select("*")
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+    return materialize(releasing)
+
 
 def _identity() -> Column:
     """What tells documents apart, and orders them."""
@@ -114,10 +129,10 @@ def _line_components(buckets: DataFrame, distinct: DataFrame, shingle_chars: int
     # A long line takes the place of several, which bounds a tile's characters as well as its rows.
     tile_rows = setting(buckets, TILE_ROWS)
     weighed = distinct.selectExpr("handle", "node", f"least(ceil(length(line) / 2048), {tile_rows}) AS weight")
-    members = materialize(buckets.join(weighed, "handle").drop("handle"))
+    members = _stored(buckets.join(weighed, "handle").drop("handle"))
     # Near copies share many bands. Buckets with the very same members are verified once.
     roster = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"roster_{seed}") for seed in (0, 1)]
-    layout = materialize(
+    layout = _stored(
         members.groupBy("bucket")
         .agg(F.ceil(F.sum("weight") / tile_rows).alias("blocks"), *roster)
         .groupBy("roster_0", "roster_1", "blocks")
@@ -131,12 +146,12 @@ def _line_components(buckets: DataFrame, distinct: DataFrame, shingle_chars: int
         return found
 
     crowds = members.join(divided, "bucket", "left_semi").join(found, "node", "left")
-    crowds = materialize(crowds.withColumn("component", F.coalesce("component", "node")))
+    crowds = _stored(crowds.withColumn("component", F.coalesce("component", "node")))
     sizes = crowds.groupBy("bucket", "component").count()
-    largest = materialize(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component")))
+    largest = _stored(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component")))
     outsiders = crowds.join(largest, ["bucket", "component"], "left_anti")
     entries = crowds.withColumn("visitor", F.lit(False)).unionByName(outsiders.withColumn("visitor", F.lit(True)))
-    further = verified(meet_in_tiles(materialize(entries), F.col("weight")))
+    further = verified(meet_in_tiles(_stored(entries), F.col("weight")))
     return components(found.toDF("a", "b").unionByName(further))
 
 
@@ -150,14 +165,14 @@ def duplicate_lines(
     More ``band_rows`` mean fewer false candidates and more bands.
     """
     lines = _lines(docs)
-    tally = materialize(lines.groupBy("handle").count())
+    tally = _stored(lines.groupBy("handle").count())
     banding = Banding(shingle_chars, threshold, recall, band_rows)
-    buckets = materialize(_band_buckets(lines, tally.agg(F.sum("count")).first()[0] or 0, banding))
-    suspects = materialize(tally.where("count > 1").select("handle").union(buckets.select("handle")).distinct())
+    buckets = _stored(_band_buckets(lines, tally.agg(F.sum("count")).first()[0] or 0, banding))
+    suspects = _stored(tally.where("count > 1").select("handle").union(buckets.select("handle")).distinct())
 
-    occurrences = materialize(Lookup(suspects, "handle").attach(lines, "left_semi", spread_by="doc"))
+    occurrences = _stored(Lookup(suspects, "handle").attach(lines, "left_semi", spread_by="doc"))
     distinct = occurrences.groupBy("handle", "line").agg(F.min(F.struct("doc", "line_no")).alias("first"))
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    distinct = _stored(distinct.withColumn("node", F.monotonically_increasing_id()))
     classes = distinct.join(_line_components(buckets, distinct, shingle_chars, threshold), "node", "left")
     kept = classes.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select("first.*")
     return occurrences.select("doc", "line_no").join(kept, ["doc", "line_no"], "left_anti")
@@ -173,7 +188,7 @@ def drop_duplicate_lines(docs: DataFrame, report: str | None = None, **options)
     """
     doc, gone = spare_name(docs, "doc"), spare_name(docs, "gone")
     removals = duplicate_lines(docs, **options).groupBy("doc").agg(F.sort_array(F.collect_set("line_no")))
-    removals = materialize(removals.toDF(doc, gone))
+    removals = _stored(removals.toDF(doc, gone))
     removals = removals.hint("broadcast" if is_small(removals) else "shuffle_hash")
 
     def remainder(lines: Column) -> Column:
