@@ -1,12 +1,15 @@
-"""Helpers that keep a costly expression from being evaluated more than once per row."""
+"""Helpers that shape expressions so that Spark does no needless work for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+#: The longest IN list that ``one_of`` writes.
+VALUES_PER_LIST = 200
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once however often ``body`` uses it."""
@@ -20,3 +23,10 @@ def once(value: Column) -> Column:
     It cannot do so past a generator, and exploding a one-item array is the cheapest generator there is.
     """
     return F.explode(F.array(value))
+
+
+def one_of(name: str, values: Iterable[int] | Iterable[str]) -> Column:
+    """``isin`` for thousands of values, in lists short enough for a Parquet scan to look each value up on its own."""
+    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values]
+    lists = (", ".join(literals[at : at + VALUES_PER_LIST]) for at in range(0, len(literals), VALUES_PER_LIST))
+    return F.expr(" OR ".join(f"{name} IN ({listed})" for listed in lists) or "false")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.columns import once
+from newsloom.functions.columns import once, one_of
 from newsloom.functions.text import grams, words
 from newsloom.functions.vectors import hashed_embedding, hashed_space
 from newsloom.operators.joins import Lookup, with_keys_of
@@ -28,7 +28,7 @@ def postings_of(store: Store, terms: DataFrame) -> DataFrame:
     listed = terms.selectExpr("term", f"{TERM_BUCKET} AS bucket").distinct().limit(_TERMS_IN_A_FILTER + 1).collect()
     if len(listed) > _TERMS_IN_A_FILTER:
         return Lookup(terms.select("term"), "term").attach(store.postings.read(), "left_semi", spread_by="doc_key")
-    return store.postings.read({row.bucket for row in listed}).where(F.col("term").isin([row.term for row in listed]))
+    return store.postings.read({row.bucket for row in listed}).where(one_of("term", [row.term for row in listed]))
 
 
 def search_postings(store: Store, requests: DataFrame, mode: str = "word", k: int = 10) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.functions.columns import one_of
 from newsloom.functions.vectors import from_matrix, to_matrix, unit_rows
 from newsloom.operators.blocks import compare_within_cells
 from newsloom.operators.clustering import nearest_centres, starting_points
@@ -34,7 +35,7 @@ _SPLIT = "level int, cell bigint, centres array<array<float>>"
 _CENTRE = "cell int, centre array<double>, levels int, probes int, build string"
 
 # Up to this many cells go into the scan as a filter.
-_CELLS_IN_A_FILTER = 10_000
+_CELLS_IN_A_FILTER = 2_000
 
 
 class VectorIndex(NamedTuple):
@@ -93,7 +94,7 @@ class VectorIndex(NamedTuple):
         visited = [row.cell for row in probing.select("cell").distinct().limit(_CELLS_IN_A_FILTER + 1).collect()]
         entries = self.entries
         if len(visited) <= _CELLS_IN_A_FILTER:
-            entries = entries.where(f"cell IN ({', '.join(f'{cell}L' for cell in visited) or 'NULL'})")
+            entries = entries.where(one_of("cell", visited))
         matches = compare_within_cells(probing, entries, partial(closest, k=k), MATCH)
         settled = matches.withColumn("score", F.rint(F.col("score") * 1e9) / 1e9)
         return top_k(settled, ["query_id"], [F.desc("score"), "id"], k)

@@ -4,6 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsloom.functions.columns import VALUES_PER_LIST
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 #: What the jobs run best with. None of it is needed for right results.
@@ -14,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     # A stream materializes something in every batch; Spark clears each result once it is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond this, Parquet skips pages only by the lowest and the highest value of an IN list.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(VALUES_PER_LIST),
     # Recording the Python call site of every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.columns import one_of
 from newsloom.operators import joins
 from newsloom.sources.tables import COMMITS_PER_GATHERING, Table
 
-# Up to this many keys go into the scan as a filter. A larger batch would touch most pages anyway.
-_KEYS_IN_A_FILTER = 10_000
+# Up to this many keys go into the scan as a filter. A larger batch is joined with all the keys.
+_KEYS_IN_A_FILTER = 2_000
 
 
 class KeyIndex:
@@ -38,12 +39,12 @@ class KeyIndex:
         return not self.table.is_new() and not self._near(batch).join(batch, self.columns, "left_semi").isEmpty()
 
     def _near(self, batch: DataFrame) -> DataFrame:
-        """The stored keys that ``batch`` may have. Each of its hashes costs one page per file, however large."""
+        """The stored keys that ``batch`` may have. Each of its hashes costs one page per write, however large."""
         self._catch_up()
         hashes = batch.select(F.xxhash64(*self.columns)).limit(_KEYS_IN_A_FILTER + 1).toArrow()[0].to_pylist()
         if len(hashes) > _KEYS_IN_A_FILTER:
             return self.keys.read()
-        return self.keys.read().where(f"key_hash IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})")
+        return self.keys.read().where(one_of("key_hash", hashes))
 
     def _catch_up(self) -> None:
         noted, commits = self.keys.notes(), len(self.table.journal)
@@ -56,6 +57,8 @@ class KeyIndex:
         if self.counter:
             before = F.lit(None if added is None else noted.get("highest"))
             notes["highest"] = rows.agg(F.greatest(F.max(self.counter), before)).first()[0]
-        hashed = rows.select(F.xxhash64(*self.columns).alias("key_hash"), *self.columns).hint("rebalance")
+        hashed = rows.select(F.xxhash64(*self.columns).alias("key_hash"), *self.columns)
+        # A whole table's keys are spread over files by range, so that a hash can be in only one of them.
+        hashed = hashed.repartitionByRange("key_hash") if added is None else hashed.hint("rebalance")
         write = self.keys.replace if added is None else self.keys.append
         write(hashed, notes=lambda written: notes)

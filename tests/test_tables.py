@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from newsloom.session import SETTINGS
 from newsloom.sources import tables
 from newsloom.sources.files import Folder, ScratchFolder
 from newsloom.sources.key_index import KeyIndex
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, session_settings
 
 SCHEMA = "key string, value int"
 
@@ -74,6 +75,19 @@ def test_a_key_index_follows_its_table_without_scanning_it(spark, table, monkeyp
     assert index.highest() == 1 and index.unseen(asked).count() == 3
 
 
+def test_a_key_lookup_reads_about_a_page_per_key(spark, table):
+    def keys(step: int):
+        return spark.range(0, 400_000, step).selectExpr("string(id) AS key", "0 AS value")
+
+    table.replace(keys(1))
+    pushdown = "spark.sql.parquet.pushdown.inFilterThreshold"
+    with session_settings(spark, {pushdown: SETTINGS[pushdown]}):
+        near = KeyIndex(table)._near(keys(20_000))
+        assert len(near.collect()) == 20
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 20 * 1100
+
+
 def test_many_small_writes_are_gathered_without_changing_the_table(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "COMMITS_PER_GATHERING", 3)
     expected = {"base": 0}
