@@ -107,20 +107,31 @@ def _tour(replies: DataFrame) -> DataFrame:
     return related.selectExpr(f"stack(2, {entering}, {leaving}) AS (step, back, entered, level)", "number AS root")
 
 
+def _jump(walking: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Let each walking step take over the pointer, and add the sums, of the step that it points at.
+
+    This is a grouping and not a self-join. A checkpoint keeps what the planner inferred about its rows, and joining
+    it with itself round after round makes each plan twice as costly as the last.
+    """
+    pointing = walking.selectExpr("back AS meeting", "step", "entered", "level")
+    pointed_at = walking.unionByName(arrived).withColumnRenamed("step", "meeting")
+    merged = [F.max(name).alias(name) for name in ("step", "back", "root")]
+    merged += [F.sum(name).alias(name) for name in ("entered", "level")]
+    met = pointing.unionByName(pointed_at, allowMissingColumns=True).groupBy("meeting").agg(*merged)
+    return met.where("step IS NOT NULL").drop("meeting")
+
+
 def _reply_order(replies: DataFrame) -> DataFrame:
     """``(number, root, position, depth)`` in depth-first order, for a forest ``(number, parent)``.
 
     The tour is ranked by pointer jumping (Wyllie, 1979), in rounds that grow with the logarithm of the largest
-    thread. No two steps point at the same one, so no join has a hot key, whatever the shape of the trees.
+    thread. No two steps point at the same one, so no key is hot, whatever the shape of the trees.
     """
     tasks = ceil(2 * replies.count() / _STEPS_PER_TASK) or 1
     steps = materialize(_tour(replies.coalesce(tasks)).coalesce(tasks))
     walking, arrived = steps.where("back IS NOT NULL"), steps.where("back IS NULL")
     while tasks := ceil(walking.count() / _STEPS_PER_TASK):
-        behind = walking.unionByName(arrived).select(F.col("step").alias("back"), F.struct("*").alias("behind"))
-        sums = (f"{name} + behind.{name} AS {name}" for name in ("entered", "level"))
-        jumped = walking.join(behind, "back").selectExpr("step", "behind.back", *sums, "behind.root")
-        steps = materialize(jumped.coalesce(tasks))
+        steps = materialize(_jump(walking, arrived).coalesce(tasks))
         walking, arrived = steps.where("back IS NOT NULL"), arrived.unionByName(steps.where("back IS NULL"))
     entries = arrived.where("step % 2 = 0")
     return entries.selectExpr("step div 2 AS number", "root", "entered - 1 AS position", "level - 1 AS depth")
@@ -135,10 +146,12 @@ def thread_messages(messages: DataFrame, follow_previous: bool = False) -> DataF
     ``position`` counts from 0, each reply after its parent and after all that descends from its elder siblings.
 
     A null text reads as empty, a null board is a board of its own, and a null ``sent`` comes first. Ties in ``sent``
-    go by id, role and text. Repeated rows count once. Other columns are ignored, and no rows give no rows.
+    go by id and role. Repeated rows count once. Other columns are ignored, and no rows give no rows.
     """
-    order = ["board", "sent", "message_id", "role", "text"]
-    numbered = number_rows(messages.select(order).distinct(), order, "number", start=0)
+    # A sort gathers a sample of its keys in one place, so the text takes part by its hash.
+    order = ["board", "sent", "message_id", "role", "digest"]
+    keyed = messages.withColumn("digest", F.xxhash64("text")).select(*order, "text")
+    numbered = number_rows(keyed.repartitionByRange(*order).distinct(), order, "number", start=0)
     parsed = numbered.withColumn("lines", once(parse_quotes(F.col("text"))))
 
     replies = numbered.select("number", "board").join(_quoted_parents(parsed), "number", "left")
