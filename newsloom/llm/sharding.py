@@ -53,13 +53,14 @@ def _wishes(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
         edges.join(nodes.selectExpr("node AS neighbour", "shard AS target"), "neighbour")
         .groupBy("node", "target")
         .agg(F.count("*").alias("votes"), F.bitwise_not(F.min("neighbour")).alias("seniority"))
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("votes", "seniority", "target")).alias("ballot"))
+        .select("node", F.struct("votes", "seniority", "target").alias("vote"))
     )
+    # A second join with the nodes would square the planner's size estimate, which checkpoints keep, in every round.
+    voters = nodes.unionByName(votes, allowMissingColumns=True).groupBy("node")
     gain = "ifnull(array_max(ballot).votes - ifnull(get(filter(ballot, one -> one.target = shard), 0).votes, 0), 0)"
     part = f"pmod(xxhash64(node), {max(1, _CELLS // shards**2)})"
     return (
-        nodes.join(votes, "node", "left")
+        voters.agg(F.max("size").alias("size"), F.max("shard").alias("shard"), F.collect_list("vote").alias("ballot"))
         .selectExpr("node", "size", "shard", "array_max(ballot) AS best", f"{gain} AS gain")
         .selectExpr("*", "if(gain > 0, best.target, shard) AS target", "gain > 0 AND ~best.seniority < node AS follows")
         .selectExpr("*", f"if(gain > 0, xxhash64(shard, target, follows, least(gain, 3), {part}), NULL) AS lot")
