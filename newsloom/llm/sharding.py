@@ -61,6 +61,7 @@ def _wishes(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
     part = f"pmod(xxhash64(node), {max(1, _CELLS // shards**2)})"
     return (
         voters.agg(F.max("size").alias("size"), F.max("shard").alias("shard"), F.collect_list("vote").alias("ballot"))
+        .where("shard IS NOT NULL")
         .selectExpr("node", "size", "shard", "array_max(ballot) AS best", f"{gain} AS gain")
         .selectExpr("*", "if(gain > 0, best.target, shard) AS target", "gain > 0 AND ~best.seniority < node AS follows")
         .selectExpr("*", f"if(gain > 0, xxhash64(shard, target, follows, least(gain, 3), {part}), NULL) AS lot")
