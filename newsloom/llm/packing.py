@@ -1,9 +1,6 @@
 """Packing tokenised documents into as few training sequences as possible, cutting only those that cannot fit."""
 
-import json
-import os
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 from pathlib import Path
 from typing import NamedTuple
@@ -13,12 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from newsloom.llm.buffers import bounded_ranges, cut_bytes, offsets_of
+from newsloom.llm.byte_pairs import encoder_factory
 from newsloom.llm.columns import spare_name, whole_text
 from newsloom.llm.grouping_ga import Island
-from newsloom.llm.word_cache import BATCH_BYTES, WordCache
+from newsloom.llm.word_cache import BATCH_BYTES
 from newsloom.operators.ordering import number_rows
 from newsloom.session import materialize, shuffle_width
 
@@ -30,7 +27,6 @@ TOKEN = np.dtype("<u4")
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _INDIVIDUAL = "pool bigint, island int, origin int, rank int, sizes array<int>, packing array<int>"
 _PLACEMENT = "number bigint, sequence_id bigint, offset bigint"
-_TEXTS_AT_ONCE = 1024
 
 
 class Evolution(NamedTuple):
@@ -43,24 +39,6 @@ class Evolution(NamedTuple):
     generations: int = 25
 
 
-def _splits_at_spaces(config: dict) -> bool:
-    """Whether a tokenizer is of the byte-level kind whose tokens end before every space that follows a word."""
-    splitter = config.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not config.get("normalizer")
-        and not any(token["rstrip"] or " " in token["content"] for token in config.get("added_tokens", ()))
-    )
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = (texts[start : start + _TEXTS_AT_ONCE].to_pylist() for start in range(0, len(texts), _TEXTS_AT_ONCE))
-    encoded = (tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
-    return pa.concat_arrays([pa.array([one.ids for one in part], pa.list_(pa.int32())) for part in encoded])
-
-
 def _cut(doc_ids: pa.Array, lists: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets = lists.offsets.to_numpy().astype(np.int64)
     ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id).astype(TOKEN)
@@ -84,14 +62,10 @@ def token_pieces(
     A null or empty text is ``end_id`` alone. Each row is tokenised on its own, and other columns are ignored.
     The file is one of the ``tokenizers`` library; it is read where the job starts and travels with the tasks.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _splits_at_spaces(json.loads(definition))
+    make_encoder = encoder_factory(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(_token_ids, Tokenizer.from_str(definition))
-        encode = WordCache(encode).encode if by_words else encode
+        encode = make_encoder()
         for batch in batches:
             for rows in bounded_ranges(pc.binary_length(batch["text"]), BATCH_BYTES):
                 yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), capacity, end_id)

@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import defaultdict
 from math import ceil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsloom.llm import plans
+from newsloom.llm.byte_pairs import Encoder, encoder_factory
 from newsloom.llm.grouping_ga import Island
 from newsloom.llm.packing import TOKEN, Evolution, pack, sequences, token_pieces
-from newsloom.llm.word_cache import WordCache
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame, load, records
 
@@ -30,6 +31,11 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(vocabulary())
 
 
+@pytest.fixture(scope="module")
+def encode() -> Encoder:
+    return encoder_factory(Path(vocabulary()).read_text(encoding="utf-8"))()
+
+
 def slow_pieces(tokenizer: Tokenizer, rows: list[tuple], capacity: int) -> list[tuple]:
     pieces = []
     for doc_id, text in rows:
@@ -56,12 +62,10 @@ def triplets(bins: int) -> np.ndarray:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("ab1'st.é  \n\t\x1c\x85\xa0   　한🧪", max_size=25), min_size=1, max_size=5))
-def test_encoding_word_by_word_changes_no_id(tokenizer, texts):
-    def whole(some: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.encode(text).ids for text in some.to_pylist()], pa.list_(pa.int32()))
-
-    assert WordCache(whole).encode(pa.array(texts)) == whole(pa.array(texts))
+@given(st.lists(st.text() | st.text("<|>ab1'st.é  \n\t\x1c\x85\xa0   　한🧪", max_size=25), min_size=1, max_size=5))
+def test_encoding_word_by_word_changes_no_id(tokenizer, encode, texts):
+    texts = [*texts, "<| |>".join(texts), "<|endoftext|>".join(texts)]
+    assert encode(pa.array(texts)).to_pylist() == [tokenizer.encode(text).ids for text in texts]
 
 
 @settings(deadline=None)
