@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from newsloom.llm.buffers import SPREAD, bounded_ranges, bounded_texts, run_offsets
+from newsloom.llm.buffers import SPREAD, KeyTable, bounded_ranges, bounded_texts, run_offsets
 from newsloom.llm.columns import spare_name, whole_text
-from newsloom.llm.crf import SpanTagger, Words
+from newsloom.llm.crf import STEM_LENGTHS, SpanTagger, Words
 
 THRESHOLD = 0.3
 
@@ -48,10 +48,15 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int, longest: int
 
 
 def _sample_words(sample: Sequence[Row]) -> Words:
-    texts = pa.array([row.text for row in sample] or [""], pa.large_string())
-    parts = [(rows.start, Words.of(texts[rows])) for rows in bounded_ranges(pc.binary_length(texts), _BATCH_BYTES)]
-    columns = zip(*((first + part.row, part.start, part.end, part.features) for first, part in parts))
-    return Words(*(np.concatenate(column, axis=-1) for column in columns))
+    """The words of all the texts, written batch by batch into arrays of which only the used part takes memory."""
+    texts = pa.array([row.text for row in sample], pa.large_string())
+    room, count = (texts.nbytes + len(texts)) // 2, 0
+    places, features = np.empty((3, room), np.int32), np.empty((1 + len(STEM_LENGTHS), room), np.uint64)
+    for rows in bounded_ranges(pc.binary_length(texts), _BATCH_BYTES):
+        part = Words.of(texts[rows])
+        own, count = slice(count, count + len(part.row)), count + len(part.row)
+        places[:, own], features[:, own] = (rows.start + part.row, part.start, part.end), part.features
+    return Words(*places[:, :count], features[:, :count])
 
 
 def _tags_from_spans(words: Words, sample: Sequence[Row]) -> np.ndarray:
@@ -66,14 +71,17 @@ def _original(words: Words) -> np.ndarray:
     """Which words are independent evidence: in a context not seen before, in a text that is not mostly a copy."""
     word = words.features[0]
     contexts = (np.roll(word, 1) * SPREAD + word) * SPREAD + np.roll(word, -1)
-    _, first, which = np.unique(contexts, return_index=True, return_inverse=True)
-    copied = np.bincount(words.row, words.row[first][which] != words.row) * 2 > np.bincount(words.row)
-    return (first[which] == np.arange(len(word))) & ~copied[words.row]
+    order = np.argsort(contexts, kind="stable").astype(np.int32)
+    contexts.sort()
+    runs, first = run_offsets(contexts), np.empty_like(order)
+    first[order] = np.repeat(order[runs[:-1]], np.diff(runs))
+    copied = np.bincount(words.row, words.row[first] != words.row) * 2 > np.bincount(words.row)
+    return (first == np.arange(len(word), dtype=np.int32)) & ~copied[words.row]
 
 
 def _tally(feature: np.ndarray, row: np.ndarray, features: int) -> list[np.ndarray]:
     """Per feature: its documents, its mentions with a limit for each document, and all its mentions."""
-    pairs, mentions = np.unique(row * features + feature, return_counts=True)
+    pairs, mentions = np.unique(row.astype(np.int64) * features + feature, return_counts=True)
     limited = np.minimum(mentions, _MENTIONS_PER_DOCUMENT)
     return [np.bincount(pairs % features, weights, features) for weights in (None, limited, mentions)]
 
@@ -85,7 +93,8 @@ def _tags_from_documents(words: Words, toxic_rows: np.ndarray) -> np.ndarray:
         return inside
     witnesses, share = in_toxic & _original(words), in_toxic.mean()
     for hashes in words.features:
-        features, feature = np.unique(hashes, return_inverse=True)
+        features = np.unique(hashes)
+        feature = KeyTable(features, np.arange(len(features)), missing=-1).get(hashes)
         documents, toxic, mentions = _tally(feature[witnesses], words.row[witnesses], len(features))
         _, clean, _ = _tally(feature[~in_toxic], words.row[~in_toxic], len(features))
         total = np.maximum(toxic + clean, 1)
