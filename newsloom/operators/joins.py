@@ -29,25 +29,43 @@ def is_small(rows: DataFrame) -> bool:
     return rows.selectExpr(_BYTES).collect()[0][0] <= setting(rows, BROADCAST_BYTES)
 
 
-def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
-    """An inner, left or semi join of ``rows``, in which any key may be hot, with a table of few rows per key.
-
-    The busiest keys are counted first, so ``rows`` is read twice. Their rows are salted by the column ``spread_by``
-    and their partners are copied to every salt; all other keys join as usual.
+def busiest_keys(counts: DataFrame, keys: Sequence[str], count: str = "count") -> DataFrame:
+    """The keys that need a salt, for ``salted_join``: at most 10,000, from one row per key with its SQL ``count``."""
+    salts = F.least(F.ceil(F.expr(count) / setting(counts, HOT_KEY_ROWS)), F.lit(_MAX_SALTS)).alias("_salts")
+    return counts.select(*keys, salts).where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(_MAX_HOT_KEYS)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    busiest: DataFrame,
+    hint: str | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of ``rows``, whose ``busiest_keys`` are known, with few rows per key.
+
+    The rows of those keys are salted by the column ``spread_by`` and their partners are copied to every salt; all
+    other keys join as usual. ``busiest`` may hold only some of the key columns. ``hint`` applies to ``table``.
     """
-    salts = F.least(F.ceil(F.count("*") / setting(rows, HOT_KEY_ROWS)), F.lit(_MAX_SALTS)).alias("_salts")
-    busiest = rows.groupBy(*keys).agg(salts).where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS)
-    hot_keys = busiest.toArrow()
-    if hot_keys.num_rows == 0:
-        return rows.join(table, list(keys), how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, busiest.schema))
+    hot, hot_columns = F.broadcast(busiest), busiest.columns[:-1]
     # A null key has no partner to be copied, so its rows can take any salt.
     has_no_key = " OR ".join(f"{key} IS NULL" for key in keys)
     own_salt = F.expr(f"pmod(xxhash64({spread_by}), if({has_no_key}, {_MAX_SALTS}, coalesce(_salts, 1)))")
     every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    salted = rows.join(hot, list(keys), "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, hot_columns, "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = table.join(hot, hot_columns, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(copied.hint(hint) if hint else copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: str) -> DataFrame:
+    """A ``salted_join`` in which any key may be hot. The keys are counted first, so ``rows`` is read twice."""
+    busiest = busiest_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+    hot_keys = busiest.toArrow()
+    if hot_keys.num_rows == 0:
+        return rows.join(table, list(keys), how)
+    return salted_join(rows, table, keys, how, spread_by, rows.sparkSession.createDataFrame(hot_keys, busiest.schema))
 
 
 class Lookup:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import Lookup, skew_join
+from newsloom.operators.joins import Lookup, busiest_keys, salted_join, skew_join
 from newsloom.operators.matrices import sum_of_batches
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.operators.ranking import top_k
@@ -38,6 +38,14 @@ def test_a_hot_key_is_spread_and_no_row_is_lost(spark, skewed, nothing_fits, how
     assert max(Counter(partition for key, partition in placed if key == 0).values()) < 300
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_by_one_of_two_key_columns_changes_no_result(spark, skewed, nothing_fits, how):
+    rows, keys = skewed.withColumn("kind", F.col("id") % 2), ["key", "kind"]
+    table = spark.range(300).selectExpr("id AS key", "id % 2 AS kind", "-id AS value")
+    busiest = busiest_keys(rows.groupBy("key").count(), ["key"])
+    assert_same_rows(salted_join(rows, table, keys, how, "id", busiest), rows.join(table, keys, how))
+
+
 def test_rows_without_a_key_are_spread_too(spark, nothing_fits):
     rows, table = spark.range(900).selectExpr("id", "if(id < 5, id, NULL) AS key"), spark.range(3).toDF("key")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
