@@ -17,8 +17,8 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learned from the dataset's labels, scores as toxic. Null texts stay."""
-    return toxicity.drop_toxic(docs, plans.toxicity_model(spark, docs, sf_dir))
+    """Drop what a model, learned from the dataset's own labelled documents, scores as toxic. Null texts stay."""
+    return toxicity.drop_toxic(docs, plans.toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,15 +57,15 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A model learned from the dataset's labels, without the quarter that is held out to measure it."""
-    return toxicity.train(docs, read_corpus(spark, data_dir, "labels").where(~_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the dataset's labelled documents, without the quarter that is held out to measure it."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.train(docs, labels.where(~_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, verdict and offending spans, and whether its label was kept from training."""
-    docs = _documents(spark, data_dir)
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
 

@@ -50,6 +50,11 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data):
     assert all(row["n_chars"] == len(row["text"]) for row in rows if row["text"])
 
 
+def test_the_toxicity_stage_judges_documents_that_have_no_labels(spark, data):
+    docs = documents(spark, [(1000, insulting(1000)), (1001, prose(1001))])
+    assert tuples(corpus_pipeline.remove_toxic_documents(spark, docs, data).select("doc_id")) == [(1001,)]
+
+
 def test_a_run_packs_the_survivors(spark, data):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER))
     lengths = tuples(corpus_pipeline.run(spark, data).select("doc_id", "length"))
