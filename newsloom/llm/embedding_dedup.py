@@ -13,6 +13,7 @@ from newsloom.llm.cross_polytope import CrossPolytopeHasher, visits
 from newsloom.llm.tiles import map_tiles, meet_in_tiles
 from newsloom.llm.union_find import components
 from newsloom.operators.graphs import unite
+from newsloom.operators.joins import busiest_keys, salted_join
 from newsloom.session import materialize, shuffle_width
 
 _LINKABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -119,7 +120,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.93, recall: float =
         .join(components(findings.selectExpr("node AS a", "root AS b")), "node", "left")
         .selectExpr("label", "embedding", "copies - 1 + ifnull(links, 0) AS links", "ifnull(component, node) AS first")
     )
-    members = usable.join(classes, ["label", "embedding"]).select("vec_id", "links", "first")
+    vector = ["label", "embedding"]
+    members = salted_join(usable, classes, vector, "inner", "vec_id", busiest_keys(distinct, vector, "copies"))
     return (
         rows.select("vec_id")
         .join(members, "vec_id", "left")

@@ -19,7 +19,7 @@ from newsloom.llm.columns import WORD, spare_name
 from newsloom.llm.minhash import Banding, jaccard_matrix
 from newsloom.llm.tiles import TILE_ROWS, map_tiles, meet_in_tiles
 from newsloom.llm.union_find import LINKS, components, spanning_links
-from newsloom.operators.joins import Lookup, is_small, setting
+from newsloom.operators.joins import Lookup, busiest_keys, is_small, salted_join, setting
 from newsloom.session import materialize, shuffle_width
 
 # Band keys cross the shuffle in packets. The high half of a key picks one of as many parts as keep each this small,
@@ -139,17 +139,20 @@ def _line_components(buckets: DataFrame, distinct: DataFrame, shingle_chars: int
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "blocks")
     )
-    blocked = members.join(layout, "bucket").withColumn("block", F.expr("pmod(xxhash64(node, bucket), blocks)"))
+    crowded = busiest_keys(layout, ["bucket"], f"blocks * {tile_rows}")
+    by_bucket = partial(salted_join, spread_by="node", busiest=crowded)
+    block = F.expr("pmod(xxhash64(node, bucket), blocks)")
+    blocked = by_bucket(members, layout, ["bucket"], "inner").withColumn("block", block)
     found = components(verified(blocked))
     divided = layout.where("blocks > 1")
     if divided.count() == 0:
         return found
 
-    crowds = members.join(divided, "bucket", "left_semi").join(found, "node", "left")
+    crowds = by_bucket(members, divided, ["bucket"], "left_semi").join(found, "node", "left")
     crowds = _stored(crowds.withColumn("component", F.coalesce("component", "node")))
     sizes = crowds.groupBy("bucket", "component").count()
     largest = _stored(sizes.groupBy("bucket").agg(F.max_by("component", "count").alias("component")))
-    outsiders = crowds.join(largest, ["bucket", "component"], "left_anti")
+    outsiders = by_bucket(crowds, largest, ["bucket", "component"], "left_anti")
     entries = crowds.withColumn("visitor", F.lit(False)).unionByName(outsiders.withColumn("visitor", F.lit(True)))
     further = verified(meet_in_tiles(_stored(entries), F.col("weight")))
     return components(found.toDF("a", "b").unionByName(further))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import let, once
+from newsloom.operators.joins import busiest_keys, salted_join
 from newsloom.operators.ordering import number_rows
 from newsloom.session import materialize
 
@@ -161,7 +162,9 @@ def thread_messages(messages: DataFrame, follow_previous: bool = False) -> DataF
         replies = replies.join(previous, "number", "left").withColumn("parent", F.coalesce("parent", fallback))
     parent_ids = numbered.selectExpr("number AS parent", "message_id AS reply_to")
     replies = materialize(replies.select("number", "parent"))
-    named = replies.join(parent_ids, "parent").select("number", "reply_to")
+    answers = replies.where("parent IS NOT NULL")
+    much_answered = busiest_keys(answers.groupBy("parent").count(), ["parent"])
+    named = salted_join(answers, parent_ids, ["parent"], "inner", "number", much_answered).select("number", "reply_to")
 
     own = F.expr(r"array_join(filter(lines, l -> l.depth = 0).text, '\n')")
     text = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit("\n"))

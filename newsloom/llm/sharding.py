@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from newsloom.llm.columns import integers, spare_name
+from newsloom.operators.joins import busiest_keys, salted_join
 from newsloom.session import materialize
 
 # Running totals and quotas are worked out on about this many hash cells, whatever the number of rows.
@@ -20,8 +21,9 @@ _CELLS = 16_384
 
 def equal_text_links(digests: DataFrame) -> DataFrame:
     """Links ``(a, b)`` from each of ``(doc_id, digest)`` to the first document with the same digest."""
-    copied = digests.groupBy("digest").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
-    return digests.select(F.col("doc_id").alias("a"), "digest").join(materialize(copied), "digest").select("a", "b")
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("doc_id").alias("count"))
+    copied, members = materialize(groups.where("count > 1")), digests.selectExpr("doc_id AS a", "digest")
+    return salted_join(members, copied, ["digest"], "inner", "a", busiest_keys(copied, ["digest"])).select("a", "b")
 
 
 def _loads(nodes: DataFrame, shards: int) -> list[int]:
@@ -43,14 +45,15 @@ def _pour(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     return placed.select("node", "size", F.size(F.filter(brims, lambda brim: brim <= F.col("middle"))).alias("shard"))
 
 
-def _wishes(nodes: DataFrame, edges: DataFrame, shards: int) -> DataFrame:
+def _wishes(nodes: DataFrame, edges: DataFrame, hubs: DataFrame, shards: int) -> DataFrame:
     """Each node with the ``target`` shard that holds most of its neighbours, and the cut edges that it would save.
 
     A node ``follows`` if the target holds a neighbour with a lower id. Nodes with the same wish and a like gain are
-    hashed into a few ``lot``s, which move as a whole.
+    hashed into a few ``lot``s, which move as a whole. The edges of ``hubs`` are spread over many tasks.
     """
+    homes = nodes.selectExpr("node AS neighbour", "shard AS target")
     votes = (
-        edges.join(nodes.selectExpr("node AS neighbour", "shard AS target"), "neighbour")
+        salted_join(edges, homes, ["neighbour"], "inner", "node", hubs)
         .groupBy("node", "target")
         .agg(F.count("*").alias("votes"), F.bitwise_not(F.min("neighbour")).alias("seniority"))
         .select("node", F.struct("votes", "seniority", "target").alias("vote"))
@@ -92,8 +95,9 @@ def _admit(lots: Sequence[Row], loads: Sequence[int], capacity: float) -> list[i
 
 
 def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int) -> DataFrame:
+    hubs = materialize(busiest_keys(edges.groupBy("neighbour").count(), ["neighbour"]))
     for _ in range(max_rounds):
-        wishes = materialize(_wishes(nodes, edges, shards))
+        wishes = materialize(_wishes(nodes, edges, hubs, shards))
         totals = F.sum("size").alias("size"), F.sum("gain").alias("gain")
         lots = wishes.groupBy("shard", "target", "follows", "lot").agg(*totals).collect()
         loads = [0] * shards

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.llm.buffers import run_offsets
-from newsloom.operators.joins import setting
+from newsloom.operators.joins import busiest_keys, salted_join, setting
 from newsloom.session import materialize, shuffle_width
 
 #: The session setting for the rows on one side of a tile, with its default.
@@ -31,12 +31,13 @@ def meet_in_tiles(entries: DataFrame, weight: Column | None = None) -> DataFrame
     visitors, residents = (
         F.ceil(F.sum(F.when(side, weight)) / setting(entries, TILE_ROWS)) for side in (visitor, ~visitor)
     )
-    # Stored, so that its numbers are fixed and the join below is one that Spark can split where a bucket is hot.
+    shared = F.min("node") < F.max("node")
+    # Stored, so that its numbers are fixed.
     layout = materialize(
         entries.groupBy("bucket")
-        .agg(visitors.alias("across"), residents.alias("down"), (F.min("node") < F.max("node")).alias("shared"))
+        .agg(visitors.alias("across"), residents.alias("down"), shared.alias("shared"), F.count("*").alias("count"))
         .where("shared AND across > 0 AND down > 0")
-        .select("bucket", "across", "down", F.monotonically_increasing_id().alias("number"))
+        .select("bucket", "across", "down", "count", F.monotonically_increasing_id().alias("number"))
     )
     blocks = F.expr(
         """if(visitor,
@@ -44,7 +45,8 @@ def meet_in_tiles(entries: DataFrame, weight: Column | None = None) -> DataFrame
               sequence(pmod(xxhash64(node), down) * across, (pmod(xxhash64(node), down) + 1) * across - 1))"""
     )
     carried = [name for name in entries.columns if name != "bucket"]
-    placed = entries.join(layout.hint("shuffle_hash"), "bucket")
+    crowded = busiest_keys(layout, ["bucket"])
+    placed = salted_join(entries, layout.drop("count"), ["bucket"], "inner", "node", crowded, hint="shuffle_hash")
     return placed.select(F.col("number").alias("bucket"), F.explode(blocks).alias("block"), *carried)
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from newsloom.llm.plans import CORPUS_TABLES
 from tests.support import frame
 
-#: Bounds so low that a few dozen rows need several tiles and several levels of union-find.
+#: Bounds so low that a few dozen rows need several tiles, salts and levels of union-find.
 TINY_BOUNDS = {
     "spark.newsloom.tileRows": 6,
     "spark.newsloom.edgesPerTask": 60,
+    "spark.newsloom.hotKeyRows": 2,
     "spark.newsloom.broadcastBytes": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 17,
 }

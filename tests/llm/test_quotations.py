@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import plans, quotations
 from newsloom.llm.quotations import CHAT_TEMPLATE, conversations, thread_messages
 from tests.llm.corpora import ODD_TEXTS, prose, runs_python
-from tests.support import assert_same_rows, frame, load, records, tuples
+from tests.support import assert_same_rows, frame, load, records, session_settings, tuples
 
 FIELDS = ("message_id", "board", "sent", "role", "text")
 
@@ -35,7 +35,8 @@ def test_a_mailing_list(spark):
         ("gap", "dev", 6, "ed", ">> Try once more.\n> A message that the archive lacks.\nAgreed."),
         ("too early", "dev", 0, "fa", "> Yes, since May.\nHow would I know?"),
     ]
-    threaded = thread_messages(posts(spark, rows))
+    with session_settings(spark, {"spark.newsloom.hotKeyRows": 1}):
+        threaded = thread_messages(posts(spark, rows))
     assert not runs_python(threaded)
     assert_same_rows(
         threaded.select("message_id", "position", "depth", "reply_to", "text"),

@@ -11,7 +11,7 @@ from newsloom.llm import plans
 from newsloom.llm.sharding import assign_shards
 from newsloom.llm.union_find import LINKS
 from tests.llm.corpora import runs_python
-from tests.support import assert_same_rows, frame, load, records
+from tests.support import assert_same_rows, frame, load, records, session_settings
 
 
 def sharded(spark, sizes: list[tuple], links: list[tuple], shards: int, **options) -> list[dict]:
@@ -57,7 +57,8 @@ def test_communities_come_together_although_every_shard_is_full(spark):
 
 def test_a_group_larger_than_a_shard_fills_one_and_no_more(spark):
     links = [(n, 0) for n in range(200)]
-    rows = sharded(spark, [(n, 10) for n in range(600)], links, 6)
+    with session_settings(spark, {"spark.newsloom.hotKeyRows": 20}):
+        rows = sharded(spark, [(n, 10) for n in range(600)], links, 6)
     assert max(loads(rows)) - min(loads(rows)) <= 20
     assert max(Counter(row["shard"] for row in rows if row["doc_id"] < 200).values()) >= 99
 
