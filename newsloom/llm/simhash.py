@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from newsloom.llm.buffers import bounded_texts
 from newsloom.llm.columns import whole_text
 from newsloom.llm.tiles import TILE, meet_in_tiles
-from newsloom.llm.union_find import components
+from newsloom.llm.union_find import components, contracted
+from newsloom.operators.joins import busiest_keys, salted_join
 from newsloom.session import materialize
 
 HASH_SEED = 42
 
 _BATCH_BYTES = 1 << 20
 
+# An entry is three numbers, so a tile takes this many in place of one line or vector. A full cell's entries are
+# copied to that many times fewer tiles.
+_ENTRIES_PER_TILE_ROW = 8
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     # On bytes, lower() and split() know ASCII only.
@@ -83,7 +88,8 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2)
     ``prints`` is ``(node, fingerprint)``. A pair may come more than once. Narrow segments make fine cells: with two
     bits, fewer than one unrelated pair in 100,000 is looked at.
     """
-    tiled = materialize(meet_in_tiles(_grid_entries(_embedded(prints, segment_bits), max_distance, segment_bits)))
+    entries = _grid_entries(_embedded(prints, segment_bits), max_distance, segment_bits)
+    tiled = materialize(meet_in_tiles(entries, F.lit(1 / _ENTRIES_PER_TILE_ROW)))
     visitors = tiled.where("visitor").selectExpr(*TILE, "node AS a", "point AS point_a", "fingerprint AS bits_a")
     residents = tiled.where("NOT visitor").selectExpr(*TILE, "node AS b", "point AS point_b", "fingerprint AS bits_b")
     return (
@@ -103,11 +109,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     with its fingerprint, or null. Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"), F.count("*").alias("count"))
     firsts = materialize(firsts.where("node IS NOT NULL"))
-    named = firsts.join(components(close_pairs(firsts, max_distance)), "node", "left")
+    named = firsts.join(components(contracted(close_pairs(firsts, max_distance))), "node", "left")
     classes = named.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    members = salted_join(prints, classes, ["fingerprint"], "left", "doc_id", busiest_keys(firsts, ["fingerprint"]))
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

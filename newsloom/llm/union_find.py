@@ -1,6 +1,7 @@
 """Connected components by distributed union-find."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.graphs import EDGES_PER_TASK, unite
-from newsloom.operators.joins import setting
+from newsloom.operators.joins import setting, skew_join
 from newsloom.session import materialize
 
 LINKS = "a bigint, b bigint"
 
+_ROOTS = "node bigint, component bigint"
+
 
 def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One link per node, to the first node of its component, in place of any number of links between positions."""
@@ -22,13 +25,32 @@ def spanning_links(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> tu
     return nodes[joined], nodes[roots[joined]]
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if links := [np.column_stack([batch["a"], batch["b"]]) for batch in batches]:
         nodes, ends = np.unique(np.concatenate(links), return_inverse=True)
         roots = unite(np.arange(len(nodes)), ends[:, 0], ends[:, 1])
         yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
+def _contract(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= window:
+            yield from _local_roots(waiting)
+            waiting = []
+    yield from _local_roots(waiting)
+
+
+def contracted(links: DataFrame) -> DataFrame:
+    """Links with the same components, thinned out in the task that finds them, before any is stored or shuffled.
+
+    Each run of ``spark.newsloom.edgesPerTask`` links leaves fewer links than it has nodes.
+    """
+    contract = partial(_contract, setting(links, EDGES_PER_TASK))
+    return links.select("a", "b").where("a != b").mapInArrow(contract, _ROOTS).toDF("a", "b").where("a != b")
+
+
 def components(links: DataFrame, level: int = 0) -> DataFrame:
     """``(node, component)`` for both ends of the links ``(a, b)``; a component is named by its smallest node.
 
@@ -39,17 +61,16 @@ def components(links: DataFrame, level: int = 0) -> DataFrame:
     """
     links = materialize(links.select("a", "b").where("a != b"))
     parts = ceil(links.count() / setting(links, EDGES_PER_TASK))
-    schema = "node bigint, component bigint"
     if parts <= 1:
-        return materialize(links.coalesce(1).mapInArrow(_local_roots, schema))
+        return materialize(links.coalesce(1).mapInArrow(_local_roots, _ROOTS))
 
     draws = [F.xxhash64(end, F.lit(level)) for end in ("a", "b")]
     dealt = links.repartitionByRange(parts, F.least(*draws), F.greatest(*draws))
     # A node has at most one root per part.
     rooted = materialize(
-        dealt.mapInArrow(_local_roots, schema).groupBy("node").agg(F.collect_set("component").alias("roots"))
+        dealt.mapInArrow(_local_roots, _ROOTS).groupBy("node").agg(F.collect_set("component").alias("roots"))
     )
     bridges = rooted.select(F.array_min("roots").alias("a"), "roots").select("a", F.explode("roots").alias("b"))
     merged = components(bridges.distinct(), level + 1).toDF("root", "merged")
-    labelled = rooted.select("node", F.array_min("roots").alias("root")).join(merged, "root", "left")
+    labelled = skew_join(rooted.select("node", F.array_min("roots").alias("root")), merged, ["root"], "left", "node")
     return materialize(labelled.select("node", F.coalesce("merged", "root").alias("component")))

@@ -47,7 +47,7 @@ def test_the_grid_join_misses_no_pair(spark, distance, segment_bits):
     flips = [sum(1 << bit for bit in draw.sample([0, 1, 2, 3, 31, 32, 61, 62, 63], n % 6)) for n in range(30)]
     prints = sorted({centre ^ flip for centre in centres for flip in flips})
     rows = [{"node": n, "fingerprint": bits - (bits >> 63 << 64)} for n, bits in enumerate(prints)]
-    with session_settings(spark, TINY_BOUNDS):
+    with session_settings(spark, TINY_BOUNDS | {"spark.newsloom.tileRows": 1}):
         found = tuples(close_pairs(frame(spark, "node bigint, fingerprint bigint", rows), distance, segment_bits))
     near = {(a, b) for b, y in enumerate(prints) for a, x in enumerate(prints[:b]) if (x ^ y).bit_count() <= distance}
     assert {tuple(sorted(pair)) for pair in found} == near

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from newsloom.llm.tiles import TILE, meet_in_tiles
-from newsloom.llm.union_find import LINKS, components
+from newsloom.llm.union_find import LINKS, components, contracted
 from tests.llm.corpora import TINY_BOUNDS, smallest_reachable
 from tests.support import assert_same_rows, frame, session_settings, tuples
 
@@ -19,6 +19,14 @@ def test_a_hot_bucket_is_cut_into_small_tiles_in_which_each_pair_meets_once(spar
     assert max(Counter(tuples(tiled.select(TILE))).values()) < 30
 
 
+def test_cliques_are_thinned_out_without_losing_a_connection(spark):
+    pairs = spark.range(0, 3 * 40 * 40, numPartitions=2).selectExpr("id div 40 AS a", "id div 1600 * 40 + id % 40 AS b")
+    with session_settings(spark, TINY_BOUNDS | {"spark.newsloom.edgesPerTask": 1000}):
+        links = tuples(contracted(pairs))
+    assert len(links) < 400
+    assert smallest_reachable(range(120), links) == {node: node // 40 * 40 for node in range(120)}
+
+
 def test_chains_and_hubs_are_united_across_many_tasks(spark):
     order = random.Random(0).sample(range(-200, 200), 400)
     links = [*zip(order[:149], order[1:150]), *((order[200], spoke) for spoke in order[201:330]), (order[0], order[1])]
