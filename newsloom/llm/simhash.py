@@ -4,7 +4,8 @@ A fingerprint is cut into segments, and the number of ones in each is a coordina
 coordinate by one, so the Manhattan distance of two such points is a lower bound of their Hamming distance.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm.buffers import bounded_texts
 from newsloom.llm.columns import whole_text
+from newsloom.llm.grids import Grid, cheapest_grids
 from newsloom.llm.tiles import TILE, meet_in_tiles
 from newsloom.llm.union_find import components, contracted
 from newsloom.operators.joins import busiest_keys, salted_join
@@ -61,34 +63,38 @@ def _embedded(prints: DataFrame, segment_bits: int) -> DataFrame:
     return prints.withColumn("point", F.expr(point))
 
 
-def _grid_entries(points: DataFrame, max_distance: int, segment_bits: int) -> DataFrame:
+def _signed(bits: int) -> int:
+    return bits - (bits >> 63 << 64)
+
+
+def _grid_entries(points: DataFrame, grids: Sequence[Grid], segment_bits: int) -> DataFrame:
     """Each point as the resident of its cell in every grid, and as a visitor there and one step up each axis.
 
-    The axes are shared out over ``max_distance // 2 + 1`` grids. Two points within the distance cannot be two steps
-    apart in all of them, so in some grid they share a cell, or the lower one visits the other's.
+    Of two points that are at most one step apart in a grid, the lower one so visits the other's cell.
     """
-    grids, segments = max_distance // 2 + 1, range(0, 64, segment_bits)
-    if 64 % segment_bits or segment_bits > 32 or not 0 < grids <= len(segments):
-        raise ValueError(f"Segments of {segment_bits} bits cannot serve a distance of {max_distance}")
-    ones = (1 << segment_bits) - 1
-    masks = [sum(ones << low for low in segments[grid::grids]) for grid in range(grids)]
-    signed = F.array(*(F.lit(mask - (mask >> 63 << 64)).cast("long") for mask in masks))
-    cells = points.select("*", F.posexplode(signed).alias("grid", "mask")).withColumn("cell", F.expr("point & mask"))
-    # Adding one to a unary count and keeping the segment's bits gives the next bit, or nothing if it is full.
-    step = f"shiftleft(((shiftrightunsigned(cell, low) & {ones}L) + 1) & {ones}L, low)"
-    steps = f"array_remove(transform(sequence(grid * {segment_bits}, 63, {grids * segment_bits}), low -> {step}), 0L)"
-    return cells.selectExpr("*", f"posexplode(concat(array(0L, 0L), {steps})) AS (place, step)").selectExpr(
-        "xxhash64(grid, cell | step) AS bucket", "place > 0 AS visitor", "node", "fingerprint", "point"
+    segments = [[(1 << segment_bits) - 1 << axis * segment_bits for axis in grid] for grid in grids]
+    masks = json.dumps([{"grid": _signed(sum(own)), "axes": list(map(_signed, own))} for own in segments])
+    lowest_bits = _signed(sum(1 << low for low in range(0, 64, segment_bits)))
+    # A step up sets the lowest zero of a unary count. A full segment has none.
+    rises = f"(shiftleft(point, 1) | {lowest_bits}L) & ~point"
+    steps = "concat(array(0L, 0L), array_remove(transform(axes, axis -> rises & axis), 0L))"
+    return (
+        points.withColumn("rises", F.expr(rises))
+        .select("*", F.inline(F.from_json(F.lit(masks), "array<struct<grid bigint, axes array<bigint>>>")))
+        .selectExpr("*", f"posexplode({steps}) AS (place, step)")
+        .selectExpr("*", "xxhash64(grid, point & grid | step) AS bucket", "place > 0 AS visitor")
+        .select("bucket", "visitor", "node", "fingerprint", "point")
     )
 
 
-def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2) -> DataFrame:
+def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2, rows: int | None = None) -> DataFrame:
     """Every pair ``(a, b)`` of nodes whose distinct fingerprints differ in at most ``max_distance`` bits.
 
-    ``prints`` is ``(node, fingerprint)``. A pair may come more than once. Narrow segments make fine cells: with two
-    bits, fewer than one unrelated pair in 100,000 is looked at.
+    ``prints`` is ``(node, fingerprint)``. A pair may come more than once. The grids get finer with the number of
+    ``rows``, which is counted unless it is given, so that a cell holds few unrelated points; the pairs stay the same.
     """
-    entries = _grid_entries(_embedded(prints, segment_bits), max_distance, segment_bits)
+    grids = cheapest_grids(prints.count() if rows is None else rows, max_distance, segment_bits)
+    entries = _grid_entries(_embedded(prints.select("node", "fingerprint"), segment_bits), grids, segment_bits)
     tiled = materialize(meet_in_tiles(entries, F.lit(1 / _ENTRIES_PER_TILE_ROW)))
     visitors = tiled.where("visitor").selectExpr(*TILE, "node AS a", "point AS point_a", "fingerprint AS bits_a")
     residents = tiled.where("NOT visitor").selectExpr(*TILE, "node AS b", "point AS point_b", "fingerprint AS bits_b")

@@ -2,11 +2,13 @@
 
 import random
 import re
+from itertools import combinations_with_replacement
 
 import pytest
 import xxhash
 
 from newsloom.llm import plans
+from newsloom.llm.grids import cheapest_grids, disjoint_grids, overlapping_grids, work_per_point
 from newsloom.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
 from tests.llm.corpora import ODD_TEXTS, TINY_BOUNDS, documents, edited, prose, smallest_reachable, words_of
 from tests.support import assert_same_rows, frame, load, session_settings, tuples
@@ -40,19 +42,40 @@ def test_odd_texts_and_a_crowd_of_near_copies(spark, any_bounds):
     assert_same_rows([(doc_id, bits % 2**64, first) for doc_id, bits, first in found], slow_components(rows))
 
 
-@pytest.mark.parametrize(("distance", "segment_bits"), [(3, 2), (3, 8), (1, 4), (6, 2)])
-def test_the_grid_join_misses_no_pair(spark, distance, segment_bits):
+@pytest.mark.parametrize(
+    ("distance", "segment_bits", "planned_rows"),
+    [(3, 2, None), (3, 8, None), (1, 4, None), (6, 2, None), (3, 2, 10**11), (4, 1, 10**11)],
+)
+def test_the_grid_join_misses_no_pair(spark, distance, segment_bits, planned_rows):
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(6))]
     flips = [sum(1 << bit for bit in draw.sample([0, 1, 2, 3, 31, 32, 61, 62, 63], n % 6)) for n in range(30)]
     prints = sorted({centre ^ flip for centre in centres for flip in flips})
     rows = [{"node": n, "fingerprint": bits - (bits >> 63 << 64)} for n, bits in enumerate(prints)]
     with session_settings(spark, TINY_BOUNDS | {"spark.newsloom.tileRows": 1}):
-        found = tuples(close_pairs(frame(spark, "node bigint, fingerprint bigint", rows), distance, segment_bits))
+        table = frame(spark, "node bigint, fingerprint bigint", rows)
+        found = tuples(close_pairs(table, distance, segment_bits, planned_rows).distinct())
     near = {(a, b) for b, y in enumerate(prints) for a, x in enumerate(prints[:b]) if (x ^ y).bit_count() <= distance}
     assert {tuple(sorted(pair)) for pair in found} == near
 
 
+@pytest.mark.parametrize("distance", [2, 3, 4, 5])
+def test_some_grid_sees_at_most_one_step_however_the_steps_fall(distance):
+    axes = 10
+    finer = (overlapping_grids(axes, distance, groups) for groups in range(2 * distance - 2, axes + 1))
+    for grids in (disjoint_grids(axes, distance), *finer):
+        for steps in combinations_with_replacement(range(axes), distance):
+            assert any(sum(step in grid for step in steps) <= 1 for grid in grids)
+
+
+def test_finer_grids_are_taken_only_where_they_pay():
+    coarse = disjoint_grids(32, 3)
+    assert cheapest_grids(10**8, 3, 2) == coarse
+    assert work_per_point(cheapest_grids(10**11, 3, 2), 10**11, 2) < work_per_point(coarse, 10**11, 2) / 10
+    with pytest.raises(ValueError, match="cannot serve"):
+        cheapest_grids(100, 4, 32)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(5, prose(1)), (2, prose(1).upper()), (3, prose(2)), (None, prose(2)), (7, None), (8, "")]
     docs = documents(spark, rows, "copy_id")
