@@ -23,7 +23,7 @@ from newsloom.operators.joins import Lookup, busiest_keys, is_small, salted_join
 from newsloom.session import materialize, shuffle_width
 
 # Band keys cross the shuffle in packets. The high half of a key picks one of as many parts as keep each this small,
-# and the low half travels with the line's handle.
+# but no fewer than there are tasks, and the low half travels with the line's handle.
 _KEYS_PER_PART = 250_000
 _ENTRY = np.dtype([("key", "<u4"), ("handle", "<i8")])
 _PACKET = "part bigint, salt bigint, entries binary"
@@ -102,10 +102,11 @@ def _shared_keys(packets: pa.Table) -> pa.Table:
 
 
 def _band_buckets(lines: DataFrame, line_count: int, banding: Banding) -> DataFrame:
-    parts = line_count * banding.bands // _KEYS_PER_PART + 1
+    tasks = shuffle_width(lines.sparkSession)
+    parts = max(line_count * banding.bands // _KEYS_PER_PART + 1, tasks)
     valid = lines.select("handle", F.make_valid_utf8("line").alias("line"))
     packets = valid.mapInArrow(partial(_band, banding, parts), _PACKET)
-    dealt = packets.repartition(shuffle_width(lines.sparkSession), "part", "salt")
+    dealt = packets.repartition(tasks, "part", "salt")
     return dealt.groupBy("part", "salt").applyInArrow(_shared_keys, "bucket bigint, handle bigint").distinct()
 
 
