@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import let, once
-from newsloom.operators.joins import busiest_keys, salted_join
+from newsloom.operators.joins import Lookup, busiest_keys, salted_join
 from newsloom.operators.ordering import number_rows
 from newsloom.session import materialize
 
@@ -53,15 +53,16 @@ def _passages(messages: DataFrame) -> DataFrame:
     """``(number, depth, key, weight)`` for each sentence of each quote level, and for each line of a message's own.
 
     Mail programs wrap quotes anew, so a level's lines are joined first. Case, spacing and punctuation are ignored.
+    A passage counts once in a level, however often it stands there.
     """
     level = F.expr(r"transform(lines, l -> if(l.depth = depth AND trim(l.text) != '', l.text, '\n'))")
     sentences = F.split(F.array_join(level, " "), _PASSAGE_END)
     own_lines = F.expr("filter(lines, l -> l.depth = depth AND depth = 0).text")
-    plain = F.lower(F.regexp_replace("passage", r"[^\p{L}\p{N}]+", ""))
+    written = F.array_union(sentences, own_lines)
+    plain = F.transform(written, lambda passage: F.lower(F.regexp_replace(passage, r"[^\p{L}\p{N}]+", "")))
     return (
         messages.selectExpr("number", "board", "lines", "explode(array_distinct(lines.depth)) AS depth")
-        .select("number", "board", "depth", F.explode(F.array_union(sentences, own_lines)).alias("passage"))
-        .select("number", "board", "depth", once(plain).alias("plain"))
+        .select("number", "board", "depth", F.explode(F.array_distinct(plain)).alias("plain"))
         .where("plain != ''")
         .selectExpr("number", "depth", "xxhash64(board, plain) AS key", "length(plain) AS weight")
     )
@@ -82,21 +83,77 @@ def _with_latest_before(rows: DataFrame, offered: Column) -> DataFrame:
         .where("carried IS NOT NULL")
     )
     nearby = rows.withColumn("nearby", F.max("offered").over(earlier_rows)).join(carried, ["key", "block"], "left")
-    return nearby.withColumn("latest", F.coalesce("nearby", "carried")).drop("block", "offered", "nearby", "carried")
+    return nearby.withColumn("latest", F.greatest("nearby", "carried")).drop("block", "offered", "nearby", "carried")
 
 
-def _quoted_parents(messages: DataFrame) -> DataFrame:
-    """``(number, parent)``: the message that supplied most of the shallowest quote level that can be traced."""
-    traced = _with_latest_before(materialize(_passages(messages)), F.expr("if(depth = 0, number, NULL)"))
+def _traced_quotes(passages: DataFrame, held: DataFrame) -> DataFrame:
+    """The passages that have an earlier holder, in each message's shallowest quote level that has any.
+
+    ``latest`` is the last such holder. ``tail`` identifies the set of the passage and the quote's more common ones.
+    A message that holds nothing rarer of the quote can at best match it with ``bound``: ``(score, candidate)``.
+    """
+    traced = _with_latest_before(passages, F.expr("if(depth = 0, number, NULL)"))
+    shared = materialize(held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1"))
+    quote = Window.partitionBy("number")
+    tail = quote.orderBy(F.desc("holders"), "weight", "key").rowsBetween(Window.unboundedPreceding, 0)
+    bound = F.struct(F.sum("weight").over(tail).alias("score"), F.min("latest").over(tail).alias("candidate"))
     return (
-        traced.where("depth > 0 AND latest IS NOT NULL")
-        .groupBy("number", "depth", "latest")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("number")
-        .agg(F.expr("max_by(latest, struct(-depth, weight, latest)) AS parent"))
+        Lookup(shared, "key")
+        .attach(traced.where("depth > 0 AND latest IS NOT NULL"), "left", "number")
+        .withColumns({"holders": F.ifnull("holders", F.lit(1)), "shallowest": F.min("depth").over(quote)})
+        .where("depth = shallowest")
+        .withColumns({"tail": F.bit_xor("key").over(tail), "bound": bound})
+        .drop("depth", "shallowest")
     )
 
 
+def _matches(candidates: DataFrame, quoted: DataFrame, held: DataFrame) -> DataFrame:
+    """``(number, tail, match)`` for each quoted passage that one of ``(number, candidate)`` holds.
+
+    ``match`` is ``(score, candidate)``, where the score is the weight of all that the candidate holds of the tail.
+    """
+    common_first = Window.partitionBy("number", "candidate").orderBy("reach")
+    match = F.struct(F.sum("weight").over(common_first).alias("score"), "candidate")
+    asked = candidates.join(quoted.selectExpr("number", "key", "weight", "tail", "bound.score AS reach"), "number")
+    return asked.join(held, ["key", "candidate"], "left_semi").select("number", "tail", match.alias("match"))
+
+
+def _likely_originals(quoted: DataFrame) -> DataFrame:
+    """``(number, candidate)``: the last holder of a quote's rarest passage, and the last holder of most of it."""
+    votes = quoted.groupBy("number", "latest").agg(F.sum("weight").alias("weight"), F.max("bound.score").alias("reach"))
+    likely = F.expr("array(max_by(latest, reach), max_by(latest, struct(weight, latest))) AS likely")
+    return votes.groupBy("number").agg(likely).selectExpr("number", "explode(array_distinct(likely)) AS candidate")
+
+
+def _best_of_all_holders(undecided: DataFrame, quoted: DataFrame, held: DataFrame) -> DataFrame:
+    """``(number, match)``: for each ``undecided`` passage, the earlier holder that has most of its tail.
+
+    Quotes with the same tail share one search, so copies of a stock text do not each meet all of its holders.
+    """
+    searches = undecided.groupBy("tail", "key", "holders").agg(F.max("number").alias("number"))
+    busiest = busiest_keys(searches.groupBy("key").agg(F.sum("holders").alias("count")), ["key"])
+    holders = salted_join(held, searches.select("key", "number"), ["key"], "inner", "candidate", busiest)
+    candidates = holders.where("candidate < number").select("number", "candidate").distinct()
+    offers = _matches(candidates, quoted, held).selectExpr("tail AS key", "match.candidate AS number", "match")
+    both = materialize(offers.unionByName(undecided.selectExpr("tail AS key", "number"), allowMissingColumns=True))
+    return _with_latest_before(both, F.col("match")).where("match IS NULL").selectExpr("number", "latest AS match")
+
+
+def _quoted_parents(messages: DataFrame) -> DataFrame:
+    """``(number, parent)``: the earlier message that holds most of the shallowest quote level that can be traced.
+
+    Ties go to the latest. The likely originals are scored first, and then every holder of each passage whose bound
+    is above their best match. No other message can win, so the result is that of scoring them all.
+    """
+    passages = materialize(_passages(messages))
+    held = passages.where("depth = 0").selectExpr("key", "number AS candidate")
+    quoted, best = materialize(_traced_quotes(passages, held)), F.max("match").alias("match")
+    found = materialize(_matches(_likely_originals(quoted), quoted, held).groupBy("number").agg(best))
+    undecided = quoted.join(found, "number").where("bound > match").select("number", "key", "holders", "tail")
+    found = found.unionByName(_best_of_all_holders(materialize(undecided), quoted, held))
+    return found.groupBy("number").agg(best).selectExpr("number", "match.candidate AS parent")
+
+
 def _tour(replies: DataFrame) -> DataFrame:
     """A walk around each tree: step ``2n`` enters message ``n``, ``2n + 1`` leaves it, and ``back`` came before."""
     children = replies.where("parent IS NOT NULL").withColumnRenamed("parent", "key")
@@ -141,8 +198,8 @@ def _reply_order(replies: DataFrame) -> DataFrame:
 def thread_messages(messages: DataFrame, follow_previous: bool = False) -> DataFrame:
     """One row per message: ``(board, thread, position, depth, message_id, reply_to, role, text)``.
 
-    ``text`` is the author's own lines. ``reply_to`` is the id of the message that it quotes; where several earlier
-    ones hold a passage, the latest wrote it. A message with no traceable quote starts a thread or, with
+    ``text`` is the author's own lines. ``reply_to`` is the id of the earlier message that holds most of what it
+    quotes, and the latest if several hold as much. A message with no traceable quote starts a thread or, with
     ``follow_previous``, answers the message before it, as in a chat. ``thread`` numbers the threads, with gaps.
     ``position`` counts from 0, each reply after its parent and after all that descends from its elder siblings.
 

@@ -71,6 +71,28 @@ def test_deep_and_wide_trees_come_back_in_depth_first_order(spark, monkeypatch):
     assert max(len(part["messages"]) for part in parts) == 16 and not any("\n>" in part["text"] for part in parts)
 
 
+def test_a_long_footer_in_a_third_of_the_messages_does_not_outvote_the_original(spark):
+    texts = [f"Is it on model {n}? {prose(99, 50)}." if n < 20 else f"{prose(n, 8)}." for n in range(30)]
+    rows = [(f"q{n}", "dev", n, "ann", text) for n, text in enumerate(texts)]
+    rows += [(f"r{n}", "dev", 30 + n, "bo", f"{quote(text)}\nYes.") for n, text in enumerate(texts)]
+    replies = thread_messages(posts(spark, rows)).where("reply_to IS NOT NULL")
+    assert_same_rows(replies.select("message_id", "reply_to"), [(f"r{n}", f"q{n}") for n in range(30)])
+
+
+def test_quotes_of_stock_sentences_are_linked_as_by_scoring_every_earlier_message(spark, monkeypatch, nothing_fits):
+    monkeypatch.setattr(quotations, "_BLOCK_MESSAGES", 17)
+    draw, stock = random.Random(1), [letter * (1 + place % 5) for place, letter in enumerate("abcdefghijklmnop")]
+    own, rows, expected = [], [], []
+    for number in range(200):
+        quoted = {*draw.sample(stock, draw.randint(1, 5)), f"n{draw.randrange(400)}"}
+        score, parent = max(((sum(map(len, quoted & held)), n) for n, held in enumerate(own)), default=(0, None))
+        expected.append((str(number), str(parent) if score else None))
+        own.append({*draw.sample(stock, draw.randint(1, 5)), f"n{number}"})
+        text = f"> {'. '.join(sorted(quoted))}. {min(quoted).upper()}!\n{'. '.join(sorted(own[-1]))}."
+        rows.append((str(number), "dev", number, "user", text))
+    assert_same_rows(thread_messages(posts(spark, rows)).select("message_id", "reply_to"), expected)
+
+
 def test_odd_rows(spark):
     rows = [(str(n), "b", 1, None, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(None,) * 5, ("reply", "b", 2, "user", f"{'>' * 5000} x\n{quote(ODD_TEXTS[-1])}")]
