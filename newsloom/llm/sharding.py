@@ -4,7 +4,7 @@ See Ugander and Backstrom (2013). Documents without links have no preference, so
 shards. Nothing larger than a fixed-size histogram ever leaves the executors.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -45,11 +45,11 @@ def _pour(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
     return placed.select("node", "size", F.size(F.filter(brims, lambda brim: brim <= F.col("middle"))).alias("shard"))
 
 
-def _wishes(nodes: DataFrame, edges: DataFrame, hubs: DataFrame, shards: int) -> DataFrame:
+def _wishes(nodes: DataFrame, edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each node with the ``target`` shard that holds most of its neighbours, and the cut edges that it would save.
 
-    A node ``follows`` if the target holds a neighbour with a lower id. Nodes with the same wish and a like gain are
-    hashed into a few ``lot``s, which move as a whole. The edges of ``hubs`` are spread over many tasks.
+    A node ``follows`` if the target holds a neighbour with a lower id. The lowest is its ``leader``; without one
+    it leads itself. The edges of ``hubs`` are spread over many tasks.
     """
     homes = nodes.selectExpr("node AS neighbour", "shard AS target")
     votes = (
@@ -61,25 +61,48 @@ def _wishes(nodes: DataFrame, edges: DataFrame, hubs: DataFrame, shards: int) ->
     # A second join with the nodes would square the planner's size estimate, which checkpoints keep, in every round.
     voters = nodes.unionByName(votes, allowMissingColumns=True).groupBy("node")
     gain = "ifnull(array_max(ballot).votes - ifnull(get(filter(ballot, one -> one.target = shard), 0).votes, 0), 0)"
-    part = f"pmod(xxhash64(node), {max(1, _CELLS // shards**2)})"
     return (
         voters.agg(F.max("size").alias("size"), F.max("shard").alias("shard"), F.collect_list("vote").alias("ballot"))
         .where("shard IS NOT NULL")
         .selectExpr("node", "size", "shard", "array_max(ballot) AS best", f"{gain} AS gain")
         .selectExpr("*", "if(gain > 0, best.target, shard) AS target", "gain > 0 AND ~best.seniority < node AS follows")
-        .selectExpr("*", f"if(gain > 0, xxhash64(shard, target, follows, least(gain, 3), {part}), NULL) AS lot")
+        .selectExpr("*", "least(~best.seniority, node) AS leader")
         .drop("best")
     )
 
 
+def _in_lots(wishes: DataFrame, shards: int, capacity: float) -> DataFrame:
+    """Add the ``lot`` that a node moves with, and the ``party`` of lots that are admitted one after the other.
+
+    The nodes of one leader are in one party. Small groups are hashed into a few parties. Large ones, of which there
+    can only be a fixed number, each have their own, cut into lots of the usual size. A group of more than half a
+    shard is ``bulky``.
+    """
+    parts = max(1, _CELLS // shards**2)
+    groups = wishes.groupBy("leader").agg(F.sum("size").alias("size"))
+    large = dict(groups.where(F.col("size") > capacity / parts).collect())
+    size = F.try_element_at(F.map_from_arrays(integers(large), integers(large.values())), F.col("leader").cast("long"))
+    party = F.when(size.isNull(), F.pmod(F.xxhash64("leader"), F.lit(parts))).otherwise(F.xxhash64("leader"))
+    part = F.pmod(F.xxhash64("node", "leader"), F.ceil(F.try_divide(size, F.lit(capacity / parts))))
+    lot = F.xxhash64("party", "shard", "follows", F.least("gain", F.lit(3)), part)
+    bulky = F.ifnull(size > capacity / 2, F.lit(False))
+    parties = wishes.withColumns({"party": F.xxhash64("target", party), "bulky": bulky})
+    return parties.withColumn("lot", F.when(F.col("gain") > 0, lot))
+
+
 def _admit(lots: Sequence[Row], loads: Sequence[int], capacity: float) -> list[int]:
     """The lots that may move without taking a shard over its quota, or further over it.
 
-    All are let in, and then each overfull shard sends back the arrivals that save the fewest edges per byte. So
-    moves that make room for each other go through even when every shard is full.
+    All are let in, and then each overfull shard sends back arrivals, party by party: first the bulky ones, then those
+    that save the fewest edges per byte. So moves that make room for each other go through even when every shard is
+    full, and a group too large for a shard gets only the room that the smaller ones leave.
     """
+    sizes, gains = Counter(), Counter()
+    for lot in lots:
+        sizes[lot.party] += lot.size
+        gains[lot.party] += lot.gain
     after, arrivals = list(loads), defaultdict(list)
-    for lot in sorted(lots, key=lambda lot: (lot.size / lot.gain, lot.lot)):
+    for lot in sorted(lots, key=lambda lot: (lot.bulky, sizes[lot.party] / gains[lot.party], lot.party, lot.lot)):
         arrivals[lot.target].append(lot)
         after[lot.target] += lot.size
         after[lot.shard] -= lot.size
@@ -97,9 +120,9 @@ def _admit(lots: Sequence[Row], loads: Sequence[int], capacity: float) -> list[i
 def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int) -> DataFrame:
     hubs = materialize(busiest_keys(edges.groupBy("neighbour").count(), ["neighbour"]))
     for _ in range(max_rounds):
-        wishes = materialize(_wishes(nodes, edges, hubs, shards))
+        wishes = _in_lots(materialize(_wishes(nodes, edges, hubs)), shards, capacity)
         totals = F.sum("size").alias("size"), F.sum("gain").alias("gain")
-        lots = wishes.groupBy("shard", "target", "follows", "lot").agg(*totals).collect()
+        lots = wishes.groupBy("shard", "target", "follows", "bulky", "party", "lot").agg(*totals).collect()
         loads = [0] * shards
         for lot in lots:
             loads[lot.shard] += lot.size

@@ -63,6 +63,13 @@ def test_a_group_larger_than_a_shard_fills_one_and_no_more(spark):
     assert max(Counter(row["shard"] for row in rows if row["doc_id"] < 200).values()) >= 99
 
 
+def test_small_groups_stay_whole_beside_one_that_is_larger_than_a_shard(spark):
+    small = [(first + n, first) for first in range(3_000, 5_000, 25) for n in range(1, 25)]
+    rows = sharded(spark, [(n, 10) for n in range(9_000)], [(n, 0) for n in range(3_000)] + small, 16)
+    assert cut(rows, small) == 0
+    assert max(loads(rows)) - min(loads(rows)) <= 30
+
+
 def test_odd_rows(spark):
     sizes = [(1, 5), (1, 5), (None, 3), (None, None), (2, None), (3, 10**12), (4, 0)]
     rows = sharded(spark, sizes, [(1, 1), (1, 404), (None, 2), (1, 2), (1, 2)], 3)
