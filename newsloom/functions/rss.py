@@ -9,9 +9,9 @@ from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from newsloom.functions.columns import ColumnOrName
+from newsloom.functions.slices import sliced_udf
 from newsloom.functions.text import WHITE_SPACE
 
 #: Each entry field, and the child elements that can supply it in order of preference.
@@ -29,7 +29,7 @@ def feed_items(feed_xml: ColumnOrName) -> Column:
     ``repeated`` tells that an earlier item of the same document has the same link.
     """
     fields = ", ".join(f"{field}: string" for field in _FIELD_ELEMENTS)
-    return F.arrow_udf(_parse_feeds, f"array<struct<{fields}, repeated: boolean>>")(feed_xml)
+    return sliced_udf(_parse_feeds, f"array<struct<{fields}, repeated: boolean>>")(feed_xml)
 
 
 def _parse_feeds(documents: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import ColumnOrName
+from newsloom.functions.slices import sliced_udf
 from newsloom.functions.text import words
 from newsloom.schemas import EMBEDDING_WIDTH, SEARCH_WIDTH
 
@@ -66,7 +67,7 @@ def hashed_embedding(text: ColumnOrName, width: int = EMBEDDING_WIDTH) -> Column
     def embed(word_lists: pa.Array) -> pa.Array:
         return _dense(*_unit_entries(width, word_lists), len(word_lists), width)
 
-    return F.arrow_udf(embed, "array<float>")(words(text))
+    return sliced_udf(embed, "array<float>")(words(text))
 
 
 def sparse_embedding(text: ColumnOrName, width: int = EMBEDDING_WIDTH) -> Column:
