@@ -42,9 +42,9 @@ def spread_small_scan(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
-    """Within the block, a scan gives each task about one of the ``SMALL_ROW_GROUPS``, or up to 32 tiny files."""
+    """Within the block, a scan gives each task about one of the ``SMALL_ROW_GROUPS``, or up to 16 small files."""
     sizes = {
-        "spark.sql.files.maxPartitionBytes": SMALL_ROW_GROUPS["parquet.block.size"],
+        "spark.sql.files.maxPartitionBytes": _SMALLEST_SPLIT_BYTES,
         "spark.sql.files.openCostInBytes": _WORTH_A_TASK_BYTES,
     }
     before = {name: spark.conf.get(name) for name in sizes}

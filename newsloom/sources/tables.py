@@ -19,7 +19,11 @@ COMMITS_PER_GATHERING = 64
 Notes = Callable[[DataFrame], dict]
 
 # With small pages, a filter on the sort order reads about a thousand rows for each value that it asks for.
-_LAYOUT = SMALL_ROW_GROUPS | {"parquet.page.row.count.limit": 1024}
+# A dictionary may fill its row group, since Parquet spells out every further value once it is full.
+_LAYOUT = SMALL_ROW_GROUPS | {
+    "parquet.page.row.count.limit": 1024,
+    "parquet.dictionary.page.size": SMALL_ROW_GROUPS["parquet.block.size"],
+}
 _UNLABELLED = "other.writes"
 
 
@@ -30,7 +34,8 @@ class Table:
     A read is a plain scan of that list. No write touches an earlier file, so a stop at any point leaves the table as
     it was before or after the write. A write under a ``label`` that is already committed is skipped, which makes a
     replayed stream batch harmless. Files are sorted by ``order``, and parted by the SQL expression ``bucket``, if
-    those are given. A table has one writer at a time.
+    those are given; a file that an upsert has rewritten holds a sorted run from each file that went into it. A table
+    has one writer at a time.
     """
 
     spark: SparkSession
@@ -155,9 +160,10 @@ class Table:
         survivors = old.join(F.broadcast(new) if is_small(new) else new, same, "left_anti")
         touched = {unquote(urlsplit(row.file_path).path) for row in holders}
         rest = [part | {"names": list(self._untouched(part["names"], touched))} for part in parts]
-        # Sorted rows compress so well that a split of the usual size cannot be sorted again in memory.
+        # Each file is in order already. Sorting several together would scatter their keys, which then compress badly.
+        # Spark still buffers a task's rows to part them by bucket, and a split of the usual size has too many.
         with small_splits(self.spark) if self.order else nullcontext():
-            return [*rest, {"level": 0, "names": self._write(survivors, self._new_folder())}]
+            return [*rest, {"level": 0, "names": self._write(survivors, self._new_folder(), sort=False)}]
 
     def _untouched(self, names: Sequence[str], files: set[str]) -> Iterator[str]:
         """The same files without ``files``. A folder is spelled out only if it loses some."""
@@ -172,10 +178,10 @@ class Table:
     def _new_folder(self, label: str | None = None) -> str:
         return f"{label or _UNLABELLED}/{len(self.journal):010d}.{uuid4().hex[:8]}"
 
-    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write(self, rows: DataFrame, folder: str, sort: bool = True) -> list[str]:
         parted = ["bucket"] if self.bucket else []
         rows = rows.withColumn("bucket", F.expr(self.bucket)) if parted else rows
-        rows = rows.sortWithinPartitions(*parted, *self.order) if self.order else rows
+        rows = rows.sortWithinPartitions(*parted, *self.order) if sort and self.order else rows
         rows.write.options(**_LAYOUT).partitionBy(parted).parquet(self.folder / folder)
         return self.folder.glob(f"{folder}/bucket=*") if parted else [folder]
 

@@ -1,6 +1,7 @@
 """Keyed tables and the folders under them."""
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ def test_an_upsert_rewrites_only_the_files_of_its_keys_and_a_read_is_a_plain_sca
     assert "Exchange" not in table.read()._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sorted_files_stay_as_compact_when_an_upsert_rewrites_them(spark, store):
+    table = store.table("sorted", SCHEMA, ["key"], order=["value"], bucket="pmod(value, 2)")
+    keys = spark.range(0, 36_000, numPartitions=12).selectExpr("sha2(string(id), 256) AS key")
+    stored = keys.selectExpr("key", "explode(transform(sequence(1, 20), n -> pmod(hash(key, n), 5000))) AS value")
+    changed = F.col("key").startswith("00")
+
+    def size() -> int:
+        return sum(Path(urlsplit(file).path).stat().st_size for file in table.read().inputFiles())
+
+    table.replace(stored)
+    before, updates = size(), keys.where(changed).withColumn("value", F.lit(-1))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        table.upsert(updates)
+    expected = stored.where(~changed).union(updates)
+    assert table.read().count() == expected.count() and table.read().exceptAll(expected).isEmpty()
+    assert size() < 1.1 * before
+
+
 def test_a_batch_lists_no_earlier_commit(spark, store, table, monkeypatch):
     for number in range(3):
         table.append(rows(spark, (f"k{number}", number)), f"batch-{number}")
