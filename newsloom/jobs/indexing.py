@@ -21,7 +21,7 @@ from newsloom.sources.store import Store
 SYNC_LOOKBACK = timedelta(minutes=10)
 
 #: A session setting. A task sorts the postings of its documents, which take about forty times their size.
-DOCUMENT_BYTES_PER_TASK = ("spark.newsloom.documentBytesPerTask", 8 * 1024 * 1024)
+DOCUMENT_BYTES_PER_TASK = ("spark.newsloom.documentBytesPerTask", 4 * 1024 * 1024)
 
 
 def _in_bounded_parts(documents: DataFrame) -> DataFrame:

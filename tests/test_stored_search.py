@@ -7,6 +7,7 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.jobs import indexing, searching
 from newsloom.jobs.articles import fill_in
@@ -86,6 +87,13 @@ def test_bare_and_inflected_nouns_find_each_other_in_few_buckets(spark, store):
     assert len(opened) == 1 and len(stored) > 10
 
 
+def test_a_task_sorts_the_postings_of_a_few_megabytes_of_documents(spark):
+    count = 6000 * spark.sparkContext.defaultParallelism
+    documents = spark.range(count).selectExpr("string(id) AS doc_key", "repeat('word ', 200) AS content")
+    sizes = [n for _, n in tuples(indexing._in_bounded_parts(documents).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == count and max(sizes) < 4500
+
+
 def test_ingested_filled_in_and_earlier_articles_are_found_by_their_own_text(spark, store):
     texts = {"filled": "quantum annealing trial", "earlier": "cloud outage report", "ingested": "robot arm factory"}
     rows = [
