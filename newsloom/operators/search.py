@@ -5,13 +5,14 @@ that someone asked for go any further.
 """
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.columns import once
 from newsloom.functions.text import distinct_items, grams, or_empty, words
-from newsloom.operators.joins import Lookup
+from newsloom.operators.joins import Lookup, setting
 from newsloom.operators.ranking import best_first, top_k
 from newsloom.operators.trends import news_day
 from newsloom.session import materialize
@@ -22,6 +23,9 @@ K1, B = 1.2, 0.75
 #: The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 FUSION_OFFSET = 60
 
+#: A session setting. A task holds and sorts up to one score for each match of a request's term with a document.
+MATCHES_PER_TASK = ("spark.newsloom.matchesPerTask", 250_000)
+
 #: A request's filters, named so that they can stand beside an article's columns. Null means unset.
 REQUEST_FILTERS = ("category AS wanted_category", "date_from", "date_to")
 
@@ -86,13 +90,22 @@ def rank_from_postings(
     return _best_by_bm25(terms, found, ["doc_key"], bm25(documents, total_length / max(documents, 1)), k)
 
 
+def _by_document(postings: DataFrame, key: str, matches: int) -> DataFrame:
+    """Deal postings out by the matches that they make. Spark would go by their size before they meet the requests."""
+    parts = ceil(matches / setting(postings, MATCHES_PER_TASK))
+    if parts <= 1:
+        return postings.repartition(key)
+    return postings.repartition(max(parts, postings.sparkSession.sparkContext.defaultParallelism), key)
+
+
 def _best_by_bm25(terms: DataFrame, postings: DataFrame, names: list[str], share: Column, k: int) -> DataFrame:
     """Add up each term's ``share`` per request and document. The first of ``names`` is the documents' key."""
     weighted_terms = materialize(terms.join(postings.groupBy("term").agg(F.count("*").alias("df")), "term"))
+    matches = weighted_terms.agg(F.sum("df")).first()[0] or 0
     # With a document's postings in one partition, scores are summed and cut to k before anything is shuffled again.
     scores = (
         Lookup(weighted_terms, "term")
-        .attach(postings.repartition(names[0]), "inner", spread_by=names[0])
+        .attach(_by_document(postings, names[0], matches), "inner", spread_by=names[0])
         .where(passes_filters())
         .groupBy("request_id", *names)
         .agg(F.sum(share).alias("score"))

@@ -1,5 +1,6 @@
 """The properties that let the jobs grow: split hot keys, measured broadcasts, pruned scans."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,9 +12,10 @@ from newsloom.operators.joins import Lookup, busiest_keys, salted_join, skew_joi
 from newsloom.operators.matrices import sum_of_batches
 from newsloom.operators.ordering import number_rows, with_previous
 from newsloom.operators.ranking import top_k
+from newsloom.operators.search import rank_by_text
 from newsloom.operators.terms import count_terms
 from newsloom.plans import collection, enrichment, indexing, messages, reports, search, sql, streams
-from tests.support import assert_same_rows, frame, run_sql, session_settings, tuples
+from tests.support import article, assert_same_rows, frame, run_sql, session_settings, tuples
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -106,6 +108,16 @@ def test_top_k_cuts_each_group_before_the_shuffle(skewed):
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
 
 
+def test_more_requests_for_the_same_postings_are_scored_in_more_tasks(spark):
+    articles = frame(spark, "articles", [article(number, content="chip") for number in range(100)])
+    requests = frame(spark, "search_requests", [{"request_id": number, "query_text": "chip"} for number in range(30)])
+    with session_settings(spark, {"spark.newsloom.matchesPerTask": 150}):
+        ranked = rank_by_text(requests, articles, k=2)
+    assert int(re.search(r"hashpartitioning\(id#\w+, (\d+)\)", physical_plan(ranked))[1]) >= 20
+    expected = [(request, number + 1, number) for request in range(30) for number in range(2)]
+    assert_same_rows(ranked.select("request_id", "place", "id"), expected)
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, skewed):
     for limit, expected in ((10**6, True), (10**3, False)):
         bounds = {"spark.newsloom.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": -1}
