@@ -1,21 +1,29 @@
-"""Python helpers whose memory does not follow the size of the batches that Spark sends."""
+"""Python helpers whose memory does not follow the size of the partitions that they work on."""
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: The most that a helper gets at once. A row that is larger on its own comes alone, and whole.
 ROWS_PER_SLICE = 512
 BYTES_PER_SLICE = 1024 * 1024
 
+#: A Spark setting, and its value in a session that has not chosen one. A batch ends with the row that fills it.
+BYTES_PER_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024 * 1024)
+
 
 def sliced_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that applies a row-wise ``function`` to small slices of each batch, and sends each result at once.
 
     A batch has up to 10,000 rows, and as Python objects or dense vectors they take many times their size in Arrow.
+    A worker also holds the batch that it slices, so this bounds the session's batches by ``BYTES_PER_BATCH``. The
+    bound stays set, because Spark reads it only when the plan runs.
     """
+    settings, (name, size) = SparkSession.active().conf, BYTES_PER_BATCH
+    if settings.get(name, None) is None:
+        settings.set(name, size)
 
     def apply(batches):
         for batch in batches:
