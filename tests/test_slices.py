@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from newsloom.functions import markup, rss
 from newsloom.functions.slices import sliced_udf
 from tests.support import session_settings
 
@@ -31,3 +32,23 @@ def test_a_worker_holds_a_small_batch_and_a_larger_row_comes_whole(spark):
 def test_a_batch_size_that_the_session_chose_is_kept(spark):
     with session_settings(spark, {BATCH_SETTING: 8_000_000}):
         assert 7_000_000 < held_and_seen(spark, rows=2000, length=10_000)[0] < 9_000_000
+
+
+def refuse_large_batches(spark, monkeypatch, module, name: str) -> None:
+    """Make a helper fail if its worker holds over 3 MB of its first column, in a session that chose no batch size."""
+    helper = getattr(module, name)
+
+    def checked(*columns: pa.Array) -> pa.Array:
+        if columns[0].get_total_buffer_size() > 3_000_000:
+            raise ValueError("The batch is too large.")
+        return helper(*columns)
+
+    spark.conf.unset(BATCH_SETTING)
+    monkeypatch.setattr(module, name, checked)
+
+
+def test_feeds_reach_their_parser_in_small_batches(spark, monkeypatch):
+    refuse_large_batches(spark, monkeypatch, rss, "_parse_feeds")
+    feed = "concat('<rss><channel><item><title>', rpad(id, 10000, 'x'), '</title></item></channel></rss>')"
+    entries = spark.range(0, 1000, numPartitions=1).select(F.inline(rss.feed_items(F.expr(feed))))
+    assert entries.agg(F.sum(F.length("title"))).first()[0] == 10_000_000
