@@ -14,16 +14,21 @@ BYTES_PER_SLICE = 1024 * 1024
 BYTES_PER_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", 2 * 1024 * 1024)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the session's batches by ``BYTES_PER_BATCH``. It stays set, as Spark reads it only when a plan runs."""
+    name, size = BYTES_PER_BATCH
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, size)
+
+
 def sliced_udf(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that applies a row-wise ``function`` to small slices of each batch, and sends each result at once.
 
     A batch has up to 10,000 rows, and as Python objects or dense vectors they take many times their size in Arrow.
-    A worker also holds the batch that it slices, so this bounds the session's batches by ``BYTES_PER_BATCH``. The
-    bound stays set, because Spark reads it only when the plan runs.
+    A worker also holds the batch that it slices, so this calls ``limit_batches`` for the application's main session.
+    A column does not know its session; for any other, such as a stream's, the caller has to do that.
     """
-    settings, (name, size) = SparkSession.active().conf, BYTES_PER_BATCH
-    if settings.get(name, None) is None:
-        settings.set(name, size)
+    limit_batches(SparkSession.builder.getOrCreate())
 
     def apply(batches):
         for batch in batches:

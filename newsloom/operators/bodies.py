@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.columns import let, once
 from newsloom.functions.markup import container_text, selector_rules
+from newsloom.functions.slices import limit_batches
 from newsloom.functions.text import distinct_items, normalize_whitespace, strip
 from newsloom.operators.joins import Lookup
 
@@ -43,6 +44,7 @@ def find_containers(responses: DataFrame, publishers: DataFrame) -> DataFrame:
     Replaces ``html`` by the winning ``selector``, the remaining text ``pieces`` and the ``blocks`` they form, all
     null without a container, and adds the source's ``profile`` and ``skip_phrases``.
     """
+    limit_batches(responses.sparkSession)
     block_selectors = F.expr(
         "CASE profile WHEN 'element' THEN array('p', 'div') WHEN 'fallback' THEN paragraph_selectors ELSE array() END"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.columns import once
 from newsloom.functions.dates import format_seconds, parse_date_lenient, parse_date_strict
 from newsloom.functions.rss import feed_items
+from newsloom.functions.slices import limit_batches
 from newsloom.operators.joins import Lookup
 from newsloom.operators.ordering import with_previous
 from newsloom.session import materialize
@@ -16,6 +17,7 @@ DEFAULT_DAY = "2025-01-01"
 
 def parse_entries(polls: DataFrame) -> DataFrame:
     """One row per feed item, with ``entry_no`` from 1 in feed order. An unreadable poll has no rows."""
+    limit_batches(polls.sparkSession)
     items = F.posexplode(feed_items("feed_xml")).alias("position", "item")
     return polls.select("poll_id", "source_name", "polled_at", items).selectExpr(
         "poll_id", "position + 1 AS entry_no", "source_name", "item.*", "polled_at"

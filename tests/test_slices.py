@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import markup, rss
 from newsloom.functions.slices import sliced_udf
-from tests.support import session_settings
+from newsloom.operators.feeds import parse_entries
+from tests.support import frame, session_settings
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -47,8 +48,26 @@ def refuse_large_batches(spark, monkeypatch, module, name: str) -> None:
     monkeypatch.setattr(module, name, checked)
 
 
+def test_pages_reach_their_parser_in_small_batches(spark, monkeypatch):
+    refuse_large_batches(spark, monkeypatch, markup, "_read_pages")
+    pages = spark.range(0, 1000, numPartitions=1).selectExpr("concat('<p>', rpad(id, 10000, 'x'), '</p>') AS html")
+    text = markup.container_text("html", F.lit('[["p"], [], []]'))["pieces"][0]
+    assert pages.select(text.alias("text")).agg(F.sum(F.length("text"))).first()[0] == 10_000_000
+
+
 def test_feeds_reach_their_parser_in_small_batches(spark, monkeypatch):
     refuse_large_batches(spark, monkeypatch, rss, "_parse_feeds")
     feed = "concat('<rss><channel><item><title>', rpad(id, 10000, 'x'), '</title></item></channel></rss>')"
     entries = spark.range(0, 1000, numPartitions=1).select(F.inline(rss.feed_items(F.expr(feed))))
     assert entries.agg(F.sum(F.length("title"))).first()[0] == 10_000_000
+
+
+def test_batches_are_bounded_whichever_session_is_active(spark):
+    other = spark.newSession()
+    spark.conf.unset(BATCH_SETTING)
+    try:
+        # Making a DataFrame from local rows also makes its session the active one.
+        parse_entries(frame(other, "feed_polls", []))
+        assert other.conf.get(BATCH_SETTING) == spark.conf.get(BATCH_SETTING) == str(2 * 1024 * 1024)
+    finally:
+        frame(spark, "feed_polls", [])
