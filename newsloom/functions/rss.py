@@ -1,12 +1,16 @@
 """The items of an RSS document.
 
 ``from_xml`` cannot pick the first of repeated children or check a whole document, and ``xpath`` fails the job on a
-broken one, so the standard library's XML parser does this step over Arrow batches.
+broken one, so the standard library's XML parser does this step over Arrow batches. It reads a document in steps and
+keeps only the fields of the items that it has passed, so a long feed is never held as a tree.
 """
 
+from array import array
+from collections.abc import Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
@@ -22,6 +26,8 @@ _FIELD_ELEMENTS = {
     "published": ("pubDate",),
 }
 
+_BYTES_PER_STEP = 32 * 1024
+
 
 def feed_items(feed_xml: ColumnOrName) -> Column:
     """``(link, title, author, published, repeated)`` per item in document order; empty unless it is well-formed RSS.
@@ -33,28 +39,77 @@ def feed_items(feed_xml: ColumnOrName) -> Column:
 
 
 def _parse_feeds(documents: pa.Array) -> pa.Array:
-    item_type = pa.struct([*((field, pa.string()) for field in _FIELD_ELEMENTS), ("repeated", pa.bool_())])
-    return pa.array([_mark_repeats(_items(document)) for document in documents.to_pylist()], pa.list_(item_type))
+    columns, repeated, ends = [_TextColumn() for _ in _FIELD_ELEMENTS], bytearray(), array("i", [0])
+    for document in documents:
+        links: set[str | None] = set()
+        try:
+            for item in _items(document.as_buffer() or b""):
+                link, *_ = texts = _fields(item)
+                for column, text in zip(columns, texts):
+                    column.append(text)
+                repeated.append(link in links)
+                links.add(link)
+        except expat.ExpatError:
+            # A document that breaks anywhere has no items, not even those before the break.
+            del repeated[ends[-1] :]
+            for column in columns:
+                column.truncate(ends[-1])
+        ends.append(len(repeated))
+    fields = [column.finish() for column in columns]
+    flags = pa.Array.from_buffers(pa.bool_(), len(repeated), [None, _bits(repeated)])
+    items = pa.StructArray.from_arrays([*fields, flags], [*_FIELD_ELEMENTS, "repeated"])
+    return pa.Array.from_buffers(pa.list_(items.type), len(documents), [None, pa.py_buffer(ends)], children=[items])
+
+
+class _TextColumn:
+    """Texts gathered end to end as UTF-8.
+
+    ``pa.array`` would need all of them as Python objects first, and it loads pandas, which doubles a worker's memory.
+    """
+
+    def __init__(self):
+        self.present, self.ends, self.data = bytearray(), array("i", [0]), bytearray()
+
+    def append(self, text: str | None) -> None:
+        if text:
+            self.data += text.encode()
+        self.present.append(text is not None)
+        self.ends.append(len(self.data))
+
+    def truncate(self, count: int) -> None:
+        del self.present[count:], self.data[self.ends[count] :], self.ends[count + 1 :]
+
+    def finish(self) -> pa.Array:
+        buffers = [_bits(self.present), pa.py_buffer(self.ends), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.string(), len(self.present), buffers)
 
 
-def _mark_repeats(items: list[tuple]) -> list[tuple]:
-    first_place: dict[str | None, int] = {}
-    return [(link, *rest, first_place.setdefault(link, place) < place) for place, (link, *rest) in enumerate(items)]
+def _bits(flags: bytearray) -> pa.Buffer:
+    return pa.py_buffer(np.packbits(np.frombuffer(flags, np.uint8), bitorder="little"))
 
 
-def _items(document: str | None) -> list[tuple]:
+def _items(document: pa.Buffer | bytes) -> Iterator[Element]:
+    """The items of a UTF-8 document as they are completed. Raises ``ExpatError`` where it is not well-formed."""
     # A parser without namespace handling keeps names as written and accepts undeclared prefixes.
-    parser, tree = expat.ParserCreate(), TreeBuilder()
+    parser, tree = expat.ParserCreate("utf-8"), TreeBuilder()
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
-    try:
-        parser.Parse(document or "", True)
-    except expat.ExpatError:
-        return []
-    root = tree.close()
-    if root.tag != "rss":
-        return []
-    return [_fields(item) for channel in root.findall("channel") for item in channel.findall("item")]
+    above_root, data = tree.start("document", {}), memoryview(document)
+    for start in range(0, len(data), _BYTES_PER_STEP):
+        ended = start + _BYTES_PER_STEP >= len(data)
+        parser.Parse(data[start : start + _BYTES_PER_STEP], ended)
+        for root in above_root:
+            yield from _take_items(root, ended)
+
+
+def _take_items(root: Element, ended: bool) -> Iterator[Element]:
+    """Clear a growing tree of what is complete, and give its items. Until the end, a last child may still be open."""
+    for section in root:
+        complete = slice(None if ended or section is not root[-1] else -1)
+        if (root.tag, section.tag) == ("rss", "channel"):
+            yield from (child for child in section[complete] if child.tag == "item")
+        del section[complete]
+    del root[:-1]
 
 
 def _fields(item: Element) -> tuple:
