simhash_near_dedup: make grid entries fewer and narrower

Symptom: The SimHash search shuffled 373 MB for 0.51 GB of documents, although it works on one 8-byte fingerprint per document.
Evidence: 343 MB of that were grid entries: 6.7 million rows, 28 per fingerprint, each with a hashed cell and a point that compress badly.
Fix: A point visits the cells towards the middle of each axis instead of those above it, which finds the same pairs with 20 entries. An entry keeps its cell unhashed and no longer carries the point, whose distance test the exact Hamming test implies.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 400 -> 329 s, shuffle 0.59 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 86 MB; at 6 GB of input CPU 1923 -> 1369 s, shuffle 6.46 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 772 -> 243 MB; with hot keys, at 0.6 GB of input CPU 310 -> 292 s, shuffle 0.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 85 MB.

@@ -20,7 +20,7 @@ _MOST_CHOICES = 2_000
 def disjoint_grids(axes: int, max_distance: int) -> list[Grid]:
     """The fewest complete grids: they share the axes out, and there are too many for each to see two steps."""
     count = max_distance // 2 + 1
-    return [range(first, axes, count) for first in range(count)]
+    return [range(axes * part // count, axes * (part + 1) // count) for part in range(count)]
 
 
 def overlapping_grids(axes: int, max_distance: int, groups: int) -> list[Grid]:
@@ -38,7 +38,7 @@ def work_per_point(grids: Sequence[Grid], points: int, segment_bits: int) -> flo
     """What one of ``points`` random fingerprints costs, in comparisons: its entries, and the strangers they meet."""
     odds = [comb(segment_bits, ones) / 2**segment_bits for ones in range(segment_bits + 1)]
     level, one_up = sum(p * p for p in odds), sum(p * q for p, q in pairwise(odds))
-    entries = sum(2 + len(grid) * (1 - odds[-1]) for grid in grids)
+    entries = sum(2 + len(grid) * (1 - odds[segment_bits // 2]) for grid in grids)
     met = sum(level ** len(grid) * (1 + len(grid) * one_up / level) for grid in grids)
     return entries * _PAIRS_PER_ENTRY + points * met
 

@@ -4,7 +4,6 @@ A fingerprint is cut into segments, and the number of ones in each is a coordina
 coordinate by one, so the Manhattan distance of two such points is a lower bound of their Hamming distance.
 """
 
-import json
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 
@@ -67,24 +66,40 @@ def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
-def _grid_entries(points: DataFrame, grids: Sequence[Grid], segment_bits: int) -> DataFrame:
-    """Each point as the resident of its cell in every grid, and as a visitor there and one step up each axis.
+def _cells(points: DataFrame, grids: Sequence[Grid], segment_bits: int) -> DataFrame:
+    """Each point once per ``grid``, which is the mask of its axes, as the ``cell`` that it lies in there."""
+    masks = [_signed(sum((1 << segment_bits) - 1 << axis * segment_bits for axis in grid)) for grid in grids]
+    gridded = points.withColumn("grid", F.explode(F.lit(masks).cast("array<bigint>")))
+    return gridded.withColumn("cell", F.expr("point & grid")).drop("point")
 
-    Of two points that are at most one step apart in a grid, the lower one so visits the other's cell.
+
+def _grid_entries(cells: DataFrame, segment_bits: int) -> DataFrame:
+    """Each row as the resident of its cell, and as a visitor there and one step towards the middle of each axis.
+
+    Of two points that are one step apart in a grid, the outer one so visits the other's cell. The middle count is
+    the most common one, and takes no step.
     """
-    segments = [[(1 << segment_bits) - 1 << axis * segment_bits for axis in grid] for grid in grids]
-    masks = json.dumps([{"grid": _signed(sum(own)), "axes": list(map(_signed, own))} for own in segments])
-    lowest_bits = _signed(sum(1 << low for low in range(0, 64, segment_bits)))
-    # A step up sets the lowest zero of a unary count. A full segment has none.
-    rises = f"(shiftleft(point, 1) | {lowest_bits}L) & ~point"
-    steps = "concat(array(0L, 0L), array_remove(transform(axes, axis -> rises & axis), 0L))"
-    return (
-        points.withColumn("rises", F.expr(rises))
-        .select("*", F.inline(F.from_json(F.lit(masks), "array<struct<grid bigint, axes array<bigint>>>")))
-        .selectExpr("*", f"posexplode({steps}) AS (place, step)")
-        .selectExpr("*", "xxhash64(grid, point & grid | step) AS bucket", "place > 0 AS visitor")
-        .select("bucket", "visitor", "node", "fingerprint", "point")
+    lows = range(0, 64, segment_bits)
+    axes = [_signed((1 << segment_bits) - 1 << low) for low in lows]
+    lowest, highest, lower_half = (
+        _signed(sum(bits << low for low in lows))
+        for bits in (1, 1 << segment_bits - 1, (1 << segment_bits // 2) - 1)
     )
+    # A step up sets the lowest zero of a unary count, and a step down clears its highest one.
+    rises = f"(shiftleft(cell, 1) | {lowest}L) & ~cell"
+    falls = f"(~shiftrightunsigned(cell, 1) | {highest}L) & cell"
+    steps = f"({rises} & {lower_half}L | {falls} & {~lower_half}L) & grid"
+    # The cell is not hashed: the bits outside its grid are then the same in every row, and compress in a shuffle.
+    residents = cells.withColumn("bucket", F.expr("xxhash64(grid) ^ cell"))
+    visitors = (
+        residents.withColumn("steps", F.expr(steps))
+        .withColumn("axis", F.explode(F.lit([0, *axes]).cast("array<bigint>")))
+        .where("axis = 0 OR (steps & axis) != 0")
+        .withColumn("bucket", F.expr("bucket ^ (steps & axis)"))
+        .drop("steps", "axis")
+    )
+    entries = residents.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
+    return entries.drop("grid", "cell")
 
 
 def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2, rows: int | None = None) -> DataFrame:
@@ -94,17 +109,13 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2,
     ``rows``, which is counted unless it is given, so that a cell holds few unrelated points; the pairs stay the same.
     """
     grids = cheapest_grids(prints.count() if rows is None else rows, max_distance, segment_bits)
-    entries = _grid_entries(_embedded(prints.select("node", "fingerprint"), segment_bits), grids, segment_bits)
+    points = materialize(_embedded(prints.select("fingerprint", "node"), segment_bits))
+    entries = _grid_entries(_cells(points, grids, segment_bits), segment_bits)
     tiled = materialize(meet_in_tiles(entries, F.lit(1 / _ENTRIES_PER_TILE_ROW)))
-    visitors = tiled.where("visitor").selectExpr(*TILE, "node AS a", "point AS point_a", "fingerprint AS bits_a")
-    residents = tiled.where("NOT visitor").selectExpr(*TILE, "node AS b", "point AS point_b", "fingerprint AS bits_b")
-    return (
-        visitors.join(residents, TILE)
-        .where("point_a != point_b OR a < b")
-        .where(f"bit_count(point_a ^ point_b) <= {max_distance}")
-        .where(f"bit_count(bits_a ^ bits_b) <= {max_distance}")
-        .select("a", "b")
-    )
+    visitors = tiled.where("visitor").selectExpr(*TILE, "fingerprint AS bits_a", "node AS a")
+    residents = tiled.where("NOT visitor").selectExpr(*TILE, "fingerprint AS bits_b", "node AS b")
+    close = f"a != b AND bit_count(bits_a ^ bits_b) <= {max_distance}"
+    return visitors.join(residents, TILE).where(close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations_with_replacement
+from unittest.mock import patch
 
 import pytest
 import xxhash
 
-from newsloom.llm import plans
+from newsloom.llm import plans, simhash
 from newsloom.llm.grids import cheapest_grids, disjoint_grids, overlapping_grids, work_per_point
 from newsloom.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
+from newsloom.llm.tiles import meet_in_tiles
 from tests.llm.corpora import ODD_TEXTS, TINY_BOUNDS, documents, edited, prose, smallest_reachable, words_of
 from tests.support import assert_same_rows, frame, load, session_settings, tuples
 
@@ -59,6 +62,27 @@ def test_the_grid_join_misses_no_pair(spark, distance, segment_bits, planned_row
     assert {tuple(sorted(pair)) for pair in found} == near
 
 
+def test_a_fingerprint_makes_about_twenty_narrow_entries(spark):
+    prints = spark.range(500).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
+    with patch.object(simhash, "meet_in_tiles", wraps=meet_in_tiles) as tiling:
+        close_pairs(prints)
+    entries = tiling.call_args.args[0]
+    assert entries.count() < 21 * 500
+    assert set(entries.columns) == {"bucket", "visitor", "node", "fingerprint"}
+
+
+def test_null_ids_null_texts_and_repeated_ids(spark):
+    # Made-up texts. Id 1 has two of them, and each has a near copy.
+    first, second, lone = prose(1, 3000), prose(2, 3000), prose(3)
+    linked = [(1, first), (1, first), (1, second), (2, edited(first, 1, 4)), (3, edited(second, 4, 4)), (None, first)]
+    for text, copy in ((first, linked[3][1]), (second, linked[4][1])):
+        assert 0 < (slow_fingerprint(text) ^ slow_fingerprint(copy)).bit_count() <= 3
+    groups = {1: linked, 4: [(4, None), (5, ""), (None, None)], None: [(None, lone)]}
+    found = tuples(near_duplicates(documents(spark, [row for rows in groups.values() for row in rows])))
+    expected = [(doc_id, slow_fingerprint(text), name) for name, rows in groups.items() for doc_id, text in rows]
+    assert Counter((doc_id, bits % 2**64, name) for doc_id, bits, name in found) == Counter(expected)
+
+
 @pytest.mark.parametrize("distance", [2, 3, 4, 5])
 def test_some_grid_sees_at_most_one_step_however_the_steps_fall(distance):
     axes = 10
