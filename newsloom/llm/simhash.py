simhash_near_dedup: cut only crowded cells into tiles

Symptom: The SimHash search still shuffled 193 MB for 0.51 GB of documents.
Evidence: Before any pair was compared, all grid entries were shuffled to count the cells (85 MB) and again to learn their tile (85 MB), though hardly any cell needs cutting.
Fix: Count the fingerprints per cell, two rows each, and give meet_in_tiles the crowded cells and those they visit. Other entries go straight to the pair join. The list is broadcast only up to 100,000 keys; beyond that all cells are counted as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 400 -> 329 s, shuffle 0.59 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 86 MB; at 6 GB of input CPU 1923 -> 1369 s, shuffle 6.46 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 772 -> 243 MB; with hot keys, at 0.6 GB of input CPU 310 -> 292 s, shuffle 0.46 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 85 MB.

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from newsloom.llm.buffers import bounded_texts
 from newsloom.llm.columns import whole_text
 from newsloom.llm.grids import Grid, cheapest_grids
-from newsloom.llm.tiles import TILE, meet_in_tiles
+from newsloom.llm.tiles import TILE, TILE_ROWS, meet_in_tiles
 from newsloom.llm.union_find import components, contracted
-from newsloom.operators.joins import busiest_keys, salted_join
+from newsloom.operators.joins import busiest_keys, salted_join, setting
 from newsloom.session import materialize
 
 HASH_SEED = 42
@@ -102,6 +102,15 @@ def _grid_entries(cells: DataFrame, segment_bits: int) -> DataFrame:
     return entries.drop("grid", "cell")
 
 
+def _crowded_buckets(cells: DataFrame, segment_bits: int) -> DataFrame:
+    """The cells with over ``spark.newsloom.tileRows`` points, and the cells that those points visit.
+
+    Any other bucket has at most that many residents, and as many visitors from each neighbour, so it needs no cutting.
+    """
+    full = cells.groupBy("grid", "cell").count().where(F.col("count") > setting(cells, TILE_ROWS))
+    return materialize(_grid_entries(full, segment_bits).where("visitor").select("bucket").distinct())
+
+
 def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2, rows: int | None = None) -> DataFrame:
     """Every pair ``(a, b)`` of nodes whose distinct fingerprints differ in at most ``max_distance`` bits.
 
@@ -110,12 +119,14 @@ def close_pairs(prints: DataFrame, max_distance: int = 3, segment_bits: int = 2,
     """
     grids = cheapest_grids(prints.count() if rows is None else rows, max_distance, segment_bits)
     points = materialize(_embedded(prints.select("fingerprint", "node"), segment_bits))
-    entries = _grid_entries(_cells(points, grids, segment_bits), segment_bits)
-    tiled = materialize(meet_in_tiles(entries, F.lit(1 / _ENTRIES_PER_TILE_ROW)))
+    cells = _cells(points, grids, segment_bits)
+    entries, crowded = _grid_entries(cells, segment_bits), _crowded_buckets(cells, segment_bits)
+    tiled = meet_in_tiles(entries, F.lit(1 / _ENTRIES_PER_TILE_ROW), crowded)
     visitors = tiled.where("visitor").selectExpr(*TILE, "fingerprint AS bits_a", "node AS a")
     residents = tiled.where("NOT visitor").selectExpr(*TILE, "fingerprint AS bits_b", "node AS b")
     close = f"a != b AND bit_count(bits_a ^ bits_b) <= {max_distance}"
-    return visitors.join(residents, TILE).where(close).select("a", "b")
+    # Spark takes exploded rows for as few as they were made from, and might broadcast a side.
+    return visitors.join(residents.hint("merge"), TILE).where(close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

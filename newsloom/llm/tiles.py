@@ -19,14 +19,26 @@ TILE_ROWS = ("spark.newsloom.tileRows", 256)
 #: The columns that identify a tile.
 TILE = ["bucket", "block"]
 
+# The longest list of crowded buckets that is broadcast: under a megabyte of keys.
+_MAX_CROWDED_BUCKETS = 100_000
 
-def meet_in_tiles(entries: DataFrame, weight: Column | None = None) -> DataFrame:
+
+def meet_in_tiles(entries: DataFrame, weight: Column | None = None, crowded: DataFrame | None = None) -> DataFrame:
     """Place entries ``(bucket, node, visitor, ...)`` so that each visitor meets each resident of its bucket once.
 
     Both sides of a bucket are cut into blocks of about ``spark.newsloom.tileRows`` rows, each counted at its
     ``weight``, and every pair of blocks is a tile. ``bucket`` comes back as a number, with ``block`` beside it.
     Buckets in which no two nodes meet are left out. ``entries`` is read twice and should be narrow.
+
+    A caller that knows which buckets may outgrow a tile lists each ``bucket`` in ``crowded``. Only those are then
+    counted and cut. Any other is passed on whole and without a shuffle, as block -1 of its own ``bucket``. If the list
+    is too long to broadcast, all buckets are counted.
     """
+    if crowded is not None and crowded.count() <= _MAX_CROWDED_BUCKETS:
+        listed = F.broadcast(crowded)
+        whole = entries.join(listed, "bucket", "left_anti").withColumn("block", F.lit(-1))
+        return meet_in_tiles(entries.join(listed, "bucket", "left_semi"), weight).unionByName(whole)
+
     visitor, weight = F.col("visitor"), F.lit(1) if weight is None else weight
     visitors, residents = (
         F.ceil(F.sum(F.when(side, weight)) / setting(entries, TILE_ROWS)) for side in (visitor, ~visitor)
@@ -45,8 +57,8 @@ def meet_in_tiles(entries: DataFrame, weight: Column | None = None) -> DataFrame
               sequence(pmod(xxhash64(node), down) * across, (pmod(xxhash64(node), down) + 1) * across - 1))"""
     )
     carried = [name for name in entries.columns if name != "bucket"]
-    crowded = busiest_keys(layout, ["bucket"])
-    placed = salted_join(entries, layout.drop("count"), ["bucket"], "inner", "node", crowded, hint="shuffle_hash")
+    busiest = busiest_keys(layout, ["bucket"])
+    placed = salted_join(entries, layout.drop("count"), ["bucket"], "inner", "node", busiest, hint="shuffle_hash")
     return placed.select(F.col("number").alias("bucket"), F.explode(blocks).alias("block"), *carried)
 
 

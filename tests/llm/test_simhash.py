@@ -9,10 +9,9 @@ from unittest.mock import patch
 import pytest
 import xxhash
 
-from newsloom.llm import plans, simhash
+from newsloom.llm import plans, simhash, tiles
 from newsloom.llm.grids import cheapest_grids, disjoint_grids, overlapping_grids, work_per_point
 from newsloom.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
-from newsloom.llm.tiles import meet_in_tiles
 from tests.llm.corpora import ODD_TEXTS, TINY_BOUNDS, documents, edited, prose, smallest_reachable, words_of
 from tests.support import assert_same_rows, frame, load, session_settings, tuples
 
@@ -64,13 +63,27 @@ def test_the_grid_join_misses_no_pair(spark, distance, segment_bits, planned_row
 
 def test_a_fingerprint_makes_about_twenty_narrow_entries(spark):
     prints = spark.range(500).selectExpr("id AS node", "xxhash64(id) AS fingerprint")
-    with patch.object(simhash, "meet_in_tiles", wraps=meet_in_tiles) as tiling:
+    with patch.object(simhash, "meet_in_tiles", wraps=tiles.meet_in_tiles) as tiling:
         close_pairs(prints)
     entries = tiling.call_args.args[0]
     assert entries.count() < 21 * 500
     assert set(entries.columns) == {"bucket", "visitor", "node", "fingerprint"}
 
 
+def test_only_the_entries_of_a_crowd_are_shuffled_to_be_cut(spark):
+    draw = random.Random(0)
+    centre = draw.getrandbits(63)
+    crowd = [centre ^ flip for flip in range(64)]
+    couples = [bits ^ flip for bits in (draw.getrandbits(63) for _ in range(200)) for flip in (0, 1 << 40 | 1)]
+    prints = crowd + couples
+    table = frame(spark, "node bigint, fingerprint bigint", [{"node": bits, "fingerprint": bits} for bits in prints])
+    with session_settings(spark, TINY_BOUNDS), patch.object(tiles, "salted_join", wraps=tiles.salted_join) as placing:
+        found = tuples(close_pairs(table))
+    assert {node for (node,) in tuples(placing.call_args.args[0].select("node"))} == set(crowd)
+    near = {(x, y) for x in prints for y in prints if x < y and (x ^ y).bit_count() <= 3}
+    assert {tuple(sorted(pair)) for pair in found} == near
+
+
 def test_null_ids_null_texts_and_repeated_ids(spark):
     # Made-up texts. Id 1 has two of them, and each has a near copy.
     first, second, lone = prose(1, 3000), prose(2, 3000), prose(3)

@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from newsloom.llm import tiles
 from newsloom.llm.tiles import TILE, meet_in_tiles
 from newsloom.llm.union_find import LINKS, components, contracted
 from tests.llm.corpora import TINY_BOUNDS, smallest_reachable
@@ -19,6 +22,23 @@ def test_a_hot_bucket_is_cut_into_small_tiles_in_which_each_pair_meets_once(spar
     assert max(Counter(tuples(tiled.select(TILE))).values()) < 30
 
 
+@pytest.mark.parametrize(("longest_list", "whole_buckets"), [(1, {0, 1}), (0, set())])
+def test_unlisted_buckets_stay_whole_unless_the_list_is_too_long(spark, monkeypatch, longest_list, whole_buckets):
+    monkeypatch.setattr(tiles, "_MAX_CROWDED_BUCKETS", longest_list)
+    entries = spark.range(100).selectExpr("if(id < 90, 7, id % 2) AS bucket", "id AS node", "id % 3 = 0 AS visitor")
+    with session_settings(spark, TINY_BOUNDS):
+        tiled = meet_in_tiles(entries, crowded=frame(spark, "bucket bigint", [{"bucket": 7}]))
+
+    def pairs(rows, keys):
+        residents = rows.where("NOT visitor").withColumnRenamed("node", "other")
+        return rows.where("visitor").join(residents, keys).select("node", "other")
+
+    assert_same_rows(pairs(tiled, TILE), pairs(entries, "bucket"))
+    sizes = Counter(tuples(tiled.select(TILE)))
+    assert max(sizes.values()) < 30
+    assert {bucket for bucket, block in sizes if block == -1} == whole_buckets
+
+
 def test_cliques_are_thinned_out_without_losing_a_connection(spark):
     pairs = spark.range(0, 3 * 40 * 40, numPartitions=2).selectExpr("id div 40 AS a", "id div 1600 * 40 + id % 40 AS b")
     with session_settings(spark, TINY_BOUNDS | {"spark.newsloom.edgesPerTask": 1000}):
